@@ -1,38 +1,37 @@
 """Iterative graph algorithms over edge tables with the columns `from_id` and `to_id`.
 
-Each iteration is a few joins and one aggregation, and is written to scratch space: plans stay short,
-and a lost executor costs one iteration at most. No step gathers the neighbours of a node, so a hub
-with most of the edges is aggregated in parts like any other hot key.
+An iteration is a few joins and an aggregation. Results go to scratch space every few iterations, so
+plans stay short and a lost executor costs little. No step gathers the neighbours of a node: a hub
+with most of the edges is aggregated in parts, like any other hot key.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gesso.operators.joins import salted_join, union_all
+from gesso.operators.joins import HotKeys, salted_join, union_all
 from gesso.sources.scratch import Scratch, materialize
 
+_HOPS_PER_WRITE = 5
+
 
 def with_components(nodes: DataFrame, node_id: str, edges: DataFrame, *summaries: Column) -> DataFrame:
     """Add each node's `component`, the lowest id that it is connected to, and aggregates over that.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the one
-    of its neighbours, or itself, that has the lowest hash. The graph shrinks by a constant factor
-    each time, whatever its shape, so even a long chain takes logarithmically many iterations.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into a nearby
+    one of lower hash. The graph shrinks by a constant factor each time, whatever its shape, so even
+    a long chain takes logarithmically many iterations.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
-        edges, size = scratch.measure(_undirected(edges), edges=F.count("*"))
+        edges, remaining = scratch.store_counted(_undirected(edges))
         merges = []
-        while size["edges"]:
-            ends = edges.selectExpr("stack(2, from_id, to_id, to_id, from_id) AS (id, other)")
-            own, best = f"xxhash64({len(merges)}, id)", f"xxhash64({len(merges)}, other)"
-            merge = ends.groupBy("id").agg(F.expr(f"if({own} < min({best}), id, min_by(other, {best})) AS parent"))
-            merges.append(scratch.store(merge))
+        while remaining:
+            merges.append(scratch.store(_merge_targets(edges, seed=len(merges))))
             for end in ("from_id", "to_id"):
                 parents = merges[-1].withColumnRenamed("id", end)
                 edges = edges.join(parents, end).drop(end).withColumnRenamed("parent", end)
-            edges, size = scratch.measure(_undirected(edges), edges=F.count("*"))
+            edges, remaining = scratch.store_counted(_undirected(edges))
 
-        roots = edges.selectExpr("from_id AS id", "to_id AS root")
+        roots = edges.limit(0).toDF("id", "root")
         for merge in reversed(merges):
             above = roots.withColumnRenamed("id", "parent")
             roots = merge.join(above, "parent", "left").selectExpr("id", "coalesce(root, parent) AS root")
@@ -47,45 +46,74 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where("from_id < to_id").distinct()
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node `id` with the `parent` that two steps to the lowest hash around lead to."""
+    ends = edges.selectExpr("stack(2, from_id, to_id, to_id, from_id) AS (id, other)")
+    own, other = f"xxhash64({seed}, id)", f"xxhash64({seed}, other)"
+    steps = ends.groupBy("id").agg(F.expr(f"if({own} < min({other}), id, min_by(other, {other})) AS lowest"))
+    return steps.join(steps.toDF("lowest", "parent").hint("rebalance"), "lowest").drop("lowest")
+
+
 def nearest_roots(edges: DataFrame) -> DataFrame:
-    """Each node `id` that a root reaches, with the `steps` from the nearest one and that `root`.
+    """Each node `id` that a root reaches, with the `hops` from the nearest one and that `root`.
 
     A root has outgoing edges only, and among equally near roots the lowest wins. The search is breadth
-    first from all roots at once and has no depth limit. Edges into reached nodes are dropped as it
-    goes, so the work shrinks with each level and cycles end it by themselves.
+    first from all roots at once, has no depth limit, and ends on cycles too. `edges` is read often.
     """
     with Scratch(edges.sparkSession, "search") as scratch:
-        edges = scratch.store(edges.select("from_id", "to_id"))
         roots = edges.select("from_id").subtract(edges.select("to_id"))
-        frontier, size = scratch.measure(roots.selectExpr("from_id AS id", "from_id AS root"), nodes=F.count("*"))
-        levels = [frontier]
-        while size["nodes"]:
-            arrivals = edges.join(frontier.withColumnRenamed("id", "from_id"), "from_id")
-            reached = arrivals.groupBy(F.col("to_id").alias("id")).agg(F.min("root").alias("root"))
-            frontier, size = scratch.measure(reached, nodes=F.count("*"))
-            levels.append(frontier)
-            edges = scratch.store(edges.join(frontier.withColumnRenamed("id", "to_id"), "to_id", "left_anti"))
-        return materialize(union_all(level.withColumn("steps", F.lit(n)) for n, level in enumerate(levels)))
+        frontier, pending = scratch.store_counted(roots.selectExpr("from_id AS id", "from_id AS value", "0 AS hops"))
+        reached, depth = [frontier], 0
+        while pending:
+            walked = _walk(frontier, edges, F.min("value"), range(depth + 1, depth + _HOPS_PER_WRITE + 1))
+            depth += _HOPS_PER_WRITE
+            nearest = walked.groupBy("id").agg(F.min(F.struct("hops", "value")).alias("nearest"))
+            fresh = nearest.select("id", "nearest.*").join(union_all(reached), "id", "left_anti")
+            stored, measured = scratch.measure(fresh, pending=F.count_if(F.col("hops") == depth))
+            reached.append(stored)
+            frontier, pending = stored.where(F.col("hops") == depth), measured["pending"]
+        return materialize(union_all(reached).withColumnRenamed("value", "root"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The PageRank `score` of each node `id`. A node without outgoing edges shares with all nodes.
 
-    What all nodes receive alike is one number, `base`. So an iteration stores only what nodes receive
-    through edges, and `base` follows from the total of that, since scores sum to 1.
+    In each iteration all nodes receive one equal amount, its base, and the rest through edges. A final
+    score is therefore the sum over k of the base k iterations earlier, times what reaches the node in k
+    hops when every node sends 1. Those flows don't depend on the bases, so no iteration has to wait
+    for a global sum; the bases follow afterwards from the flows' totals, because scores sum to 1.
     """
-    count = max(nodes.count(), 1)
     with Scratch(edges.sparkSession, "page-rank") as scratch:
-        degrees = scratch.store(edges.groupBy("from_id").count())
-        weighted = edges.join(degrees, "from_id").selectExpr("from_id", "to_id", f"{damping}D / count AS weight")
-        weighted = scratch.store(weighted)
-        base, received = 1 / count, nodes.limit(0).selectExpr("id", "0D AS received")
-        for _ in range(iterations):
-            senders = weighted.join(received.withColumnRenamed("id", "from_id"), "from_id", "left")
-            sums = senders.groupBy(F.col("to_id").alias("id")).agg(
-                F.sum(F.col("weight") * (F.expr("coalesce(received, 0D)") + base)).alias("received")
-            )
-            received, measured = scratch.measure(sums, total=F.sum("received"))
-            base = (1 - (measured["total"] or 0)) / count
-        score = (F.expr("coalesce(received, 0D)") + base).alias("score")
-        return materialize(nodes.join(received, "id", "left").select("id", score))
+        degrees = edges.groupBy("from_id").count()
+        shares = salted_join(edges, degrees, ["from_id"], "inner", spread_by="to_id")
+        weighted = scratch.store(shares.selectExpr("from_id", "to_id", f"{damping}D / count AS weight"))
+        flow, flows = degrees.selectExpr("from_id AS id", "1D AS value"), []
+        for first in range(1, iterations + 1, _HOPS_PER_WRITE):
+            hops = range(first, min(first + _HOPS_PER_WRITE, iterations + 1))
+            flows.append(scratch.store(_walk(flow, weighted, F.expr("sum(weight * value)"), hops)))
+            flow = flows[-1].where(F.col("hops") == hops[-1])
+
+        received = union_all([nodes.selectExpr("id", "1D AS value", "0 AS hops"), *flows])
+        totals = dict(received.groupBy("hops").sum("value").collect())
+        bases = []
+        for _ in range(iterations + 1):
+            through_edges = sum(base * totals.get(age, 0) for age, base in enumerate(bases, start=1))
+            bases.insert(0, (1 - through_edges) / totals.get(0, 1))
+        score = F.sum(F.get(F.lit(bases), "hops") * F.col("value"))
+        return materialize(received.groupBy("id").agg(score.alias("score")))
+
+
+def _walk(start: DataFrame, edges: DataFrame, combine: Column, hops: range) -> DataFrame:
+    """The `value` of each node `id` after each of the `hops`, where `combine` merges what arrives.
+
+    All hops are one plan, in which Spark shuffles the edges once and each hop's values once.
+    """
+    # Stating what the joins would infer keeps the plan of a hop the same in all its uses.
+    edges = edges.where("from_id IS NOT NULL AND to_id IS NOT NULL")
+    hubs = HotKeys(edges, ["from_id"])
+    values, steps = start, []
+    for hop in hops:
+        arrivals = hubs.join(edges, values.selectExpr("id AS from_id", "value"), "inner", spread_by="to_id")
+        values = arrivals.groupBy(F.col("to_id").alias("id")).agg(combine.alias("value"))
+        steps.append(values.withColumn("hops", F.lit(hop)))
+    return union_all(steps)

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Below this estimated size no key can overload a task, so looking for hot keys isn't worth a job.
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 _SAMPLED_BYTES = 4 * 1024 * 1024
+_MIN_SAMPLED_SHARE = 1e-4
 _HOT_SHARE = 0.01
+# Salts land on partitions at random; several for each partition's worth of rows even that out.
+_SALTS_PER_PARTITION = 8
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -30,49 +33,48 @@ def update_matched(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return joined.withColumns(updated).select(*rows.columns)
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    *,
-    spread_by: str,
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left join in which the rows of a hot key, null included, go to several tasks.
-
-    Each hot key gets salts in proportion to its share of the rows, and only its lookup rows are
-    repeated for them. A row's salt is a hash of its id `spread_by`, so a retried task routes it the
-    same way. `keys_from` is a cheaper table to sample, where one has the same keys as `rows`.
-    Spark still broadcasts the lookup if it finds it small enough.
+class HotKeys:
+    """The keys that hold so many of a table's rows that a join should spread them over several tasks.
+
+    They are found in a sample, and each gets salts in proportion to its share. A null key counts like
+    any other. At most `1 / _HOT_SHARE` keys can be hot, so the list is always small.
     """
-    hot = _salts_for_hot_keys(rows if keys_from is None else keys_from, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    salts_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    salts = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*keys)), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.salts: dict[int, int] = {}
+        size = estimated_bytes(rows)
+        if size <= SMALL_TABLE_BYTES:
+            return
+        sample = rows.sample(min(max(_SAMPLED_BYTES / size, _MIN_SAMPLED_SHARE), 1.0), seed=0)
+        counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        for key in counts.withColumn("share", share).where(F.col("share") >= _HOT_SHARE).collect():
+            salts = math.ceil(_SALTS_PER_PARTITION * partitions * key.share)
+            if salts > 1:
+                self.salts[key.key_hash] = salts
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str, *, spread_by: str) -> DataFrame:
+        """An inner or left join in which only the lookup rows of hot keys are repeated, once per salt.
+
+        A row's salt is a hash of its id `spread_by`, so a retried task routes it the same way. Spark
+        still broadcasts the lookup if it finds it small enough.
+        """
+        if not self.salts:
+            return rows.join(lookup, self.keys, how)
+        cases = " ".join(f"WHEN {key_hash}L THEN {salts}" for key_hash, salts in self.salts.items())
+        salts = f"CASE xxhash64({', '.join(self.keys)}) {cases} ELSE 1 END"
+        salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
+        repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
+    """Join `rows`, which should be cheap to scan, with their hot keys spread over several tasks."""
+    return HotKeys(rows, keys).join(rows, lookup, how, spread_by=spread_by)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, from its files and without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many ways to split each hot key, by its hash. At most 1 / `_HOT_SHARE` keys can be hot."""
-    size = estimated_bytes(rows)
-    if size <= SMALL_TABLE_BYTES:
-        return {}
-    sample = rows.sample(min(max(_SAMPLED_BYTES / size, 1e-4), 1.0), seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    shares = counts.select("key_hash", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salts land on partitions at random, so four for each partition's worth of rows evens them out.
-    salts = {
-        row.key_hash: math.ceil(4 * partitions * row.share)
-        for row in shares.where(F.col("share") >= _HOT_SHARE).collect()
-    }
-    return {key_hash: count for key_hash, count in salts.items() if count > 1}

@@ -1,20 +1,46 @@
 """Topics in short lists of terms, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gesso.sources.scratch import Scratch
 
+# The model has one weight per topic and term, and is sent to every executor, so it needs a bound.
+MAX_VOCABULARY = 1 << 16
+
+_LEADING_TERMS = 5
+_UPDATES = 20
+_DOCUMENTS_PER_UPDATE = 5000
+
 
 def assign_topics(documents: DataFrame, topics: int) -> DataFrame:
-    documents, size = Scratch(documents.sparkSession, "documents").measure(documents, n=F.count("*"))
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features").fit(documents)
-    counted = vocabulary.transform(documents)
-    model = LDA(k=topics, seed=1).fit(counted)
-    mix = vector_to_array("topicDistribution")
-    return model.transform(counted).withColumns(
-        {"topic": F.array_position(mix, F.array_max(mix)) - 1, "weight": F.array_max(mix), "topic_terms": F.lit("")}
-    )
+    """Replace the array `terms` by the main `topic`, its `weight` in the row and its leading `topic_terms`.
+
+    The topics are learnt by online variational Bayes, which updates them from random mini-batches;
+    every row is then assigned. All three columns are null for a row without a term of the vocabulary.
+    """
+    documents, count = Scratch(documents.sparkSession, "documents").store_counted(documents)
+    frequencies = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary = [row.term for row in frequencies.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY).collect()]
+    others = documents.drop("terms").columns
+    if not vocabulary:
+        return documents.selectExpr(*others, "int(NULL) AS topic", "double(NULL) AS weight", "string(NULL) AS topic_terms")
+
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
+    model = LDA(
+        k=topics,
+        seed=1,
+        maxIter=_UPDATES,
+        subsamplingRate=min(_DOCUMENTS_PER_UPDATE / count, 1.0),
+        learningOffset=1.0,
+    ).fit(vectors)
+    leading = sorted(model.describeTopics(_LEADING_TERMS).collect())
+    labels = [", ".join(vocabulary[index] for index in row.termIndices) for row in leading]
+
+    mixed = model.transform(vectors).select(*others, vector_to_array("topicDistribution").alias("mix"))
+    weighed = mixed.withColumn("weight", F.nullif(F.array_max("mix"), F.lit(0.0)))
+    assigned = weighed.selectExpr(*others, "int(array_position(mix, weight)) - 1 AS topic", "weight")
+    return assigned.withColumn("topic_terms", F.get(F.lit(labels), "topic"))

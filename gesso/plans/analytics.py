@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gesso.operators.joins import salted_join
+from gesso.operators.joins import HotKeys
 from gesso.schemas import PRIMARY_KEYS, TABLE_SCHEMAS
 from gesso.sources.warehouse import Change
 
@@ -48,7 +48,7 @@ def flatten(
     )
     works = paintings.selectExpr("painting_id", "artist_id", "date_year AS year", "tags AS tags_of_painting")
     styled = works.join(painting_styles, "painting_id", "left")
-    attributed = salted_join(styled, painters, ["artist_id"], "left", spread_by="painting_id", keys_from=paintings)
+    attributed = HotKeys(paintings, ["artist_id"]).join(styled, painters, "left", spread_by="painting_id")
     return attributed.join(style_facts, "style_id", "left").select(*ANALYTICS_COLUMNS)
 
 

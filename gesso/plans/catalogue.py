@@ -100,6 +100,13 @@ class Catalogue:
         """The dimension's ids, names and keys."""
         return number_names(self.names(dimension), dimension)
 
+    def enriched_dimension(self, dimension: Dimension) -> DataFrame:
+        """The dimension as it is stored: with its origins and, except for institutions, its years."""
+        rows = self.with_origin(self.dimension(dimension), dimension)
+        if dimension is STYLE:
+            return self.with_style_years(rows)
+        return self.with_movement_years(rows) if dimension is MOVEMENT else rows
+
     def named(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
         """Add the dimension's spelling and first mention to rows that carry its key."""
         return rows.join(self.names(dimension), dimension.key, how)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gesso.functions.names import name_key
 from gesso.functions.numbers import known_year
 from gesso.operators.dimensions import distinct_names, keyed, link, number_names
-from gesso.operators.joins import salted_join, union_all
+from gesso.operators.joins import HotKeys, union_all
 from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first
 from gesso.plans.analytics import append_analytics
@@ -138,14 +138,8 @@ def _known_painters(change: Change) -> DataFrame:
 def _add_paintings(change: Change, painters: DataFrame) -> None:
     batch = change.added("painting_inserts")
     oldest = painters.groupBy("artist_key").agg(F.min("artist_id").alias("artist_id"))
-    attributed = salted_join(
-        arriving_paintings(change),
-        oldest,
-        ["artist_key"],
-        "left",
-        spread_by="painting_id",
-        keys_from=as_paintings(batch, "insert"),
-    )
+    prolific = HotKeys(as_paintings(batch, "insert"), ["artist_key"])
+    attributed = prolific.join(arriving_paintings(change), oldest, "left", spread_by="painting_id")
     paintings, styles = in_parallel(
         change.spark,
         partial(change.append, "paintings", attributed),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gesso.operators.dimensions import link
 from gesso.operators.integrity import broken_keys, orphans
-from gesso.operators.joins import salted_join, union_all
+from gesso.operators.joins import HotKeys, union_all
 from gesso.plans.catalogue import Catalogue
-from gesso.schemas import FOREIGN_KEYS, INSTITUTION, MOVEMENT, PRIMARY_KEYS, STYLE
+from gesso.schemas import FOREIGN_KEYS, INSTITUTION, MOVEMENT, PRIMARY_KEYS, STYLE, Dimension
 from gesso.session import in_parallel
 from gesso.sources.warehouse import Change, Warehouse
 
@@ -20,19 +20,13 @@ class IntegrityError(Exception):
 
 def link_painters(catalogue: Catalogue, artists: DataFrame) -> DataFrame:
     """Every numbered painting with the columns of its row in `artists`, which has one per `artist_key`."""
-    return salted_join(
-        catalogue.numbered_paintings,
-        artists,
-        ["artist_key"],
-        "left",
-        spread_by="painting_id",
-        keys_from=catalogue.paintings,
-    )
+    prolific = HotKeys(catalogue.paintings, ["artist_key"])
+    return prolific.join(catalogue.numbered_paintings, artists, "left", spread_by="painting_id")
 
 
-def store_paintings(change: Change, catalogue: Catalogue) -> DataFrame:
-    """Replace the paintings table. A painter who isn't listed leaves `artist_id` null."""
-    return change.replace("paintings", link_painters(catalogue, catalogue.artists.select("artist_key", "artist_id")))
+def attributed_paintings(catalogue: Catalogue) -> DataFrame:
+    """The rows of the paintings table. A painter who isn't listed leaves `artist_id` null."""
+    return link_painters(catalogue, catalogue.artists.select("artist_key", "artist_id"))
 
 
 def store_operational_tables(change: Change, catalogue: Catalogue) -> None:
@@ -42,23 +36,21 @@ def store_operational_tables(change: Change, catalogue: Catalogue) -> None:
     the dimension's size.
     """
 
-    def store_styles() -> DataFrame:
-        styles = catalogue.with_style_years(catalogue.dimension(STYLE))
-        return change.replace("styles", catalogue.with_origin(styles, STYLE))
+    def store_dimension(dimension: Dimension) -> DataFrame:
+        return change.replace(dimension.table, catalogue.enriched_dimension(dimension))
+
+    def store_paintings() -> DataFrame:
+        return change.replace("paintings", attributed_paintings(catalogue))
 
     def store_painting_side() -> None:
-        paintings, styles = in_parallel(change.spark, partial(store_paintings, change, catalogue), store_styles)
+        paintings, styles = in_parallel(change.spark, store_paintings, partial(store_dimension, STYLE))
         change.replace("painting_styles", link(paintings, styles, STYLE))
 
     def store_movement_side() -> None:
-        movements = catalogue.with_movement_years(catalogue.dimension(MOVEMENT))
-        stored = change.replace("movements", catalogue.with_origin(movements, MOVEMENT))
-        change.replace("artists", link(catalogue.artists, stored, MOVEMENT))
+        change.replace("artists", link(catalogue.artists, store_dimension(MOVEMENT), MOVEMENT))
 
     def store_institution_side() -> None:
-        institutions = catalogue.with_origin(catalogue.dimension(INSTITUTION), INSTITUTION)
-        stored = change.replace("institutions", institutions)
-        change.replace("artist_institutions", link(catalogue.artists, stored, INSTITUTION))
+        change.replace("artist_institutions", link(catalogue.artists, store_dimension(INSTITUTION), INSTITUTION))
 
     in_parallel(change.spark, store_painting_side, store_movement_side, store_institution_side)
 

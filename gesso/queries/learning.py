@@ -14,7 +14,6 @@ from gesso.functions.numbers import known_year, period_start
 from gesso.functions.vectors import sparse_vector
 from gesso.operators.clues import classify, clue, clues_from, estimate
 from gesso.operators.dimensions import with_name_keys
-from gesso.operators.ranking import top_per_group
 from gesso.operators.topics import assign_topics
 from gesso.plans.catalogue import Catalogue
 from gesso.schemas import MOVEMENT, STYLE

@@ -64,7 +64,7 @@ def teacher_lineage(spark: SparkSession, folder: str) -> DataFrame:
     roles = lessons.selectExpr("stack(2, from_id, 1L, to_id, 0L) AS (id, pupils)")
     artists = roles.groupBy("id").agg(F.sum("pupils").alias("direct_pupils"))
     return artists.join(nearest_roots(lessons), "id", "left").selectExpr(
-        "id AS artist_id", "root AS founder_id", "steps AS generation", "direct_pupils"
+        "id AS artist_id", "root AS founder_id", "hops AS generation", "direct_pupils"
     )
 
 

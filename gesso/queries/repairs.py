@@ -8,7 +8,7 @@ from gesso.operators.dimensions import link
 from gesso.plans import repairs
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import accept, arriving_artists
-from gesso.plans.operational import link_painters
+from gesso.plans.operational import attributed_paintings
 from gesso.queries.common import built_warehouse, recorded_feeds, scratch_warehouse
 from gesso.schemas import ANALYTICS_KEY, ARTIST_FEED_FIELDS, DIMENSIONS, STYLE
 from gesso.sources.inputs import read_input
@@ -29,9 +29,8 @@ def backfill_style_links(spark: SparkSession, folder: str) -> DataFrame:
 def relink_orphan_paintings(spark: SparkSession, folder: str) -> DataFrame:
     """Link bulk-loaded paintings to painters whom the artist feed brought later, and return those links."""
     catalogue = Catalogue.open(spark, folder)
-    artists = catalogue.artists
-    paintings = link_painters(catalogue, artists.select("artist_key", "artist_id"))
-    with scratch_warehouse(spark, artists=artists, paintings=paintings).change() as change:
+    warehouse = scratch_warehouse(spark, artists=catalogue.artists, paintings=attributed_paintings(catalogue))
+    with warehouse.change() as change:
         accept(change, recorded_feeds(spark, folder, "artist_inserts"))
         newcomers = change.append("artists", arriving_artists(change))
         relinked = repairs.relink_orphans(change)

@@ -8,6 +8,7 @@ import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gesso.sources.files import Location
 
@@ -60,6 +61,11 @@ class Scratch(Location):
         """Write rows as a table in this folder and return that table."""
         return self.measure(rows)[0]
 
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like `store`, and also return the number of rows."""
+        stored, measured = self.measure(rows, count=F.count("*"))
+        return stored, measured["count"]
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers. Spark then also knows their size when it plans joins."""
