@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gesso.functions.names import NAME_COLLATION, name_key
+from gesso.functions.names import NAME_COLLATION, folded
 
 
 def _without_padding(cell: Column | str) -> Column:
@@ -18,7 +18,7 @@ def items(cell: Column | str, *, trim: bool = True, limit: int | None = None) ->
 
 def item_keys(cell: Column | str, *, trim: bool = True) -> Column:
     """The distinct name keys of the cell's items."""
-    return F.array_distinct(F.split(name_key(_without_padding(cell) if trim else cell), ","))
+    return F.array_distinct(F.split(folded(_without_padding(cell) if trim else cell), ","))
 
 
 def item_count(cell: Column | str) -> Column:

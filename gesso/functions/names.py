@@ -36,11 +36,19 @@ def fold(name: str) -> str:
     return name.translate(str.maketrans(*_folding_table(), _ACCENTS))
 
 
-def name_key(name: Column | str) -> Column:
-    """The name in small letters without accents, composed or not. Spaces and punctuation stay."""
+def folded(text: Column | str) -> Column:
+    """The text in small letters without accents, composed or not. Spaces and punctuation stay."""
     letters, plain = _folding_table()
     # `translate` drops the characters that have no counterpart, here the free-standing accents.
-    return F.translate(name, letters + _ACCENTS, plain)
+    return F.translate(text, letters + _ACCENTS, plain)
+
+
+def name_key(name: Column | str) -> Column:
+    """The folded name, for joining and grouping.
+
+    Nulls are handled apart, so that the null test of a join needn't fold every name a second time.
+    """
+    return F.when(F.isnotnull(name), folded(F.concat_ws("", name)))
 
 
 def name_order(name: Column | str) -> Column:

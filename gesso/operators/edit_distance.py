@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.sizing import spread_if_small
+
 PATTERN = ("pattern_high", "pattern_low")
 
 
@@ -13,7 +15,7 @@ def with_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
     apart. So all texts with one pattern match each other, and a pattern's rows can be reduced to the
     best of them before anything is joined. Patterns travel as a 128-bit hash, in the columns `PATTERN`.
     """
-    slots = rows.withColumn("_slot", F.expr(f"explode(sequence(0, 2 * length({text})))"))
+    slots = spread_if_small(rows, text).withColumn("_slot", F.expr(f"explode(sequence(0, 2 * length({text})))"))
     before = f"substring({text}, 1, shiftright(_slot, 1))"
     after = f"substring({text}, shiftright(_slot + 1, 1) + 1)"
     hashes = {name: F.expr(f"xxhash64({seed}, {before}, {after})") for seed, name in enumerate(PATTERN)}

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.functions.literals import sql_string
+
 # Up to this many wanted items are sent to the tasks as a constant; more are joined.
 MAX_INLINED_ITEMS = 20_000
 
@@ -15,7 +17,8 @@ def keep_items(baskets: DataFrame, items: str, wanted: DataFrame) -> DataFrame:
     """
     inlined = [row[0] for row in wanted.limit(MAX_INLINED_ITEMS + 1).collect()]
     if len(inlined) <= MAX_INLINED_ITEMS:
-        return baskets.withColumn(items, F.filter(items, lambda item: item.isin(inlined)))
+        listed = ", ".join(map(sql_string, inlined)) or "NULL"
+        return baskets.withColumn(items, F.expr(f"filter({items}, item -> item IN ({listed}))"))
     lists = baskets.select(items).distinct().withColumn("_item", F.explode(items))
     kept = lists.join(wanted.toDF("_item"), "_item", "left_semi")
     reduced = kept.groupBy(items).agg(F.sort_array(F.collect_list("_item")).alias("_kept"))
@@ -29,6 +32,6 @@ def with_pairs(baskets: DataFrame, items: str, first: str, second: str) -> DataF
     Pairs are generated one at a time and are meant to be counted in the same stage, so only their
     partial counts are ever shuffled.
     """
-    heads = baskets.select("*", F.posexplode(items).alias("_position", first))
+    heads = baskets.select("*", F.posexplode_outer(items).alias("_position", first))
     later = F.expr(f"explode(slice({items}, _position + 2, size({items})))")
     return heads.withColumn(second, later).drop("_position", items)

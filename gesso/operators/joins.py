@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this estimated size no key can overload a task, so looking for hot keys isn't worth a job.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
+from gesso.operators.sizing import estimated_bytes, is_small
 
 _SAMPLED_BYTES = 4 * 1024 * 1024
 _MIN_SAMPLED_SHARE = 1e-4
@@ -43,10 +42,9 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.salts: dict[int, int] = {}
-        size = estimated_bytes(rows)
-        if size <= SMALL_TABLE_BYTES:
+        if is_small(rows):
             return
-        sample = rows.sample(min(max(_SAMPLED_BYTES / size, _MIN_SAMPLED_SHARE), 1.0), seed=0)
+        sample = rows.sample(min(max(_SAMPLED_BYTES / estimated_bytes(rows), _MIN_SAMPLED_SHARE), 1.0), seed=0)
         counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -73,8 +71,3 @@ class HotKeys:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
     """Join `rows`, which should be cheap to scan, with their hot keys spread over several tasks."""
     return HotKeys(rows, keys).join(rows, lookup, how, spread_by=spread_by)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size, from its files and without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

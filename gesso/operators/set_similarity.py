@@ -1,20 +1,21 @@
 """Finding a similar set for each row, without comparing all sets of a group with each other.
 
-Both sides have the columns `id`, `block` and `members`, a sorted array without repeats. Sets match if
-they are in the same block and have a Jaccard similarity of at least 3/4.
+Both sides have the columns `id`, `block` and `members`, a sorted array of distinct non-empty texts.
+Sets match if they are in the same block and have a Jaccard similarity of at least 3/4.
 
 Two such sets become equal when each gives up at most a quarter of its members. Small sets list all
 of those subsets and are joined on them, which finds every match. Large sets have too many, so beyond
 their exact copies they are matched by MinHash bands, which miss under 1 in 500 of the weakest matches.
 """
 
+from functools import partial
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gesso.session import in_parallel
-from gesso.sources.scratch import materialize
+from gesso.sources.scratch import Scratch
 
 MIN_SIMILARITY = 0.75
 
@@ -26,61 +27,67 @@ _HASHES_PER_BAND = 6
 
 
 def match_similar_sets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For rows that match a candidate: their `id`, one such `match_id` and the exact `similarity`."""
-    rows, candidates = in_parallel(rows.sparkSession, lambda: materialize(rows), lambda: materialize(candidates))
-    matches = materialize(_verified(_subsets(rows), _smallest_per_signature(_subsets(candidates))))
-
-    banded = _bands(candidates)
-    # A band's first candidate settles most rows, however many near copies share the band. Only the
-    # rows that are left meet all candidates of their bands.
-    for partners in (_smallest_per_signature(banded), banded):
-        unmatched = rows.where(F.size("members") >= _SMALLEST_BANDED).join(matches, "id", "left_anti")
-        matches = matches.unionByName(materialize(_verified(_bands(unmatched), partners)))
-    return matches
-
-
-def _subsets(sets: DataFrame) -> DataFrame:
-    """Sign each set with itself and, if it is small, with each subset that lacks up to a quarter."""
-    omissions = ", ".join(
-        "array(" + ", ".join(f"array{(*omitted, -1, -1)[:2]}" for omitted in _omissions(size)) + ")"
-        for size in range(_LARGEST_LISTED + 1)
+    """For rows that match a candidate: their `id`, the exact `similarity` and one such `match_id`."""
+    scratch = Scratch(rows.sparkSession, "similar-sets")
+    matches, banded = in_parallel(
+        rows.sparkSession,
+        partial(scratch.store, _match_subsets(rows, candidates)),
+        partial(scratch.store, _with_bands(candidates)),
     )
-    hashed = sets.selectExpr("*", "transform(members, member -> xxhash64(member)) AS hashes")
-    summed = hashed.selectExpr("*", "aggregate(hashes, 0L, (whole, part) -> whole ^ part) AS whole")
-    listed = f"explode(array({omissions})[if(size(members) > {_LARGEST_LISTED}, 0, size(members))])"
-    subset = "whole ^ coalesce(get(hashes, omitted[0]), 0) ^ coalesce(get(hashes, omitted[1]), 0)"
-    return summed.selectExpr("*", f"{listed} AS omitted").selectExpr(
-        *sets.columns, f"xxhash64(block, {subset}) AS signature"
+    unmatched = scratch.store(_with_bands(rows.join(matches, "id", "left_anti")))
+
+    # One candidate per band settles most rows, however many near copies share the band. Only the rows
+    # that are left after that meet all candidates of their bands.
+    partners = banded.selectExpr("explode(bands) AS band", "block", "struct(id, members) AS partner")
+    first_partners = partners.groupBy("band", "block").agg(F.min("partner").alias("partner"))
+    settled = scratch.store(_match_bands(unmatched, first_partners))
+    rest = _match_bands(unmatched.join(settled, "id", "left_anti"), partners)
+    return matches.unionByName(settled).unionByName(rest)
+
+
+def _match_subsets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    # Of the candidates with a subset the smallest is the most similar, so the join is many to one. A
+    # row's best subset is its whole overlap with that candidate, so sizes give the exact similarity.
+    smallest = _subsets(candidates).groupBy("high", "low").agg(
+        F.expr("min_by(id, shiftleft(bigint(size), 32) + hash(id)) AS match_id"), F.min("size").alias("match_size")
     )
+    joined = _subsets(rows).join(smallest.hint("rebalance"), ["high", "low"])
+    return _best(joined.selectExpr("id", "shared / (size + match_size - shared) AS similarity", "match_id"))
 
 
-def _omissions(size: int) -> list[tuple[int, ...]]:
-    return [omitted for count in range(size // 4 + 1) for omitted in combinations(range(size), count)]
+def _subsets(sets: DataFrame) -> DataFrame:
+    """A 128-bit hash of each set and, if it is small, of each subset that lacks up to a quarter."""
+    by_size = ", ".join(f"array({', '.join(_omissions(size))})" for size in range(_LARGEST_LISTED + 1))
+    omitted = f"explode(array({by_size})[if(size(members) > {_LARGEST_LISTED}, 0, size(members))]) AS omitted"
+    first, second = (f"coalesce(get(members, omitted[{n}]), '')" for n in (0, 1))
+    subset = f"array_remove(array_remove(members, {first}), {second}) AS subset"
+    return sets.selectExpr("*", omitted).selectExpr("*", subset).selectExpr(
+        "id",
+        "size(members) AS size",
+        "size(subset) AS shared",
+        "xxhash64(0, block, subset) AS high",
+        "xxhash64(1, block, subset) AS low",
+    )
 
 
-def _bands(sets: DataFrame) -> DataFrame:
-    large = sets.where(F.size("members") >= _SMALLEST_BANDED)
-    minima = ", ".join(
-        f"array_min(transform(members, member -> xxhash64(band, {n}, member)))" for n in range(_HASHES_PER_BAND)
-    )
-    return large.selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band").selectExpr(
-        *sets.columns, f"xxhash64(block, {minima}) AS signature"
-    )
+def _omissions(size: int) -> list[str]:
+    """The positions that a set of this size may give up, each as an array of two with -1 for none."""
+    choices = (chosen for count in range(size // 4 + 1) for chosen in combinations(range(size), count))
+    return [f"array{(*chosen, -1, -1)[:2]}" for chosen in choices]
 
 
-def _smallest_per_signature(signed: DataFrame) -> DataFrame:
-    """Of the sets that share a subset, the smallest is the most similar to any other that has it."""
-    smallest = F.expr("min_by(struct(id, block, members), struct(size(members), id)) AS smallest")
-    return signed.groupBy("signature").agg(smallest).select("signature", "smallest.*")
+def _with_bands(sets: DataFrame) -> DataFrame:
+    minima = (f"array_min(transform(members, member -> xxhash64(band, {n}, member)))" for n in range(_HASHES_PER_BAND))
+    bands = f"transform(sequence(1, {_BANDS}), band -> xxhash64({', '.join(minima)})) AS bands"
+    return sets.where(F.size("members") >= _SMALLEST_BANDED).selectExpr("*", bands)
 
 
-def _verified(rows: DataFrame, partners: DataFrame) -> DataFrame:
-    others = partners.selectExpr("signature", "block", "id AS match_id", "members AS others")
-    scored = rows.join(others, ["signature", "block"]).select("id", "match_id", _jaccard().alias("similarity"))
-    best = scored.groupBy("id").agg(F.max(F.struct("similarity", "match_id")).alias("best"))
-    return best.select("id", "best.*").where(F.col("similarity") >= MIN_SIMILARITY)
+def _match_bands(rows: DataFrame, partners: DataFrame) -> DataFrame:
+    pairs = rows.withColumn("band", F.explode("bands")).join(partners, ["band", "block"])
+    similarity = "size(array_intersect(members, partner.members)) / size(array_union(members, partner.members))"
+    return _best(pairs.selectExpr("id", f"{similarity} AS similarity", "partner.id AS match_id"))
 
 
-def _jaccard() -> Column:
-    shared = F.size(F.array_intersect("members", "others"))
-    return shared / (F.size("members") + F.size("others") - shared)
+def _best(pairs: DataFrame) -> DataFrame:
+    matching = pairs.where(F.col("similarity") >= MIN_SIMILARITY)
+    return matching.groupBy("id").agg(F.max(F.struct("similarity", "match_id")).alias("best")).select("id", "best.*")

@@ -13,7 +13,8 @@ MAX_VOCABULARY = 1 << 16
 
 _LEADING_TERMS = 5
 _UPDATES = 20
-_DOCUMENTS_PER_UPDATE = 5000
+# Mini-batches together cover the rows once, or several times where they would be smaller than this.
+_MIN_BATCH_ROWS = 2000
 
 
 def assign_topics(documents: DataFrame, topics: int) -> DataFrame:
@@ -34,7 +35,7 @@ def assign_topics(documents: DataFrame, topics: int) -> DataFrame:
         k=topics,
         seed=1,
         maxIter=_UPDATES,
-        subsamplingRate=min(_DOCUMENTS_PER_UPDATE / count, 1.0),
+        subsamplingRate=min(max(1 / _UPDATES, _MIN_BATCH_ROWS / count), 1.0),
         learningOffset=1.0,
     ).fit(vectors)
     leading = sorted(model.describeTopics(_LEADING_TERMS).collect())

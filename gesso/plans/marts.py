@@ -17,15 +17,18 @@ _PAINTING_COLUMNS = (
     "earliest_year_of_movement", "movement_origin",
 )
 _LISTED_COLUMNS = ("institution", "institution_location", "style", "style_origin")
+GROUPED_COLUMNS = (*_PAINTING_COLUMNS, *(f"{name}s" for name in _LISTED_COLUMNS), "tags_of_painting")
+
+
+def list_values(rows: DataFrame, *names: str) -> DataFrame:
+    """Group by all other columns, and turn each named column into a sorted list under its plural."""
+    collected = rows.groupBy(rows.drop(*names).columns).agg(*(F.collect_set(name).alias(name) for name in names))
+    return collected.withColumns({f"{name}s": sorted_list(F.col(name)) for name in names}).drop(*names)
 
 
 def group_paintings(analytics: DataFrame) -> DataFrame:
     """One row per painting, with its institutions, styles and their origins as four sorted lists."""
-    collected = analytics.groupBy(*_PAINTING_COLUMNS, "tags_of_painting").agg(
-        *(F.collect_set(name).alias(name) for name in _LISTED_COLUMNS)
-    )
-    lists = [sorted_list(F.col(name)).alias(f"{name}s") for name in _LISTED_COLUMNS]
-    return collected.select(*_PAINTING_COLUMNS, *lists, "tags_of_painting")
+    return list_values(analytics.drop("year", "earliest_year_of_style"), *_LISTED_COLUMNS).select(*GROUPED_COLUMNS)
 
 
 def count_rows(analytics: DataFrame, *names: str) -> DataFrame:

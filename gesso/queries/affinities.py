@@ -8,6 +8,7 @@ from gesso.operators.cosine import nearest_neighbours
 from gesso.operators.dimensions import with_name_keys
 from gesso.operators.itemsets import keep_items, with_pairs
 from gesso.operators.ranking import top_per_group
+from gesso.operators.sizing import spread_if_small
 from gesso.plans.catalogue import Catalogue
 from gesso.queries.marts import institution_style_counts
 from gesso.schemas import INSTITUTION, STYLE
@@ -22,6 +23,10 @@ RULE_RARITY = 5000
 RULE_MIN_CONFIDENCE = 0.5
 
 
+def _tagged(catalogue: Catalogue) -> DataFrame:
+    return spread_if_small(catalogue.paintings.select("row_id", "tags", "style"), "row_id")
+
+
 def style_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of styles that share paintings, with their lift over chance and their Jaccard similarity."""
     catalogue = Catalogue.open(spark, folder)
@@ -49,8 +54,8 @@ def style_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 def top_tags_per_style(spark: SparkSession, folder: str, *, count: int = 10) -> DataFrame:
     """The most common subjects of each style, with their share of all its paintings."""
     catalogue = Catalogue.open(spark, folder)
-    tagged = with_name_keys(catalogue.paintings.withColumn("tags", tag_set("tags")), STYLE)
-    counts = tagged.withColumn("tag", F.explode("tags")).groupBy(STYLE.key, "tag").agg(F.count("*").alias("paintings"))
+    tagged = with_name_keys(_tagged(catalogue), STYLE).withColumn("tag", F.explode(tag_set("tags")))
+    counts = tagged.groupBy(STYLE.key, "tag").agg(F.count("*").alias("paintings"))
     top = top_per_group(counts, [STYLE.key], [F.desc("paintings"), "tag"], count)
     totals = catalogue.named(catalogue.styled_paintings.groupBy(STYLE.key).count(), STYLE)
     return top.join(totals, STYLE.key).selectExpr(
@@ -64,9 +69,9 @@ def approx_frequent_tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
     Only subjects that frequent can be in such a pair. With the others gone, few enough pairs are left
     to count them exactly.
     """
-    paintings = Catalogue.open(spark, folder).paintings
-    baskets, measured = Scratch(spark, "tags").measure(paintings.select(tag_set("tags").alias("tags")), n=F.count("*"))
-    is_frequent = f"count * {PAIR_RARITY} >= {measured['n']}"
+    subjects = _tagged(Catalogue.open(spark, folder)).select(tag_set("tags").alias("tags"))
+    baskets, paintings = Scratch(spark, "tags").store_counted(subjects)
+    is_frequent = f"count * {PAIR_RARITY} >= {paintings}"
     frequent = baskets.select(F.explode("tags").alias("tag")).groupBy("tag").count().where(is_frequent)
     pairs = with_pairs(keep_items(baskets, "tags", frequent.select("tag")), "tags", "tag_a", "tag_b")
     return pairs.groupBy("tag_a", "tag_b").count().where(is_frequent).withColumnRenamed("count", "paintings")
@@ -76,10 +81,13 @@ def tag_style_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules of the form 'paintings with these one or two subjects are mostly in this style'."""
     catalogue = Catalogue.open(spark, folder)
     styles = materialize(catalogue.names(STYLE))
-    listed = catalogue.paintings.select(tag_set("tags").alias("tags"), item_keys("style", trim=False).alias("styles"))
-    used = keep_items(listed, "styles", styles.select(STYLE.key)).where("size(tags) > 0 AND size(styles) > 0")
-    baskets, measured = Scratch(spark, "tags").measure(used, n=F.count("*"))
-    is_frequent = f"count >= {RULE_MIN_PAINTINGS} AND count * {RULE_RARITY} >= {measured['n']}"
+    listed = _tagged(catalogue).select(tag_set("tags").alias("tags"), item_keys("style", trim=False).alias("styles"))
+    is_used = F.expr("size(tags) > 0 AND size(styles) > 0")
+    stored, measured = Scratch(spark, "tags").measure(
+        keep_items(listed, "styles", styles.select(STYLE.key)), paintings=F.count_if(is_used)
+    )
+    baskets, paintings = stored.where(is_used), measured["paintings"]
+    is_frequent = f"count >= {RULE_MIN_PAINTINGS} AND count * {RULE_RARITY} >= {paintings}"
 
     styled = baskets.withColumn(STYLE.key, F.explode("styles"))
     telling = styled.withColumn("tag", F.explode("tags")).groupBy("tag", STYLE.key).count().where(is_frequent)
@@ -97,7 +105,7 @@ def tag_style_rules(spark: SparkSession, folder: str) -> DataFrame:
         "style_name AS style",
         "count AS paintings",
         "confidence",
-        f"confidence * {measured['n']} / in_style AS lift",
+        f"confidence * {paintings} / in_style AS lift",
     )
 
 

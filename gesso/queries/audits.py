@@ -145,7 +145,7 @@ def dates_outside_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue.open(spark, folder)
     paintings = catalogue.archive.select("row_id", "artist_key", known_year("date_year").alias("painted_year"))
     lives = catalogue.artists.select("artist_key", "artist_id", "birth_year", "death_year")
-    joined = salted_join(paintings, lives, ["artist_key"], "inner", spread_by="row_id", keys_from=catalogue.archive)
+    joined = salted_join(paintings, lives, ["artist_key"], "inner", spread_by="row_id")
     early = "painted_year < birth_year"
     return joined.where(f"{early} OR painted_year > death_year").selectExpr(
         "row_id",

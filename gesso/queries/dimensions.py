@@ -92,7 +92,7 @@ def dim_locations(spark: SparkSession, folder: str) -> DataFrame:
     )
     places = cells.withColumn("places", items("locations")).withColumn("keys", F.transform("places", name_key))
     # Every spelling in a cell competes for the name, but only a place's first mention counts.
-    mentions = places.selectExpr("*", "posexplode(places) AS (position, place)").selectExpr(
+    mentions = places.selectExpr("*", "posexplode_outer(places) AS (position, place)").selectExpr(
         "place",
         "if(array_position(keys, keys[position]) = position + 1, copies, 0) AS paintings",
         "0L AS artists_born",

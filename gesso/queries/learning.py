@@ -14,6 +14,7 @@ from gesso.functions.numbers import known_year, period_start
 from gesso.functions.vectors import sparse_vector
 from gesso.operators.clues import classify, clue, clues_from, estimate
 from gesso.operators.dimensions import with_name_keys
+from gesso.operators.sizing import spread_if_small
 from gesso.operators.topics import assign_topics
 from gesso.plans.catalogue import Catalogue
 from gesso.schemas import MOVEMENT, STYLE
@@ -116,7 +117,8 @@ def discover_tag_themes(spark: SparkSession, folder: str, *, themes: int = 20) -
     Returns `painting_id`, `theme`, the theme's `weight` in the painting and its leading `theme_terms`.
     The last three are null for a painting with neither subjects nor a genre.
     """
-    paintings = Catalogue.open(spark, folder).numbered_paintings
+    numbered = materialize(Catalogue.open(spark, folder).numbered_paintings.select("painting_id", "tags", "genre"))
+    paintings = spread_if_small(numbered, "painting_id")
     genre = F.array_compact(F.array(F.concat(F.lit("genre: "), lower_value("genre"))))
     terms = F.concat(F.coalesce(tag_set("tags"), F.array()), genre)
     assigned = assign_topics(paintings.select("painting_id", terms.alias("terms")), themes)

@@ -1,19 +1,24 @@
-"""The marts as one-off reports.
+"""The marts as one-off reports, straight from the sources.
 
-The counting reports need no analytics table: they count paintings per painter and style first, and
-only then fan out to the painter's institutions. That also shrinks a prolific painter to a few rows
-before any join.
+None of them builds the analytics table. The counting reports count paintings per painter and style
+first, and only then fan out to the painter's institutions, which also shrinks a prolific painter to
+a few rows before any join.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.functions.names import name_order
+from gesso.operators.dimensions import with_name_keys
+from gesso.operators.joins import HotKeys
 from gesso.operators.ranking import page
 from gesso.plans.catalogue import Catalogue
-from gesso.plans.marts import group_paintings, rank_overall, rank_within, without_namesakes
-from gesso.queries.common import built_warehouse
-from gesso.schemas import MOVEMENT, STYLE
+from gesso.plans.marts import GROUPED_COLUMNS, list_values, rank_overall, rank_within, without_namesakes
+from gesso.schemas import INSTITUTION, MOVEMENT, STYLE
+from gesso.session import in_parallel
+from gesso.sources.scratch import materialize
 
 
 def institution_style_counts(catalogue: Catalogue) -> DataFrame:
@@ -40,8 +45,36 @@ def _artist_counts(catalogue: Catalogue) -> DataFrame:
 
 
 def grouped_paintings(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per painting, with its institutions, styles and their origins as sorted lists."""
-    return group_paintings(built_warehouse(spark, folder).table("analytics"))
+    """One row per painting, with its institutions, styles and their origins as sorted lists.
+
+    The lists are made once per artist and once per distinct style cell, so paintings never fan out.
+    """
+    catalogue = Catalogue.open(spark, folder)
+    styles, movements, institutions = in_parallel(
+        spark, *(partial(materialize, catalogue.enriched_dimension(d)) for d in (STYLE, MOVEMENT, INSTITUTION))
+    )
+    cells = with_name_keys(catalogue.paintings.select("style").distinct(), STYLE).join(styles, STYLE.key)
+    style_lists = list_values(
+        cells.selectExpr("style AS cell", "style_name AS style", "origin AS style_origin"), "style", "style_origin"
+    )
+    schools = with_name_keys(catalogue.artists, INSTITUTION).join(institutions, INSTITUTION.key)
+    school_lists = list_values(
+        schools.selectExpr("artist_key", "institution_name AS institution", "origin AS institution_location"),
+        "institution",
+        "institution_location",
+    )
+    painters = catalogue.artists.join(movements, MOVEMENT.key, "left").selectExpr(
+        "artist_key", "artist_name AS artist", "gender", "birth_year", "nationality", "citizenship",
+        "movement_name AS movement", "period_start AS earliest_year_of_movement", "origin AS movement_origin",
+    )
+    lookups = {
+        "style": style_lists.withColumnRenamed("cell", "style"),
+        "artist_key": painters.join(school_lists, "artist_key", "left"),
+    }
+    rows = catalogue.numbered_paintings.selectExpr("painting_id", *lookups, "tags AS tags_of_painting")
+    for key, lookup in lookups.items():
+        rows = HotKeys(catalogue.paintings, [key]).join(rows, lookup, "left", spread_by="painting_id")
+    return rows.select(*GROUPED_COLUMNS)
 
 
 def multi_style_paintings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Records that exact matching keeps apart although they are probably the same."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from gesso.operators.edit_distance import PATTERN, with_edit_patterns
 from gesso.operators.graphs import with_components
 from gesso.operators.integrity import orphans
 from gesso.operators.set_similarity import match_similar_sets
+from gesso.operators.sizing import spread_if_small
 from gesso.plans.catalogue import Catalogue
+from gesso.session import in_parallel
 from gesso.sources.scratch import materialize
 
 # Fewer subjects than this say too little about a painting to call another its duplicate.
@@ -21,16 +25,20 @@ def near_duplicate_paintings(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue.open(spark, folder)
 
     def subjects(paintings: DataFrame) -> DataFrame:
-        signed = paintings.where("artist_name <> ''").withColumn("members", tag_set("tags"))
-        described = signed.where(F.size("members") >= MIN_TAGS)
-        return described.selectExpr("row_id AS id", "artist_key AS block", "members")
+        signed = spread_if_small(paintings.where("artist_name <> ''").select("row_id", "artist_key", "tags"), "row_id")
+        sets = signed.withColumn("tags", tag_set("tags")).toDF("id", "block", "members")
+        return materialize(sets).where(F.size("members") >= MIN_TAGS)
 
-    matches = match_similar_sets(subjects(catalogue.archive), subjects(catalogue.gallery))
+    sides = in_parallel(spark, partial(subjects, catalogue.archive), partial(subjects, catalogue.gallery))
+    matches = match_similar_sets(*sides)
     return matches.selectExpr("id AS archive_row_id", "match_id AS gallery_row_id", "similarity")
 
 
 def _cleanly_named(catalogue: Catalogue) -> DataFrame:
-    return catalogue.artists.withColumn("clean", clean_name("artist_key")).where("clean <> ''")
+    """The artists who have a clean name, with their birth year as `born`, 0 if it isn't known."""
+    born = F.expr("coalesce(birth_year, 0) AS born")
+    artists = catalogue.artists.select("artist_id", "artist_name", clean_name("artist_key").alias("clean"), born)
+    return materialize(artists).where("clean <> ''")
 
 
 def match_orphan_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +63,7 @@ def match_orphan_names(spark: SparkSession, folder: str) -> DataFrame:
         "coalesce(equal_id, near_id) AS artist_id",
         "CASE WHEN equal_id IS NOT NULL THEN 0 WHEN near_id IS NOT NULL THEN 1 END AS edits",
     )
-    spelled = best.join(catalogue.artists.selectExpr("artist_id", "artist_name AS artist"), "artist_id", "left")
+    spelled = best.join(artists.selectExpr("artist_id", "artist_name AS artist"), "artist_id", "left")
     return spelled.select("orphan_name", "paintings", "artist_id", "artist", "edits")
 
 
@@ -67,9 +75,10 @@ def merge_artist_identities(spark: SparkSession, folder: str) -> DataFrame:
     representative instead of to every match.
     """
     catalogue = Catalogue.open(spark, folder)
-    artists = materialize(_cleanly_named(catalogue).selectExpr("artist_id", "clean", "coalesce(birth_year, 0) AS born"))
-    spellings = materialize(artists.groupBy("clean", "born").agg(F.min("artist_id").alias("first_id")))
-    namesakes = artists.join(spellings, ["clean", "born"]).selectExpr("artist_id AS from_id", "first_id AS to_id")
+    artists = _cleanly_named(catalogue)
+    spellings = artists.groupBy("clean", "born").agg(F.min("artist_id").alias("first_id"))
+    alike = salted_join(artists, spellings, ["clean", "born"], "inner", spread_by="artist_id")
+    namesakes = alike.selectExpr("artist_id AS from_id", "first_id AS to_id")
 
     # A pattern has one row per filling character and birth year. One without a year ties all of them.
     patterns = with_edit_patterns(spellings, "clean")

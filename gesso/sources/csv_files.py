@@ -24,12 +24,15 @@ _ROWS_PER_FILE = 250_000
 
 
 def _encode(name: str) -> Column:
-    return F.coalesce(F.regexp_replace(name, r"\A\\+N\z", r"\\$0"), F.lit(NULL_MARK)).alias(name)
+    text = F.col(name)
+    escaped = F.when(text.endswith(NULL_MARK), F.regexp_replace(text, r"\A\\+N\z", r"\\$0"))
+    return F.coalesce(escaped, text, F.lit(NULL_MARK)).alias(name)
 
 
 def _decode(name: str) -> Column:
-    text = F.nullif(F.coalesce(name, F.lit("")), F.lit(NULL_MARK))
-    return F.regexp_replace(text, r"\A\\(\\+N)\z", "$1").alias(name)
+    field = F.col(name)
+    unescaped = F.when(field.endswith(NULL_MARK), F.regexp_replace(field, r"\A\\(\\+N)\z", "$1"))
+    return F.when(field == NULL_MARK, None).otherwise(F.coalesce(unescaped, field, F.lit(""))).alias(name)
 
 
 def write_csv(rows: DataFrame, path: str, fields: Sequence[str]) -> None:

@@ -9,9 +9,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.sizing import spread_if_small
 from gesso.schemas import ARCHIVE_FIELDS
 from gesso.session import in_parallel
 from gesso.sources.csv_files import NULL_MARK
+from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Warehouse
 
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
@@ -43,9 +45,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def stage_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     """Store the good records as `delivered_paintings` and the bad lines as `quarantined_lines`."""
-    parsed = parse_lines(lines)
-    rejected = parsed.where("status <> 'ok'").withColumnRenamed("status", "reason")
-    with warehouse.change() as change:
+    with Scratch(warehouse.spark, "parsed") as scratch, warehouse.change() as change:
+        parsed = scratch.store(parse_lines(spread_if_small(lines, "line_id")))
+        rejected = parsed.where("status <> 'ok'").withColumnRenamed("status", "reason")
         in_parallel(
             change.spark,
             partial(change.replace, "delivered_paintings", parsed.where("status = 'ok'")),

@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gesso.functions.literals import sql_string
 from gesso.schemas import ID_COLUMNS, TABLE_SCHEMAS
 from gesso.sources.files import Location
 from gesso.sources.scratch import write_table
@@ -70,11 +71,11 @@ class Warehouse:
         """Add a table to Spark's catalog and return it. Views over it follow later changes."""
         _, tables = self._latest_version()
         qualified = f"{self.database}.{name}"
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}/_catalog'")
+        catalog, folder = (sql_string(f"{self.location}/{part}") for part in ("_catalog", name))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {catalog}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({TABLE_SCHEMAS[name].toDDL()}, load STRING) "
-            f"USING parquet PARTITIONED BY (load) LOCATION '{location}/{name}'"
+            f"USING parquet PARTITIONED BY (load) LOCATION {folder}"
         )
         partitions = self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()
         listed = {row.partition.removeprefix("load=") for row in partitions}
