@@ -26,7 +26,7 @@ def _fold_letter(letter: str) -> str:
 @cache
 def _folding_table() -> tuple[str, str]:
     """Every letter that has a capital form or an accent, and the plain small letter for each."""
-    cased = (c for c in map(chr, range(_LAST_CASED_LETTER + 1)) if c.islower() or c != c.lower())
+    cased = (c for c in map(chr, range(_LAST_CASED_LETTER + 1)) if c.islower() or c.istitle())
     changed = {letter: plain for letter in cased if (plain := _fold_letter(letter)) not in (letter, "")}
     return "".join(changed), "".join(changed.values())
 

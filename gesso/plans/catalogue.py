@@ -18,6 +18,7 @@ from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first
 from gesso.schemas import ARTIST_NUMBER_FIELDS, INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.sources.inputs import read_input
+from gesso.sources.scratch import materialize
 
 PAINTING_SOURCES = ("gallery", "archive", "insert")
 PAINTING_ORDER = ("source_no", "row_id")
@@ -144,18 +145,22 @@ class Catalogue:
 class RefreshedCatalogue(Catalogue):
     """The catalogue with the accepted inserts, each `seq` once, as further rows of the sources."""
 
+    def __init__(self, sources: Catalogue, artist_inserts: DataFrame, painting_inserts: DataFrame):
+        super().__init__(sources.read)
+        last_row_id = self.read("raw_artists").agg(F.max("row_id")).first()[0] or 0
+        self._artist_inserts = materialize(number_rows(artist_inserts, "row_id", ["seq"], after=last_row_id))
+        self._painting_inserts = painting_inserts
+
     @cached_property
     def artist_rows(self) -> DataFrame:
-        listed = self.read("raw_artists")
-        last_row_id = listed.agg(F.max("row_id")).first()[0] or 0
-        inserted = number_rows(self.read("artist_inserts"), "row_id", ["seq"], after=last_row_id)
-        as_text = {name: F.expr(f"string({name})") for name in ARTIST_NUMBER_FIELDS if name in inserted.columns}
-        return union_all([listed, inserted.withColumns(as_text)]).withColumn("artist_key", name_key("artist_name"))
+        inserted = self._artist_inserts
+        as_text = {name: F.col(name).cast("string") for name in ARTIST_NUMBER_FIELDS if name in inserted.columns}
+        records = union_all([self.read("raw_artists"), inserted.withColumns(as_text)])
+        return records.withColumn("artist_key", name_key("artist_name"))
 
     @cached_property
     def paintings(self) -> DataFrame:
-        inserted = as_paintings(self.read("painting_inserts"), "insert")
-        return union_all([self.gallery, self.archive, inserted])
+        return union_all([self.gallery, self.archive, as_paintings(self._painting_inserts, "insert")])
 
 
 def _year_spans(paintings: DataFrame, group: str) -> DataFrame:

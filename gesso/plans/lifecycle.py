@@ -10,7 +10,6 @@ from gesso.plans.catalogue import Catalogue, RefreshedCatalogue
 from gesso.plans.inserts import CASCADE, apply_inserts
 from gesso.plans.marts import publish
 from gesso.plans.operational import check_keys, store_operational_tables
-from gesso.schemas import FEED_SCHEMAS
 from gesso.sources.inputs import import_sources
 from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Warehouse
@@ -41,13 +40,11 @@ def refresh(warehouse: Warehouse, catalogue: Catalogue) -> None:
     """Rebuild the tables by the bulk rules, from the sources plus every insert accepted so far.
 
     Inserts never revisit stored rows; this brings year ranges, origins and artist links up to date.
+    Repairs aren't part of the sources, so apply them again afterwards.
     """
     with warehouse.change() as change:
-
-        def read(name: str) -> DataFrame:
-            return change.table(name) if name in FEED_SCHEMAS else catalogue.read(name)
-
-        store_operational_tables(change, RefreshedCatalogue(read))
+        inserts = change.table("artist_inserts"), change.table("painting_inserts")
+        store_operational_tables(change, RefreshedCatalogue(catalogue, *inserts))
         store_analytics(change)
 
 

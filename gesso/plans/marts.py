@@ -56,7 +56,7 @@ def rank_within(counts: DataFrame, group: str, member: str) -> DataFrame:
 def rank_overall(counts: DataFrame, *, ascending: bool = False) -> DataFrame:
     """Counts with their `place` among all, presented in that order."""
     names = [name for name in counts.columns if name != "amount"]
-    return with_place(counts, "amount", ascending=ascending).orderBy("place", *names)
+    return with_place(counts, "amount", ascending=ascending).orderBy("place", *map(name_order, names))
 
 
 def define_marts(analytics: DataFrame) -> dict[str, DataFrame]:

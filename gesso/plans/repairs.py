@@ -52,6 +52,7 @@ def merge_artists(change: Change, records: DataFrame) -> DataFrame:
     """Merge feed records into the artists by name, instead of adding known painters a second time.
 
     Each field takes the latest non-null value submitted for the name. Unknown names become artists.
+    Only the artists' own fields are merged; their links to movements and institutions stay as they are.
     """
     latest = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, seq)) AS {name}") for name in _UPDATED_FIELDS)
     named = records.where("artist_name IS NOT NULL")

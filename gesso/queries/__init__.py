@@ -1 +1,28 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame."""
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "loading", "dimensions", "warehouse", "inserts", "repairs", "streams", "marts", "audits", "profiles",
+    "trends", "geography", "affinities", "matching", "networks", "learning",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the topic modules that take `spark` and `folder`."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }

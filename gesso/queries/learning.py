@@ -74,7 +74,7 @@ def predict_artist_movement(spark: SparkSession, folder: str) -> DataFrame:
     named = painted.where("style_key NOT IN ('', 'unknown')")
     main_styles = named.groupBy("artist_key").agg(F.expr("min_by(style_key, struct(-count, style_key)) AS main_style"))
     artists = catalogue.artists.join(main_styles, "artist_key", "left")
-    era = period_start(F.expr("coalesce(bigint(first_year), birth_year + 20L)"), 25)
+    era = F.expr("coalesce(first_year, birth_year + 20L) DIV 25")
     clues = F.concat(
         clue("main style", "main_style"),
         clue("first listed style", F.get(F.array_remove(item_keys("styles"), ""), 0)),
@@ -107,7 +107,7 @@ def cluster_artists_by_style(spark: SparkSession, folder: str, *, clusters: int
     profiles, found = scratch.measure(mixes.select("artist_id", "style_links", features), artists=F.count("*"))
     if not found["artists"]:
         return profiles.selectExpr("artist_id", "style_links", "0 AS cluster")
-    model = KMeans(k=clusters, seed=1, maxIter=20, tol=1e-3, predictionCol="cluster").fit(profiles)
+    model = KMeans(k=clusters, seed=1, maxIter=20, tol=1e-3, solver="row", predictionCol="cluster").fit(profiles)
     return model.transform(profiles).drop("features")
 
 

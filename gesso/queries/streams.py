@@ -1,7 +1,5 @@
 """Streaming the recorded feeds in several batches, with a restart between them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from gesso.functions.names import name_key
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import CASCADE
 from gesso.queries.common import built_warehouse, recorded_feeds, scratch_warehouse
-from gesso.sources.inputs import read_input
+from gesso.sources.warehouse import Warehouse
 from gesso.streaming import monitors
 from gesso.streaming.feeds import replay
 
@@ -44,15 +42,17 @@ def stream_artist_year_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_inserts(spark: SparkSession, folder: str) -> DataFrame:
     """The painting feed's health per day: inserts, missing and unknown painters, and missing dates."""
-    artists = Catalogue.open(spark, folder).artists.select("artist_id", "artist_name")
-    warehouse = scratch_warehouse(spark, artists=artists)
+    warehouse = _with_painter_names(spark, folder)
     replay(warehouse, recorded_feeds(spark, folder, "painting_inserts"), [monitors.count_daily_inserts])
     return warehouse.table("daily_inserts")
 
 
 def stream_late_artists(spark: SparkSession, folder: str) -> DataFrame:
     """Paintings by an unlisted painter whose own record followed within a week, leaving two artist rows."""
-    warehouse = scratch_warehouse(spark)
-    flag = partial(monitors.flag_late_artists, listed=read_input(spark, folder, "raw_artists"))
-    replay(warehouse, recorded_feeds(spark, folder), [flag])
+    warehouse = _with_painter_names(spark, folder)
+    replay(warehouse, recorded_feeds(spark, folder), [monitors.flag_late_artists])
     return warehouse.table("late_artists")
+
+
+def _with_painter_names(spark: SparkSession, folder: str) -> Warehouse:
+    return scratch_warehouse(spark, artists=Catalogue.open(spark, folder).artists.select("artist_id", "artist_name"))

@@ -14,6 +14,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def children(self) -> list[str]:
         """The names in this folder; none if it doesn't exist."""
         if not self.exists():

@@ -43,7 +43,7 @@ class Scratch(Location):
     def __init__(self, spark: SparkSession, purpose: str):
         self.path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
     def __enter__(self) -> "Scratch":

@@ -18,12 +18,15 @@ from gesso.operators.joins import union_all
 from gesso.plans.inserts import Step, apply_inserts
 from gesso.schemas import FEED_SCHEMAS
 from gesso.session import in_parallel
+from gesso.sources.files import Location
 from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Warehouse
 
 
 def read_feeds(spark: SparkSession, inbox: str, feeds: Sequence[str]) -> DataFrame:
     """The named feeds as one stream, in which `feed` tells their rows apart."""
+    for name in feeds:
+        Location(spark, f"{inbox}/{name}").make_folder()
     return union_all(
         spark.readStream.schema(FEED_SCHEMAS[name]).parquet(f"{inbox}/{name}").withColumn("feed", F.lit(name))
         for name in feeds

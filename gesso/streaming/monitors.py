@@ -37,7 +37,8 @@ def count_daily_inserts(change: Change) -> None:
     per_painter = entered.groupBy(day, nameless, _artist_key()).agg(
         F.count("*").alias("paintings"), F.count_if(written_year("date_year").isNull()).alias("undated")
     )
-    known = _stored_names(change, entered).withColumn("known", F.lit(True))
+    painters = entered.select(_artist_key()).distinct()
+    known = _listed_painters(change).join(painters, "artist_key", "left_semi").withColumn("known", F.lit(True))
     counts = per_painter.join(known, "artist_key", "left").selectExpr(
         "entered_on",
         "paintings",
@@ -79,13 +80,14 @@ def widen_artist_years(change: Change) -> None:
     change.replace("artists", active.withColumns(years))
 
 
-def flag_late_artists(change: Change, listed: DataFrame) -> None:
+def flag_late_artists(change: Change) -> None:
     """Append the pairs of a painting and a record of its painter that was entered within a week after it.
 
-    The painting has inferred an artist by then, so one person ends up with two rows. Painters whose
-    `artist_name` is in `listed` were never inferred and are skipped. A pair is found in the batch that
-    brings the second of its two rows, whichever that is, so lateness loses none and none comes twice.
+    The painting has inferred an artist by then, so one person ends up with two rows. Painters of the
+    bulk load were never inferred and are skipped. A pair is found in the batch that brings the second
+    of its two rows, whichever that is, so lateness loses none and none comes twice.
     """
+    listed = _listed_painters(change)
     of_new_paintings = _late_pairs(change.added("painting_inserts"), change.table("artist_inserts"), listed)
     of_new_records = _late_pairs(change.earlier("painting_inserts"), change.added("artist_inserts"), listed)
     change.append("late_artists", of_new_paintings.unionByName(of_new_records))
@@ -101,7 +103,7 @@ def _late_pairs(paintings: DataFrame, artists: DataFrame, listed: DataFrame) ->
         "artist_key", "painting_seq", "painting_time", f"painting_time DIV {_LATE_ARTIST_WINDOW} AS week"
     )
     week = f"artist_time DIV {_LATE_ARTIST_WINDOW}"
-    unlisted = entries(artists, "artist").join(listed.select(_artist_key()), "artist_key", "left_anti")
+    unlisted = entries(artists, "artist").join(listed, "artist_key", "left_anti")
     recorded = unlisted.selectExpr(
         "artist_key", "artist_seq", "artist_name", "artist_time", f"explode(array({week}, {week} - 1)) AS week"
     )
@@ -116,10 +118,9 @@ def _artist_key() -> Column:
     return name_key("artist_name").alias("artist_key")
 
 
-def _stored_names(change: Change, rows: DataFrame) -> DataFrame:
-    """The keys of the painters in `rows` that are stored artists."""
-    wanted = rows.select(_artist_key()).distinct()
-    return change.table("artists").select(_artist_key()).join(wanted, "artist_key", "left_semi").distinct()
+def _listed_painters(change: Change) -> DataFrame:
+    """The name keys, each once, of the artists that the bulk load stored."""
+    return change.table("artists").where("seq IS NULL").select(_artist_key())
 
 
 def _add_counts(change: Change, table: str, counts: DataFrame, *key: str) -> None:

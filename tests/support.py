@@ -9,20 +9,21 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from gesso.schemas import INPUT_SCHEMAS
-
-_SPARK_TYPES = {
-    "VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean",
-    "DATE": "date",
-}
+from gesso.schemas import INPUT_SCHEMAS, PRIMARY_KEYS
+from gesso.sources.warehouse import Warehouse
 
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows under the space-separated column names. A short row leaves its last columns null."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write every input table; those not given are empty. Ids default to the row's position."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -36,11 +37,11 @@ def read_inputs(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
+def run_sql(folder: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
         connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
-    return duckdb.from_arrow(connection.sql(sql).to_arrow_table())
+    return connection.sql(sql).to_arrow_table()
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -56,6 +57,11 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return in_order(table.select(*columns or table.columns).collect())
 
 
+def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """All rows of the operational tables and the analytics table."""
+    return {name: rows_of(warehouse.table(name)) for name in (*PRIMARY_KEYS, "analytics")}
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
@@ -68,6 +74,6 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The result has the statement's columns, types and rows."""
     expected = run_sql(folder, sql)
-    types = {name: _SPARK_TYPES.get(str(kind), str(kind)) for name, kind in zip(expected.columns, expected.types)}
+    types = {field.name: from_arrow_type(field.type).simpleString() for field in expected.schema}
     assert dict(result.dtypes) == types, f"{result.dtypes} instead of {types}"
-    assert_same_rows(result.collect(), expected.select(*(f'"{name}"' for name in result.columns)).fetchall())
+    assert_same_rows(result.collect(), zip(*(expected[name].to_pylist() for name in result.columns)))
