@@ -11,9 +11,8 @@ from gesso.plans import lifecycle, repairs
 from gesso.plans.analytics import store_analytics
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import CASCADE, apply_inserts
-from gesso.plans.inspection import table_summary
+from gesso.plans.inspection import check_keys, table_summary
 from gesso.plans.marts import publish
-from gesso.plans.operational import check_keys
 from gesso.queries import all_queries
 from gesso.schemas import FEED_SCHEMAS, TABLE_SCHEMAS
 from gesso.session import start_session
@@ -30,7 +29,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     with _catalogue(spark, args) as catalogue:
         lifecycle.build(warehouse, catalogue, check=True)
-    return table_summary(warehouse)
+    return table_summary(warehouse.snapshot())
 
 
 def insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -41,14 +40,14 @@ def insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise SystemExit(f"{args.folder} holds neither insert feed")
     warehouse = Warehouse(spark, args.warehouse)
     apply_inserts(warehouse, found, CASCADE)
-    return table_summary(warehouse)
+    return table_summary(warehouse.snapshot())
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream the inserts that arrive in INBOX/artist_inserts and INBOX/painting_inserts."""
     warehouse = Warehouse(spark, args.warehouse)
     feeds.follow(warehouse, args.inbox, args.checkpoint, CASCADE, every=args.every).awaitTermination()
-    return table_summary(warehouse)
+    return table_summary(warehouse.snapshot())
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -56,7 +55,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     with _catalogue(spark, args) as catalogue:
         lifecycle.refresh(warehouse, catalogue)
-    return table_summary(warehouse)
+    return table_summary(warehouse.snapshot())
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,7 +65,7 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         repairs.link_padded_styles(change)
         repairs.relink_orphans(change)
         store_analytics(change)
-    return table_summary(warehouse)
+    return table_summary(warehouse.snapshot())
 
 
 def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -74,14 +73,22 @@ def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     with warehouse.change() as change:
         repairs.correct_origins(change, read_input(spark, args.folder, "origin_changes"))
-    return table_summary(warehouse)
+    return table_summary(warehouse.snapshot())
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small folders that many inserts leave, and list the folders that are no longer used."""
+    with Warehouse(spark, args.warehouse).change() as change:
+        for name in TABLE_SCHEMAS:
+            change.compact(name)
+    return spark.createDataFrame([(folder,) for folder in change.unused_folders()], "unused_folder string")
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the warehouse's primary and foreign keys."""
     warehouse = Warehouse(spark, args.warehouse)
-    check_keys(warehouse)
-    return table_summary(warehouse)
+    check_keys(warehouse.snapshot())
+    return table_summary(warehouse.snapshot())
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -123,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(repair, "warehouse")
     add(correct, "folder", "warehouse")
+    add(compact, "warehouse")
     add(check, "warehouse")
     add(sql, "warehouse", "statement")
     names = add(query).add_subparsers(dest="name", required=True, metavar="NAME")
@@ -141,4 +149,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=40)
+        result.show(args.rows, truncate=False)

@@ -57,6 +57,6 @@ def name_order(name: Column | str) -> Column:
 
 
 def clean_name(key: Column | str) -> Column:
-    """A person's name key with 'last, first' turned round and stray spaces removed."""
+    """A person's name key with 'last, first' made 'first last' and stray spaces removed."""
     turned = F.regexp_replace(key, r"\A([^,]*+),([^,]*+)\z", "$2 $1")
     return F.trim(F.regexp_replace(turned, " {2,}", " "))

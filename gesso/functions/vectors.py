@@ -12,6 +12,8 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     Spark has a function for dense vectors only, but its JSON reader builds both kinds, which spares
     each row a trip through Python.
     """
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
     wrapped = F.to_json(F.struct(fields.alias("vector")))
     return F.from_json(wrapped, StructType([StructField("vector", VectorUDT())]))["vector"]

@@ -7,13 +7,17 @@ an aggregation per clue and prediction is a join, so neither is limited by one m
 Examples have an integer `id`, a `target` and an array `clues`, built with `clue` and `clues_from`.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gesso.operators.joins import salted_join
+from gesso.operators.quantiles import cumulate, quantile
 from gesso.sources.scratch import materialize
 
-# A clue speaks for the labels that have at least this share of its examples, so for ten at most.
+# A clue speaks for a label only if at least this share of its examples have that label.
 _MIN_SHARE = 0.1
 # Unseen examples that every clue is assumed to get wrong, so that rare clues count for less.
 _DOUBT = 1.5
@@ -21,10 +25,8 @@ _DOUBT = 1.5
 
 def clue(kind: str, *values: Column | str) -> Column:
     """An array of one clue for the combination of `values`; empty if one of them is null."""
-    present = F.lit(True)
-    for value in values:
-        present &= F.isnotnull(value)
-    return F.array_compact(F.array(F.when(present, F.xxhash64(F.lit(kind), *values))))
+    present = reduce(operator.and_, map(F.isnotnull, values))
+    return F.when(present, F.array(F.xxhash64(F.lit(kind), *values))).otherwise(F.array())
 
 
 def clues_from(kind: str, values: Column) -> Column:
@@ -35,48 +37,48 @@ def clues_from(kind: str, values: Column) -> Column:
 def classify(training: DataFrame, cases: DataFrame) -> DataFrame:
     """Add the most likely training target to each case as `prediction`.
 
-    Each clue votes for a label with the share of its examples that have it, and the votes combine
+    Each clue votes for a label by the squared share of its examples that have it. The votes combine
     like independent chances, so one telling clue outweighs many vague ones. A case without any known
     clue gets the most common label.
     """
-    counts = training.select("target", F.explode("clues").alias("clue")).groupBy("clue", "target").count()
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("clue")) + _DOUBT)
-    shares = counts.select("clue", "target", share.alias("share")).where(F.col("share") >= _MIN_SHARE)
+    shares = _targets_per_clue(training).withColumn("share", share).where(F.col("share") >= _MIN_SHARE)
     # Whole numbers add up alike in any order, which keeps ties, and so predictions, repeatable.
     model = shares.selectExpr("clue", "target", "bigint(-1e9 * ln(1 - share * share)) AS vote")
 
-    votes = _consult(cases, model).groupBy("id", "target").agg(F.sum("vote").alias("votes"))
-    winners = votes.groupBy("id").agg(F.expr("max(struct(votes, target)).target AS prediction"))
-    most_common = training.agg(F.mode("target", deterministic=True)).scalar()
-    return cases.join(winners, "id", "left").withColumn("prediction", F.coalesce("prediction", most_common))
+    winner = F.expr("max(struct(count, target)).target AS prediction")
+    votes = _consult(cases, model).groupBy("id", "target").agg(F.sum("vote").alias("count"))
+    return _with_predictions(cases, votes.groupBy("id").agg(winner), training.groupBy("target").count().agg(winner))
 
 
-def estimate(training: DataFrame, cases: DataFrame) -> DataFrame:
+def estimate(training: DataFrame, cases: DataFrame, *, lone_spread: int) -> DataFrame:
     """Add an estimate of the integer target to each case as `prediction`.
 
-    Each clue proposes the median of its examples and is trusted by how closely they agree; quartiles
-    keep stray values from mattering. The estimate is the weighted mean of the proposals, or the median
-    of all examples for a case without any known clue.
+    Each clue proposes the median of its examples and is trusted by how close their quartiles lie, so
+    stray values don't matter. `lone_spread` is the distance assumed for a clue with one example. The
+    estimate is the weighted mean of the proposals, or the overall median without any known clue.
     """
-    examples = training.select("target", F.explode("clues").alias("clue"))
-    histogram = examples.groupBy("clue", "target").count()
-    per_clue = Window.partitionBy("clue")
-    reached = F.sum("count").over(per_clue.orderBy("target")) / F.sum("count").over(per_clue)
-    quartiles = histogram.withColumn("reached", reached).groupBy("clue").agg(
-        F.expr("sum(count) AS examples"),
-        F.expr("min(target) FILTER (WHERE reached >= 0.5) AS median"),
-        F.expr("min(target) FILTER (WHERE reached >= 0.75) - min(target) FILTER (WHERE reached >= 0.25) AS spread"),
+    quartiles = cumulate(_targets_per_clue(training), ["clue"], "target").groupBy("clue", "total").agg(
+        quantile("target", 50).alias("median"), (quantile("target", 75) - quantile("target", 25)).alias("spread")
     )
-    model = quartiles.selectExpr("clue", "median", "pow(1 + spread + 60 / examples, -4) AS trust")
+    model = quartiles.selectExpr("clue", "median", f"pow(1 + spread + {lone_spread} / total, -4) AS trust")
+
+    # Rounding twice keeps a mean of exactly one half from depending on the order of summation.
+    mean = F.expr("int(round(round(sum(median * trust) / sum(trust), 6))) AS prediction")
+    overall = cumulate(training.groupBy("target").count(), [], "target").agg(quantile("target", 50))
+    return _with_predictions(cases, _consult(cases, model).groupBy("id").agg(mean), overall)
 
-    means = _consult(cases, model).groupBy("id").agg(
-        F.expr("int(round(round(sum(median * trust) / sum(trust), 6))) AS prediction")
-    )
-    overall = training.agg(F.median("target").cast("int")).scalar()
-    return cases.join(means, "id", "left").withColumn("prediction", F.coalesce("prediction", overall))
+
+def _targets_per_clue(training: DataFrame) -> DataFrame:
+    return training.select(F.explode("clues").alias("clue"), "target").groupBy("clue", "target").count()
 
 
 def _consult(cases: DataFrame, model: DataFrame) -> DataFrame:
-    """The model's rows for each clue of each case. A clue such as a genre can be in most of the cases."""
+    """The model's rows for each clue of each case. One clue, such as a painter, can be in many of them."""
     asked = cases.select("id", F.explode("clues").alias("clue"))
-    return salted_join(asked, materialize(model), ["clue"], "inner", spread_by="id")
+    return salted_join(asked, materialize(model), ["clue"], "inner", row_id="id")
+
+
+def _with_predictions(cases: DataFrame, predictions: DataFrame, fallback: DataFrame) -> DataFrame:
+    predicted = cases.join(predictions, "id", "left")
+    return predicted.withColumn("prediction", F.coalesce("prediction", fallback.scalar()))

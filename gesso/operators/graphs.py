@@ -8,7 +8,7 @@ with most of the edges is aggregated in parts, like any other hot key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gesso.operators.joins import HotKeys, salted_join, union_all
+from gesso.operators.joins import HotKeys, salted_join, splittable, union_all
 from gesso.sources.scratch import Scratch, materialize
 
 _HOPS_PER_WRITE = 5
@@ -38,7 +38,7 @@ def with_components(nodes: DataFrame, node_id: str, edges: DataFrame, *summaries
         rooted = nodes.join(roots.withColumnRenamed("id", node_id), node_id, "left")
         members = materialize(rooted.withColumn("root", F.coalesce("root", node_id)))
     components = members.groupBy("root").agg(F.min(node_id).alias("component"), *summaries)
-    return salted_join(members, components, ["root"], "inner", spread_by=node_id).drop("root")
+    return salted_join(members, components, ["root"], "inner", row_id=node_id).drop("root")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, from_id, to_id, to_id, from_id) AS (id, other)")
     own, other = f"xxhash64({seed}, id)", f"xxhash64({seed}, other)"
     steps = ends.groupBy("id").agg(F.expr(f"if({own} < min({other}), id, min_by(other, {other})) AS lowest"))
-    return steps.join(steps.toDF("lowest", "parent").hint("rebalance"), "lowest").drop("lowest")
+    return steps.join(splittable(steps.toDF("lowest", "parent")), "lowest").drop("lowest")
 
 
 def nearest_roots(edges: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     with Scratch(edges.sparkSession, "page-rank") as scratch:
         degrees = edges.groupBy("from_id").count()
-        shares = salted_join(edges, degrees, ["from_id"], "inner", spread_by="to_id")
+        shares = salted_join(edges, degrees, ["from_id"], "inner", row_id="to_id")
         weighted = scratch.store(shares.selectExpr("from_id", "to_id", f"{damping}D / count AS weight"))
         flow, flows = degrees.selectExpr("from_id AS id", "1D AS value"), []
         for first in range(1, iterations + 1, _HOPS_PER_WRITE):
@@ -110,10 +110,10 @@ def _walk(start: DataFrame, edges: DataFrame, combine: Column, hops: range) -> D
     """
     # Stating what the joins would infer keeps the plan of a hop the same in all its uses.
     edges = edges.where("from_id IS NOT NULL AND to_id IS NOT NULL")
-    hubs = HotKeys(edges, ["from_id"])
+    hubs = HotKeys(edges, ["from_id"], "to_id")
     values, steps = start, []
     for hop in hops:
-        arrivals = hubs.join(edges, values.selectExpr("id AS from_id", "value"), "inner", spread_by="to_id")
+        arrivals = hubs.join(edges, values.selectExpr("id AS from_id", "value"), "inner")
         values = arrivals.groupBy(F.col("to_id").alias("id")).agg(combine.alias("value"))
         steps.append(values.withColumn("hops", F.lit(hop)))
     return union_all(steps)

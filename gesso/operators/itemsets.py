@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gesso.functions.literals import sql_string
+from gesso.operators.joins import splittable
 
 # Up to this many wanted items are sent to the tasks as a constant; more are joined.
 MAX_INLINED_ITEMS = 20_000
@@ -22,7 +23,7 @@ def keep_items(baskets: DataFrame, items: str, wanted: DataFrame) -> DataFrame:
     lists = baskets.select(items).distinct().withColumn("_item", F.explode(items))
     kept = lists.join(wanted.toDF("_item"), "_item", "left_semi")
     reduced = kept.groupBy(items).agg(F.sort_array(F.collect_list("_item")).alias("_kept"))
-    joined = baskets.join(reduced.hint("rebalance"), items, "left")
+    joined = baskets.join(splittable(reduced), items, "left")
     return joined.withColumn(items, F.coalesce("_kept", F.slice(items, 1, 0))).select(*baskets.columns)
 
 

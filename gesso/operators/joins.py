@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from gesso.operators.sizing import estimated_bytes, is_small
 
-_SAMPLED_BYTES = 4 * 1024 * 1024
-_MIN_SAMPLED_SHARE = 1e-4
+# A key is hot from this share of the rows on, so there are never more than a hundred.
 _HOT_SHARE = 0.01
+_SAMPLED_BYTES = 1024 * 1024
+_MIN_SAMPLED_SHARE = 1e-5
 # Salts land on partitions at random; several for each partition's worth of rows even that out.
-_SALTS_PER_PARTITION = 8
+_SALTS_PER_PARTITION = 16
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -21,6 +22,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def union_labelled(column: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """All rows of the tables, each with its table's label in a new first column."""
+    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in tables.items())
+
+
 def update_matched(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Overwrite columns with those of the row of `updates` that has the same key, even by null.
 
@@ -32,42 +38,53 @@ def update_matched(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return joined.withColumns(updated).select(*rows.columns)
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a lookup that was just aggregated by its join key for a join with hot keys.
+
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a
+    shuffle. This gives the lookup one, which also tells Spark its true size.
+    """
+    return lookup.hint("rebalance")
+
+
 class HotKeys:
     """The keys that hold so many of a table's rows that a join should spread them over several tasks.
 
-    They are found in a sample, and each gets salts in proportion to its share. A null key counts like
-    any other. At most `1 / _HOT_SHARE` keys can be hot, so the list is always small.
+    Each hot key gets salts in proportion to its share of the rows; a null key counts like any other.
+    A row's salt is a hash of its `row_id` column, so a retried task routes it the same way.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.salts: dict[int, int] = {}
-        if is_small(rows):
-            return
-        sample = rows.sample(min(max(_SAMPLED_BYTES / estimated_bytes(rows), _MIN_SAMPLED_SHARE), 1.0), seed=0)
-        counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        for key in counts.withColumn("share", share).where(F.col("share") >= _HOT_SHARE).collect():
-            salts = math.ceil(_SALTS_PER_PARTITION * partitions * key.share)
-            if salts > 1:
-                self.salts[key.key_hash] = salts
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_id: str):
+        self._keys = list(keys)
+        self._row_id = row_id
+        self._salts = {} if is_small(rows) else self._count_salts(rows)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str, *, spread_by: str) -> DataFrame:
-        """An inner or left join in which only the lookup rows of hot keys are repeated, once per salt.
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """An inner or left join of those rows, or rows derived from them, with `lookup`.
 
-        A row's salt is a hash of its id `spread_by`, so a retried task routes it the same way. Spark
-        still broadcasts the lookup if it finds it small enough.
+        Only the lookup rows of hot keys are repeated, once per salt. Spark still broadcasts the lookup
+        if it finds it small enough.
         """
-        if not self.salts:
-            return rows.join(lookup, self.keys, how)
-        cases = " ".join(f"WHEN {key_hash}L THEN {salts}" for key_hash, salts in self.salts.items())
-        salts = f"CASE xxhash64({', '.join(self.keys)}) {cases} ELSE 1 END"
-        salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
-        repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        if not self._salts:
+            return rows.join(lookup, self._keys, how)
+        cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in self._salts.items())
+        salts = F.expr(f"CASE xxhash64({', '.join(self._keys)}) {cases} ELSE 1 END")
+        salted = rows.withColumn("_salt", F.pmod(F.hash(self._row_id), salts))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _count_salts(self, rows: DataFrame) -> dict[int, int]:
+        """The number of salts for each hot key, by the key's hash."""
+        # Shares are estimated. Unlike `sample`, a filter is pushed below the work of computing the keys.
+        fraction = min(max(_SAMPLED_BYTES / estimated_bytes(rows), _MIN_SAMPLED_SHARE), 1.0)
+        sample = rows.where(F.xxhash64(self._row_id) / 2.0**64 + 0.5 <= fraction)
+        counts = sample.groupBy(F.xxhash64(*self._keys).alias("key_hash")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        hot = counts.withColumn("share", share).where(F.col("share") >= _HOT_SHARE).collect()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return {key.key_hash: math.ceil(_SALTS_PER_PARTITION * partitions * key.share) for key in hot}
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, row_id: str) -> DataFrame:
     """Join `rows`, which should be cheap to scan, with their hot keys spread over several tasks."""
-    return HotKeys(rows, keys).join(rows, lookup, how, spread_by=spread_by)
+    return HotKeys(rows, keys, row_id).join(rows, lookup, how)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A 64-bit position splits into a region, a block within the region and a place within the block.
-_BLOCK_BITS = 14
-_REGION_BITS = 25
+_BLOCK_BITS = 12
+_REGION_BITS = 26
 
 
 def number_rows(

@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.joins import splittable
 from gesso.session import in_parallel
 from gesso.sources.scratch import Scratch
 
@@ -40,7 +41,7 @@ def match_similar_sets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     # that are left after that meet all candidates of their bands.
     partners = banded.selectExpr("explode(bands) AS band", "block", "struct(id, members) AS partner")
     first_partners = partners.groupBy("band", "block").agg(F.min("partner").alias("partner"))
-    settled = scratch.store(_match_bands(unmatched, first_partners))
+    settled = scratch.store(_match_bands(unmatched, splittable(first_partners)))
     rest = _match_bands(unmatched.join(settled, "id", "left_anti"), partners)
     return matches.unionByName(settled).unionByName(rest)
 
@@ -51,7 +52,7 @@ def _match_subsets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     smallest = _subsets(candidates).groupBy("high", "low").agg(
         F.expr("min_by(id, shiftleft(bigint(size), 32) + hash(id)) AS match_id"), F.min("size").alias("match_size")
     )
-    joined = _subsets(rows).join(smallest.hint("rebalance"), ["high", "low"])
+    joined = _subsets(rows).join(splittable(smallest), ["high", "low"])
     return _best(joined.selectExpr("id", "shared / (size + match_size - shared) AS similarity", "match_id"))
 
 

@@ -6,9 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.sizing import spread_if_small
 from gesso.sources.scratch import Scratch
 
-# The model has one weight per topic and term, and is sent to every executor, so it needs a bound.
+# The model has one weight per topic and term and is sent to every executor, so it needs a bound.
 MAX_VOCABULARY = 1 << 16
 
 _LEADING_TERMS = 5
@@ -17,31 +18,31 @@ _UPDATES = 20
 _MIN_BATCH_ROWS = 2000
 
 
-def assign_topics(documents: DataFrame, topics: int) -> DataFrame:
-    """Replace the array `terms` by the main `topic`, its `weight` in the row and its leading `topic_terms`.
+def assign_topics(documents: DataFrame, row_id: str, topics: int) -> DataFrame:
+    """Each row's main `topic`, its `weight` in the row and its leading `topic_terms`, from the array `terms`.
 
     The topics are learnt by online variational Bayes, which updates them from random mini-batches;
     every row is then assigned. All three columns are null for a row without a term of the vocabulary.
     """
     documents, count = Scratch(documents.sparkSession, "documents").store_counted(documents)
     frequencies = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in frequencies.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY).collect()]
-    others = documents.drop("terms").columns
+    most_frequent = frequencies.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY)
+    vocabulary = [row.term for row in most_frequent.collect()]
     if not vocabulary:
-        return documents.selectExpr(*others, "int(NULL) AS topic", "double(NULL) AS weight", "string(NULL) AS topic_terms")
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
-    model = LDA(
-        k=topics,
-        seed=1,
-        maxIter=_UPDATES,
-        subsamplingRate=min(max(1 / _UPDATES, _MIN_BATCH_ROWS / count), 1.0),
-        learningOffset=1.0,
-    ).fit(vectors)
+        blanks = "int(NULL) AS topic", "double(NULL) AS weight", "string(NULL) AS topic_terms"
+        return documents.selectExpr(row_id, *blanks)
+
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    vectors = vectorizer.transform(spread_if_small(documents, row_id))
+    batch_share = min(max(1 / _UPDATES, _MIN_BATCH_ROWS / count), 1.0)
+    model = LDA(k=topics, seed=1, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(vectors)
     leading = sorted(model.describeTopics(_LEADING_TERMS).collect())
     labels = [", ".join(vocabulary[index] for index in row.termIndices) for row in leading]
 
-    mixed = model.transform(vectors).select(*others, vector_to_array("topicDistribution").alias("mix"))
-    weighed = mixed.withColumn("weight", F.nullif(F.array_max("mix"), F.lit(0.0)))
-    assigned = weighed.selectExpr(*others, "int(array_position(mix, weight)) - 1 AS topic", "weight")
-    return assigned.withColumn("topic_terms", F.get(F.lit(labels), "topic"))
+    return (
+        model.transform(vectors)
+        .select(row_id, vector_to_array("topicDistribution").alias("mix"))
+        .withColumn("weight", F.nullif(F.array_max("mix"), F.lit(0.0)))
+        .selectExpr(row_id, "int(array_position(mix, weight)) - 1 AS topic", "weight")
+        .withColumn("topic_terms", F.get(F.lit(labels), "topic"))
+    )

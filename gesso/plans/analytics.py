@@ -48,7 +48,7 @@ def flatten(
     )
     works = paintings.selectExpr("painting_id", "artist_id", "date_year AS year", "tags AS tags_of_painting")
     styled = works.join(painting_styles, "painting_id", "left")
-    attributed = HotKeys(paintings, ["artist_id"]).join(styled, painters, "left", spread_by="painting_id")
+    attributed = HotKeys(paintings, ["artist_id"], "painting_id").join(styled, painters, "left")
     return attributed.join(style_facts, "style_id", "left").select(*ANALYTICS_COLUMNS)
 
 

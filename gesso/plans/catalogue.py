@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gesso.functions.names import name_key
 from gesso.functions.numbers import whole_number, written_year, zero_to_null
 from gesso.operators.dimensions import distinct_names, number_names, with_name_keys
-from gesso.operators.joins import union_all
+from gesso.operators.joins import splittable, union_all
 from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first
 from gesso.schemas import ARTIST_NUMBER_FIELDS, INSTITUTION, MOVEMENT, STYLE, Dimension
@@ -86,10 +86,15 @@ class Catalogue:
         """A row per painting and `style_key` in its cell. `named` drops the keys that are no style."""
         return with_name_keys(self.paintings, STYLE)
 
+    @cached_property
+    def artist_style_counts(self) -> DataFrame:
+        """The `count` of paintings per `artist_key` and `style_key`: few rows even for a prolific painter."""
+        return self.styled_paintings.groupBy("artist_key", STYLE.key).count()
+
     @cached_property
     def memberships(self) -> DataFrame:
         """A row per artist and institution linked to them."""
-        return self.named(with_name_keys(self.artists, INSTITUTION), INSTITUTION)
+        return with_name_keys(self.artists, INSTITUTION).join(splittable(self.names(INSTITUTION)), INSTITUTION.key)
 
     def names(self, dimension: Dimension) -> DataFrame:
         """The dimension's names with their keys and first mentions."""
@@ -109,7 +114,7 @@ class Catalogue:
         return self.with_movement_years(rows) if dimension is MOVEMENT else rows
 
     def named(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
-        """Add the dimension's spelling and first mention to rows that carry its key."""
+        """Add the dimension's spelling and first mention to rows that are aggregated per its key."""
         return rows.join(self.names(dimension), dimension.key, how)
 
     def with_artist(self, totals: DataFrame, *columns: str, how: str = "inner") -> DataFrame:

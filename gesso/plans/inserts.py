@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gesso.functions.names import name_key
 from gesso.functions.numbers import known_year
 from gesso.operators.dimensions import distinct_names, keyed, link, number_names
-from gesso.operators.joins import HotKeys, union_all
+from gesso.operators.joins import HotKeys, splittable, union_all
 from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first
 from gesso.plans.analytics import append_analytics
@@ -47,9 +47,10 @@ def accept(change: Change, feeds: Mapping[str, DataFrame]) -> None:
     """Append each feed's rows to its history, except those whose `seq` is there already."""
 
     def accept_feed(name: str) -> None:
+        rows = feeds[name].dropDuplicates(["seq"])
         # Finding the repeats first lets a small batch probe the history instead of shuffling it.
-        repeats = change.table(name).select("seq").join(feeds[name], "seq", "left_semi")
-        change.append(name, feeds[name].join(repeats, "seq", "left_anti").distinct())
+        repeats = change.table(name).select("seq").join(rows, "seq", "left_semi")
+        change.append(name, rows.join(repeats, "seq", "left_anti"))
 
     in_parallel(change.spark, *(partial(accept_feed, name) for name in feeds))
 
@@ -132,14 +133,14 @@ def _known_painters(change: Change) -> DataFrame:
     """The stored artists whose name a painting of the batch bears."""
     wanted = change.added("painting_inserts").select(name_key("artist_name").alias("artist_key")).distinct()
     stored = change.table("artists").select(name_key("artist_name").alias("artist_key"), "artist_id")
-    return stored.join(wanted, "artist_key", "left_semi")
+    return stored.join(splittable(wanted), "artist_key", "left_semi")
 
 
 def _add_paintings(change: Change, painters: DataFrame) -> None:
     batch = change.added("painting_inserts")
     oldest = painters.groupBy("artist_key").agg(F.min("artist_id").alias("artist_id"))
-    prolific = HotKeys(as_paintings(batch, "insert"), ["artist_key"])
-    attributed = prolific.join(arriving_paintings(change), oldest, "left", spread_by="painting_id")
+    prolific = HotKeys(as_paintings(batch, "insert"), ["artist_key"], "row_id")
+    attributed = prolific.join(arriving_paintings(change), oldest, "left")
     paintings, styles = in_parallel(
         change.spark,
         partial(change.append, "paintings", attributed),

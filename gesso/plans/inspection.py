@@ -1,12 +1,13 @@
-"""Small reports on a stored warehouse, for checking a load and the inserts after it."""
+"""Reports on a stored warehouse, for checking a load and the inserts after it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gesso.operators.joins import union_all
+from gesso.operators.integrity import broken_keys, orphans
+from gesso.operators.joins import union_labelled
 from gesso.operators.ranking import page
-from gesso.schemas import ANALYTICS_KEY, DIMENSIONS, ID_COLUMNS, PRIMARY_KEYS
-from gesso.sources.warehouse import Warehouse
+from gesso.schemas import ANALYTICS_KEY, DIMENSIONS, FOREIGN_KEYS, ID_COLUMNS, PRIMARY_KEYS
+from gesso.sources.warehouse import Snapshot
 
 # For each count of `table_summary`, the tables that it applies to and the column that must be set.
 _FILLED_COLUMNS = {
@@ -21,7 +22,29 @@ _LABEL_COLUMNS = {
 }
 
 
-def table_summary(warehouse: Warehouse) -> DataFrame:
+class IntegrityError(Exception):
+    """Stored tables break a primary or foreign key."""
+
+
+def key_violations(tables: Snapshot) -> DataFrame:
+    """One row per primary or foreign key that is broken, with the number of offending rows."""
+    stored = {name: tables.table(name) for name in PRIMARY_KEYS}
+    offenders = {f"primary key of {name}": broken_keys(stored[name], key) for name, key in PRIMARY_KEYS.items()}
+    for child, column, parent in FOREIGN_KEYS:
+        uses = stored[child].groupBy(column).agg(F.count("*").alias("occurrences"))
+        offenders[f"foreign key {child}.{column}"] = orphans(uses, stored[parent], column)
+    counts = union_labelled("rule", {rule: rows.select("occurrences") for rule, rows in offenders.items()})
+    return counts.groupBy("rule").agg(F.sum("occurrences").alias("offending_rows"))
+
+
+def check_keys(tables: Snapshot) -> None:
+    """Raise unless all keys hold. Inside a change, that keeps the broken tables from being published."""
+    broken = key_violations(tables).collect()
+    if broken:
+        raise IntegrityError("; ".join(sorted(f"{rule}: {count} rows" for rule, count in broken)))
+
+
+def table_summary(tables: Snapshot) -> DataFrame:
     """Per operational table: its rows, and how many have their link, their years and their origin."""
 
     def summarise(table: str) -> DataFrame:
@@ -29,12 +52,12 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
             f"count({columns[table]}) AS {name}" if table in columns else f"bigint(NULL) AS {name}"
             for name, columns in _FILLED_COLUMNS.items()
         )
-        return warehouse.table(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count", *filled)
+        return tables.table(table).selectExpr("count(*) AS row_count", *filled)
 
-    return union_all(map(summarise, PRIMARY_KEYS))
+    return union_labelled("table_name", {table: summarise(table) for table in PRIMARY_KEYS})
 
 
-def key_summary(warehouse: Warehouse) -> DataFrame:
+def key_summary(tables: Snapshot) -> DataFrame:
     """Per table, analytics included: its rows, its distinct keys and its highest id.
 
     A lost or doubled batch shows here as a gap between them.
@@ -42,33 +65,27 @@ def key_summary(warehouse: Warehouse) -> DataFrame:
 
     def summarise(table: str, key: tuple[str, ...]) -> DataFrame:
         highest = f"max({ID_COLUMNS[table]})" if table in ID_COLUMNS else "bigint(NULL)"
-        return warehouse.table(table).groupBy(*key).count().selectExpr(
-            f"'{table}' AS table_name",
-            "coalesce(sum(count), 0) AS row_count",
-            "count(*) AS distinct_keys",
-            f"{highest} AS max_id",
+        per_key = tables.table(table).groupBy(*key).count()
+        return per_key.selectExpr(
+            "coalesce(sum(count), 0) AS row_count", "count(*) AS distinct_keys", f"{highest} AS max_id"
         )
 
-    return union_all(summarise(*entry) for entry in {**PRIMARY_KEYS, "analytics": ANALYTICS_KEY}.items())
+    keys = {**PRIMARY_KEYS, "analytics": ANALYTICS_KEY}
+    return union_labelled("table_name", {table: summarise(table, key) for table, key in keys.items()})
 
 
-def first_and_newest_rows(warehouse: Warehouse, first: int = 100, newest: int = 5) -> DataFrame:
+def first_and_newest_rows(tables: Snapshot, first: int = 100, newest: int = 5) -> DataFrame:
     """The keys and names of the lowest and the highest rows of every operational table."""
-    pages = []
-    for table, key in PRIMARY_KEYS.items():
-        first_id, second_id = (*key, "bigint(NULL)")[:2]
-        label = _LABEL_COLUMNS.get(table, "string(NULL)")
-        rows = warehouse.table(table)
+
+    def both_ends(table: str, key: tuple[str, ...]) -> DataFrame:
+        rows = tables.table(table)
         sides = {"first": page(rows, key, first), "newest": page(rows, [F.desc(part) for part in key], newest)}
-        pages += (
-            shown.selectExpr(
-                f"'{table}' AS table_name",
-                f"'{side}' AS side",
-                "row_no",
-                f"{first_id} AS first_id",
-                f"{second_id} AS second_id",
-                f"{label} AS label",
-            )
-            for side, shown in sides.items()
+        return union_labelled("side", sides).selectExpr(
+            "side",
+            "row_no",
+            f"{key[0]} AS first_id",
+            f"{key[1] if len(key) > 1 else 'bigint(NULL)'} AS second_id",
+            f"{_LABEL_COLUMNS.get(table, 'string(NULL)')} AS label",
         )
-    return union_all(pages)
+
+    return union_labelled("table_name", {table: both_ends(table, key) for table, key in PRIMARY_KEYS.items()})

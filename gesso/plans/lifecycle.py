@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gesso.plans.analytics import store_analytics
 from gesso.plans.catalogue import Catalogue, RefreshedCatalogue
 from gesso.plans.inserts import CASCADE, apply_inserts
+from gesso.plans.inspection import check_keys
 from gesso.plans.marts import publish
-from gesso.plans.operational import check_keys, store_operational_tables
+from gesso.plans.operational import store_operational_tables
 from gesso.sources.inputs import import_sources
 from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Warehouse
@@ -62,6 +63,6 @@ def run(
     with csv_catalogue(spark, sources, has_row_ids=has_row_ids) as catalogue:
         build(warehouse, catalogue)
     apply_inserts(warehouse, feeds or {}, CASCADE)
-    check_keys(warehouse)
+    check_keys(warehouse.snapshot())
     publish(warehouse)
     return warehouse

@@ -1,27 +1,21 @@
-"""The bulk build of the seven operational tables, and the check of their keys."""
+"""The bulk build of the seven operational tables."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gesso.operators.dimensions import link
-from gesso.operators.integrity import broken_keys, orphans
-from gesso.operators.joins import HotKeys, union_all
+from gesso.operators.joins import HotKeys
 from gesso.plans.catalogue import Catalogue
-from gesso.schemas import FOREIGN_KEYS, INSTITUTION, MOVEMENT, PRIMARY_KEYS, STYLE, Dimension
+from gesso.schemas import INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.session import in_parallel
-from gesso.sources.warehouse import Change, Warehouse
-
-
-class IntegrityError(Exception):
-    """Stored tables break a primary or foreign key."""
+from gesso.sources.warehouse import Change
 
 
 def link_painters(catalogue: Catalogue, artists: DataFrame) -> DataFrame:
     """Every numbered painting with the columns of its row in `artists`, which has one per `artist_key`."""
-    prolific = HotKeys(catalogue.paintings, ["artist_key"])
-    return prolific.join(catalogue.numbered_paintings, artists, "left", spread_by="painting_id")
+    prolific = HotKeys(catalogue.paintings, ["artist_key"], "row_id")
+    return prolific.join(catalogue.numbered_paintings, artists, "left")
 
 
 def attributed_paintings(catalogue: Catalogue) -> DataFrame:
@@ -53,21 +47,3 @@ def store_operational_tables(change: Change, catalogue: Catalogue) -> None:
         change.replace("artist_institutions", link(catalogue.artists, store_dimension(INSTITUTION), INSTITUTION))
 
     in_parallel(change.spark, store_painting_side, store_movement_side, store_institution_side)
-
-
-def key_violations(tables: Warehouse | Change) -> DataFrame:
-    """One row per primary or foreign key that is broken, with the number of offending rows."""
-    stored = {name: tables.table(name) for name in PRIMARY_KEYS}
-    offenders = {f"primary key of {name}": broken_keys(stored[name], key) for name, key in PRIMARY_KEYS.items()}
-    for child, column, parent in FOREIGN_KEYS:
-        uses = stored[child].groupBy(column).agg(F.count("*").alias("occurrences"))
-        offenders[f"foreign key {child}.{column}"] = orphans(uses, stored[parent], column)
-    labelled = (rows.selectExpr(f"'{rule}' AS rule", "occurrences") for rule, rows in offenders.items())
-    return union_all(labelled).groupBy("rule").agg(F.sum("occurrences").alias("offending_rows"))
-
-
-def check_keys(tables: Warehouse | Change) -> None:
-    """Raise unless all keys hold. Inside a change, that keeps the broken tables from being published."""
-    broken = key_violations(tables).collect()
-    if broken:
-        raise IntegrityError("; ".join(sorted(f"{rule}: {count} rows" for rule, count in broken)))

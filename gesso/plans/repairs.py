@@ -43,7 +43,7 @@ def relink_orphans(change: Change) -> DataFrame:
     oldest = painters.agg(F.min("artist_id").alias("artist_id"))
     unlinked = paintings.where("artist_id IS NULL").drop("artist_id")
     keyed_orphans = unlinked.withColumn("artist_key", name_key("artist_name"))
-    relinked = salted_join(keyed_orphans, oldest, ["artist_key"], "left", spread_by="painting_id")
+    relinked = salted_join(keyed_orphans, oldest, ["artist_key"], "left", row_id="painting_id")
     linked = paintings.where("artist_id IS NOT NULL")
     return change.replace("paintings", linked.unionByName(relinked.drop("artist_key")))
 

@@ -7,7 +7,7 @@ from gesso.functions.lists import items
 from gesso.functions.names import name_key
 from gesso.functions.numbers import is_number, known_year
 from gesso.operators.integrity import broken_keys, orphans
-from gesso.operators.joins import salted_join, union_all
+from gesso.operators.joins import salted_join, union_labelled
 from gesso.plans.analytics import drift
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import CASCADE, apply_inserts
@@ -21,6 +21,7 @@ from gesso.schemas import (
     INSTITUTION,
     MOVEMENT,
     STYLE,
+    Dimension,
 )
 from gesso.session import in_parallel
 
@@ -50,7 +51,7 @@ def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
         lists = catalogue.read(feed).where(F.col(dimension.cell).contains(",")).select("seq", dimension.cell)
         names = lists.distinct().withColumn("name", F.explode(items(dimension.cell)))
         checks[dimension.link_table] = broken_keys(names.withColumn("key", name_key("name")), ["seq", "key"], spelling)
-    return _labelled(checks, "check_name").selectExpr("check_name", "seq AS key_id", "key_name", "occurrences")
+    return union_labelled("check_name", checks).selectExpr("check_name", "seq AS key_id", "key_name", "occurrences")
 
 
 def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +80,7 @@ def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
         "insert_style": missing(submitted("painting_inserts", "style"), listed, known[STYLE]),
         "insert_institution": missing(submitted("artist_inserts", "painting_school"), listed, known[INSTITUTION]),
     }
-    return _labelled(checks, "check_name")
+    return union_labelled("check_name", checks)
 
 
 def audit_field_limits(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,7 @@ def audit_field_limits(spark: SparkSession, folder: str) -> DataFrame:
         offenders[table] = cells.where(offends).select(
             "row_id", "column_name", problem.alias("problem"), F.char_length("cell").alias("chars")
         )
-    return _labelled(offenders, "table_name")
+    return union_labelled("table_name", offenders)
 
 
 def audit_analytics_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +138,7 @@ def repeated_paintings(spark: SparkSession, folder: str) -> DataFrame:
         "gallery": copies(catalogue.read("gallery_paintings"), "artist_name"),
         "archive": copies(catalogue.read("archive_paintings"), "author_name"),
     }
-    return _labelled(sources, "source")
+    return union_labelled("source", sources)
 
 
 def dates_outside_lifespan(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +146,7 @@ def dates_outside_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue.open(spark, folder)
     paintings = catalogue.archive.select("row_id", "artist_key", known_year("date_year").alias("painted_year"))
     lives = catalogue.artists.select("artist_key", "artist_id", "birth_year", "death_year")
-    joined = salted_join(paintings, lives, ["artist_key"], "inner", spread_by="row_id")
+    joined = salted_join(paintings, lives, ["artist_key"], "inner", row_id="row_id")
     early = "painted_year < birth_year"
     return joined.where(f"{early} OR painted_year > death_year").selectExpr(
         "row_id",
@@ -156,5 +157,46 @@ def dates_outside_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _labelled(parts: dict[str, DataFrame], column: str) -> DataFrame:
-    return union_all(rows.selectExpr(f"'{label}' AS {column}", "*") for label, rows in parts.items())
+def audit_picture_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists for whom the painter file claims another number of gallery paintings than the gallery has.
+
+    A gap points to an incomplete delivery, or to paintings filed under another spelling of the name.
+    """
+    catalogue = Catalogue.open(spark, folder)
+    counted = catalogue.artists.join(catalogue.gallery.groupBy("artist_key").count(), "artist_key", "left")
+    compared = counted.selectExpr(
+        "artist_id", "artist_name AS artist", "picture_count AS claimed", "coalesce(count, 0) AS found"
+    )
+    return compared.where("claimed <> found")
+
+
+def audit_painting_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Where paintings state another movement than their artist's, under which the marts count them.
+
+    One row per pair of the two; `movement` is null for artists who have none.
+    """
+    catalogue = Catalogue.open(spark, folder)
+    stated = catalogue.paintings.groupBy("artist_key", F.trim("movement").alias("stated")).count()
+    compared = catalogue.with_artist(stated.withColumn("stated_key", name_key("stated")), MOVEMENT.key)
+    differing = compared.where("stated <> '' AND stated_key IS DISTINCT FROM trim(movement_key)")
+    pairs = differing.groupBy(MOVEMENT.key, "stated_key").agg(
+        F.min("stated").alias("stated_movement"),
+        F.sum("count").alias("paintings"),
+        F.count_distinct("artist_key").alias("artists"),
+    )
+    named = catalogue.named(pairs, MOVEMENT, "left")
+    return named.selectExpr("movement_name AS movement", "stated_movement", "paintings", "artists")
+
+
+def unused_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup rows that set no origin: their name matches nothing, or an earlier row has the same name."""
+    catalogue = Catalogue.open(spark, folder)
+
+    def unused(dimension: Dimension) -> DataFrame:
+        entries = catalogue.lookup(dimension).withColumn(dimension.key, name_key("entry_name"))
+        used = catalogue.named(entries.groupBy(dimension.key).agg(F.min("row_id").alias("used_row")), dimension)
+        others = entries.join(used, dimension.key, "left").where("row_id IS DISTINCT FROM used_row")
+        reason = "if(used_row IS NULL, 'no_match', 'repeated') AS reason"
+        return others.selectExpr("row_id", "entry_name", "origin_country", reason)
+
+    return union_labelled("kind", {dimension.kind: unused(dimension) for dimension in DIMENSIONS})

@@ -11,11 +11,6 @@ from gesso.plans.catalogue import Catalogue
 from gesso.schemas import INSTITUTION, MOVEMENT, STYLE, Dimension
 
 
-def _painters_per_style(catalogue: Catalogue) -> DataFrame:
-    painted = catalogue.styled_paintings.groupBy("artist_key", STYLE.key).count()
-    return catalogue.with_artist(painted, "citizenship")
-
-
 def _with_country(artists: DataFrame) -> DataFrame:
     return artists.withColumn("country", lower_value("citizenship")).where("country IS NOT NULL")
 
@@ -38,7 +33,8 @@ def nationalities_per_movement(spark: SparkSession, folder: str) -> DataFrame:
 def style_spread_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """How each style's paintings spread over their artists' countries, and which of those is its origin."""
     catalogue = Catalogue.open(spark, folder)
-    counts = _with_country(_painters_per_style(catalogue)).groupBy(STYLE.key, "country").agg(
+    painters = catalogue.with_artist(catalogue.artist_style_counts, "citizenship")
+    counts = _with_country(painters).groupBy(STYLE.key, "country").agg(
         F.sum("count").alias("paintings"), F.count("*").alias("artists")
     )
     return counts.join(catalogue.with_origin(catalogue.names(STYLE), STYLE), STYLE.key).selectExpr(
@@ -55,7 +51,7 @@ def suggest_missing_origins(spark: SparkSession, folder: str) -> DataFrame:
     """A country for each style, movement and institution without one, by a vote of its artists."""
     catalogue = Catalogue.open(spark, folder)
     electorates = {
-        STYLE: _painters_per_style(catalogue),
+        STYLE: catalogue.with_artist(catalogue.artist_style_counts, "citizenship"),
         MOVEMENT: catalogue.artists,
         INSTITUTION: with_name_keys(catalogue.artists, INSTITUTION),
     }

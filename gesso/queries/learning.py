@@ -9,84 +9,75 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.functions.lists import item_keys, lower_value, tag_set
-from gesso.functions.names import name_key
+from gesso.functions.names import folded
 from gesso.functions.numbers import known_year, period_start
 from gesso.functions.vectors import sparse_vector
 from gesso.operators.clues import classify, clue, clues_from, estimate
 from gesso.operators.dimensions import with_name_keys
+from gesso.operators.joins import splittable
 from gesso.operators.sizing import spread_if_small
 from gesso.operators.topics import assign_topics
 from gesso.plans.catalogue import Catalogue
 from gesso.schemas import MOVEMENT, STYLE
 from gesso.sources.scratch import Scratch, materialize
 
-_TRAINS = "target IS NOT NULL AND id % 5 <> 0"
-_PEOPLE_LISTS = ("influenced_by", "influenced_on", "pupils", "teachers", "friends_and_coworkers")
-
-
-def _value(field: str) -> Column:
-    return F.nullif(name_key(F.trim(field)), F.lit(""))
-
-
-def _listed(field: str) -> Column:
-    return clues_from(field, F.array_remove(item_keys(field), ""))
-
-
-def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stored = materialize(examples)
-    return stored.where(_TRAINS), stored.where(f"NOT ({_TRAINS})")
+# About how many years apart two paintings of one painter can lie.
+_CAREER_YEARS = 60
 
 
 def predict_painting_style(spark: SparkSession, folder: str) -> DataFrame:
     """A style for each archive painting whose own is missing or unknown, from its painter, date and subjects."""
-    single = Catalogue.open(spark, folder).archive.where("style IS NULL OR NOT contains(style, ',')")
-    paintings = single.withColumns({"year": known_year("date_year"), "movement": _value("movement")})
-    clues = F.concat(
+    paintings = Catalogue.open(spark, folder).archive.where("style IS NULL OR NOT contains(style, ',')")
+    clues = [
         clue("painter", "artist_key"),
-        clue("painter in decade", "artist_key", period_start(F.col("year"), 10)),
-        clue("movement", "movement"),
+        clue("painter in decade", "artist_key", period_start(known_year("date_year"), 10)),
+        clue("movement", _folded_value("movement")),
         clues_from("tag", tag_set("tags")),
-    )
-    target = F.nullif(_value("style"), F.lit("unknown"))
-    examples = paintings.select(F.col("row_id").alias("id"), target.alias("target"), clues.alias("clues"))
-    return classify(*_split(examples)).selectExpr("id AS row_id", "target AS actual_style", "prediction AS predicted_style")
+    ]
+    label = F.nullif(_folded_value("style"), F.lit("unknown"))
+    predicted = classify(*_training_and_cases(paintings, "row_id", label, clues))
+    return predicted.selectExpr("id AS row_id", "target AS actual_style", "prediction AS predicted_style")
 
 
 def estimate_painting_year(spark: SparkSession, folder: str) -> DataFrame:
     """A year for each archive painting whose date is missing or unreadable, from its painter and style."""
     paintings = Catalogue.open(spark, folder).archive
-    clues = F.concat(
+    clues = [
         clue("painter", "artist_key"),
-        clue("painter in style", "artist_key", F.get(item_keys("style"), 0)),
-        clue("movement", _value("movement")),
-        _listed("style"),
-        _listed("painting_school"),
-    )
-    target = known_year("date_year")
-    examples = paintings.select(F.col("row_id").alias("id"), target.alias("target"), clues.alias("clues"))
-    return estimate(*_split(examples)).selectExpr("id AS row_id", "target AS actual_year", "prediction AS estimated_year")
+        clue("painter in style", "artist_key", _folded_value(F.substring_index("style", ",", 1))),
+        clue("movement", _folded_value("movement")),
+        _clue_per_item("style"),
+        _clue_per_item("painting_school"),
+    ]
+    training, cases = _training_and_cases(paintings, "row_id", known_year("date_year"), clues)
+    estimated = estimate(training, cases, lone_spread=_CAREER_YEARS)
+    return estimated.selectExpr("id AS row_id", "target AS actual_year", "prediction AS estimated_year")
 
 
 def predict_artist_movement(spark: SparkSession, folder: str) -> DataFrame:
     """A movement for each artist without one, whose paintings the movement marts would leave out."""
     catalogue = Catalogue.open(spark, folder)
-    painted = with_name_keys(catalogue.paintings, STYLE, trim=True).groupBy("artist_key", STYLE.key).count()
-    named = painted.where("style_key NOT IN ('', 'unknown')")
-    main_styles = named.groupBy("artist_key").agg(F.expr("min_by(style_key, struct(-count, style_key)) AS main_style"))
-    artists = catalogue.artists.join(main_styles, "artist_key", "left")
+    main_styles = (
+        with_name_keys(catalogue.paintings, STYLE, trim=True)
+        .where("style_key NOT IN ('', 'unknown')")
+        .groupBy("artist_key", STYLE.key)
+        .count()
+        .groupBy("artist_key")
+        .agg(F.expr("min_by(style_key, struct(-count, style_key)) AS main_style"))
+    )
     era = F.expr("coalesce(first_year, birth_year + 20L) DIV 25")
-    clues = F.concat(
+    clues = [
         clue("main style", "main_style"),
-        clue("first listed style", F.get(F.array_remove(item_keys("styles"), ""), 0)),
+        clue("first listed style", _folded_value(F.substring_index("styles", ",", 1))),
         clue("era", era),
-        clue("country in era", _value("citizenship"), era),
-        _listed("styles"),
-        _listed("painting_school"),
-    )
-    examples = artists.select(F.col("artist_id").alias("id"), F.col(MOVEMENT.key).alias("target"), clues.alias("clues"))
-    names = catalogue.names(MOVEMENT).select(MOVEMENT.key, MOVEMENT.name)
+        clue("country in era", _folded_value("citizenship"), era),
+        _clue_per_item("styles"),
+        _clue_per_item("painting_school"),
+    ]
+    artists = catalogue.artists.join(main_styles, "artist_key", "left")
+    names = splittable(catalogue.names(MOVEMENT).select(MOVEMENT.key, MOVEMENT.name))
     return (
-        classify(*_split(examples))
+        classify(*_training_and_cases(artists, "artist_id", F.col(MOVEMENT.key), clues))
         .join(names.toDF("target", "actual_movement"), "target", "left")
         .join(names.toDF("prediction", "predicted_movement"), "prediction", "left")
         .selectExpr("id AS artist_id", "actual_movement", "predicted_movement")
@@ -97,18 +88,19 @@ def cluster_artists_by_style(spark: SparkSession, folder: str, *, clusters: int
     """Artists grouped by k-means on the shares of the styles that they actually painted."""
     catalogue = Catalogue.open(spark, folder)
     scratch = Scratch(spark, "profiles")
-    styles, size = scratch.measure(catalogue.dimension(STYLE), styles=F.count("*"))
-    painted = catalogue.styled_paintings.groupBy("artist_key", STYLE.key).count().join(styles, STYLE.key)
-    mixes = catalogue.with_artist(painted, "artist_id").groupBy("artist_key", "artist_id").agg(
-        F.sum("count").alias("style_links"), F.expr("sort_array(collect_list(struct(style_id, count))) AS mix")
+    styles, style_count = scratch.store_counted(catalogue.dimension(STYLE))
+    painted = catalogue.with_artist(catalogue.artist_style_counts.join(styles, STYLE.key), "artist_id")
+    mixes = painted.groupBy("artist_key", "artist_id").agg(
+        F.sum("count").alias("style_links"),
+        F.sort_array(F.collect_list(F.struct("style_id", "count"))).alias("mix"),
     )
     shares = F.expr("transform(mix, style -> style.count / style_links)")
-    features = sparse_vector(size["styles"] + 1, F.col("mix.style_id"), shares).alias("features")
-    profiles, found = scratch.measure(mixes.select("artist_id", "style_links", features), artists=F.count("*"))
-    if not found["artists"]:
+    features = sparse_vector(style_count + 1, F.col("mix.style_id"), shares).alias("features")
+    profiles, artist_count = scratch.store_counted(mixes.select("artist_id", "style_links", features))
+    if not artist_count:
         return profiles.selectExpr("artist_id", "style_links", "0 AS cluster")
-    model = KMeans(k=clusters, seed=1, maxIter=20, tol=1e-3, solver="row", predictionCol="cluster").fit(profiles)
-    return model.transform(profiles).drop("features")
+    k_means = KMeans(k=clusters, seed=1, initSteps=4, tol=1e-3, solver="row", predictionCol="cluster")
+    return k_means.fit(profiles).transform(profiles).drop("features")
 
 
 def discover_tag_themes(spark: SparkSession, folder: str, *, themes: int = 20) -> DataFrame:
@@ -117,9 +109,26 @@ def discover_tag_themes(spark: SparkSession, folder: str, *, themes: int = 20) -
     Returns `painting_id`, `theme`, the theme's `weight` in the painting and its leading `theme_terms`.
     The last three are null for a painting with neither subjects nor a genre.
     """
-    numbered = materialize(Catalogue.open(spark, folder).numbered_paintings.select("painting_id", "tags", "genre"))
-    paintings = spread_if_small(numbered, "painting_id")
+    paintings = Catalogue.open(spark, folder).numbered_paintings
     genre = F.array_compact(F.array(F.concat(F.lit("genre: "), lower_value("genre"))))
     terms = F.concat(F.coalesce(tag_set("tags"), F.array()), genre)
-    assigned = assign_topics(paintings.select("painting_id", terms.alias("terms")), themes)
+    assigned = assign_topics(paintings.select("painting_id", terms.alias("terms")), "painting_id", themes)
     return assigned.selectExpr("painting_id", "topic AS theme", "weight", "topic_terms AS theme_terms")
+
+
+def _folded_value(cell: Column | str) -> Column:
+    return F.nullif(folded(F.trim(cell)), F.lit(""))
+
+
+def _clue_per_item(cell: str) -> Column:
+    return clues_from(cell, F.array_remove(item_keys(cell), ""))
+
+
+def _training_and_cases(
+    rows: DataFrame, row_id: str, target: Column, clues: list[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The examples to learn from, and those to predict: the unlabelled and the held-out ones."""
+    columns = F.col(row_id).alias("id"), target.alias("target"), F.concat(*clues).alias("clues")
+    examples = materialize(spread_if_small(rows, row_id).select(*columns))
+    trains = F.expr("target IS NOT NULL AND id % 5 <> 0")
+    return examples.where(trains), examples.where(~trains)

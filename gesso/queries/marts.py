@@ -23,18 +23,21 @@ from gesso.sources.scratch import materialize
 
 def institution_style_counts(catalogue: Catalogue) -> DataFrame:
     """The `amount` of paintings per institution of their artist and style."""
-    painted = catalogue.styled_paintings.groupBy("artist_key", STYLE.key).count()
     members = catalogue.memberships.selectExpr("artist_key", "institution_name AS institution")
-    counts = painted.join(members, "artist_key").groupBy("institution", STYLE.key).agg(F.sum("count").alias("amount"))
+    painted = catalogue.artist_style_counts.join(members, "artist_key")
+    counts = painted.groupBy("institution", STYLE.key).agg(F.sum("count").alias("amount"))
     return catalogue.named(counts, STYLE).selectExpr("institution", "style_name AS style", "amount")
 
 
 def _movement_style_counts(catalogue: Catalogue) -> DataFrame:
     # These marts count analytics rows, of which a painting has one per institution of its artist.
-    painted = catalogue.styled_paintings.groupBy("artist_key", STYLE.key).count()
     schools = catalogue.memberships.groupBy("artist_key").agg(F.count("*").alias("schools"))
-    weighted = catalogue.with_artist(painted, MOVEMENT.key).join(schools, "artist_key", "left")
-    counts = weighted.groupBy(MOVEMENT.key, STYLE.key).agg(F.expr("sum(count * coalesce(schools, 1)) AS amount"))
+    counts = (
+        catalogue.with_artist(catalogue.artist_style_counts, MOVEMENT.key)
+        .join(schools, "artist_key", "left")
+        .groupBy(MOVEMENT.key, STYLE.key)
+        .agg(F.expr("sum(count * coalesce(schools, 1)) AS amount"))
+    )
     named = catalogue.named(catalogue.named(counts, MOVEMENT), STYLE)
     return without_namesakes(named.selectExpr("movement_name AS movement", "style_name AS style", "amount"))
 
@@ -44,36 +47,43 @@ def _artist_counts(catalogue: Catalogue) -> DataFrame:
     return counts.selectExpr("artist_name AS artist", "count AS amount")
 
 
+def _style_lists(catalogue: Catalogue, styles: DataFrame) -> DataFrame:
+    """The `styles` and `style_origins` of each distinct `style` cell."""
+    links = with_name_keys(catalogue.paintings.select("style").distinct(), STYLE).join(styles, STYLE.key)
+    values = links.selectExpr("style AS cell", "style_name AS style", "origin AS style_origin")
+    return list_values(values, "style", "style_origin").withColumnRenamed("cell", "style")
+
+
+def _painter_columns(catalogue: Catalogue, movements: DataFrame, institutions: DataFrame) -> DataFrame:
+    """All that a grouped painting shows of its artist, by `artist_key`."""
+    links = with_name_keys(catalogue.artists, INSTITUTION).join(institutions, INSTITUTION.key)
+    schools = links.selectExpr("artist_key", "institution_name AS institution", "origin AS institution_location")
+    painters = catalogue.artists.join(movements, MOVEMENT.key, "left").selectExpr(
+        "artist_key", "artist_name AS artist", "gender", "birth_year", "nationality", "citizenship",
+        "movement_name AS movement", "period_start AS earliest_year_of_movement", "origin AS movement_origin",
+    )
+    return painters.join(list_values(schools, "institution", "institution_location"), "artist_key", "left")
+
+
 def grouped_paintings(spark: SparkSession, folder: str) -> DataFrame:
     """One row per painting, with its institutions, styles and their origins as sorted lists.
 
     The lists are made once per artist and once per distinct style cell, so paintings never fan out.
     """
     catalogue = Catalogue.open(spark, folder)
-    styles, movements, institutions = in_parallel(
-        spark, *(partial(materialize, catalogue.enriched_dimension(d)) for d in (STYLE, MOVEMENT, INSTITUTION))
-    )
-    cells = with_name_keys(catalogue.paintings.select("style").distinct(), STYLE).join(styles, STYLE.key)
-    style_lists = list_values(
-        cells.selectExpr("style AS cell", "style_name AS style", "origin AS style_origin"), "style", "style_origin"
-    )
-    schools = with_name_keys(catalogue.artists, INSTITUTION).join(institutions, INSTITUTION.key)
-    school_lists = list_values(
-        schools.selectExpr("artist_key", "institution_name AS institution", "origin AS institution_location"),
-        "institution",
-        "institution_location",
-    )
-    painters = catalogue.artists.join(movements, MOVEMENT.key, "left").selectExpr(
-        "artist_key", "artist_name AS artist", "gender", "birth_year", "nationality", "citizenship",
-        "movement_name AS movement", "period_start AS earliest_year_of_movement", "origin AS movement_origin",
+    dimensions = (
+        catalogue.with_origin(catalogue.names(STYLE), STYLE),
+        catalogue.with_origin(catalogue.with_movement_years(catalogue.names(MOVEMENT)), MOVEMENT),
+        catalogue.with_origin(catalogue.names(INSTITUTION), INSTITUTION),
     )
+    styles, movements, institutions = in_parallel(spark, *(partial(materialize, rows) for rows in dimensions))
     lookups = {
-        "style": style_lists.withColumnRenamed("cell", "style"),
-        "artist_key": painters.join(school_lists, "artist_key", "left"),
+        "style": _style_lists(catalogue, styles),
+        "artist_key": _painter_columns(catalogue, movements, institutions),
     }
-    rows = catalogue.numbered_paintings.selectExpr("painting_id", *lookups, "tags AS tags_of_painting")
+    rows = catalogue.numbered_paintings.selectExpr("painting_id", "row_id", *lookups, "tags AS tags_of_painting")
     for key, lookup in lookups.items():
-        rows = HotKeys(catalogue.paintings, [key]).join(rows, lookup, "left", spread_by="painting_id")
+        rows = HotKeys(catalogue.paintings, [key], "row_id").join(rows, lookup, "left")
     return rows.select(*GROUPED_COLUMNS)
 
 

@@ -78,7 +78,7 @@ def merge_artist_identities(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue.open(spark, folder)
     artists = _cleanly_named(catalogue)
     spellings = artists.groupBy("clean", "born").agg(F.min("artist_id").alias("first_id"))
-    alike = salted_join(artists, spellings, ["clean", "born"], "inner", spread_by="artist_id")
+    alike = salted_join(artists, spellings, ["clean", "born"], "inner", row_id="artist_id")
     namesakes = alike.selectExpr("artist_id AS from_id", "first_id AS to_id")
 
     # A pattern has one row per filling character and birth year. One without a year ties all of them.

@@ -28,7 +28,7 @@ def relations(catalogue: Catalogue, *wanted: str) -> DataFrame:
     cells = catalogue.artists.unpivot("artist_id", list(lists), "list", "cell").where("cell <> ''")
     mentions = cells.select("artist_id", "list", F.explode(item_keys("cell")).alias("artist_key"))
     others = catalogue.artists.where("artist_name <> ''").selectExpr("artist_key", "artist_id AS other_id")
-    matched = salted_join(mentions, others, ["artist_key"], "inner", spread_by="artist_id")
+    matched = salted_join(mentions, others, ["artist_key"], "inner", row_id="artist_id")
 
     relation = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, (kind, _) in lists.items())
     outgoing = " ".join(f"WHEN '{name}' THEN {starts_here}" for name, (_, starts_here) in lists.items())
@@ -54,8 +54,8 @@ def influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue.open(spark, folder)
     credits = materialize(relations(catalogue, "influence").selectExpr("to_id AS from_id", "from_id AS to_id"))
     scores = page_rank(catalogue.artists.selectExpr("artist_id AS id"), credits, INFLUENCE_ITERATIONS)
-    followers = credits.groupBy(F.col("to_id").alias("id")).count()
-    return scores.join(followers, "id", "left").selectExpr("id AS artist_id", "score", "coalesce(count, 0) AS followers")
+    followers = credits.groupBy(F.col("to_id").alias("id")).agg(F.count("*").alias("followers"))
+    return scores.join(followers, "id", "left").fillna(0, ["followers"]).withColumnRenamed("id", "artist_id")
 
 
 def teacher_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +95,10 @@ def artist_contemporaries(spark: SparkSession, folder: str) -> DataFrame:
     totals = years.withColumns(
         {"begun": F.sum("begins").over(so_far), "predecessors": F.sum("ends").over(so_far) - F.col("ends")}
     )
+    at_start = totals.selectExpr("institution", "year AS first_year", "predecessors")
+    at_end = totals.selectExpr("institution", "year AS last_year", "begun")
     return (
-        members.join(totals.selectExpr("institution", "year AS first_year", "predecessors"), ["institution", "first_year"])
-        .join(totals.selectExpr("institution", "year AS last_year", "begun"), ["institution", "last_year"])
+        members.join(at_start, ["institution", "first_year"])
+        .join(at_end, ["institution", "last_year"])
         .selectExpr("artist_id", "institution", "begun - predecessors - 1 AS contemporaries", "predecessors")
     )

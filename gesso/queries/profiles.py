@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gesso.functions.lists import item_count, items
 from gesso.functions.names import name_key
-from gesso.functions.numbers import YEAR_PATTERN, positional_year, written_year
+from gesso.functions.numbers import YEAR_PATTERN, known_year, positional_year, written_year
 from gesso.operators.dimensions import is_stopped, with_name_keys
 from gesso.operators.joins import union_all
 from gesso.plans.catalogue import PAINTING_ORDER, Catalogue
@@ -42,10 +42,10 @@ def lost_list_items(spark: SparkSession, folder: str) -> DataFrame:
         cells = _list_cells(catalogue, dimension)
         written = cells.withColumn("written", F.explode(items("cell", trim=False)))
         spellings = written.groupBy("list_name", "written").count().withColumn("item", F.trim("written"))
-        judged = catalogue.named(spellings.withColumn(dimension.key, name_key("item")), dimension, "left")
+        looked_up = catalogue.named(spellings.withColumn(dimension.key, name_key("item")), dimension, "left")
         key, is_known = F.col(dimension.key), F.isnotnull(dimension.name)
         reason = F.when(is_stopped(dimension, key), "stop_list").when(is_known, "spaces").otherwise("beyond_limit")
-        unlinked = judged.where(~is_known | (name_key("written") != key))
+        unlinked = looked_up.where(~is_known | (name_key("written") != key))
         groups = unlinked.groupBy("list_name", reason.alias("reason"), key)
         return groups.agg(F.min("item").alias("item"), F.sum("count").alias("occurrences")).drop(dimension.key)
 
@@ -75,6 +75,23 @@ def style_first_year_positional(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.named(years, STYLE).select("style_name", "positional_year", "pattern_year")
 
 
+def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The shapes in which dates are written, and the years read from each.
+
+    In a shape every digit is 9 and every word is a, so 'c. 1590' is 'a. 9999'. Implausible years show
+    the shapes in which the first four digits are something else, such as an inventory number.
+    """
+    dates = Catalogue.open(spark, folder).archive.where("date_year IS NOT NULL").groupBy("date_year").count()
+    shape = F.regexp_replace(F.regexp_replace("date_year", "[0-9]", "9"), r"\p{L}+", "a")
+    return dates.withColumn("year", known_year("date_year")).groupBy(shape.alias("shape")).agg(
+        F.sum("count").alias("paintings"),
+        F.expr("sum(if(year IS NULL, 0, count)) AS with_year"),
+        F.min("year").alias("earliest"),
+        F.max("year").alias("latest"),
+        F.min("date_year").alias("example"),
+    )
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Null, empty, 'unknown' and distinct values, and the longest, for each text field of the sources.
 

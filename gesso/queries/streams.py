@@ -15,7 +15,7 @@ from gesso.streaming.feeds import replay
 def stream_inserts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the warehouse current from both feeds, and return the analytics rows that they appended."""
     warehouse = built_warehouse(spark, folder)
-    last_loaded = warehouse.last_id("paintings")
+    last_loaded = warehouse.snapshot().last_id("paintings")
     replay(warehouse, recorded_feeds(spark, folder), CASCADE)
     return warehouse.table("analytics").where(F.col("painting_id") > last_loaded)
 

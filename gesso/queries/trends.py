@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gesso.functions.lists import lower_value
 from gesso.functions.numbers import known_year, period_start
 from gesso.operators.dimensions import with_name_keys
+from gesso.operators.quantiles import cumulate, quantile
 from gesso.plans.catalogue import Catalogue
 from gesso.schemas import MOVEMENT, STYLE
 from gesso.sources.scratch import materialize
@@ -72,25 +73,19 @@ def _movement_years(catalogue: Catalogue) -> DataFrame:
     years = catalogue.archive.groupBy("artist_key", known_year("date_year").alias("year")).count()
     attributed = catalogue.with_artist(years.where("year IS NOT NULL"), MOVEMENT.key)
     histogram = attributed.groupBy(MOVEMENT.key, "year").agg(F.sum("count").alias("count"))
-    return catalogue.named(histogram, MOVEMENT).selectExpr("movement_name AS movement", "year", "count").selectExpr(
-        "*",
-        "sum(count) OVER (PARTITION BY movement) AS dated_paintings",
-        "sum(count) OVER (PARTITION BY movement ORDER BY year) AS so_far",
-    )
-
-
-def _year_at(percent: int) -> Column:
-    return F.expr(f"min(year) FILTER (WHERE 100 * so_far >= {percent} * dated_paintings)")
+    named = catalogue.named(histogram, MOVEMENT).selectExpr("movement_name AS movement", "year", "count")
+    return cumulate(named, ["movement"], "year")
 
 
 def movement_peak_decades(spark: SparkSession, folder: str) -> DataFrame:
     """Each movement's busiest decade and its median year."""
     years = _movement_years(Catalogue.open(spark, folder)).withColumn("decade", period_start(F.col("year"), 10))
     decades = years.withColumn("in_decade", F.sum("count").over(Window.partitionBy("movement", "decade")))
-    return decades.groupBy("movement", "dated_paintings").agg(
+    return decades.groupBy("movement").agg(
+        F.sum("count").alias("dated_paintings"),
         F.expr("min_by(decade, struct(-in_decade, decade)) AS peak_decade"),
         F.max("in_decade").alias("peak_paintings"),
-        _year_at(50).alias("median_year"),
+        quantile("year", 50).alias("median_year"),
     )
 
 
@@ -99,8 +94,9 @@ def approx_movement_year_quantiles(spark: SparkSession, folder: str) -> DataFram
 
     The histogram of years is as small as a sketch would be, so the quantiles are in fact exact.
     """
-    movements = _movement_years(Catalogue.open(spark, folder)).groupBy("movement", "dated_paintings")
-    return movements.agg(*(_year_at(percent).alias(f"year_p{percent:02}") for percent in (5, 50, 95)))
+    quantiles = (quantile("year", percent).alias(f"year_p{percent:02}") for percent in (5, 50, 95))
+    movements = _movement_years(Catalogue.open(spark, folder)).groupBy("movement")
+    return movements.agg(F.sum("count").alias("dated_paintings"), *quantiles)
 
 
 def approx_artists_per_style(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The warehouse's whole jobs, each run from the sources and reported from what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gesso.operators.joins import union_all
+from gesso.operators.joins import union_all, union_labelled
 from gesso.plans import lifecycle
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import CASCADE, apply_inserts, extend_catalogue
@@ -12,24 +11,30 @@ from gesso.plans.marts import publish
 from gesso.queries.common import built_warehouse, csv_copy, recorded_feeds, scratch_warehouse
 from gesso.sources.scratch import Scratch, materialize
 
-# The marts that answer the standing questions, and the column that each is about.
-_STANDING_QUESTIONS = {
+# The marts that count, and the column that each is about besides the style.
+_SUBJECTS = {
     "styles_per_institution": "institution",
     "styles_per_movement": "movement",
+    "movements_per_style": "movement",
+    "movement_style_pairs": "movement",
     "paintings_per_artist": "artist",
     "paintings_per_movement": "movement",
 }
+_STANDING_QUESTIONS = (
+    "styles_per_institution", "styles_per_movement", "paintings_per_artist", "paintings_per_movement",
+)
+
+
+def _side_by_side(marts: dict[str, DataFrame]) -> DataFrame:
+    aligned = {name: rows.withColumnRenamed(_SUBJECTS[name], "subject") for name, rows in marts.items()}
+    return union_labelled("mart", aligned).select("mart", "subject", "style", "amount")
 
 
 def run_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV sources, apply both feeds, and answer the standing questions from the published marts."""
     with csv_copy(spark, folder) as sources:
         lifecycle.run(spark, sources, Scratch(spark, "warehouse").path, recorded_feeds(spark, folder))
-    answers = (
-        spark.table(mart).withColumnRenamed(subject, "subject").withColumn("mart", F.lit(mart))
-        for mart, subject in _STANDING_QUESTIONS.items()
-    )
-    return union_all(answers).select("mart", "subject", "style", "amount")
+    return _side_by_side({mart: spark.table(mart) for mart in _STANDING_QUESTIONS})
 
 
 def build_operational_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +42,7 @@ def build_operational_layer(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     with csv_copy(spark, folder) as sources, lifecycle.csv_catalogue(spark, sources) as catalogue:
         lifecycle.build(warehouse, catalogue, analytics=False, check=True)
-    return table_summary(warehouse)
+    return table_summary(warehouse.snapshot())
 
 
 def build_analytics_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,4 +81,10 @@ def preview_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100 and the newest 5 rows of each operational table, after the load and both feeds."""
     warehouse = built_warehouse(spark, folder, analytics=False)
     apply_inserts(warehouse, recorded_feeds(spark, folder), [extend_catalogue])
-    return first_and_newest_rows(warehouse)
+    return first_and_newest_rows(warehouse.snapshot())
+
+
+def preview_marts(spark: SparkSession, folder: str, *, count: int = 20) -> DataFrame:
+    """The opening rows of each published mart that counts, in the order in which it is presented."""
+    publish(built_warehouse(spark, folder))
+    return _side_by_side({mart: spark.table(mart).limit(count) for mart in _SUBJECTS})

@@ -37,8 +37,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > len(ARCHIVE_FIELDS), "too_many")
         .otherwise("ok")
     )
-    judged = split.withColumn("status", status)
-    decoded = judged.withColumn("fields", F.when(F.expr("status = 'ok'"), F.transform("fields", _value)))
+    checked = split.withColumn("status", status)
+    decoded = checked.withColumn("fields", F.when(F.expr("status = 'ok'"), F.transform("fields", _value)))
     values = (f"fields[{position}] AS {name}" for position, name in enumerate(ARCHIVE_FIELDS))
     return decoded.selectExpr(*lines.columns, "status", *values)
 

@@ -11,7 +11,6 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,73 +21,33 @@ from gesso.sources.files import Location
 from gesso.sources.scratch import write_table
 
 
-@dataclass(frozen=True)
-class _Contents:
-    """The folders that make up a table, and its highest id, so that inserts needn't scan for it."""
+class Snapshot:
+    """All tables as of one version. A table that was never written is empty.
 
-    loads: Sequence[str] = ()
-    last_id: int | None = None
+    `loads` lists each table's folders. `last_ids` has its highest id, so inserts needn't scan for it.
+    """
 
-
-_EMPTY = _Contents()
-
-
-class Warehouse:
-    """The tables stored under `location`. A table that was never written is empty."""
-
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, loads: dict[str, list[str]], last_ids: dict[str, int]):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.database = f"gesso_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self.location = location
+        self.loads = loads
+        self.last_ids = last_ids
 
     def table(self, name: str) -> DataFrame:
-        """The table as it is now; later changes don't show in this DataFrame."""
-        _, tables = self._latest_version()
-        return self._read(name, tables.get(name, _EMPTY).loads)
+        return self._read(name, self.loads.get(name, []))
 
     def last_id(self, name: str) -> int:
-        """The table's highest id, or 0."""
-        _, tables = self._latest_version()
-        return tables.get(name, _EMPTY).last_id or 0
-
-    @contextmanager
-    def change(self, *, reset: bool = False) -> Iterator["Change"]:
-        """Group writes that become visible together when the block ends without an error.
+        """The id after which the table's next rows are numbered."""
+        return self.last_ids.get(name, 0)
 
-        With `reset` the change starts from empty tables and so replaces the whole warehouse.
-        """
-        number, before = self._latest_version()
-        change = Change(self, {} if reset else dict(before))
-        yield change
-        if change.tables != before:
-            self._save_version(number + 1, change.tables)
-            if self.spark.catalog.databaseExists(self.database):
-                for name in TABLE_SCHEMAS:
-                    if change.tables.get(name) != before.get(name) and self._is_registered(name):
-                        self.register(name)
-
-    def register(self, name: str) -> DataFrame:
-        """Add a table to Spark's catalog and return it. Views over it follow later changes."""
-        _, tables = self._latest_version()
-        qualified = f"{self.database}.{name}"
-        catalog, folder = (sql_string(f"{self.location}/{part}") for part in ("_catalog", name))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {catalog}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({TABLE_SCHEMAS[name].toDDL()}, load STRING) "
-            f"USING parquet PARTITIONED BY (load) LOCATION {folder}"
-        )
-        partitions = self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()
-        listed = {row.partition.removeprefix("load=") for row in partitions}
-        current = set(tables.get(name, _EMPTY).loads)
-        for action, loads in (("DROP", listed - current), ("ADD", current - listed)):
-            if loads:
-                separator = ", " if action == "DROP" else " "
-                specs = separator.join(f"PARTITION (load = '{load}')" for load in sorted(loads))
-                self.spark.sql(f"ALTER TABLE {qualified} {action} {specs}")
-        return self.spark.table(qualified).drop("load")
-
-    def _is_registered(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+    def unused_folders(self) -> list[str]:
+        """The folders that only older versions or failed jobs refer to, for a retention job to remove."""
+        return [
+            f"{self.location}/{name}/{folder}"
+            for name in TABLE_SCHEMAS
+            for folder in Location(self.spark, f"{self.location}/{name}").children()
+            if folder.removeprefix("load=") not in self.loads.get(name, [])
+        ]
 
     def _folder(self, name: str, load: str) -> str:
         return f"{self.location}/{name}/load={load}"
@@ -99,73 +58,123 @@ class Warehouse:
             return self.spark.range(1).limit(0).to(schema)
         return self.spark.read.schema(schema).parquet(*(self._folder(name, load) for load in loads))
 
-    def _version_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.location}/_versions/{name}")
-
-    def _latest_version(self) -> tuple[int, dict[str, _Contents]]:
-        names = Location(self.spark, f"{self.location}/_versions").children()
-        number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        saved = json.loads(self._version_file(f"{number}.json").read_text()) if number else {}
-        return number, {name: _Contents(**contents) for name, contents in saved.items()}
 
-    def _save_version(self, number: int, tables: dict[str, _Contents]) -> None:
-        text = json.dumps({name: asdict(contents) for name, contents in tables.items()}, indent=1)
-        self._version_file(f"{number}.json").create_text(text, self._version_file(f"{uuid.uuid4().hex}.draft"))
+class Change(Snapshot):
+    """A snapshot that is being written to. Different tables may be written from different threads."""
 
+    def __init__(self, base: Snapshot):
+        super().__init__(base.spark, base.location, dict(base.loads), dict(base.last_ids))
+        self._written: set[str] = set()
 
-class Change:
-    """Writes in progress. Different tables may be written from different threads."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows by column name and return them as stored. Omitted columns are null."""
+        load = uuid.uuid4().hex
+        measures = {"count": F.count("*")}
+        if name in ID_COLUMNS:
+            measures["last_id"] = F.greatest(F.max(ID_COLUMNS[name]), F.lit(self.last_ids.get(name)))
+        stored, measured = write_table(rows.to(TABLE_SCHEMAS[name]), self._folder(name, load), **measures)
+        if measured["count"]:
+            self._written.add(load)
+            self.loads[name] = [*self.loads.get(name, []), load]
+            if name in ID_COLUMNS:
+                self.last_ids[name] = measured["last_id"]
+        return stored
 
-    def __init__(self, warehouse: Warehouse, tables: dict[str, _Contents]):
-        self.spark = warehouse.spark
-        self.tables = tables
-        self._warehouse = warehouse
-        self._written: set[str] = set()
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the table's whole content and return it. They may derive from the table itself."""
+        self.loads.pop(name, None)
+        self.last_ids.pop(name, None)
+        return self.append(name, rows)
 
-    def table(self, name: str) -> DataFrame:
-        """The table with this change's writes so far."""
-        return self._warehouse._read(name, self.tables.get(name, _EMPTY).loads)
+    def compact(self, name: str) -> None:
+        """Rewrite the small folders that many appends leave as one, without touching the first load."""
+        loads = self.loads.get(name, [])
+        if len(loads) > 2:
+            self.loads[name] = loads[:1]
+            self.append(name, self._read(name, loads[1:]))
 
     def added(self, name: str) -> DataFrame:
         """The rows of the table that this change has written."""
-        return self._warehouse._read(name, self._new_loads(name))
+        return self._read(name, [load for load in self.loads.get(name, []) if load in self._written])
 
     def earlier(self, name: str) -> DataFrame:
         """The rows of the table that were there before this change."""
-        loads = self.tables.get(name, _EMPTY).loads
-        return self._warehouse._read(name, [load for load in loads if load not in self._written])
+        return self._read(name, [load for load in self.loads.get(name, []) if load not in self._written])
 
     def has_added(self, name: str) -> bool:
-        return bool(self._new_loads(name))
+        return not self._written.isdisjoint(self.loads.get(name, []))
 
-    def last_id(self, name: str) -> int:
-        """The id after which the table's next rows are numbered."""
-        return self.tables.get(name, _EMPTY).last_id or 0
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows by column name and return them as stored. Omitted columns are null."""
-        return self._write(name, rows, self.tables.get(name, _EMPTY))
+class Warehouse:
+    """The tables stored under `location`."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content and return it. They may derive from the table itself."""
-        return self._write(name, rows, _EMPTY)
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = Location(spark, location).qualified()
+        self.database = f"gesso_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
-    def _new_loads(self, name: str) -> list[str]:
-        return [load for load in self.tables.get(name, _EMPTY).loads if load in self._written]
+    def snapshot(self) -> Snapshot:
+        """The latest version. Later changes don't show in it."""
+        return self._load_version(self._latest_version())
 
-    def _write(self, name: str, rows: DataFrame, kept: _Contents) -> DataFrame:
-        load = uuid.uuid4().hex
-        measures = {"count": F.count("*")}
-        if name in ID_COLUMNS:
-            measures["last_id"] = F.max(ID_COLUMNS[name])
-        folder = self._warehouse._folder(name, load)
-        stored, measured = write_table(rows.to(TABLE_SCHEMAS[name]), folder, **measures)
-        if measured["count"]:
-            last_ids = [value for value in (kept.last_id, measured.get("last_id")) if value is not None]
-            kept = _Contents([*kept.loads, load], max(last_ids, default=None))
-            self._written.add(load)
-        if kept.loads:
-            self.tables[name] = kept
-        else:
-            self.tables.pop(name, None)
-        return stored
+    def table(self, name: str) -> DataFrame:
+        """One table of the latest version."""
+        return self.snapshot().table(name)
+
+    @contextmanager
+    def change(self, *, reset: bool = False) -> Iterator[Change]:
+        """Group writes that become visible together when the block ends without an error.
+
+        With `reset` the change starts from empty tables and so replaces the whole warehouse.
+        """
+        version = self._latest_version()
+        before = self._load_version(version)
+        change = Change(self._load_version(0) if reset else before)
+        yield change
+        changed = [name for name in TABLE_SCHEMAS if change.loads.get(name) != before.loads.get(name)]
+        if changed:
+            self._save_version(version + 1, change)
+            self._update_catalog(changed)
+
+    def register(self, name: str) -> DataFrame:
+        """Add a table to Spark's catalog and return it. Views over it follow later changes."""
+        table = f"{self.database}.{name}"
+        database_folder, table_folder = (sql_string(f"{self.location}/{part}") for part in ("_catalog", name))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {database_folder}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({TABLE_SCHEMAS[name].toDDL()}, load STRING) "
+            f"USING parquet PARTITIONED BY (load) LOCATION {table_folder}"
+        )
+        self._update_catalog([name])
+        return self.spark.table(table).drop("load")
+
+    def _update_catalog(self, names: Sequence[str]) -> None:
+        """Make the partitions of those tables that are registered their current folders."""
+        if not self.spark.catalog.databaseExists(self.database):
+            return
+        for name in names:
+            table = f"{self.database}.{name}"
+            if not self.spark.catalog.tableExists(table):
+                continue
+            partitions = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
+            listed = {row.partition.removeprefix("load=") for row in partitions}
+            current = set(self.snapshot().loads.get(name, []))
+            for load in listed - current:
+                self.spark.sql(f"ALTER TABLE {table} DROP PARTITION (load = '{load}')")
+            for load in current - listed:
+                self.spark.sql(f"ALTER TABLE {table} ADD PARTITION (load = '{load}')")
+
+    def _versions(self, file: str = "") -> Location:
+        return Location(self.spark, f"{self.location}/_versions/{file}")
+
+    def _latest_version(self) -> int:
+        saved = (name.removesuffix(".json") for name in self._versions().children() if name.endswith(".json"))
+        return max(map(int, saved), default=0)
+
+    def _load_version(self, version: int) -> Snapshot:
+        saved = json.loads(self._versions(f"{version}.json").read_text()) if version else {}
+        return Snapshot(self.spark, self.location, saved.get("loads", {}), saved.get("last_ids", {}))
+
+    def _save_version(self, version: int, tables: Snapshot) -> None:
+        text = json.dumps({"loads": tables.loads, "last_ids": tables.last_ids}, indent=1)
+        self._versions(f"{version}.json").create_text(text, draft=self._versions(f"{uuid.uuid4().hex}.draft"))

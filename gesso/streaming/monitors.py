@@ -107,7 +107,7 @@ def _late_pairs(paintings: DataFrame, artists: DataFrame, listed: DataFrame) ->
     recorded = unlisted.selectExpr(
         "artist_key", "artist_seq", "artist_name", "artist_time", f"explode(array({week}, {week} - 1)) AS week"
     )
-    nearby = salted_join(painted, recorded, ["artist_key", "week"], "inner", spread_by="painting_seq")
+    nearby = salted_join(painted, recorded, ["artist_key", "week"], "inner", row_id="painting_seq")
     wait = "(artist_time - painting_time)"
     return nearby.where(f"{wait} BETWEEN 1 AND {_LATE_ARTIST_WINDOW}").withColumn(
         "wait_seconds", F.expr(f"{wait} DIV {_MICROSECONDS_PER_SECOND}")

@@ -16,14 +16,17 @@ def _hours(hours: float) -> datetime:
 _ARTISTS = records(
     "row_id artist_name movement painting_school birth_year death_year first_year last_year citizenship gender"
     " nationality birth_place",
-    (-HUGE, "Ana Ruiz", "Cubism", "Bauhaus,Zero", "1881.0", " 1950 ", "1900", "1940", "Spain", "female", "Spanish", "Vigo"),
-    (-5, "Émile Roy", "Kinetic art", "Zero, COBRA", "+1920.5", "n/a", "1940", "1990", " france ", "Male ", "French, Belgian"),
+    (-HUGE, "Ana Ruiz", "Cubism", "Bauhaus,Zero", "1881.0", " 1950 ", "1900", "1940", "Spain", "female",
+     "Spanish", "Vigo"),
+    (-5, "Émile Roy", "Kinetic art", "Zero, COBRA", "+1920.5", "n/a", "1940", "1990", " france ", "Male ",
+     "French, Belgian"),
     (0, "ana ruiz", "Dada", "Fluxus", "1700"),
     (4, "Li Wen", "", "Painting,p.120,www.Daguerreobase.org/x,Zero", "0", "0.4", "1700", "1650", "", "", ",", " vígo "),
     (5, "Noor Aziz", "Baroque ", "a,b,c,d,e,f,Seventh,bauhaus", "99999999999", "-12.5", "1941", "1941", "Spain"),
     (6, None, "Nameless", "Zero,Zero,ZERO", "1", "2", "1800", "1899", "Peru", None, "Peruvian"),
     (7, None, "Lost with the second null", "Lost School"),
-    (8, "", "Unknown", "Unknown,,Émigré Club,a-b,a b,Emigre Circle", "2147483647.4", "2147483647.5", None, None, "Peru"),
+    (8, "", "Unknown", "Unknown,,Émigré Club,a-b,a b,Emigre Circle", "2147483647.4", "2147483647.5",
+     None, None, "Peru"),
     (9, "Roy, Émile", "CUBÍSM", " Bauhaus", None, "1e3", "1.", ".5", "Spain", "male", "SPANISH,spanish"),
     (10, "Emile Ray", "Dada, late", None, "1921"),
     (11, "Emile Rey", None, None, "1800"),
@@ -34,7 +37,9 @@ _ARTISTS = records(
     (HUGE // 2, "Zoe Last", "Op Art", "COBRA", "1950", "1940"),
 )
 _RELATIONS = {
-    "Ana Ruiz": {"pupils": "emile roy, Li Wen,Ana Ruiz", "influenced_on": "Li Wen,,Nobody", "friends_and_coworkers": "Zoe Last"},
+    "Ana Ruiz": {
+        "pupils": "emile roy, Li Wen,Ana Ruiz", "influenced_on": "Li Wen,,Nobody", "friends_and_coworkers": "Zoe Last",
+    },
     "Émile Roy": {"teachers": "Ana Ruiz", "pupils": "Noor Aziz", "influenced_by": "Ana Ruiz,Li Wen"},
     "Li Wen": {"pupils": "Noor Aziz,Noor Aziz", "influenced_by": "ANA RUIZ", "influenced_on": "Ana Ruiz"},
     "ana ruiz": {"teachers": "Zoe Last"},
@@ -106,9 +111,11 @@ _ARTIST_INSERTS = records(
 )
 _PAINTING_INSERTS = records(
     "seq entered_at artist_name style date_year movement painting_school nationality tags",
-    (10, _hours(10), "Late Painter", "Surrealism, Brand New, brand new", "c. 1590", "Inferred", "Atelier, Zero", "Czech", "[a]"),
+    (10, _hours(10), "Late Painter", "Surrealism, Brand New, brand new", "c. 1590", "Inferred", "Atelier, Zero",
+     "Czech", "[a]"),
     (20, _hours(23.9999), "late painter", "", "0000", "Ignored", "Ignored School"),
-    (10, _hours(10), "Late Painter", "Surrealism, Brand New, brand new", "c. 1590", "Inferred", "Atelier, Zero", "Czech", "[a]"),
+    (10, _hours(10), "Late Painter", "Surrealism, Brand New, brand new", "c. 1590", "Inferred", "Atelier, Zero",
+     "Czech", "[a]"),
     (35, _hours(30), "Late Painter", "Unknown", None),
     (40, _hours(39.5), "same time", "Zen,,Fourth,x,Ukiyo-e", "1800", "Not Inferred"),
     (41, None, "Early Painter", None, "undated"),
@@ -141,6 +148,7 @@ ODD_TABLES = {
         "change_id kind entry_name origin_country",
         (2, "style", " ZEN ", " Japan "), (1, "style", "Zen", "China"), (3, "movement", "cubísm", None),
         (3, "movement", "cubísm", None), (4, "institution", "Bauhaus", "Germany"), (5, "Style", "Gongbi", "x"),
-        (6, "institution", None, "x"), (7, None, "Zen", "x"), (8, "institution", "COBRA", ""), (9, "style", "Nope", "x"),
+        (6, "institution", None, "x"), (7, None, "Zen", "x"), (8, "institution", "COBRA", ""),
+        (9, "style", "Nope", "x"),
     ),
 }

@@ -35,6 +35,7 @@ def test_build_follow_ask_and_refresh(spark, warehouse, sample_folder, csv_folde
 
     main(["repair", warehouse.location])
     main(["correct", sample_folder, warehouse.location])
+    main(["compact", warehouse.location])
     main(["check", warehouse.location])
     main(["refresh", sample_folder, warehouse.location])
     assert_matches_sql(warehouse.table("analytics"), sample_folder, statement("refresh_warehouse"))

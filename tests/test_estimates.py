@@ -100,7 +100,8 @@ def test_held_out_labels_influence_nothing(spark, sample_folder, tmp_path, predi
 def test_artists_are_nearest_to_the_centre_of_their_own_cluster(spark, folder):
     links = select(
         folder,
-        "SELECT artist_id, style_id FROM paintings JOIN painting_styles USING (painting_id) WHERE artist_id IS NOT NULL",
+        """SELECT artist_id, style_id FROM paintings JOIN painting_styles USING (painting_id)
+           WHERE artist_id IS NOT NULL""",
     )
     artist_ids, style_links, clusters = np.array(rows_of(learning.cluster_artists_by_style(spark, folder))).T
     artists, styles = np.array(links).T

@@ -18,7 +18,7 @@ def apply(spark, function, values, kind="string"):
 
 CASES = {
     name_key: {
-        "Émile ROY": "emile roy", "Émile": "emile", " Ő ": " o ", "ЁЖ": "еж", "ΟΔΌΣ": "οδοσ", "οδός": "οδοσ",
+        "Émile ROY": "emile roy", "E\u0301mile": "emile", " Ő ": " o ", "ЁЖ": "еж", "ΟΔΌΣ": "οδοσ", "οδός": "οδοσ",
         "İz": "iz", "Nguyễn": "nguyen", "北斎 🎨": "北斎 🎨", "": "", None: None,
     },
     clean_name: {

@@ -8,9 +8,8 @@ from pyspark.errors import StreamingQueryException
 from gesso.functions.names import fold
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import CASCADE, apply_inserts, extend_catalogue
-from gesso.plans.inspection import key_summary
+from gesso.plans.inspection import check_keys, key_summary
 from gesso.plans.lifecycle import build, refresh
-from gesso.plans.operational import check_keys
 from gesso.queries.common import recorded_feeds
 from gesso.queries.statements import statement
 from gesso.streaming import monitors
@@ -59,7 +58,8 @@ class RowByRow:
         name, painting_id = row["artist_name"], len(self.tables["paintings"]) + 1
         artist_id = artist = None
         if name is not None:
-            namesakes = (known for known in self.tables["artists"] if known[1] is not None and fold(known[1]) == fold(name))
+            named = (known for known in self.tables["artists"] if known[1] is not None)
+            namesakes = (known for known in named if fold(known[1]) == fold(name))
             artist_id, artist, _ = next(namesakes, None) or self.add_artist(row)
         styles = self.listed("styles", row["style"])
         links = self.tables["artist_institutions"]
@@ -132,8 +132,8 @@ def test_a_stream_survives_a_crash_a_redelivery_and_a_lost_checkpoint(spark, war
     assert_as_row_by_row(warehouse, feed_folder)
     follow(warehouse, inbox, f"{tmp_path}/another checkpoint", CASCADE).awaitTermination()
     assert_as_row_by_row(warehouse, feed_folder)
-    check_keys(warehouse)
-    assert all(table.row_count == table.distinct_keys for table in key_summary(warehouse).collect())
+    check_keys(warehouse.snapshot())
+    assert all(table.row_count == table.distinct_keys for table in key_summary(warehouse.snapshot()).collect())
 
 
 def test_a_running_stream_picks_up_new_files(spark, warehouse, odd_folder, tmp_path):
@@ -167,4 +167,4 @@ def test_a_refresh_replaces_what_the_inserts_left_and_remembers_them(spark, ware
     refresh(warehouse, catalogue)
     apply_inserts(warehouse, feeds, CASCADE)
     assert_matches_sql(warehouse.table("analytics"), odd_folder, statement("refresh_warehouse"))
-    check_keys(warehouse)
+    check_keys(warehouse.snapshot())

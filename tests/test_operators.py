@@ -56,7 +56,7 @@ def test_update_overwrites_with_null_and_leaves_other_rows(spark):
 def test_salted_join_keeps_all_rows_and_spreads_hot_keys(as_if_large, how):
     rows = as_if_large.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     lookup = as_if_large.range(20_000).selectExpr("id DIV 2 AS key", "id AS value")
-    joined = salted_join(rows, lookup, ["key"], how, spread_by="id").withColumn("task", F.spark_partition_id())
+    joined = salted_join(rows, lookup, ["key"], how, row_id="id").withColumn("task", F.spark_partition_id())
     found = joined.collect()
     assert_same_rows((row[:3] for row in found), rows.join(lookup, "key", how).collect())
     for hot in [7] if how == "inner" else [7, None]:

@@ -5,8 +5,8 @@ from functools import partial
 from gesso.plans import repairs
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import apply_inserts
+from gesso.plans.inspection import check_keys
 from gesso.plans.lifecycle import build
-from gesso.plans.operational import check_keys
 from gesso.queries.common import recorded_feeds
 from gesso.sources.inputs import read_input
 from gesso.streaming import monitors
@@ -33,4 +33,4 @@ def test_repairs_touch_only_their_tables_and_can_be_repeated(spark, warehouse, o
             assert {name for name in before if after[name] != before[name]} == expected, repair
             assert all(len(after[name]) == len(before[name]) for name in ("paintings", "analytics"))
             before = after
-    check_keys(warehouse)
+    check_keys(warehouse.snapshot())

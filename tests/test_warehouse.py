@@ -1,10 +1,8 @@
 """Stored tables change together or not at all."""
 
-from pathlib import Path
-
 import pytest
 
-from gesso.plans.operational import IntegrityError, check_keys, key_violations
+from gesso.plans.inspection import IntegrityError, check_keys, key_violations
 from gesso.schemas import TABLE_SCHEMAS
 from gesso.sources.warehouse import Warehouse
 from tests.support import rows_of
@@ -31,7 +29,7 @@ def test_append_goes_by_column_name_and_fills_in_nulls(spark, warehouse):
         change.append("styles", styles(spark))
     assert rows_of(warehouse.table("styles")) == [(n, f"style {n}", None, None, None) for n in (3, 7)]
     assert (style_ids(change.earlier("styles")), style_ids(change.added("styles"))) == ([7], [3])
-    assert warehouse.last_id("styles") == 7
+    assert warehouse.snapshot().last_id("styles") == 7
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
@@ -43,14 +41,25 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     assert (style_ids(warehouse.table("styles")), style_ids(before)) == ([1], [1, 2])
 
 
-def test_reset_empties_all_tables_but_deletes_no_file(spark, warehouse):
+def test_reset_empties_all_tables_but_deletes_no_file(spark, warehouse, tmp_path):
     with warehouse.change() as change:
         change.append("styles", styles(spark, 1))
     warehouse.register("styles")
-    files = set(Path(warehouse.location).rglob("*"))
+    files = set(tmp_path.rglob("*"))
     with warehouse.change(reset=True):
         pass
-    assert warehouse.table("styles").isEmpty() and files < set(Path(warehouse.location).rglob("*"))
+    assert warehouse.table("styles").isEmpty() and files < set(tmp_path.rglob("*"))
+
+
+def test_compaction_keeps_the_rows_and_frees_the_small_folders(spark, warehouse):
+    for style_id in (9, 1, 2, 3):
+        with warehouse.change() as change:
+            change.append("styles", styles(spark, style_id))
+    with warehouse.change() as change:
+        change.compact("styles")
+    tables = warehouse.snapshot()
+    assert (style_ids(tables.table("styles")), tables.last_id("styles")) == ([1, 2, 3, 9], 9)
+    assert (len(tables.loads["styles"]), len(tables.unused_folders())) == (2, 3)
 
 
 def test_a_registered_table_follows_changes(spark, warehouse):
