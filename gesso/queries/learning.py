@@ -4,22 +4,21 @@ The three predictions hold out every labelled row whose id is divisible by five
 the unlabelled rows, so the result shows its own accuracy.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.functions.lists import item_keys, lower_value, tag_set
 from gesso.functions.names import folded
 from gesso.functions.numbers import known_year, period_start
-from gesso.functions.vectors import sparse_vector
 from gesso.operators.clues import classify, clue, clues_from, estimate
+from gesso.operators.clustering import cluster_profiles
 from gesso.operators.dimensions import with_name_keys
 from gesso.operators.joins import splittable
 from gesso.operators.sizing import spread_if_small
 from gesso.operators.topics import assign_topics
 from gesso.plans.catalogue import Catalogue
 from gesso.schemas import MOVEMENT, STYLE
-from gesso.sources.scratch import Scratch, materialize
+from gesso.sources.scratch import materialize
 
 # About how many years apart two paintings of one painter can lie.
 _CAREER_YEARS = 60
@@ -87,20 +86,13 @@ def predict_artist_movement(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_artists_by_style(spark: SparkSession, folder: str, *, clusters: int = 20) -> DataFrame:
     """Artists grouped by k-means on the shares of the styles that they actually painted."""
     catalogue = Catalogue.open(spark, folder)
-    scratch = Scratch(spark, "profiles")
-    styles, style_count = scratch.store_counted(catalogue.dimension(STYLE))
-    painted = catalogue.with_artist(catalogue.artist_style_counts.join(styles, STYLE.key), "artist_id")
-    mixes = painted.groupBy("artist_key", "artist_id").agg(
-        F.sum("count").alias("style_links"),
-        F.sort_array(F.collect_list(F.struct("style_id", "count"))).alias("mix"),
+    linked = catalogue.artist_style_counts.join(splittable(catalogue.names(STYLE)), STYLE.key, "left_semi")
+    painted = catalogue.with_artist(linked, "artist_id").selectExpr(
+        "artist_id AS id", "style_key AS feature", "count", "sum(count) OVER (PARTITION BY artist_key) AS style_links"
     )
-    shares = F.expr("transform(mix, style -> style.count / style_links)")
-    features = sparse_vector(style_count + 1, F.col("mix.style_id"), shares).alias("features")
-    profiles, artist_count = scratch.store_counted(mixes.select("artist_id", "style_links", features))
-    if not artist_count:
-        return profiles.selectExpr("artist_id", "style_links", "0 AS cluster")
-    k_means = KMeans(k=clusters, seed=1, initSteps=4, tol=1e-3, solver="row", predictionCol="cluster")
-    return k_means.fit(profiles).transform(profiles).drop("features")
+    shares = materialize(painted.selectExpr("id", "feature", "count / style_links AS share", "style_links"))
+    artists = shares.select("id", "style_links").distinct()
+    return artists.join(cluster_profiles(shares, clusters), "id").withColumnRenamed("id", "artist_id")
 
 
 def discover_tag_themes(spark: SparkSession, folder: str, *, themes: int = 20) -> DataFrame:
