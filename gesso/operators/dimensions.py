@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gesso.functions.lists import item_keys, items
 from gesso.functions.names import fold, name_key
 from gesso.operators.numbering import number_rows
+from gesso.operators.sizing import is_small
 from gesso.schemas import Dimension
 
 
@@ -41,9 +42,13 @@ def distinct_names(rows: DataFrame, dimension: Dimension, order_by: Sequence[str
 
 def number_names(names: DataFrame, dimension: Dimension, after: int = 0) -> DataFrame:
     """Give the result of `distinct_names` ids in order of first mention."""
-    mentions = names.select(dimension.key, f"{dimension.first}.*")
-    _, *order_by, _ = mentions.columns
-    numbered = number_rows(mentions, dimension.id, order_by, position=order_by[-2], after=after)
+    if is_small(names):
+        place = F.row_number().over(Window.orderBy(dimension.first))
+        numbered = names.withColumn(dimension.id, place.cast("bigint") + after)
+    else:
+        mentions = names.select(dimension.key, f"{dimension.first}.*")
+        *leading, position, item_no = mentions.drop(dimension.key, dimension.name).columns
+        numbered = number_rows(mentions, dimension.id, [*leading, position, item_no], position=position, after=after)
     return numbered.select(dimension.id, dimension.name, dimension.key)
 
 

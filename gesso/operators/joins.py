@@ -38,6 +38,15 @@ def update_matched(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return joined.withColumns(updated).select(*rows.columns)
 
 
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a large table whose key is in `batch`, ahead of a shuffle of that table.
+
+    A small batch filters the table as it is scanned. For a large one the filter would be a shuffle of
+    its own, so the table is returned whole.
+    """
+    return table.join(batch.select(key), key, "left_semi") if is_small(batch) else table
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a lookup that was just aggregated by its join key for a join with hot keys.
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gesso.operators.sizing import is_small
+
 # A 64-bit position splits into a region, a block within the region and a place within the block.
 _BLOCK_BITS = 12
 _REGION_BITS = 26
@@ -18,30 +20,39 @@ def number_rows(
     `position` is the column of that key that does the spreading, the first by default: an integer,
     such as a row id, that few rows share. Columns before it should have few values.
 
-    Rows are numbered within blocks of neighbouring positions, and each block is shifted by the rows
-    before it. Those totals are summed per region and then across regions, so each window is bounded
-    by its share of the 64 bits, however the positions are spread. The rows are shuffled once, and the
-    ids depend only on their values: a retried task or another file layout gives the same ids.
+    Rows are numbered within blocks of neighbouring positions, and each block is shifted by the number
+    of rows before it. The rows are shuffled once, and the ids depend only on their values: a retried
+    task or another file layout gives the same ids.
     """
     position = position or order_by[0]
     leading = list(order_by[: order_by.index(position)])
-    block, region = [*leading, "_block"], [*leading, "_region"]
-
+    block = [*leading, "_block"]
     placed = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-    blocks = placed.groupBy(block).count().withColumn("_region", F.shiftright("_block", _REGION_BITS))
-    regions = blocks.groupBy(region).agg(F.sum("count").alias("count"))
-    offsets = (
-        blocks.withColumn("_in_region", _rows_before(region, ["_block"]))
-        .join(regions.select(*region, _rows_before([], region).alias("_before_region")), region, "left")
-        .selectExpr(*block, "_before_region + _in_region AS _offset")
-    )
     return (
         placed.withColumn(name, F.row_number().over(Window.partitionBy(block).orderBy(*order_by)))
-        .join(offsets, block, "left")
+        .join(_block_offsets(placed.groupBy(block).count(), leading), block, "left")
         .withColumn(name, F.expr(f"{name} + _offset + {after}L"))
         .drop("_block", "_offset")
     )
 
 
+def _block_offsets(blocks: DataFrame, leading: Sequence[str]) -> DataFrame:
+    """The number of rows before each block.
+
+    Many blocks are summed within regions and then across regions, so each window is bounded by its
+    share of the 64 bits, however the positions are spread.
+    """
+    block, region = [*leading, "_block"], [*leading, "_region"]
+    if is_small(blocks):
+        return blocks.select(*block, _rows_before([], block).alias("_offset"))
+    placed = blocks.withColumn("_region", F.shiftright("_block", _REGION_BITS))
+    regions = placed.groupBy(region).agg(F.sum("count").alias("count"))
+    return (
+        placed.withColumn("_in_region", _rows_before(region, ["_block"]))
+        .join(regions.select(*region, _rows_before([], region).alias("_before_region")), region, "left")
+        .selectExpr(*block, "_before_region + _in_region AS _offset")
+    )
+
+
 def _rows_before(within: Sequence[str], order_by: Sequence[str]) -> Column:
     return F.sum("count").over(Window.partitionBy(*within).orderBy(*order_by)) - F.col("count")

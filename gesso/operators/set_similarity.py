@@ -30,12 +30,14 @@ _HASHES_PER_BAND = 6
 def match_similar_sets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """For rows that match a candidate: their `id`, the exact `similarity` and one such `match_id`."""
     scratch = Scratch(rows.sparkSession, "similar-sets")
+    is_large = F.size("members") >= _SMALLEST_BANDED
+    large_candidates = candidates.where(is_large).groupBy("block", "members").agg(F.min("id").alias("id"))
     matches, banded = in_parallel(
         rows.sparkSession,
         partial(scratch.store, _match_subsets(rows, candidates)),
-        partial(scratch.store, _with_bands(candidates)),
+        partial(scratch.store, _with_bands(large_candidates)),
     )
-    unmatched = scratch.store(_with_bands(rows.join(matches, "id", "left_anti")))
+    unmatched = scratch.store(_with_bands(rows.where(is_large).join(matches, "id", "left_anti")))
 
     # One candidate per band settles most rows, however many near copies share the band. Only the rows
     # that are left after that meet all candidates of their bands.
@@ -80,7 +82,7 @@ def _omissions(size: int) -> list[str]:
 def _with_bands(sets: DataFrame) -> DataFrame:
     minima = (f"array_min(transform(members, member -> xxhash64(band, {n}, member)))" for n in range(_HASHES_PER_BAND))
     bands = f"transform(sequence(1, {_BANDS}), band -> xxhash64({', '.join(minima)})) AS bands"
-    return sets.where(F.size("members") >= _SMALLEST_BANDED).selectExpr("*", bands)
+    return sets.selectExpr("*", bands)
 
 
 def _match_bands(rows: DataFrame, partners: DataFrame) -> DataFrame:

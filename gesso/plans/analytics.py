@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gesso.operators.joins import HotKeys
+from gesso.operators.joins import HotKeys, narrowed
 from gesso.schemas import PRIMARY_KEYS, TABLE_SCHEMAS
 from gesso.sources.warehouse import Change
 
@@ -58,20 +58,15 @@ def store_analytics(change: Change) -> DataFrame:
 
 
 def append_analytics(change: Change) -> DataFrame:
-    """Append the analytics rows of the paintings that this change has added.
-
-    The stored artists and their links are narrowed to the painters of those paintings before they
-    are joined, so a small batch doesn't shuffle them.
-    """
+    """Append the analytics rows of the paintings that this change has added."""
     paintings = change.added("paintings")
-    painters = paintings.select("artist_id").distinct()
     rows = flatten(
         paintings=paintings,
         painting_styles=change.added("painting_styles"),
         styles=change.table("styles"),
-        artists=change.table("artists").join(painters, "artist_id", "left_semi"),
+        artists=narrowed(change.table("artists"), paintings, "artist_id"),
         movements=change.table("movements"),
-        artist_institutions=change.table("artist_institutions").join(painters, "artist_id", "left_semi"),
+        artist_institutions=narrowed(change.table("artist_institutions"), paintings, "artist_id"),
         institutions=change.table("institutions"),
     )
     return change.append("analytics", rows)

@@ -26,16 +26,15 @@ PAINTING_ORDER = ("source_no", "row_id")
 _ARCHIVE_RENAMES = {"author_name": "artist_name", "art_movement": "movement", "tag": "tags"}
 
 
+def with_artist_key(rows: DataFrame) -> DataFrame:
+    """Add `artist_key`, by which artists and paintings find each other."""
+    return rows.withColumn("artist_key", name_key("artist_name"))
+
+
 def as_paintings(rows: DataFrame, source: str) -> DataFrame:
     """One source's rows under the common column names, with the source and the painter's name key."""
-    renamed = rows.withColumnsRenamed({**_ARCHIVE_RENAMES, "seq": "row_id"})
-    return renamed.withColumns(
-        {
-            "source": F.lit(source),
-            "source_no": F.lit(PAINTING_SOURCES.index(source)),
-            "artist_key": name_key("artist_name"),
-        }
-    )
+    renamed = with_artist_key(rows.withColumnsRenamed({**_ARCHIVE_RENAMES, "seq": "row_id"}))
+    return renamed.withColumns({"source": F.lit(source), "source_no": F.lit(PAINTING_SOURCES.index(source))})
 
 
 class Catalogue:
@@ -52,7 +51,7 @@ class Catalogue:
     @cached_property
     def artist_rows(self) -> DataFrame:
         """Every record of the painter file, repeats included, with `artist_key`."""
-        return self.read("raw_artists").withColumn("artist_key", name_key("artist_name"))
+        return with_artist_key(self.read("raw_artists"))
 
     @cached_property
     def artists(self) -> DataFrame:
@@ -160,8 +159,7 @@ class RefreshedCatalogue(Catalogue):
     def artist_rows(self) -> DataFrame:
         inserted = self._artist_inserts
         as_text = {name: F.col(name).cast("string") for name in ARTIST_NUMBER_FIELDS if name in inserted.columns}
-        records = union_all([self.read("raw_artists"), inserted.withColumns(as_text)])
-        return records.withColumn("artist_key", name_key("artist_name"))
+        return with_artist_key(union_all([self.read("raw_artists"), inserted.withColumns(as_text)]))
 
     @cached_property
     def paintings(self) -> DataFrame:

@@ -11,14 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gesso.functions.names import name_key
 from gesso.functions.numbers import known_year
 from gesso.operators.dimensions import distinct_names, keyed, link, number_names
-from gesso.operators.joins import HotKeys, splittable, union_all
+from gesso.operators.joins import HotKeys, narrowed, union_all
 from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first
 from gesso.plans.analytics import append_analytics
-from gesso.plans.catalogue import as_paintings
+from gesso.plans.catalogue import as_paintings, with_artist_key
 from gesso.schemas import INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.session import in_parallel
 from gesso.sources.scratch import Scratch
@@ -46,23 +45,20 @@ def apply_inserts(warehouse: Warehouse, feeds: Mapping[str, DataFrame], steps: S
 def accept(change: Change, feeds: Mapping[str, DataFrame]) -> None:
     """Append each feed's rows to its history, except those whose `seq` is there already."""
 
-    def accept_feed(name: str) -> None:
-        rows = feeds[name].dropDuplicates(["seq"])
-        # Finding the repeats first lets a small batch probe the history instead of shuffling it.
-        repeats = change.table(name).select("seq").join(rows, "seq", "left_semi")
-        change.append(name, rows.join(repeats, "seq", "left_anti"))
+    def accept_feed(name: str, rows: DataFrame) -> None:
+        taken = narrowed(change.table(name).select("seq"), rows, "seq")
+        change.append(name, rows.dropDuplicates(["seq"]).join(taken, "seq", "left_anti"))
 
-    in_parallel(change.spark, *(partial(accept_feed, name) for name in feeds))
+    in_parallel(change.spark, *(partial(accept_feed, name, rows) for name, rows in feeds.items()))
 
 
 def extend_catalogue(change: Change) -> None:
     """The step that adds a batch to the seven operational tables."""
-    known = _known_painters(change)
     with Scratch(change.spark, "arrivals") as scratch:
         arrivals = scratch.store(arriving_artists(change))
         jobs = [partial(add_artists, change, arrivals), partial(add_links, change, INSTITUTION, arrivals)]
         if change.has_added("painting_inserts"):
-            painters = known.unionByName(arrivals.select("artist_key", "artist_id"))
+            painters = _stored_painters(change).unionByName(arrivals.select("artist_key", "artist_id"))
             jobs.append(partial(_add_paintings, change, painters))
         in_parallel(change.spark, *jobs)
 
@@ -80,33 +76,25 @@ def arriving_artists(change: Change) -> DataFrame:
     """The artists that a batch creates, with their ids and `seq`.
 
     Every submitted artist is one, whatever their name. A painting infers one more from its own fields
-    if nobody of its painter's name has been stored or submitted before it.
+    if it is the first to bring its painter's name, ahead of every stored and submitted artist.
     """
-    submitted = change.added("artist_inserts").withColumns(
-        {"artist_key": name_key("artist_name"), "inferred": F.lit(False)}
-    )
-    named = change.added("painting_inserts").where("artist_name IS NOT NULL")
-    first_paintings = keep_first(named.withColumn("artist_key", name_key("artist_name")), ["artist_key"], ["seq"])
-    first_submissions = submitted.groupBy("artist_key").agg(F.min("seq").alias("submitted_at"))
-    year = known_year("date_year")
-    inferred = (
-        first_paintings.join(_known_painters(change), "artist_key", "left_anti")
-        .join(first_submissions, "artist_key", "left")
-        .where("submitted_at IS NULL OR submitted_at > seq")
-        .withColumns({"styles": F.col("style"), "first_year": year, "last_year": year, "inferred": F.lit(True)})
-        .select(
-            "seq", "inferred", "artist_key", "artist_name", "nationality", "movement", "painting_school",
-            "styles", "first_year", "last_year",
+    arrivals = with_artist_key(change.added("artist_inserts")).withColumn("inferred", F.lit(False))
+    order = ["seq", "inferred"]
+    if change.has_added("painting_inserts"):
+        signed = _batch_paintings(change).where("artist_name IS NOT NULL")
+        proposed = signed.withColumn("year", known_year("date_year")).selectExpr(
+            "row_id AS seq", "true AS inferred", "artist_key", "artist_name", "nationality", "movement",
+            "painting_school", "style AS styles", "year AS first_year", "year AS last_year",
         )
-    )
-    arrivals = union_all([submitted, inferred])
-    return number_rows(arrivals, "artist_id", ["seq", "inferred"], after=change.last_id("artists"))
+        # Stored artists have no `seq` here, which sorts them first.
+        bearers = union_all([_stored_painters(change).select("artist_key"), arrivals, proposed])
+        arrivals = arrivals.unionByName(keep_first(bearers, ["artist_key"], order).where("inferred"))
+    return number_rows(arrivals, "artist_id", order, after=change.last_id("artists"))
 
 
 def arriving_paintings(change: Change) -> DataFrame:
     """The batch's paintings with their ids. They keep their `seq` as `row_id`."""
-    paintings = as_paintings(change.added("painting_inserts"), "insert")
-    return number_rows(paintings, "painting_id", ["row_id"], after=change.last_id("paintings"))
+    return number_rows(_batch_paintings(change), "painting_id", ["row_id"], after=change.last_id("paintings"))
 
 
 def extend_dimension(change: Change, dimension: Dimension, rows: DataFrame, order_by: str) -> DataFrame:
@@ -129,21 +117,28 @@ def add_links(change: Change, dimension: Dimension, owners: DataFrame) -> DataFr
     return change.append(dimension.link_table, link(owners, table, dimension, trim=True))
 
 
-def _known_painters(change: Change) -> DataFrame:
-    """The stored artists whose name a painting of the batch bears."""
-    wanted = change.added("painting_inserts").select(name_key("artist_name").alias("artist_key")).distinct()
-    stored = change.table("artists").select(name_key("artist_name").alias("artist_key"), "artist_id")
-    return stored.join(splittable(wanted), "artist_key", "left_semi")
+def oldest_per_name(artists: DataFrame) -> DataFrame:
+    """The `artist_id` that paintings link to, for each `artist_key`. Inserts can repeat a name."""
+    return artists.groupBy("artist_key").agg(F.min("artist_id").alias("artist_id"))
+
+
+def _batch_paintings(change: Change) -> DataFrame:
+    return as_paintings(change.added("painting_inserts"), "insert")
+
+
+def _stored_painters(change: Change) -> DataFrame:
+    """The stored artists whom paintings of the batch may name."""
+    stored = with_artist_key(change.table("artists")).select("artist_key", "artist_id")
+    return narrowed(stored, _batch_paintings(change), "artist_key")
 
 
 def _add_paintings(change: Change, painters: DataFrame) -> None:
-    batch = change.added("painting_inserts")
-    oldest = painters.groupBy("artist_key").agg(F.min("artist_id").alias("artist_id"))
-    prolific = HotKeys(as_paintings(batch, "insert"), ["artist_key"], "row_id")
-    attributed = prolific.join(arriving_paintings(change), oldest, "left")
+    batch = _batch_paintings(change)
+    prolific = HotKeys(batch, ["artist_key"], "row_id")
+    attributed = prolific.join(arriving_paintings(change), oldest_per_name(painters), "left")
     paintings, styles = in_parallel(
         change.spark,
         partial(change.append, "paintings", attributed),
-        partial(extend_dimension, change, STYLE, batch, "seq"),
+        partial(extend_dimension, change, STYLE, batch, "row_id"),
     )
     change.append("painting_styles", link(paintings, styles, STYLE, trim=True))

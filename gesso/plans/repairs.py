@@ -13,6 +13,8 @@ from gesso.functions.names import name_key
 from gesso.operators.dimensions import keyed
 from gesso.operators.joins import salted_join, update_matched
 from gesso.operators.numbering import number_rows
+from gesso.plans.catalogue import with_artist_key
+from gesso.plans.inserts import oldest_per_name
 from gesso.schemas import ARTIST_FEED_FIELDS, DIMENSIONS, STYLE, Dimension
 from gesso.session import in_parallel
 from gesso.sources.warehouse import Change
@@ -39,11 +41,9 @@ def relink_orphans(change: Change) -> DataFrame:
     Only the orphans are joined; all other rows are copied as they are.
     """
     paintings = change.table("paintings")
-    painters = change.table("artists").groupBy(name_key("artist_name").alias("artist_key"))
-    oldest = painters.agg(F.min("artist_id").alias("artist_id"))
-    unlinked = paintings.where("artist_id IS NULL").drop("artist_id")
-    keyed_orphans = unlinked.withColumn("artist_key", name_key("artist_name"))
-    relinked = salted_join(keyed_orphans, oldest, ["artist_key"], "left", row_id="painting_id")
+    painters = oldest_per_name(with_artist_key(change.table("artists")))
+    unlinked = with_artist_key(paintings.where("artist_id IS NULL").drop("artist_id"))
+    relinked = salted_join(unlinked, painters, ["artist_key"], "left", row_id="painting_id")
     linked = paintings.where("artist_id IS NOT NULL")
     return change.replace("paintings", linked.unionByName(relinked.drop("artist_key")))
 
@@ -55,11 +55,11 @@ def merge_artists(change: Change, records: DataFrame) -> DataFrame:
     Only the artists' own fields are merged; their links to movements and institutions stay as they are.
     """
     latest = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, seq)) AS {name}") for name in _UPDATED_FIELDS)
-    named = records.where("artist_name IS NOT NULL")
-    updates = named.groupBy(name_key("artist_name").alias("artist_key")).agg(
+    named = with_artist_key(records).where("artist_name IS NOT NULL")
+    updates = named.groupBy("artist_key").agg(
         F.min("seq").alias("seq"), F.min_by("artist_name", "seq").alias("artist_name"), *latest
     )
-    stored = change.table("artists").withColumn("artist_key", name_key("artist_name"))
+    stored = with_artist_key(change.table("artists"))
     submitted = updates.select("artist_key", F.struct(*_UPDATED_FIELDS).alias("submitted"))
     updated = stored.join(submitted, "artist_key", "left").withColumns(
         {name: F.coalesce(f"submitted.{name}", name) for name in _UPDATED_FIELDS}

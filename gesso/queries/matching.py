@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gesso.functions.lists import tag_set
-from gesso.functions.names import clean_name, name_key
+from gesso.functions.names import clean_name
 from gesso.operators.edit_distance import PATTERN, with_edit_patterns
 from gesso.operators.graphs import with_components
 from gesso.operators.integrity import orphans
 from gesso.operators.joins import salted_join
 from gesso.operators.set_similarity import match_similar_sets
 from gesso.operators.sizing import spread_if_small
-from gesso.plans.catalogue import Catalogue
+from gesso.plans.catalogue import Catalogue, with_artist_key
 from gesso.session import in_parallel
 from gesso.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def match_orphan_names(spark: SparkSession, folder: str) -> DataFrame:
     spaces and of the order 'last, first'.
     """
     catalogue = Catalogue.open(spark, folder)
-    spellings = catalogue.paintings.groupBy("artist_name").count().withColumn("artist_key", name_key("artist_name"))
+    spellings = with_artist_key(catalogue.paintings.groupBy("artist_name").count())
     unmatched = orphans(spellings, catalogue.artists, "artist_key").withColumn("wanted", clean_name("artist_key"))
     names = materialize(unmatched.selectExpr("artist_name AS orphan_name", "count AS paintings", "wanted"))
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gesso.functions.names import name_key
 from gesso.operators.dimensions import link
 from gesso.plans import repairs
-from gesso.plans.catalogue import Catalogue
+from gesso.plans.catalogue import Catalogue, with_artist_key
 from gesso.plans.inserts import accept, arriving_artists
 from gesso.plans.operational import attributed_paintings
 from gesso.queries.common import built_warehouse, recorded_feeds, scratch_warehouse
@@ -44,9 +43,8 @@ def merge_artist_updates(spark: SparkSession, folder: str) -> DataFrame:
         accept(change, recorded_feeds(spark, folder, "artist_inserts"))
         records = change.added("artist_inserts")
         artists = repairs.merge_artists(change, records)
-    key = name_key("artist_name").alias("artist_key")
-    counts = records.groupBy(key).agg(F.count("*").alias("inserts"))
-    return artists.select("*", key).join(counts, "artist_key", "left").selectExpr(
+    counts = with_artist_key(records).groupBy("artist_key").agg(F.count("*").alias("inserts"))
+    return with_artist_key(artists).join(counts, "artist_key", "left").selectExpr(
         "artist_id", *ARTIST_FEED_FIELDS, "seq IS NOT NULL AS is_new", "coalesce(inserts, 0) AS inserts"
     )
 

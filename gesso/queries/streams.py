@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gesso.functions.names import name_key
-from gesso.plans.catalogue import Catalogue
+from gesso.plans.catalogue import Catalogue, with_artist_key
 from gesso.plans.inserts import CASCADE
 from gesso.queries.common import built_warehouse, recorded_feeds, scratch_warehouse
 from gesso.sources.warehouse import Warehouse
@@ -35,7 +34,7 @@ def stream_artist_year_ranges(spark: SparkSession, folder: str) -> DataFrame:
     replay(warehouse, recorded_feeds(spark, folder, "painting_inserts"), [monitors.record_painter_activity])
     with warehouse.change() as change:
         monitors.widen_artist_years(change)
-    artists = warehouse.table("artists").withColumn("artist_key", name_key("artist_name"))
+    artists = with_artist_key(warehouse.table("artists"))
     active = artists.join(monitors.total_activity(warehouse.table("painter_activity")), "artist_key")
     return active.select("artist_id", "new_paintings", "first_year", "last_year")
 

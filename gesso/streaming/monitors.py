@@ -1,20 +1,20 @@
-"""Steps that keep summaries of the insert feeds current, at a cost that follows the batch size.
+"""Steps that keep summaries of the insert feeds current without recounting the catalogue.
 
 Pass any of them to `follow` or `apply_inserts`, alone or after the steps of the insert cascade. Each
 sees every insert exactly once and is stored in the same change as the batch.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gesso.functions.names import name_key
 from gesso.functions.numbers import known_year, written_year
-from gesso.operators.joins import salted_join
+from gesso.operators.joins import narrowed, salted_join
+from gesso.plans.catalogue import with_artist_key
 from gesso.plans.marts import count_rows
 from gesso.sources.warehouse import Change
 
 _MICROSECONDS_PER_SECOND = 1_000_000
-_LATE_ARTIST_WINDOW = 168 * 3600 * _MICROSECONDS_PER_SECOND
+_WEEK = 168 * 3600 * _MICROSECONDS_PER_SECOND
 
 
 def store_style_counts(change: Change) -> None:
@@ -31,19 +31,18 @@ def update_style_counts(change: Change) -> None:
 
 def count_daily_inserts(change: Change) -> None:
     """Count painting inserts per UTC day of entry. A late insert counts in its own day, however late."""
-    entered = change.added("painting_inserts").where("entered_at IS NOT NULL")
+    entered = with_artist_key(change.added("painting_inserts")).where("entered_at IS NOT NULL")
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(entered_at) / 86400))) AS entered_on")
     nameless = F.expr("coalesce(artist_name, '') = '' AS nameless")
-    per_painter = entered.groupBy(day, nameless, _artist_key()).agg(
+    per_painter = entered.groupBy(day, nameless, "artist_key").agg(
         F.count("*").alias("paintings"), F.count_if(written_year("date_year").isNull()).alias("undated")
     )
-    painters = entered.select(_artist_key()).distinct()
-    known = _listed_painters(change).join(painters, "artist_key", "left_semi").withColumn("known", F.lit(True))
-    counts = per_painter.join(known, "artist_key", "left").selectExpr(
+    listed = narrowed(_listed_painters(change), entered, "artist_key").withColumn("listed", F.lit(True))
+    counts = per_painter.join(listed, "artist_key", "left").selectExpr(
         "entered_on",
         "paintings",
         "if(nameless, paintings, 0) AS nameless",
-        "if(nameless OR known, 0, paintings) AS unknown_artist",
+        "if(nameless OR listed, 0, paintings) AS unknown_artist",
         "undated",
     )
     _add_counts(change, "daily_inserts", counts, "entered_on")
@@ -51,9 +50,8 @@ def count_daily_inserts(change: Change) -> None:
 
 def record_painter_activity(change: Change) -> None:
     """Append each painter's number of paintings and range of years in this batch."""
-    year = known_year("date_year").alias("year")
-    named = change.added("painting_inserts").where("artist_name IS NOT NULL").select(_artist_key(), year)
-    activity = named.groupBy("artist_key").agg(
+    signed = with_artist_key(change.added("painting_inserts")).where("artist_name IS NOT NULL")
+    activity = signed.withColumn("year", known_year("date_year")).groupBy("artist_key").agg(
         F.count("*").alias("paintings"), F.min("year").alias("earliest"), F.max("year").alias("latest")
     )
     change.append("painter_activity", activity)
@@ -74,7 +72,7 @@ def widen_artist_years(change: Change) -> None:
     This rewrites the artists table, and may be repeated at will. With many artists, run it when the
     stream has drained rather than as a step of every batch.
     """
-    artists = change.table("artists").select("*", _artist_key())
+    artists = with_artist_key(change.table("artists"))
     active = artists.join(total_activity(change.table("painter_activity")), "artist_key", "left")
     years = {"first_year": F.least("first_year", "earliest"), "last_year": F.greatest("last_year", "latest")}
     change.replace("artists", active.withColumns(years))
@@ -87,40 +85,37 @@ def flag_late_artists(change: Change) -> None:
     bulk load were never inferred and are skipped. A pair is found in the batch that brings the second
     of its two rows, whichever that is, so lateness loses none and none comes twice.
     """
+    new_paintings = _timed(change.added("painting_inserts"))
+    new_records = _timed(change.added("artist_inserts"))
+    earlier_paintings = narrowed(_timed(change.earlier("painting_inserts")), new_records, "artist_key")
+    all_records = narrowed(_timed(change.table("artist_inserts")), new_paintings, "artist_key")
     listed = _listed_painters(change)
-    of_new_paintings = _late_pairs(change.added("painting_inserts"), change.table("artist_inserts"), listed)
-    of_new_records = _late_pairs(change.earlier("painting_inserts"), change.added("artist_inserts"), listed)
-    change.append("late_artists", of_new_paintings.unionByName(of_new_records))
+    pairs = _late_pairs(new_paintings, all_records, narrowed(listed, new_paintings, "artist_key")).unionByName(
+        _late_pairs(earlier_paintings, new_records, narrowed(listed, new_records, "artist_key"))
+    )
+    change.append("late_artists", pairs)
 
 
-def _late_pairs(paintings: DataFrame, artists: DataFrame, listed: DataFrame) -> DataFrame:
-    # A record can only follow paintings of its own or the previous week, so weeks join like keys.
-    def entries(rows: DataFrame, side: str) -> DataFrame:
-        usable = rows.where("entered_at IS NOT NULL AND artist_name <> ''").select("*", _artist_key())
-        return usable.selectExpr("*", f"seq AS {side}_seq", f"unix_micros(entered_at) AS {side}_time")
+def _timed(inserts: DataFrame) -> DataFrame:
+    usable = with_artist_key(inserts).where("entered_at IS NOT NULL AND artist_name <> ''")
+    return usable.withColumn("time", F.unix_micros("entered_at"))
 
-    painted = entries(paintings, "painting").selectExpr(
-        "artist_key", "painting_seq", "painting_time", f"painting_time DIV {_LATE_ARTIST_WINDOW} AS week"
-    )
-    week = f"artist_time DIV {_LATE_ARTIST_WINDOW}"
-    unlisted = entries(artists, "artist").join(listed, "artist_key", "left_anti")
-    recorded = unlisted.selectExpr(
-        "artist_key", "artist_seq", "artist_name", "artist_time", f"explode(array({week}, {week} - 1)) AS week"
+
+def _late_pairs(paintings: DataFrame, records: DataFrame, listed: DataFrame) -> DataFrame:
+    # A record can only follow paintings of its own or the previous week, so weeks join like keys.
+    week = f"time DIV {_WEEK}"
+    painted = paintings.selectExpr("artist_key", "seq AS painting_seq", "time AS painted_at", f"{week} AS week")
+    recorded = records.join(listed, "artist_key", "left_anti").selectExpr(
+        "artist_key", "seq AS artist_seq", "artist_name", "time", f"explode(array({week}, {week} - 1)) AS week"
     )
     nearby = salted_join(painted, recorded, ["artist_key", "week"], "inner", row_id="painting_seq")
-    wait = "(artist_time - painting_time)"
-    return nearby.where(f"{wait} BETWEEN 1 AND {_LATE_ARTIST_WINDOW}").withColumn(
-        "wait_seconds", F.expr(f"{wait} DIV {_MICROSECONDS_PER_SECOND}")
-    )
-
-
-def _artist_key() -> Column:
-    return name_key("artist_name").alias("artist_key")
+    waits = nearby.withColumn("wait", F.expr("time - painted_at")).where(F.col("wait").between(1, _WEEK))
+    return waits.withColumn("wait_seconds", F.expr(f"wait DIV {_MICROSECONDS_PER_SECOND}"))
 
 
 def _listed_painters(change: Change) -> DataFrame:
     """The name keys, each once, of the artists that the bulk load stored."""
-    return change.table("artists").where("seq IS NULL").select(_artist_key())
+    return with_artist_key(change.table("artists")).where("seq IS NULL").select("artist_key")
 
 
 def _add_counts(change: Change, table: str, counts: DataFrame, *key: str) -> None:

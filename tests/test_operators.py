@@ -16,16 +16,19 @@ from gesso.operators.joins import salted_join, update_matched
 from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first, page, with_place
 from gesso.operators.set_similarity import match_similar_sets
+from gesso.sources.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_numbering_is_gapless_however_positions_are_spread(spark, partitions):
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_numbering_is_gapless_however_positions_are_spread(request, session, partitions):
+    spark = request.getfixturevalue(session)
     chance = random.Random(1)
     positions = {-(2**63), 2**63 - 1, *range(16_000, 17_000), *(chance.getrandbits(63) - 2**62 for _ in range(300))}
     keys = [(source, position, tie) for position in positions for source, tie in [(0, 0), (1, 0), (1, 1)]]
     rows = spark.createDataFrame(keys, "source int, position bigint, tie int").repartition(partitions)
-    numbered = number_rows(rows, "id", rows.columns, position="position", after=40)
+    numbered = number_rows(materialize(rows), "id", rows.columns, position="position", after=40)
     assert rows_of(numbered) == [(*key, number) for number, key in enumerate(sorted(keys), start=41)]
 
 
