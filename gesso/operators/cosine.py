@@ -1,8 +1,9 @@
-"""Exact nearest neighbours by cosine similarity, as a blocked matrix product.
+"""Exact nearest neighbours by cosine similarity, as a pruned, blocked matrix product.
 
 Joining profiles on their features would emit a row for every pair that shares a popular feature.
-Instead the profiles are cut into blocks, each task multiplies two blocks with NumPy, and only the
-best few neighbours of each profile leave the task.
+Instead similar profiles are packed into blocks, and each profile is first compared with its own block.
+It then visits only the blocks that could hold a better neighbour than those it has. Tasks compare
+with NumPy, and only the best few neighbours of each profile leave a task.
 """
 
 import math
@@ -12,59 +13,92 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.joins import splittable
+from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import top_per_group
 from gesso.sources.scratch import Scratch
 
 # Similarities that agree in this many decimals count as a tie, which the lower id wins.
 _TIE_DECIMALS = 9
 _FEATURES_PER_PRODUCT = 2048
+_MIN_BLOCKS = 4
 
 
-def nearest_neighbours(weights: DataFrame, count: int, block_size: int = 1024) -> DataFrame:
+def nearest_neighbours(weights: DataFrame, count: int, max_block_size: int = 1024) -> DataFrame:
     """For each `id`, the `count` most similar others that share a feature with it.
 
     `weights` has one row per integer `id` and integer `feature`, with a positive `weight`. Returns `id`,
     `neighbour_id`, `similarity` and `row_no`.
     """
-    scratch = Scratch(weights.sparkSession, "profiles")
-    weights, size = scratch.measure(weights, profiles=F.approx_count_distinct("id"))
-    blocks = max(math.ceil(size["profiles"] / block_size), 1)
-    placed = weights.selectExpr("*", f"pmod(hash(id), {blocks}) AS own", f"explode(sequence(0, {blocks - 1})) AS other")
-    tiles = placed.selectExpr(
-        "id", "feature", "weight", "stack(2, own, other, true, other, own, false) AS (row_block, column_block, is_row)"
+    scratch = Scratch(weights.sparkSession, "neighbours")
+    units = scratch.store(_blocked_unit_vectors(scratch.store(weights), max_block_size, scratch))
+    own_blocks = units.selectExpr("id", "block", "block AS visited").distinct()
+    nearby = scratch.store(_closest(_compare(units, own_blocks, count), count))
+
+    # No member of a block is more similar than a profile with the block's highest weight per feature.
+    ceilings = units.groupBy("feature", F.col("block").alias("visited")).agg(F.max("weight").alias("ceiling"))
+    bounds = (
+        units.join(splittable(ceilings), "feature")
+        .where("visited <> block")
+        .groupBy("id", "block", "visited")
+        .agg(F.expr("sum(weight * ceiling) AS bound"))
     )
+    to_beat = nearby.where(F.col("row_no") == count).select("id", "similarity")
+    promising = F.col("bound") + 2 * 10.0**-_TIE_DECIMALS >= F.coalesce("similarity", F.lit(0))
+    visits = scratch.store(bounds.join(to_beat, "id", "left").where(promising).select("id", "block", "visited"))
+    return _closest(nearby.drop("row_no").unionByName(_compare(units, visits, count)), count)
 
-    # Defined here so that Spark ships it by value, and executors needn't import this package.
-    def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        def norms(side: pd.DataFrame) -> pd.Series:
-            return np.sqrt((side.weight.astype(float) ** 2).groupby(side.id).sum())
 
-        def dense(side: pd.DataFrame, ids: pd.Index, features: np.ndarray) -> np.ndarray:
+def _blocked_unit_vectors(weights: DataFrame, max_block_size: int, scratch: Scratch) -> DataFrame:
+    """The weights scaled to length 1, with a `block` that follows the leading feature and its weight."""
+    summaries = weights.groupBy("id").agg(
+        F.expr("sqrt(sum(double(weight) * weight)) AS length"),
+        F.expr("max(struct(weight, feature)).feature AS leader"),
+        F.max("weight").alias("lead"),
+    )
+    profiles, total = scratch.store_counted(summaries.withColumn("lead", F.expr("lead / length")))
+    block_size = min(math.ceil(total / _MIN_BLOCKS) or 1, max_block_size)
+    numbered = number_rows(profiles, "place", ["leader", "lead", "id"], after=-1)
+    return weights.join(numbered, "id").selectExpr(
+        "id", "feature", "weight / length AS weight", f"place DIV {block_size} AS block"
+    )
+
+
+def _compare(units: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """Each profile's best neighbours in each block that it visits. A task takes one block's visitors."""
+
+    # Defined here so that Spark ships it by value, and executors needn't import this package.
+    def best_in_block(tile: pd.DataFrame) -> pd.DataFrame:
+        def dense(side: pd.DataFrame, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
             cells = side[side.feature.isin(features)]
             matrix = np.zeros((len(ids), len(features)))
-            matrix[ids.get_indexer(cells.id), features.searchsorted(cells.feature)] = cells.weight
+            matrix[ids.searchsorted(cells.id), features.searchsorted(cells.feature)] = cells.weight
             return matrix
 
-        rows, columns = tile[tile.is_row], tile[~tile.is_row]
-        row_norms, column_norms = norms(rows), norms(columns)
-        ids, others = row_norms.index, column_norms.index
-        shared = np.intersect1d(rows.feature, columns.feature)
-        cosines = np.zeros((len(ids), len(others)))
+        guests, hosts = tile[tile.is_guest], tile[~tile.is_guest]
+        guest_ids, host_ids = np.unique(guests.id), np.unique(hosts.id)
+        shared = np.intersect1d(guests.feature, hosts.feature)
+        cosines = np.zeros((len(guest_ids), len(host_ids)))
         for start in range(0, len(shared), _FEATURES_PER_PRODUCT):
             features = shared[start : start + _FEATURES_PER_PRODUCT]
-            cosines += dense(rows, ids, features) @ dense(columns, others, features).T
-        cosines /= np.outer(row_norms, column_norms)
-        cosines[np.equal.outer(ids.values, others.values)] = 0
+            cosines += dense(guests, guest_ids, features) @ dense(hosts, host_ids, features).T
+        cosines[np.equal.outer(guest_ids, host_ids)] = 0
         best = np.argsort(-cosines.round(_TIE_DECIMALS), axis=1, kind="stable")[:, :count]
-        found = pd.DataFrame(
+        return pd.DataFrame(
             {
-                "id": ids.values.repeat(best.shape[1]),
-                "neighbour_id": others.values[best].ravel(),
+                "id": guest_ids.repeat(best.shape[1]),
+                "neighbour_id": host_ids[best].ravel(),
                 "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
             }
         )
-        return found[found.similarity > 0]
 
-    per_tile = tiles.groupBy("row_block", "column_block")
-    finalists = per_tile.applyInPandas(best_in_tile, "id bigint, neighbour_id bigint, similarity double")
-    return top_per_group(finalists, ["id"], [F.round("similarity", _TIE_DECIMALS).desc(), "neighbour_id"], count)
+    travelling = units.join(visits, ["id", "block"]).withColumn("is_guest", F.lit(True))
+    tiles = visits.select("block", "visited").distinct()
+    resident = units.withColumnRenamed("block", "visited").join(tiles, "visited").withColumn("is_guest", F.lit(False))
+    per_tile = travelling.unionByName(resident).groupBy("block", "visited")
+    found = per_tile.applyInPandas(best_in_block, "id bigint, neighbour_id bigint, similarity double")
+    return found.where("similarity > 0")
+
+
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(pairs, ["id"], [F.round("similarity", _TIE_DECIMALS).desc(), "neighbour_id"], count)

@@ -1,22 +1,43 @@
-"""Matching texts that are at most one edit apart, by equi-joins instead of comparing pairs."""
+"""Matching texts that are at most one edit apart, by equi-joins instead of comparing pairs.
 
-from pyspark.sql import DataFrame
+A text's patterns are the ways to put one wildcard into it, over a character or between two. Two texts
+share a pattern exactly if they are equal or one inserted, deleted or replaced character apart. So all
+texts with one pattern match each other, and can be reduced to the best of them before any join.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gesso.operators.sizing import spread_if_small
 
-PATTERN = ("pattern_high", "pattern_low")
+_PATTERN = ["pattern_high", "pattern_low"]
+
+
+def lowest_match(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each distinct `text` of `wanted`, the lowest `id` of `offered` whose `text` is within one edit."""
+    lowest = _with_patterns(offered).groupBy(_PATTERN).agg(F.min("id").alias("id"))
+    asked = _with_patterns(wanted.select("text").distinct())
+    # Spark estimates the patterns to be no larger than their texts, and would broadcast them too readily.
+    return asked.join(lowest.hint("merge"), _PATTERN).groupBy("text").agg(F.min("id").alias("id"))
 
 
-def with_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
-    """One row for each way to put a wildcard into the text, over a character or between two.
+def connect_matches(rows: DataFrame) -> DataFrame:
+    """Edges that connect the rows whose `text` is within one edit and whose `variant` is equal or null.
 
-    Two texts share a pattern exactly if they are equal or one inserted, deleted or replaced character
-    apart. So all texts with one pattern match each other, and a pattern's rows can be reduced to the
-    best of them before anything is joined. Patterns travel as a 128-bit hash, in the columns `PATTERN`.
+    `rows` has one `id` per text and variant. Connecting needs no edge for every match: each row gets one
+    per pattern, to a row that all the others with that pattern and variant match as well.
     """
-    slots = spread_if_small(rows, text).withColumn("_slot", F.expr(f"explode(sequence(0, 2 * length({text})))"))
-    before = f"substring({text}, 1, shiftright(_slot, 1))"
-    after = f"substring({text}, shiftright(_slot + 1, 1) + 1)"
-    hashes = {name: F.expr(f"xxhash64({seed}, {before}, {after})") for seed, name in enumerate(PATTERN)}
-    return slots.withColumns(hashes).drop("_slot")
+    # A pattern has at most one row per filling character and variant, so these windows are small.
+    open_variant = F.expr("min(if(variant IS NULL, id, NULL))").over(Window.partitionBy(_PATTERN))
+    same_variant = F.min("id").over(Window.partitionBy(*_PATTERN, "variant"))
+    edges = _with_patterns(rows).select("id", F.coalesce(open_variant, same_variant)).toDF("from_id", "to_id")
+    return edges.where("from_id <> to_id")
+
+
+def _with_patterns(rows: DataFrame) -> DataFrame:
+    """One row for each way to put a wildcard into `text`, as a 128-bit hash of the two parts around it."""
+    slots = spread_if_small(rows, "text").withColumn("slot", F.expr("explode(sequence(0, 2 * length(text)))"))
+    before = "substring(text, 1, shiftright(slot, 1))"
+    after = "substring(text, shiftright(slot + 1, 1) + 1)"
+    hashes = {name: F.expr(f"xxhash64({seed}, {before}, {after})") for seed, name in enumerate(_PATTERN)}
+    return slots.withColumns(hashes).drop("slot")

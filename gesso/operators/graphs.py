@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gesso.operators.joins import HotKeys, salted_join, splittable, union_all
+from gesso.operators.ranking import keep_first
 from gesso.sources.scratch import Scratch, materialize
 
 _HOPS_PER_WRITE = 5
@@ -62,17 +63,16 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession, "search") as scratch:
         roots = edges.select("from_id").subtract(edges.select("to_id"))
-        frontier, pending = scratch.store_counted(roots.selectExpr("from_id AS id", "from_id AS value", "0 AS hops"))
-        reached, depth = [frontier], 0
+        reached, pending = scratch.store_counted(roots.selectExpr("from_id AS id", "0 AS hops", "from_id AS value"))
+        depth = 0
         while pending:
+            frontier = reached.where(F.col("hops") == depth)
             walked = _walk(frontier, edges, F.min("value"), range(depth + 1, depth + _HOPS_PER_WRITE + 1))
             depth += _HOPS_PER_WRITE
-            nearest = walked.groupBy("id").agg(F.min(F.struct("hops", "value")).alias("nearest"))
-            fresh = nearest.select("id", "nearest.*").join(union_all(reached), "id", "left_anti")
-            stored, measured = scratch.measure(fresh, pending=F.count_if(F.col("hops") == depth))
-            reached.append(stored)
-            frontier, pending = stored.where(F.col("hops") == depth), measured["pending"]
-        return materialize(union_all(reached).withColumnRenamed("value", "root"))
+            nearest = keep_first(reached.unionByName(walked), ["id"], ["hops"])
+            reached, measured = scratch.measure(nearest, pending=F.count_if(F.col("hops") == depth))
+            pending = measured["pending"]
+        return materialize(reached.withColumnRenamed("value", "root"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:

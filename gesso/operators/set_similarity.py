@@ -54,7 +54,7 @@ def _match_subsets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     smallest = _subsets(candidates).groupBy("high", "low").agg(
         F.expr("min_by(id, shiftleft(bigint(size), 32) + hash(id)) AS match_id"), F.min("size").alias("match_size")
     )
-    joined = _subsets(rows).join(splittable(smallest), ["high", "low"])
+    joined = _subsets(rows).join(splittable(smallest).hint("merge"), ["high", "low"])
     return _best(joined.selectExpr("id", "shared / (size + match_size - shared) AS similarity", "match_id"))
 
 

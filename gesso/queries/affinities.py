@@ -24,6 +24,7 @@ RULE_MIN_CONFIDENCE = 0.5
 
 
 def _tagged(catalogue: Catalogue) -> DataFrame:
+    """The tag and style cells of all paintings."""
     return spread_if_small(catalogue.paintings.select("row_id", "tags", "style"), "row_id")
 
 
@@ -32,10 +33,10 @@ def style_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue.open(spark, folder)
     styles = materialize(catalogue.dimension(STYLE))
     links = with_name_keys(catalogue.paintings.groupBy("style").count(), STYLE).join(styles, STYLE.key)
-    cells, measured = Scratch(spark, "style-cells").measure(
-        links.groupBy("style", "count").agg(F.sort_array(F.collect_list("style_id")).alias("ids")).drop("style"),
-        paintings=F.sum("count"),
-    )
+    # Paintings with equal cells have equal pairs, so pairs are formed once per distinct cell.
+    per_cell = links.groupBy("style", "count").agg(F.sort_array(F.collect_list("style_id")).alias("ids"))
+    cells, measured = Scratch(spark, "style-cells").measure(per_cell.drop("style"), paintings=F.sum("count"))
+
     uses = cells.withColumn("style_id", F.explode("ids")).groupBy("style_id").agg(F.sum("count").alias("uses"))
     totals = uses.join(styles, "style_id")
     pairs = with_pairs(cells, "ids", "id_a", "id_b").groupBy("id_a", "id_b").agg(F.sum("count").alias("paintings"))
@@ -77,35 +78,48 @@ def approx_frequent_tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").count().where(is_frequent).withColumnRenamed("count", "paintings")
 
 
+def _styled_baskets(catalogue: Catalogue, styles: DataFrame) -> tuple[DataFrame, int]:
+    """The `tags` and the keys of the linked `styles` of each painting that has both, and their number."""
+    listed = _tagged(catalogue).select(tag_set("tags").alias("tags"), item_keys("style", trim=False).alias("styles"))
+    linked = keep_items(listed, "styles", styles.select(STYLE.key))
+    has_both = F.expr("size(tags) > 0 AND size(styles) > 0")
+    stored, measured = Scratch(styles.sparkSession, "tags").measure(linked, paintings=F.count_if(has_both))
+    return stored.where(has_both), measured["paintings"]
+
+
 def tag_style_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Rules of the form 'paintings with these one or two subjects are mostly in this style'."""
+    """Rules of the form 'paintings with these one or two subjects are mostly in this style'.
+
+    Only subjects that are frequent within some style can be part of a rule, so only those are paired.
+    """
     catalogue = Catalogue.open(spark, folder)
     styles = materialize(catalogue.names(STYLE))
-    listed = _tagged(catalogue).select(tag_set("tags").alias("tags"), item_keys("style", trim=False).alias("styles"))
-    is_used = F.expr("size(tags) > 0 AND size(styles) > 0")
-    stored, measured = Scratch(spark, "tags").measure(
-        keep_items(listed, "styles", styles.select(STYLE.key)), paintings=F.count_if(is_used)
-    )
-    baskets, paintings = stored.where(is_used), measured["paintings"]
+    baskets, paintings = _styled_baskets(catalogue, styles)
     is_frequent = f"count >= {RULE_MIN_PAINTINGS} AND count * {RULE_RARITY} >= {paintings}"
 
     styled = baskets.withColumn(STYLE.key, F.explode("styles"))
-    telling = styled.withColumn("tag", F.explode("tags")).groupBy("tag", STYLE.key).count().where(is_frequent)
-    reduced = keep_items(baskets, "tags", telling.select("tag").distinct())
-    # A null stands for 'any': paired with a tag it gives that tag alone, and as a style all paintings.
-    padded = reduced.selectExpr(
+    style_totals = styled.groupBy(STYLE.key).agg(F.count("*").alias("in_style")).join(styles, STYLE.key)
+    frequent = styled.withColumn("tag", F.explode("tags")).groupBy("tag", STYLE.key).count().where(is_frequent)
+
+    # A null stands for 'any'. Paired with a tag it counts that tag alone, and as the style it counts all
+    # paintings with the tags, so one aggregation gives both sides of every confidence.
+    padded = keep_items(baskets, "tags", frequent.select("tag").distinct()).selectExpr(
         "array_append(tags, string(NULL)) AS tags", "explode(array_append(styles, string(NULL))) AS style_key"
     )
     counts = with_pairs(padded, "tags", "tag_a", "tag_b").groupBy("tag_a", "tag_b", STYLE.key).count()
-    confidence = F.col("count") / F.max("count").over(Window.partitionBy("tag_a", "tag_b"))
-    rules = counts.where(is_frequent).withColumn("confidence", confidence)
-    totals = styled.groupBy(STYLE.key).agg(F.count("*").alias("in_style")).join(styles, STYLE.key)
-    return rules.where(F.col("confidence") >= RULE_MIN_CONFIDENCE).join(totals, STYLE.key).selectExpr(
-        "concat_ws(', ', tag_a, tag_b) AS tag_set",
-        "style_name AS style",
-        "count AS paintings",
-        "confidence",
-        f"confidence * {paintings} / in_style AS lift",
+    in_any_style = F.max("count").over(Window.partitionBy("tag_a", "tag_b"))
+    return (
+        counts.where(is_frequent)
+        .withColumn("confidence", F.col("count") / in_any_style)
+        .where(F.col("confidence") >= RULE_MIN_CONFIDENCE)
+        .join(style_totals, STYLE.key)
+        .selectExpr(
+            "concat_ws(', ', tag_a, tag_b) AS tag_set",
+            "style_name AS style",
+            "count AS paintings",
+            "confidence",
+            f"confidence * {paintings} / in_style AS lift",
+        )
     )
 
 

@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.functions.lists import tag_set
 from gesso.functions.names import clean_name
-from gesso.operators.edit_distance import PATTERN, with_edit_patterns
+from gesso.operators.edit_distance import connect_matches, lowest_match
 from gesso.operators.graphs import with_components
 from gesso.operators.integrity import orphans
 from gesso.operators.joins import salted_join
@@ -36,10 +36,10 @@ def near_duplicate_paintings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cleanly_named(catalogue: Catalogue) -> DataFrame:
-    """The artists who have a clean name, with their birth year as `born`, 0 if it isn't known."""
-    born = F.expr("coalesce(birth_year, 0) AS born")
-    artists = catalogue.artists.select("artist_id", "artist_name", clean_name("artist_key").alias("clean"), born)
-    return materialize(artists).where("clean <> ''")
+    """The artists who have a clean name, with that as `text` and their birth year as `born`, or 0."""
+    artists = catalogue.artists.withColumn("text", clean_name("artist_key"))
+    columns = artists.selectExpr("artist_id AS id", "artist_name", "text", "coalesce(birth_year, 0) AS born")
+    return materialize(columns).where("text <> ''")
 
 
 def match_orphan_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,43 +50,40 @@ def match_orphan_names(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalogue = Catalogue.open(spark, folder)
     spellings = with_artist_key(catalogue.paintings.groupBy("artist_name").count())
-    unmatched = orphans(spellings, catalogue.artists, "artist_key").withColumn("wanted", clean_name("artist_key"))
-    names = materialize(unmatched.selectExpr("artist_name AS orphan_name", "count AS paintings", "wanted"))
+    unmatched = orphans(spellings, catalogue.artists, "artist_key").withColumn("text", clean_name("artist_key"))
+    names = materialize(unmatched.selectExpr("artist_name AS orphan_name", "count AS paintings", "text"))
 
     artists = _cleanly_named(catalogue)
-    equal = artists.groupBy(F.col("clean").alias("wanted")).agg(F.min("artist_id").alias("equal_id"))
-    offered = with_edit_patterns(artists, "clean").groupBy(*PATTERN).agg(F.min("artist_id").alias("artist_id"))
-    asked = with_edit_patterns(names.where("wanted <> ''").select("wanted").distinct(), "wanted")
-    near = asked.join(offered, list(PATTERN)).groupBy("wanted").agg(F.min("artist_id").alias("near_id"))
-
-    best = names.join(equal, "wanted", "left").join(near, "wanted", "left").selectExpr(
-        "*",
-        "coalesce(equal_id, near_id) AS artist_id",
-        "CASE WHEN equal_id IS NOT NULL THEN 0 WHEN near_id IS NOT NULL THEN 1 END AS edits",
+    equal = artists.groupBy("text").agg(F.min("id").alias("equal_id"))
+    near = lowest_match(names.where("text <> ''"), artists).withColumnRenamed("id", "near_id")
+    return (
+        names.join(equal, "text", "left")
+        .join(near, "text", "left")
+        .withColumn("id", F.coalesce("equal_id", "near_id"))
+        .join(artists.select("id", "artist_name"), "id", "left")
+        .selectExpr(
+            "orphan_name",
+            "paintings",
+            "id AS artist_id",
+            "artist_name AS artist",
+            "CASE WHEN equal_id IS NOT NULL THEN 0 WHEN near_id IS NOT NULL THEN 1 END AS edits",
+        )
     )
-    spelled = best.join(artists.selectExpr("artist_id", "artist_name AS artist"), "artist_id", "left")
-    return spelled.select("orphan_name", "paintings", "artist_id", "artist", "edits")
 
 
 def merge_artist_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Group the artists who are one person under slightly different names.
 
     Two artists are tied if their cleaned names are at most one typo apart and their birth years don't
-    contradict each other. A group needs only to be connected, so each artist is tied to one
-    representative instead of to every match.
+    contradict each other. An identity is everything connected through such ties.
     """
     catalogue = Catalogue.open(spark, folder)
     artists = _cleanly_named(catalogue)
-    spellings = artists.groupBy("clean", "born").agg(F.min("artist_id").alias("first_id"))
-    alike = salted_join(artists, spellings, ["clean", "born"], "inner", row_id="artist_id")
-    namesakes = alike.selectExpr("artist_id AS from_id", "first_id AS to_id")
-
-    # A pattern has one row per filling character and birth year. One without a year ties all of them.
-    patterns = with_edit_patterns(spellings, "clean")
-    undated = F.expr("min(if(born = 0, first_id, NULL))").over(Window.partitionBy(*PATTERN))
-    same_year = F.min("first_id").over(Window.partitionBy(*PATTERN, "born"))
-    near = patterns.select(F.col("first_id").alias("from_id"), F.coalesce(undated, same_year).alias("to_id"))
+    firsts = artists.groupBy("text", "born").agg(F.min("id").alias("first_id"))
+    equal = salted_join(artists, firsts, ["text", "born"], "inner", row_id="id")
+    near = connect_matches(firsts.selectExpr("first_id AS id", "text", "nullif(born, 0) AS variant"))
+    ties = equal.selectExpr("id AS from_id", "first_id AS to_id").unionByName(near)
 
     everyone = catalogue.artists.select("artist_id")
-    grouped = with_components(everyone, "artist_id", namesakes.unionByName(near), F.count("*").alias("members"))
-    return grouped.selectExpr("artist_id", "component AS identity_id", "members")
+    identities = with_components(everyone, "artist_id", ties, F.count("*").alias("members"))
+    return identities.selectExpr("artist_id", "component AS identity_id", "members")

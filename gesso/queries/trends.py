@@ -23,45 +23,53 @@ def _century() -> Column:
     return period_start(known_year("date_year"), 100).alias("century_start")
 
 
-def _dated_style_counts(catalogue: Catalogue, *group: str) -> tuple[DataFrame, DataFrame]:
-    """Paintings per group and decade: once per style, and once overall if they have any style."""
+def _dated_style_counts(catalogue: Catalogue, *group: str) -> DataFrame:
+    """The `count` of paintings per group, decade, style cell and linked style.
+
+    `counted_once` is that count for one style of each cell and 0 for the others, so it adds up to
+    distinct paintings without a distinct count.
+    """
+    cell = (*group, "decade", "style")
     cells = catalogue.archive.groupBy(*group, _decade(), "style").count().where("decade IS NOT NULL")
     linked = with_name_keys(cells, STYLE).join(materialize(catalogue.names(STYLE)), STYLE.key)
-    return linked, linked.select(*cells.columns).distinct()
+    is_first = F.row_number().over(Window.partitionBy(*cell).orderBy(STYLE.key)) == 1
+    return linked.withColumn("counted_once", F.when(is_first, F.col("count")).otherwise(0))
+
+
+def _sums() -> tuple[Column, Column]:
+    return F.sum("count").alias("count"), F.sum("counted_once").alias("counted_once")
 
 
 def institution_focus_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """Each institution's leading style per decade, and whether it changed from the decade before."""
     catalogue = Catalogue.open(spark, folder)
     members = catalogue.memberships.selectExpr("artist_key", "institution_name AS institution")
-    per_style, overall = _dated_style_counts(catalogue, "artist_key")
-    # The overall counts travel as rows without a style, so both share one join and one shuffle.
-    both = per_style.unionByName(overall, allowMissingColumns=True).join(members, "artist_key")
-    counts = both.groupBy("institution", "decade", STYLE.first).agg(F.sum("count").alias("count"))
-    decades = counts.groupBy("institution", "decade").agg(
-        F.expr("sum(count) FILTER (WHERE style_first IS NULL) AS paintings"),
-        F.expr("min(struct(-count, style_first, count)) FILTER (WHERE style_first IS NOT NULL) AS top"),
-    )
-    leaders = decades.selectExpr(
-        "institution", "decade", "paintings", "top.style_first.style_name AS top_style", "top.count AS top_paintings"
-    )
     previous = F.lag("top_style").over(Window.partitionBy("institution").orderBy("decade"))
-    return leaders.withColumn("previous_style", previous).selectExpr(
-        "*", "coalesce(previous_style <> top_style, false) AS changed"
+    return (
+        _dated_style_counts(catalogue, "artist_key")
+        .join(members, "artist_key")
+        .groupBy("institution", "decade", STYLE.name, STYLE.first)
+        .agg(*_sums())
+        .groupBy("institution", "decade")
+        .agg(
+            F.sum("counted_once").alias("paintings"),
+            F.expr("min_by(style_name, struct(-count, style_first)) AS top_style"),
+            F.max("count").alias("top_paintings"),
+        )
+        .withColumn("previous_style", previous)
+        .withColumn("changed", F.expr("coalesce(previous_style <> top_style, false)"))
     )
 
 
 def style_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """The rise and fall of each style: its share of every decade's paintings, and its running total."""
-    per_style, overall = _dated_style_counts(Catalogue.open(spark, folder))
-    counts = per_style.groupBy("style_name", "decade").agg(F.sum("count").alias("paintings"))
-    totals = overall.groupBy("decade").agg(F.sum("count").alias("total"))
-    return counts.join(totals, "decade").selectExpr(
+    counts = _dated_style_counts(Catalogue.open(spark, folder)).groupBy(STYLE.name, "decade").agg(*_sums())
+    return counts.selectExpr(
         "style_name AS style",
         "decade",
-        "paintings",
-        "paintings / total AS share",
-        "sum(paintings) OVER (PARTITION BY style_name ORDER BY decade) AS running_paintings",
+        "count AS paintings",
+        "count / sum(counted_once) OVER (PARTITION BY decade) AS share",
+        "sum(count) OVER (PARTITION BY style_name ORDER BY decade) AS running_paintings",
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations, product
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gesso.operators.cosine import nearest_neighbours
-from gesso.operators.edit_distance import PATTERN, with_edit_patterns
+from gesso.operators.edit_distance import connect_matches, lowest_match
 from gesso.operators.integrity import broken_keys, orphans
 from gesso.operators.itemsets import keep_items, with_pairs
 from gesso.operators.joins import salted_join, update_matched
@@ -83,6 +84,7 @@ def test_pairs_of_the_kept_items(request, session):
     assert rows_of(with_pairs(kept, "items", "first", "second")) == expected
 
 
+@cache
 def edit_distance(one: str, other: str) -> int:
     if not one or not other:
         return len(one + other)
@@ -91,11 +93,28 @@ def edit_distance(one: str, other: str) -> int:
     return 1 + min(edit_distance(one[1:], other), edit_distance(one, other[1:]), edit_distance(one[1:], other[1:]))
 
 
-def test_texts_share_a_pattern_exactly_if_one_edit_apart(spark):
-    texts = ["".join(letters) for length in range(5) for letters in product("aж🎨", repeat=length)]
-    patterns = with_edit_patterns(spark.createDataFrame([(text,) for text in texts], "text string"), "text")
-    pairs = patterns.join(patterns.withColumnRenamed("text", "other"), list(PATTERN)).select("text", "other")
-    assert set(rows_of(pairs)) == {pair for pair in product(texts, texts) if edit_distance(*pair) <= 1}
+TEXTS = ["".join(letters) for length in range(7) for letters in product("aж🎨", repeat=length)]
+
+
+def test_the_lowest_text_within_one_edit_is_found(spark):
+    offered = list(enumerate(random.Random(10).sample(TEXTS, 80)))
+    wanted = spark.createDataFrame([(text,) for text in TEXTS], "text string")
+    found = lowest_match(wanted, spark.createDataFrame(offered, "id int, text string"))
+    expected = {text: n for text in TEXTS for n, other in reversed(offered) if edit_distance(text, other) <= 1}
+    assert dict(found.collect()) == expected
+
+
+def test_matches_are_connected_directly_or_through_one_row(spark):
+    chance = random.Random(11)
+    rows = [(n, *row) for n, row in enumerate(chance.sample(list(product(TEXTS, [None, 1, 2, 3])), 300))]
+    matches = {
+        (one, other)
+        for (one, text, variant), (other, other_text, other_variant) in product(rows, rows)
+        if (variant == other_variant or None in (variant, other_variant)) and edit_distance(text, other_text) <= 1
+    }
+    edges = set(rows_of(connect_matches(spark.createDataFrame(rows, "id int, text string, variant int"))))
+    reach = {n: {n} | {end for start, end in edges if start == n} for n, *_ in rows}
+    assert edges <= matches and all(reach[one] & reach[other] for one, other in matches)
 
 
 def test_similar_sets_are_found_and_exact(spark):
@@ -135,4 +154,4 @@ def test_nearest_neighbours_across_blocks(spark):
         expected += [(one, other, float(cosine), place) for place, (_, other, cosine) in enumerate(ranked[:3], 1)]
     cells = [(int(row), int(column), int(matrix[row, column])) for row, column in np.argwhere(matrix)]
     weights = spark.createDataFrame(cells, "id bigint, feature bigint, weight bigint")
-    assert_same_rows(nearest_neighbours(weights, 3, block_size=3).collect(), expected)
+    assert_same_rows(nearest_neighbours(weights, 3, max_block_size=5).collect(), expected)
