@@ -1,25 +1,29 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from functools import partial
+
 import pytest
 
 from gesso.queries import all_queries
 from gesso.queries.statements import statement, statement_names
+from gesso.session import in_parallel
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 
-# Together these reach every salted join and every way taken instead of a broadcast.
+# Queries that salt their joins, or take another way, when tables are large.
 SIZE_DEPENDENT = (
     "audit_analytics_drift", "grouped_paintings", "relink_orphan_paintings", "dates_outside_lifespan",
     "stream_late_artists", "tag_style_rules", "merge_artist_identities", "teacher_lineage",
 )
 
 
-@pytest.mark.parametrize("inputs", ["sample_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement(spark, request, name, inputs):
-    folder = request.getfixturevalue(inputs)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+def test_query_matches_its_statement(spark, sample_folder, odd_folder, empty_folder, name):
+    def compare(folder):
+        assert_matches_sql(QUERIES[name](spark.newSession(), folder), folder, statement(name))
+
+    in_parallel(spark, *(partial(compare, folder) for folder in (sample_folder, odd_folder, empty_folder)))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
