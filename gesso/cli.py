@@ -144,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or store its result."""
     args = _parser().parse_args(argv)
     result = args.command(start_session(), args)
     if args.output:

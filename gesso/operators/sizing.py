@@ -12,6 +12,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
+    """Whether the table is known to be small. One of unknown size counts as large."""
     return estimated_bytes(rows) <= SMALL_TABLE_BYTES
 
 

@@ -4,6 +4,8 @@ Six of them rank counts. Counting and ranking are kept apart, so that a report c
 it took straight from the sources, without an analytics table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,20 @@ _LISTED_COLUMNS = ("institution", "institution_location", "style", "style_origin
 GROUPED_COLUMNS = (*_PAINTING_COLUMNS, *(f"{name}s" for name in _LISTED_COLUMNS), "tags_of_painting")
 
 
-def list_values(rows: DataFrame, *names: str) -> DataFrame:
-    """Group by all other columns, and turn each named column into a sorted list under its plural."""
-    collected = rows.groupBy(rows.drop(*names).columns).agg(*(F.collect_set(name).alias(name) for name in names))
-    return collected.withColumns({f"{name}s": sorted_list(F.col(name)) for name in names}).drop(*names)
+def list_values(rows: DataFrame, key: str, listed: Sequence[str]) -> DataFrame:
+    """One row per `key`, with each `listed` column as a sorted list under its plural name.
+
+    The other columns must be the same in all rows of a key. They are carried along rather than grouped
+    by, so Spark can leave out those that a reader doesn't ask for.
+    """
+    carried = (F.first(name).alias(name) for name in rows.drop(key, *listed).columns)
+    collected = rows.groupBy(key).agg(*carried, *(F.collect_set(name).alias(name) for name in listed))
+    return collected.withColumns({f"{name}s": sorted_list(F.col(name)) for name in listed}).drop(*listed)
 
 
 def group_paintings(analytics: DataFrame) -> DataFrame:
     """One row per painting, with its institutions, styles and their origins as four sorted lists."""
-    return list_values(analytics.drop("year", "earliest_year_of_style"), *_LISTED_COLUMNS).select(*GROUPED_COLUMNS)
+    return list_values(analytics, "painting_id", _LISTED_COLUMNS).select(*GROUPED_COLUMNS)
 
 
 def count_rows(analytics: DataFrame, *names: str) -> DataFrame:

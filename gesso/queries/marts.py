@@ -51,7 +51,7 @@ def _style_lists(catalogue: Catalogue, styles: DataFrame) -> DataFrame:
     """The `styles` and `style_origins` of each distinct `style` cell."""
     links = with_name_keys(catalogue.paintings.select("style").distinct(), STYLE).join(styles, STYLE.key)
     values = links.selectExpr("style AS cell", "style_name AS style", "origin AS style_origin")
-    return list_values(values, "style", "style_origin").withColumnRenamed("cell", "style")
+    return list_values(values, "cell", ["style", "style_origin"]).withColumnRenamed("cell", "style")
 
 
 def _painter_columns(catalogue: Catalogue, movements: DataFrame, institutions: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def _painter_columns(catalogue: Catalogue, movements: DataFrame, institutions: D
         "artist_key", "artist_name AS artist", "gender", "birth_year", "nationality", "citizenship",
         "movement_name AS movement", "period_start AS earliest_year_of_movement", "origin AS movement_origin",
     )
-    return painters.join(list_values(schools, "institution", "institution_location"), "artist_key", "left")
+    school_lists = list_values(schools, "artist_key", ["institution", "institution_location"])
+    return painters.join(school_lists, "artist_key", "left")
 
 
 def grouped_paintings(spark: SparkSession, folder: str) -> DataFrame:

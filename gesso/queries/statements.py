@@ -14,6 +14,7 @@ _SHARED = {"bulk_tables": "", "fed_tables": "fed_", "rebuilt_tables": "rebuilt_"
 
 
 def statement_names() -> list[str]:
+    """The queries that have a statement."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 

@@ -104,6 +104,31 @@ def feed_folder(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("feeds"), artist_inserts=feed(60), painting_inserts=feed(120))
 
 
+def test_single_inserts_bring_along_what_is_missing(spark, warehouse):
+    def row(**values):
+        return spark.createDataFrame([values])
+
+    with warehouse.change() as change:
+        change.append("institutions", row(institution_id=1, institution_name="Harbour School", origin="Peru"))
+        change.append("styles", row(style_id=1, style_name="Zen", first_date=1950, origin="Japan"))
+    artist = row(seq=1, artist_name="Ana", movement="Wave", birth_year=1890, painting_school="Loft, harbour school")
+    known = row(seq=2, artist_name="ANA", date_year="1920", style="zen")
+    unknown = row(seq=3, artist_name="Li", date_year="c. 1900", style="Ink, Zen, ink", nationality="Czech")
+    for feeds in ({"artist_inserts": artist}, {"painting_inserts": known}, {"painting_inserts": unknown}):
+        apply_inserts(warehouse, feeds, CASCADE)
+
+    assert rows_of(warehouse.table("artists"), "artist_name", "nationality", "styles", "first_year", "last_year") == [
+        ("Ana", None, None, None, None), ("Li", "Czech", "Ink, Zen, ink", 1900, 1900),
+    ]
+    shown = "painting_id artist movement institution institution_location style earliest_year_of_style style_origin"
+    assert rows_of(warehouse.table("analytics"), *shown.split()) == [
+        (1, "Ana", "Wave", "Harbour School", "Peru", "Zen", 1950, "Japan"),
+        (1, "Ana", "Wave", "Loft", None, "Zen", 1950, "Japan"),
+        (2, "Li", None, None, None, "Ink", None, None),
+        (2, "Li", None, None, None, "Zen", 1950, "Japan"),
+    ]
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_batch_boundaries_make_no_difference(spark, warehouse, feed_folder, batches):
     for batch in cut_by_seq(recorded_feeds(spark, feed_folder), batches):
