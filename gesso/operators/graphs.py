@@ -32,6 +32,7 @@ def with_components(nodes: DataFrame, node_id: str, edges: DataFrame, *summaries
                 edges = edges.join(parents, end).drop(end).withColumnRenamed("parent", end)
             edges, remaining = scratch.store_counted(_undirected(edges))
 
+        # Undo the merges from the last to the first, handing each component's final node down.
         roots = edges.limit(0).toDF("id", "root")
         for merge in reversed(merges):
             above = roots.withColumnRenamed("id", "parent")
@@ -48,7 +49,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node `id` with the `parent` that two steps to the lowest hash around lead to."""
+    """Each node `id` with its `parent`: where it gets by twice moving to the lowest hash within one edge."""
     ends = edges.selectExpr("stack(2, from_id, to_id, to_id, from_id) AS (id, other)")
     own, other = f"xxhash64({seed}, id)", f"xxhash64({seed}, other)"
     steps = ends.groupBy("id").agg(F.expr(f"if({own} < min({other}), id, min_by(other, {other})) AS lowest"))
@@ -59,7 +60,7 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     """Each node `id` that a root reaches, with the `hops` from the nearest one and that `root`.
 
     A root has outgoing edges only, and among equally near roots the lowest wins. The search is breadth
-    first from all roots at once, has no depth limit, and ends on cycles too. `edges` is read often.
+    first from all roots at once, has no depth limit, and ends on cycles too. Store `edges` first.
     """
     with Scratch(edges.sparkSession, "search") as scratch:
         roots = edges.select("from_id").subtract(edges.select("to_id"))
@@ -95,6 +96,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
         received = union_all([nodes.selectExpr("id", "1D AS value", "0 AS hops"), *flows])
         totals = dict(received.groupBy("hops").sum("value").collect())
+        # The latest base comes first, so that each stands at the number of hops that it has travelled.
         bases = []
         for _ in range(iterations + 1):
             through_edges = sum(base * totals.get(age, 0) for age, base in enumerate(bases, start=1))

@@ -1,6 +1,6 @@
 """Finding a similar set for each row, without comparing all sets of a group with each other.
 
-Both sides have the columns `id`, `block` and `members`, a sorted array of distinct non-empty texts.
+Both sides have the columns `id`, `block` and `members`, a sorted array of distinct values.
 Sets match if they are in the same block and have a Jaccard similarity of at least 3/4.
 
 Two such sets become equal when each gives up at most a quarter of its members. Small sets list all
@@ -9,7 +9,6 @@ their exact copies they are matched by MinHash bands, which miss under 1 in 500
 """
 
 from functools import partial
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,43 +48,48 @@ def match_similar_sets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _match_subsets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    # Of the candidates with a subset the smallest is the most similar, so the join is many to one. A
-    # row's best subset is its whole overlap with that candidate, so sizes give the exact similarity.
+    """Match through shared subsets, shuffling only hashes and sizes.
+
+    Of the candidates with a subset the smallest is the most similar, so the join is many to one. A
+    row's best subset is its whole overlap with that candidate, so the sizes give the exact similarity.
+    """
+    # Size, and a hash to break ties, in one number: Spark aggregates structs only by sorting.
+    smallness = F.shiftleft(F.col("size").cast("bigint"), 32) + F.hash("id")
     smallest = _subsets(candidates).groupBy("high", "low").agg(
-        F.expr("min_by(id, shiftleft(bigint(size), 32) + hash(id)) AS match_id"), F.min("size").alias("match_size")
+        F.min_by("id", smallness).alias("match_id"), F.min("size").alias("match_size")
     )
+    # Spark estimates the subsets to be no larger than their sets, and would broadcast them too readily.
     joined = _subsets(rows).join(splittable(smallest).hint("merge"), ["high", "low"])
     return _best(joined.selectExpr("id", "shared / (size + match_size - shared) AS similarity", "match_id"))
 
 
 def _subsets(sets: DataFrame) -> DataFrame:
     """A 128-bit hash of each set and, if it is small, of each subset that lacks up to a quarter."""
-    by_size = ", ".join(f"array({', '.join(_omissions(size))})" for size in range(_LARGEST_LISTED + 1))
-    omitted = f"explode(array({by_size})[if(size(members) > {_LARGEST_LISTED}, 0, size(members))]) AS omitted"
-    first, second = (f"coalesce(get(members, omitted[{n}]), '')" for n in (0, 1))
-    subset = f"array_remove(array_remove(members, {first}), {second}) AS subset"
-    return sets.selectExpr("*", omitted).selectExpr("*", subset).selectExpr(
+    subsets = sets.selectExpr("id", "block", "members", "size(members) AS size", "size(members) AS omitted")
+    for size_needed in range(4, _LARGEST_LISTED + 1, 4):
+        # Omit a member before the last one omitted, or with -1 no more, so that each subset comes once.
+        may_omit = f"size BETWEEN {size_needed} AND {_LARGEST_LISTED} AND omitted > 0"
+        choices = F.expr(f"explode(sequence(-1, if({may_omit}, omitted - 1, -1)))")
+        remaining = F.expr("if(omitted < 0, members, array_remove(members, members[omitted]))")
+        subsets = subsets.withColumn("omitted", choices).withColumn("members", remaining)
+    return subsets.selectExpr(
         "id",
-        "size(members) AS size",
-        "size(subset) AS shared",
-        "xxhash64(0, block, subset) AS high",
-        "xxhash64(1, block, subset) AS low",
+        "size",
+        "size(members) AS shared",
+        "xxhash64(0, block, members) AS high",
+        "xxhash64(1, block, members) AS low",
     )
 
 
-def _omissions(size: int) -> list[str]:
-    """The positions that a set of this size may give up, each as an array of two with -1 for none."""
-    choices = (chosen for count in range(size // 4 + 1) for chosen in combinations(range(size), count))
-    return [f"array{(*chosen, -1, -1)[:2]}" for chosen in choices]
-
-
 def _with_bands(sets: DataFrame) -> DataFrame:
+    """Add the MinHash `bands`. Two sets share each with a chance of their similarity to the sixth power."""
     minima = (f"array_min(transform(members, member -> xxhash64(band, {n}, member)))" for n in range(_HASHES_PER_BAND))
     bands = f"transform(sequence(1, {_BANDS}), band -> xxhash64({', '.join(minima)})) AS bands"
     return sets.selectExpr("*", bands)
 
 
 def _match_bands(rows: DataFrame, partners: DataFrame) -> DataFrame:
+    """Compare each row exactly with the partners that share a band with it."""
     pairs = rows.withColumn("band", F.explode("bands")).join(partners, ["band", "block"])
     similarity = "size(array_intersect(members, partner.members)) / size(array_union(members, partner.members))"
     return _best(pairs.selectExpr("id", f"{similarity} AS similarity", "partner.id AS match_id"))

@@ -39,47 +39,50 @@ SHORT_TEXT_FIELDS = {
 _PROPOSED_LINKS = {"artist_inserts": INSTITUTION, "painting_inserts": STYLE}
 
 
+def _repeated_names(rows: DataFrame, *within: str) -> DataFrame:
+    """The values of `name` that are null or come twice, whatever their spelling, within those columns."""
+    keyed = rows.withColumn("key", name_key("name"))
+    return broken_keys(keyed, [*within, "key"], F.min("name").alias("key_name"))
+
+
 def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null and repeated keys in the feeds, in the lookups and in the links that the feeds propose."""
     catalogue = Catalogue.open(spark, folder)
-    spelling = F.min("name").alias("key_name")
     checks = {feed: broken_keys(catalogue.read(feed), ["seq"]) for feed in FEED_SCHEMAS}
     for dimension in DIMENSIONS:
-        names = catalogue.lookup(dimension).selectExpr("entry_name AS name").withColumn("key", name_key("name"))
-        checks[f"{dimension.kind}_origins"] = broken_keys(names, ["key"], spelling)
+        entries = catalogue.lookup(dimension).withColumnRenamed("entry_name", "name")
+        checks[f"{dimension.kind}_origins"] = _repeated_names(entries)
     for feed, dimension in _PROPOSED_LINKS.items():
         lists = catalogue.read(feed).where(F.col(dimension.cell).contains(",")).select("seq", dimension.cell)
-        names = lists.distinct().withColumn("name", F.explode(items(dimension.cell)))
-        checks[dimension.link_table] = broken_keys(names.withColumn("key", name_key("name")), ["seq", "key"], spelling)
+        links = lists.distinct().withColumn("name", F.explode(items(dimension.cell)))
+        checks[dimension.link_table] = _repeated_names(links, "seq")
     return union_labelled("check_name", checks).selectExpr("check_name", "seq AS key_id", "key_name", "occurrences")
 
 
+def _missing_names(cells: DataFrame, parent_keys: DataFrame, *, is_list: bool = False) -> DataFrame:
+    """The names in the single column of `cells` that have no parent, with the number of rows naming each."""
+    counted = cells.toDF("cell").groupBy("cell").count()
+    mentions = counted.withColumn("name", F.explode(items("cell")) if is_list else F.col("cell"))
+    once_per_cell = mentions.groupBy("cell", "count", name_key("name").alias("key")).agg(F.min("name").alias("name"))
+    uses = once_per_cell.groupBy("key").agg(F.min("name").alias("missing_name"), F.sum("count").alias("referring_rows"))
+    return orphans(uses, parent_keys.toDF("key"), "key").drop("key")
+
+
 def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Names in paintings and feeds that refer to nothing in the bulk-loaded warehouse."""
     catalogue = Catalogue.open(spark, folder)
+    painters = catalogue.artists.select("artist_key")
 
     def submitted(feed: str, cell: str) -> DataFrame:
-        return catalogue.read(feed).select("seq", cell).distinct().groupBy(F.col(cell).alias("cell")).count()
-
-    def missing(cells: DataFrame, names: Column, parents: DataFrame) -> DataFrame:
-        mentions = cells.withColumn("name", F.explode(names))
-        per_cell = mentions.groupBy("cell", "count", name_key("name").alias("key")).agg(F.min("name").alias("name"))
-        uses = per_cell.groupBy("key").agg(
-            F.min("name").alias("missing_name"), F.sum("count").alias("referring_rows")
-        )
-        return orphans(uses, parents.toDF("key"), "key").drop("key")
+        return catalogue.read(feed).select("seq", cell).distinct().drop("seq")
 
-    whole, listed = F.array("cell"), items("cell")
-    painters = catalogue.artist_rows.select("artist_key").distinct()
-    known = {dimension: catalogue.names(dimension).select(dimension.key) for dimension in DIMENSIONS}
-    signatures = catalogue.paintings.groupBy(F.col("artist_name").alias("cell")).count()
     checks = {
-        "painting_artist": missing(signatures, whole, painters),
-        "insert_artist": missing(submitted("painting_inserts", "artist_name"), whole, painters),
-        "insert_movement": missing(submitted("artist_inserts", "movement"), whole, known[MOVEMENT]),
-        "insert_style": missing(submitted("painting_inserts", "style"), listed, known[STYLE]),
-        "insert_institution": missing(submitted("artist_inserts", "painting_school"), listed, known[INSTITUTION]),
+        "painting_artist": _missing_names(catalogue.paintings.select("artist_name"), painters),
+        "insert_artist": _missing_names(submitted("painting_inserts", "artist_name"), painters),
     }
+    for feed, dimension in [("artist_inserts", MOVEMENT), *_PROPOSED_LINKS.items()]:
+        cells, known = submitted(feed, dimension.cell), catalogue.names(dimension).select(dimension.key)
+        checks[f"insert_{dimension.kind}"] = _missing_names(cells, known, is_list=bool(dimension.link_table))
     return union_labelled("check_name", checks)
 
 

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gesso.sources.scratch import materialize
+
 NULL_MARK = r"\N"
 
 _DIALECT = {
@@ -56,11 +58,10 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str], *, has_row_i
 
 
 def _number_in_file_order(records: DataFrame) -> DataFrame:
-    # One task reads a whole file from its start, so a file's records get consecutive scan positions,
-    # the same ones on every attempt. Only one row per file goes through the running sum.
-    scanned = records.withColumns(
-        {"file": F.col("_metadata.file_path"), "scanned": F.monotonically_increasing_id()}
-    )
+    # One task reads a whole file from its start, so a file's records get consecutive scan positions.
+    # Storing them fixes those positions for both readers below. The running sum has one row per file.
+    positions = {"file": F.col("_metadata.file_path"), "scanned": F.monotonically_increasing_id()}
+    scanned = materialize(records.withColumns(positions))
     files = scanned.groupBy("file").agg(F.count("*").alias("records"), F.max("scanned").alias("last"))
     last_row_id = F.sum("records").over(Window.orderBy("file"))
     shifts = files.select("file", (last_row_id - F.col("last")).alias("shift"))
