@@ -21,7 +21,12 @@ from gesso.sources.inputs import read_input
 from gesso.sources.warehouse import Warehouse
 from gesso.streaming import feeds
 
-_SOURCE_FORMATS = ("parquet", "csv", "csv-with-row-ids")
+
+def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Do everything: load the six CSV sources, apply the feeds in FOLDER and check the keys."""
+    found = _feeds_in(spark, args.folder)
+    warehouse = lifecycle.run(spark, args.sources, args.warehouse, found, has_row_ids=args.row_ids)
+    return table_summary(warehouse.snapshot())
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -34,12 +39,8 @@ def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply artist_inserts.parquet and painting_inserts.parquet, whichever the folder has."""
-    present = Location(spark, args.folder).children()
-    found = {name: read_input(spark, args.folder, name) for name in FEED_SCHEMAS if f"{name}.parquet" in present}
-    if not found:
-        raise SystemExit(f"{args.folder} holds neither insert feed")
     warehouse = Warehouse(spark, args.warehouse)
-    apply_inserts(warehouse, found, CASCADE)
+    apply_inserts(warehouse, _feeds_in(spark, args.folder), CASCADE)
     return table_summary(warehouse.snapshot())
 
 
@@ -105,10 +106,18 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.folder)
 
 
+def _feeds_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    present = Location(spark, folder).children()
+    found = {name: read_input(spark, folder, name) for name in FEED_SCHEMAS if f"{name}.parquet" in present}
+    if not found:
+        raise SystemExit(f"{folder} holds neither insert feed")
+    return found
+
+
 def _catalogue(spark: SparkSession, args: argparse.Namespace) -> AbstractContextManager[Catalogue]:
-    if args.format == "parquet":
-        return nullcontext(Catalogue.open(spark, args.sources))
-    return lifecycle.csv_catalogue(spark, args.sources, has_row_ids=args.format == "csv-with-row-ids")
+    if args.csv or args.row_ids:
+        return lifecycle.csv_catalogue(spark, args.sources, has_row_ids=args.row_ids)
+    return nullcontext(Catalogue.open(spark, args.sources))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,8 +131,12 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(argument)
         return own
 
+    loaders = [add(run, "sources", "folder", "warehouse")]
     for command in (build, refresh):
-        add(command, "sources", "warehouse").add_argument("--format", choices=_SOURCE_FORMATS, default="parquet")
+        loaders.append(add(command, "sources", "warehouse"))
+        loaders[-1].add_argument("--csv", action="store_true", help="the sources are CSV files, not Parquet")
+    for loader in loaders:
+        loader.add_argument("--row-ids", action="store_true", help="each CSV record starts with its row id")
     add(insert, "folder", "warehouse")
     add(follow, "inbox", "warehouse", "checkpoint").add_argument(
         "--every", help="keep running, with a batch at this interval, such as '5 minutes'"

@@ -50,6 +50,7 @@ painting_styles AS (
 ),
 school_items AS (
     SELECT artist_id, position, item, trim(item, ' ') AS name, lower(strip_accents(name)) AS item_key,
+           -- The keys of the scraps of citations that are no institutions.
            item_key IN ('', 'painting', 'painting.', 's', 'portugal1914', 'p.120', '1882', 'february 25',
                         'no.1314', 'vol. xxvi') OR contains(item_key, 'daguerreobase') AS is_scrap
     FROM artist_rows, unnest(string_split(painting_school, ',')) WITH ORDINALITY AS items(item, position)

@@ -35,6 +35,7 @@ rebuilt_school_links AS (
         SELECT trim(key, ' ') AS key, first(trim(item, ' ') ORDER BY artist_no, position) AS name
         FROM rebuilt_school_items WHERE position <= 6 GROUP BY trim(key, ' ')
     ) USING (key)
+    -- The keys of the scraps of citations that are no institutions.
     WHERE key NOT IN ('', 'painting', 'painting.', 's', 'portugal1914', 'p.120', '1882', 'february 25',
                       'no.1314', 'vol. xxvi') AND NOT contains(key, 'daguerreobase')
 ),

@@ -18,7 +18,7 @@ _WEEK = 168 * 3600 * _MICROSECONDS_PER_SECOND
 
 
 def store_style_counts(change: Change) -> None:
-    """Store the styles-per-institution counts as the starting point of `update_style_counts`."""
+    """Count the styles per institution for `update_style_counts` to start from, after a build or refresh."""
     counts = count_rows(change.table("analytics"), "institution", "style")
     change.replace("style_counts", counts.withColumn("added", F.lit(0)))
 

@@ -24,7 +24,7 @@ def csv_folder(sample_folder, tmp_path):
 
 
 def test_build_follow_ask_and_refresh(spark, warehouse, sample_folder, csv_folder, tmp_path):
-    main(["build", csv_folder, warehouse.location, "--format", "csv"])
+    main(["build", csv_folder, warehouse.location, "--csv"])
     deliver(spark, f"{tmp_path}/inbox", recorded_feeds(spark, sample_folder))
     main(["follow", f"{tmp_path}/inbox", warehouse.location, f"{tmp_path}/checkpoint"])
     main(["insert", sample_folder, warehouse.location])
@@ -41,6 +41,13 @@ def test_build_follow_ask_and_refresh(spark, warehouse, sample_folder, csv_folde
     assert_matches_sql(warehouse.table("analytics"), sample_folder, statement("refresh_warehouse"))
 
 
+def test_a_full_run_replaces_what_the_warehouse_held(spark, warehouse, sample_folder, odd_folder, csv_folder):
+    main(["insert", odd_folder, warehouse.location])
+    main(["run", csv_folder, sample_folder, warehouse.location])
+    expected = with_shared_tables("SELECT * EXCLUDE (is_new) FROM fed_analytics")
+    assert_matches_sql(warehouse.table("analytics"), sample_folder, expected)
+
+
 def test_a_query_is_shown(spark, odd_folder, capsys):
     main(["query", "top_artists", odd_folder])
     assert "Ana Ruiz" in capsys.readouterr().out
