@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from gesso.operators.dimensions import link
 from gesso.operators.joins import HotKeys
-from gesso.plans.catalogue import Catalogue
+from gesso.operators.sizing import is_small
+from gesso.plans.catalogue import PAINTING_ORDER, Catalogue
 from gesso.schemas import INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.session import in_parallel
 from gesso.sources.warehouse import Change
@@ -19,8 +20,16 @@ def link_painters(catalogue: Catalogue, artists: DataFrame) -> DataFrame:
 
 
 def attributed_paintings(catalogue: Catalogue) -> DataFrame:
-    """The rows of the paintings table. A painter who isn't listed leaves `artist_id` null."""
-    return link_painters(catalogue, catalogue.artists.select("artist_key", "artist_id"))
+    """The rows of the paintings table. A painter who isn't listed leaves `artist_id` null.
+
+    With too many artists to broadcast, numbering and linking each take a shuffle. Both are then done
+    on the keys alone and joined back, so that the paintings' long texts are still shuffled only once.
+    """
+    artists = catalogue.artists.select("artist_key", "artist_id")
+    linked = link_painters(catalogue, artists)
+    if is_small(artists):
+        return linked
+    return catalogue.paintings.join(linked.select(*PAINTING_ORDER, "painting_id", "artist_id"), list(PAINTING_ORDER))
 
 
 def store_operational_tables(change: Change, catalogue: Catalogue) -> None:

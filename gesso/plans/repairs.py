@@ -61,10 +61,10 @@ def merge_artists(change: Change, records: DataFrame) -> DataFrame:
     )
     stored = with_artist_key(change.table("artists"))
     submitted = updates.select("artist_key", F.struct(*_UPDATED_FIELDS).alias("submitted"))
-    updated = stored.join(submitted, "artist_key", "left").withColumns(
+    updated = salted_join(stored, submitted, ["artist_key"], "left", row_id="artist_id").withColumns(
         {name: F.coalesce(f"submitted.{name}", name) for name in _UPDATED_FIELDS}
     )
-    unknown = updates.join(stored, "artist_key", "left_anti")
+    unknown = updates.join(stored.select("artist_key").distinct(), "artist_key", "left_anti")
     created = number_rows(unknown, "artist_id", ["seq"], after=change.last_id("artists"))
     return change.replace("artists", updated.unionByName(created, allowMissingColumns=True))
 

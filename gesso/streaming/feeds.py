@@ -9,6 +9,7 @@ without any state that must fit in executor memory.
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +64,9 @@ def cut_by_seq(feeds: Mapping[str, DataFrame], parts: int) -> list[dict[str, Dat
     positions = union_all(rows.select("seq") for rows in feeds.values())
     fractions = [part / parts for part in range(parts)]
     quantiles = positions.agg(F.percentile_approx("seq", fractions, 100)).first()[0] or []
-    bounds = sorted(set(quantiles[1:]))
-    lower, upper = ["true", *(f"seq > {b}" for b in bounds)], [*(f"seq <= {b}" for b in bounds), "true"]
-    return [
-        {name: rows.where(f"{above} AND {below}") for name, rows in feeds.items()}
-        for above, below in zip(lower, upper)
-    ]
+    edges = sorted({-(2**63), *quantiles[1:], 2**63})
+    ranges = [F.col("seq").between(first, following - 1) for first, following in pairwise(edges)]
+    return [{name: rows.where(in_range) for name, rows in feeds.items()} for in_range in ranges]
 
 
 def deliver(spark: SparkSession, inbox: str, feeds: Mapping[str, DataFrame]) -> None:

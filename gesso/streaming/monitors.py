@@ -73,7 +73,8 @@ def widen_artist_years(change: Change) -> None:
     stream has drained rather than as a step of every batch.
     """
     artists = with_artist_key(change.table("artists"))
-    active = artists.join(total_activity(change.table("painter_activity")), "artist_key", "left")
+    activity = total_activity(change.table("painter_activity"))
+    active = salted_join(artists, activity, ["artist_key"], "left", row_id="artist_id")
     years = {"first_year": F.least("first_year", "earliest"), "last_year": F.greatest("last_year", "latest")}
     change.replace("artists", active.withColumns(years))
 
