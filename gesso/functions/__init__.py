@@ -1 +1 @@
-"""Column expressions for names, comma-separated lists and numbers written as text."""
+"""Column expressions for names, comma-separated lists, numbers written as text and fingerprints."""

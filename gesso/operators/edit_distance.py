@@ -8,17 +8,16 @@ texts with one pattern match each other, and can be reduced to the best of them
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gesso.functions.hashing import FINGERPRINT, fingerprint
 from gesso.operators.sizing import spread_if_small
 
-_PATTERN = ["pattern_high", "pattern_low"]
-
 
 def lowest_match(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """For each distinct `text` of `wanted`, the lowest `id` of `offered` whose `text` is within one edit."""
-    lowest = _with_patterns(offered).groupBy(_PATTERN).agg(F.min("id").alias("id"))
+    lowest = _with_patterns(offered).groupBy(FINGERPRINT).agg(F.min("id").alias("id"))
     asked = _with_patterns(wanted.select("text").distinct())
     # Spark estimates the patterns to be no larger than their texts, and would broadcast them too readily.
-    return asked.join(lowest.hint("merge"), _PATTERN).groupBy("text").agg(F.min("id").alias("id"))
+    return asked.join(lowest.hint("merge"), FINGERPRINT).groupBy("text").agg(F.min("id").alias("id"))
 
 
 def connect_matches(rows: DataFrame) -> DataFrame:
@@ -28,16 +27,15 @@ def connect_matches(rows: DataFrame) -> DataFrame:
     per pattern, to a row that all the others with that pattern and variant match as well.
     """
     # A pattern has at most one row per filling character and variant, so these windows are small.
-    open_variant = F.expr("min(if(variant IS NULL, id, NULL))").over(Window.partitionBy(_PATTERN))
-    same_variant = F.min("id").over(Window.partitionBy(*_PATTERN, "variant"))
+    open_variant = F.expr("min(if(variant IS NULL, id, NULL))").over(Window.partitionBy(FINGERPRINT))
+    same_variant = F.min("id").over(Window.partitionBy(*FINGERPRINT, "variant"))
     edges = _with_patterns(rows).select("id", F.coalesce(open_variant, same_variant)).toDF("from_id", "to_id")
     return edges.where("from_id <> to_id")
 
 
 def _with_patterns(rows: DataFrame) -> DataFrame:
-    """One row for each way to put a wildcard into `text`, as a 128-bit hash of the two parts around it."""
+    """One row for each way to put a wildcard into `text`, as a fingerprint of the two parts around it."""
     slots = spread_if_small(rows, "text").withColumn("slot", F.expr("explode(sequence(0, 2 * length(text)))"))
-    before = "substring(text, 1, shiftright(slot, 1))"
-    after = "substring(text, shiftright(slot + 1, 1) + 1)"
-    hashes = {name: F.expr(f"xxhash64({seed}, {before}, {after})") for seed, name in enumerate(_PATTERN)}
-    return slots.withColumns(hashes).drop("slot")
+    before = F.expr("substring(text, 1, shiftright(slot, 1))")
+    after = F.expr("substring(text, shiftright(slot + 1, 1) + 1)")
+    return slots.select(*rows.columns, *fingerprint(before, after))

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.functions.hashing import FINGERPRINT, fingerprint
 from gesso.operators.joins import splittable
 from gesso.session import in_parallel
 from gesso.sources.scratch import Scratch
@@ -48,23 +49,23 @@ def match_similar_sets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _match_subsets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Match through shared subsets, shuffling only hashes and sizes.
+    """Match through shared subsets, shuffling only fingerprints and sizes.
 
     Of the candidates with a subset the smallest is the most similar, so the join is many to one. A
     row's best subset is its whole overlap with that candidate, so the sizes give the exact similarity.
     """
     # Size, and a hash to break ties, in one number: Spark aggregates structs only by sorting.
     smallness = F.shiftleft(F.col("size").cast("bigint"), 32) + F.hash("id")
-    smallest = _subsets(candidates).groupBy("high", "low").agg(
+    smallest = _subsets(candidates).groupBy(FINGERPRINT).agg(
         F.min_by("id", smallness).alias("match_id"), F.min("size").alias("match_size")
     )
     # Spark estimates the subsets to be no larger than their sets, and would broadcast them too readily.
-    joined = _subsets(rows).join(splittable(smallest).hint("merge"), ["high", "low"])
+    joined = _subsets(rows).join(splittable(smallest).hint("merge"), FINGERPRINT)
     return _best(joined.selectExpr("id", "shared / (size + match_size - shared) AS similarity", "match_id"))
 
 
 def _subsets(sets: DataFrame) -> DataFrame:
-    """A 128-bit hash of each set and, if it is small, of each subset that lacks up to a quarter."""
+    """A fingerprint of each set and, if it is small, of each subset that lacks up to a quarter."""
     subsets = sets.selectExpr("id", "block", "members", "size(members) AS size", "size(members) AS omitted")
     for size_needed in range(4, _LARGEST_LISTED + 1, 4):
         # Omit a member before the last one omitted, or with -1 no more, so that each subset comes once.
@@ -72,13 +73,7 @@ def _subsets(sets: DataFrame) -> DataFrame:
         choices = F.expr(f"explode(sequence(-1, if({may_omit}, omitted - 1, -1)))")
         remaining = F.expr("if(omitted < 0, members, array_remove(members, members[omitted]))")
         subsets = subsets.withColumn("omitted", choices).withColumn("members", remaining)
-    return subsets.selectExpr(
-        "id",
-        "size",
-        "size(members) AS shared",
-        "xxhash64(0, block, members) AS high",
-        "xxhash64(1, block, members) AS low",
-    )
+    return subsets.select("id", "size", F.size("members").alias("shared"), *fingerprint("block", "members"))
 
 
 def _with_bands(sets: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.functions.hashing import FINGERPRINT, fingerprint
 from gesso.operators.joins import HotKeys, narrowed
 from gesso.schemas import PRIMARY_KEYS, TABLE_SCHEMAS
 from gesso.sources.warehouse import Change
@@ -73,13 +74,14 @@ def append_analytics(change: Change) -> DataFrame:
 
 
 def drift(maintained: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The paintings whose rows differ between two analytics tables, compared exactly.
+    """The paintings whose rows differ between two analytics tables, be it only in case or spaces.
 
     Counts their rows found only in `maintained` (stale), only in `rebuilt` (missing) and in both.
-    One shuffle by painting serves both the comparison and the counts.
+    One shuffle of the rows' fingerprints by painting serves both the comparison and the counts.
     """
     both = maintained.withColumn("side", F.lit(1)).unionByName(rebuilt.withColumn("side", F.lit(2)))
-    rows = both.repartition("painting_id").groupBy(*ANALYTICS_COLUMNS).agg(F.bit_or("side").alias("sides"))
+    prints = both.select("painting_id", "side", *fingerprint(*ANALYTICS_COLUMNS)).repartition("painting_id")
+    rows = prints.groupBy("painting_id", *FINGERPRINT).agg(F.bit_or("side").alias("sides"))
     counts = rows.groupBy("painting_id").agg(
         F.expr("count_if(sides = 1) AS stale_rows"),
         F.expr("count_if(sides = 2) AS missing_rows"),

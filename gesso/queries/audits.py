@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gesso.functions.hashing import fingerprint
 from gesso.functions.lists import items
 from gesso.functions.names import name_key
 from gesso.functions.numbers import is_number, known_year
@@ -131,7 +132,7 @@ def repeated_paintings(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue.open(spark, folder)
 
     def copies(records: DataFrame, painter: str) -> DataFrame:
-        groups = records.groupBy(records.drop("row_id").columns).agg(
+        groups = records.groupBy(painter, *fingerprint(*records.drop("row_id").columns)).agg(
             F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count("*").alias("copies")
         )
         repeated = groups.where("copies > 1")

@@ -1,10 +1,12 @@
 """The column functions on awkward text."""
 
 import unicodedata
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from gesso.functions.hashing import fingerprint
 from gesso.functions.lists import item_count, item_keys, items, sorted_list, tag_set
 from gesso.functions.literals import sql_string
 from gesso.functions.names import clean_name, fold, name_key
@@ -56,6 +58,12 @@ def test_sorted_list_uses_dictionary_order_and_one_spelling(spark):
     assert apply(spark, sorted_list, lists, "array<string>") == [", a b, a-b, Émigré, Emile, ZEN", "", None]
 
 
+def test_fingerprints_tell_nulls_blanks_and_field_borders_apart(spark):
+    triples = list(product([None, "", "a", "ab", "b", "A"], repeat=3))
+    rows = spark.createDataFrame(triples * 2, "x string, y string, z string")
+    assert rows.select(*fingerprint(*rows.columns)).distinct().count() == len(triples)
+
+
 def test_sql_string_survives_the_parser(spark):
     text = "it's \\n \\u0041 \\% ${env:HOME} \"🎨\"\n"
     assert spark.sql(f"SELECT {sql_string(text)}").first()[0] == text
