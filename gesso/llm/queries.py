@@ -1,14 +1,19 @@
 """Ready-made corpus queries: each applies one operator, with production settings, to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gesso.llm.columns import hex_digits, text_or_empty
+from gesso.llm.bpe import decode_ids, encode_documents
+from gesso.llm.columns import document_key, hex_digits, text_or_empty
+from gesso.llm.decontamination import find_leaks
 from gesso.llm.line_dedup import remove_repeated_chunks
 from gesso.llm.near_duplicates import near_duplicate_groups
 from gesso.llm.sharding import assign_shards, stored_size
+from gesso.llm.substring_dedup import remove_repeated_substrings
 from gesso.llm.tables import read_table
+from gesso.llm.toxicity import THRESHOLD, Tagger, toxicity, train_tagger
 from gesso.llm.url_filter import Rule, host_and_path, judge_urls
+from gesso.llm.vocabulary import Vocabulary
 
 SHARDS = 40
 URL_RULES = (
@@ -53,3 +58,61 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the multi-line chunks that occur earlier, and how many those were."""
     texts = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_repeated_chunks(texts, count_as="n_removed_chunks")
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is covered by repeated 200-byte strings, with a digest of the rest."""
+    return remove_repeated_substrings(read_table(spark, sf_dir, "documents"), 200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, with their ids and the highest similarity found."""
+    docs = read_table(spark, sf_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).groupBy("document")
+    found = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
+    return docs.select(document_key(docs).alias("document")).join(found, "document", "left").selectExpr(
+        "document.doc_id",
+        "similarity IS NOT NULL AS contaminated",
+        "coalesce(similarity, 0D) AS similarity",
+        "coalesce(item_ids, array()) AS item_ids",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = Vocabulary(spark)
+    return encode_documents(read_table(spark, sf_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def corpus_tagger(spark: SparkSession, sf_dir: str) -> Tagger:
+    """The toxicity tagger that the folder's labels give, apart from the held-out ones."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return train_tagger(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score, the decision that follows from it, and the offending spans."""
+    judged = toxicity(F.col("text"), corpus_tagger(spark, sf_dir))
+    return read_table(spark, sf_dir, "documents").withColumn("judged", judged).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "judged.score",
+        (F.col("judged.score") >= THRESHOLD).cast("int").alias("predicted"),
+        "judged.spans",
+    )
