@@ -11,27 +11,29 @@ from pyspark.sql import functions as F
 from gesso.operators.ranking import page
 from gesso.sources.scratch import Scratch, materialize
 
-_MAX_ITERATIONS = 50
 # The clusters are final when at most this share of the profiles is nearer to another centre.
 _TOLERANCE = 0.01
 
 
-def cluster_profiles(shares: DataFrame, clusters: int) -> DataFrame:
+def cluster_profiles(shares: DataFrame, clusters: int, *, max_iterations: int = 1000) -> DataFrame:
     """The `cluster` of each `id`, from 0 up.
 
     `shares` is a stored table with a row per `id` and `feature`, whose `share` sums to 1 for each id.
+    Clusters that haven't settled after `max_iterations` raise an error instead of being returned.
     """
     with Scratch(shares.sparkSession, "k-means") as scratch:
         assigned, profiles = scratch.store_counted(_by_leading_feature(shares, clusters))
-        for _ in range(_MAX_ITERATIONS if profiles else 0):
+        if not profiles:
+            return materialize(assigned)
+        for _ in range(max_iterations):
             members = shares.join(assigned, "id")
             sums, nearest = _centres(members, clusters, scratch)
             proposed = members.join(sums, "feature").groupBy("id", F.col("cluster").alias("previous")).agg(nearest)
             proposed, measured = scratch.measure(proposed, moved=F.expr("count_if(cluster <> previous)"))
             if measured["moved"] <= _TOLERANCE * profiles:
-                break
+                return materialize(assigned)
             assigned = proposed.drop("previous")
-        return materialize(assigned)
+    raise RuntimeError(f"The clusters haven't settled after {max_iterations} iterations.")
 
 
 def _by_leading_feature(shares: DataFrame, clusters: int) -> DataFrame:

@@ -1,48 +1,96 @@
-"""Topics in short lists of terms, by latent Dirichlet allocation."""
+"""Topics in short lists of terms, as a mixture of unigram distributions fitted by expectation maximisation.
+
+A short list is about one thing, so each row is taken to come from a single topic (Nigam et al., 2000).
+The model is a table with a row per term that is joined to the lists, so the vocabulary may be of any
+size, and every iteration learns from all rows.
+"""
+
+import math
+from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.ranking import top_per_group
 from gesso.operators.sizing import spread_if_small
-from gesso.sources.scratch import Scratch
-
-# The model has one weight per topic and term and is sent to every executor, so it needs a bound.
-MAX_VOCABULARY = 1 << 16
+from gesso.sources.scratch import Scratch, materialize
 
 _LEADING_TERMS = 5
-_UPDATES = 20
-# Mini-batches together cover the rows once, or several times where they would be smaller than this.
-_MIN_BATCH_ROWS = 2000
+# Every term counts this often in every topic, so that no list is impossible.
+_SMOOTHING = 0.01
+# Learning ends when an iteration improves the log-likelihood by less than this share.
+_TOLERANCE = 0.002
+
+
+class _Model(NamedTuple):
+    """A stored table with each `term`'s expected count in every topic, and what normalises those."""
+
+    counts: DataFrame
+    term_totals: list[float]
+    row_shares: list[float]
 
 
 def assign_topics(documents: DataFrame, row_id: str, topics: int) -> DataFrame:
-    """Each row's main `topic`, its `weight` in the row and its leading `topic_terms`, from the array `terms`.
+    """Each row's likeliest `topic`, its probability as `weight` and its leading `topic_terms`.
 
-    The topics are learnt by online variational Bayes, which updates them from random mini-batches;
-    every row is then assigned. All three columns are null for a row without a term of the vocabulary.
+    `terms` is an array of distinct terms. All three columns are null just for a row without any.
     """
-    documents, count = Scratch(documents.sparkSession, "documents").store_counted(documents)
-    frequencies = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    most_frequent = frequencies.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY)
-    vocabulary = [row.term for row in most_frequent.collect()]
-    if not vocabulary:
-        blanks = "int(NULL) AS topic", "double(NULL) AS weight", "string(NULL) AS topic_terms"
-        return documents.selectExpr(row_id, *blanks)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    vectors = vectorizer.transform(spread_if_small(documents, row_id))
-    batch_share = min(max(1 / _UPDATES, _MIN_BATCH_ROWS / count), 1.0)
-    model = LDA(k=topics, seed=1, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(vectors)
-    leading = sorted(model.describeTopics(_LEADING_TERMS).collect())
-    labels = [", ".join(vocabulary[index] for index in row.termIndices) for row in leading]
-
-    return (
-        model.transform(vectors)
-        .select(row_id, vector_to_array("topicDistribution").alias("mix"))
-        .withColumn("weight", F.nullif(F.array_max("mix"), F.lit(0.0)))
-        .selectExpr(row_id, "int(array_position(mix, weight)) - 1 AS topic", "weight")
-        .withColumn("topic_terms", F.get(F.lit(labels), "topic"))
+    with Scratch(documents.sparkSession, "topics") as scratch:
+        documents = scratch.store(spread_if_small(documents.select(F.col(row_id).alias("id"), "terms"), "id"))
+        lists = documents.where(F.size("terms") > 0)
+        # Each term starts out mostly in one topic of its own hash, and lists lean to the topics of their terms.
+        leanings = (f"1e-3D + double(exists(terms, t -> pmod(hash(t), {topics}) = {n}))" for n in range(topics))
+        shares = lists.selectExpr("terms", f"array({', '.join(leanings)}) AS odds", "0D AS highest")
+        model, _ = _maximise(shares, topics, scratch)
+        likelihood = -math.inf
+        while True:
+            model, improved = _maximise(_expect(lists, model).join(lists, "id"), topics, scratch)
+            if improved - likelihood <= _TOLERANCE * -improved:
+                break
+            likelihood = improved
+
+        best = _expect(lists, model).selectExpr(
+            "id", "int(array_position(odds, 1D)) - 1 AS topic", "1 / aggregate(odds, 0D, (a, b) -> a + b) AS weight"
+        )
+        labelled = best.join(F.broadcast(_labels(model)), "topic")
+        assigned = documents.join(labelled, "id", "left")
+        return materialize(assigned.select(F.col("id").alias(row_id), "topic", "weight", "topic_terms"))
+
+
+def _expect(lists: DataFrame, model: _Model) -> DataFrame:
+    """Each list's `highest` log-probability under a topic, and the `odds` of all topics against that one."""
+    numbers = range(len(model.term_totals))
+    logs = (f"ln((count_{n} + {_SMOOTHING}D) / {model.term_totals[n]}D) AS log_{n}" for n in numbers)
+    uses = lists.select("id", F.explode("terms").alias("term"))
+    scored = uses.join(model.counts.selectExpr("term", *logs), "term").groupBy("id")
+    scores = scored.agg(*((F.sum(f"log_{n}") + math.log(model.row_shares[n])).alias(f"score_{n}") for n in numbers))
+    highest = scores.withColumn("highest", F.array_max(F.array(*(f"score_{n}" for n in numbers))))
+    return highest.selectExpr("id", "highest", f"array({', '.join(f'exp(score_{n} - highest)' for n in numbers)}) AS odds")
+
+
+def _maximise(lists: DataFrame, topics: int, scratch: Scratch) -> tuple[_Model, float]:
+    """The model that the lists' `odds` give, and the log-likelihood of the one that they came from."""
+    numbers = range(topics)
+    total = " + ".join(f"odds[{n}]" for n in numbers)
+    shared = lists.selectExpr(
+        "terms", f"{total} AS total", "highest + ln(total) AS fit", *(f"odds[{n}] / total AS share_{n}" for n in numbers)
     )
+    # What belongs to a list as a whole is counted with its first term.
+    counts = shared.select("*", F.posexplode_outer("terms").alias("position", "term")).groupBy("term").agg(
+        F.expr("sum(if(position = 0, fit, 0)) AS fit"),
+        *(F.expr(f"sum(share_{n}) AS count_{n}") for n in numbers),
+        *(F.expr(f"sum(if(position = 0, share_{n}, 0)) AS rows_{n}") for n in numbers),
+    )
+    sums = {name: F.coalesce(F.sum(name), F.lit(0.0)) for name in counts.columns[1:]}
+    counts, summed = scratch.measure(counts, terms=F.count("*"), **sums)
+    rows = [summed[f"rows_{n}"] + _SMOOTHING for n in numbers]
+    term_totals = [summed[f"count_{n}"] + _SMOOTHING * (summed["terms"] + 1) for n in numbers]
+    return _Model(counts, term_totals, [count / sum(rows) for count in rows]), summed["fit"]
+
+
+def _labels(model: _Model) -> DataFrame:
+    """One row per `topic`, with its most frequent terms as `topic_terms`."""
+    counts = F.array(*(f"count_{n}" for n in range(len(model.term_totals))))
+    weighted = model.counts.select("term", F.posexplode(counts).alias("topic", "count"))
+    leading = top_per_group(weighted, ["topic"], [F.desc("count"), "term"], _LEADING_TERMS)
+    return leading.groupBy("topic").agg(F.expr("listagg(term, ', ') WITHIN GROUP (ORDER BY row_no) AS topic_terms"))

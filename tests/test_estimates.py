@@ -7,11 +7,12 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
+from gesso.operators.clustering import cluster_profiles
 from gesso.queries import all_queries, learning
 from gesso.queries.matching import near_duplicate_paintings
 from gesso.queries.statements import statement_names, with_shared_tables
 from gesso.queries.trends import approx_artists_per_style
-from tests.support import data_folder, read_inputs, rows_of, run_sql, write_inputs
+from tests.support import assert_same_rows, data_folder, large_table_session, read_inputs, rows_of, run_sql, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +31,10 @@ def held_out(predictions):
 
 
 @pytest.mark.parametrize("name", sorted(set(all_queries()) - set(statement_names())))
-def test_odd_and_empty_tables_are_handled(spark, odd_folder, empty_folder, name):
+def test_odd_and_empty_tables_are_handled_in_either_plan(spark, odd_folder, empty_folder, name):
     odd, empty = (all_queries()[name](spark, inputs) for inputs in (odd_folder, empty_folder))
     assert odd.collect() and not empty.collect() and odd.dtypes == empty.dtypes
+    assert_same_rows(all_queries()[name](large_table_session(spark), odd_folder).collect(), odd.collect())
 
 
 def test_sketched_artist_counts_are_close(spark, folder):
@@ -129,3 +131,18 @@ def test_planted_themes_are_told_apart(spark, tmp_path):
         planted_in_theme[theme].add((painting_id - 1) % 3)
         assert terms.split(", ")[0] in subjects[(painting_id - 1) % 3]
     assert all(len(planted) == 1 for planted in planted_in_theme.values())
+
+
+def test_every_tagged_painting_gets_a_theme_however_many_tags_there_are(spark, tmp_path):
+    paintings = [{"tags": ", ".join(f"tag {10 * n + k}" for k in range(10))} for n in range(7000)]
+    themes = learning.discover_tag_themes(spark, write_inputs(tmp_path, gallery_paintings=paintings))
+    assert themes.dropna().count() == 7000
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    mixes = [(1, 0), (0.9, 0.1), (0.55, 0.45), (0.45, 0.55)]
+    rows = [(n, feature, float(share)) for n, mix in enumerate(mixes) for feature, share in zip("ab", mix)]
+    shares = spark.createDataFrame(rows, "id int, feature string, share double")
+    with pytest.raises(RuntimeError, match="settled"):
+        cluster_profiles(shares, 2, max_iterations=1)
+    assert rows_of(cluster_profiles(shares, 2)) == [(0, 1), (1, 1), (2, 0), (3, 0)]
