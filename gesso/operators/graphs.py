@@ -60,20 +60,23 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     """Each node `id` that a root reaches, with the `hops` from the nearest one and that `root`.
 
     A root has outgoing edges only, and among equally near roots the lowest wins. The search is breadth
-    first from all roots at once, has no depth limit, and ends on cycles too. Store `edges` first.
+    first from all roots at once, has no depth limit, and ends on cycles too. Each node is written once,
+    and the edges that lead to it are dropped then, so the work shrinks as the search goes deeper.
     """
     with Scratch(edges.sparkSession, "search") as scratch:
         roots = edges.select("from_id").subtract(edges.select("to_id"))
-        reached, pending = scratch.store_counted(roots.selectExpr("from_id AS id", "0 AS hops", "from_id AS value"))
-        depth = 0
+        frontier, pending = scratch.store_counted(roots.selectExpr("from_id AS id", "0 AS hops", "from_id AS value"))
+        settled, depth = [frontier], 0
         while pending:
-            frontier = reached.where(F.col("hops") == depth)
+            if depth:
+                edges = scratch.store(edges.join(settled[-1].selectExpr("id AS to_id"), "to_id", "left_anti"))
             walked = _walk(frontier, edges, F.min("value"), range(depth + 1, depth + _HOPS_PER_WRITE + 1))
             depth += _HOPS_PER_WRITE
-            nearest = keep_first(reached.unionByName(walked), ["id"], ["hops"])
-            reached, measured = scratch.measure(nearest, pending=F.count_if(F.col("hops") == depth))
-            pending = measured["pending"]
-        return materialize(reached.withColumnRenamed("value", "root"))
+            is_deepest = F.col("hops") == depth
+            reached, measured = scratch.measure(keep_first(walked, ["id"], ["hops"]), pending=F.count_if(is_deepest))
+            settled.append(reached)
+            frontier, pending = reached.where(is_deepest), measured["pending"]
+        return materialize(union_all(settled).withColumnRenamed("value", "root"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:

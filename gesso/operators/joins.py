@@ -66,16 +66,17 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], row_id: str):
         self._keys = list(keys)
         self._row_id = row_id
-        self._salts = {} if is_small(rows) else self._count_salts(rows)
+        self._is_small = is_small(rows)
+        self._salts = {} if self._is_small else self._count_salts(rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """An inner or left join of those rows, or rows derived from them, with `lookup`.
 
         Only the lookup rows of hot keys are repeated, once per salt. Spark still broadcasts the lookup
-        if it finds it small enough.
+        if it finds it small enough, and adaptive execution splits the keys that are too rare for a salt.
         """
         if not self._salts:
-            return rows.join(lookup, self._keys, how)
+            return rows.join(lookup if self._is_small else splittable(lookup), self._keys, how)
         cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in self._salts.items())
         salts = F.expr(f"CASE xxhash64({', '.join(self._keys)}) {cases} ELSE 1 END")
         salted = rows.withColumn("_salt", F.pmod(F.hash(self._row_id), salts))

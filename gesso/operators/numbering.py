@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gesso.operators.sizing import is_small
+from gesso.operators.sizing import is_small, is_tiny
 
-# A 64-bit position splits into a region, a block within the region and a place within the block.
+# Neighbouring positions form a block, neighbouring blocks a region, and regions larger ones in turn.
 _BLOCK_BITS = 12
-_REGION_BITS = 26
+_REGION_BITS = 18
 
 
 def number_rows(
@@ -24,6 +24,8 @@ def number_rows(
     of rows before it. The rows are shuffled once, and the ids depend only on their values: a retried
     task or another file layout gives the same ids.
     """
+    if is_tiny(rows):
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("bigint") + after)
     position = position or order_by[0]
     leading = list(order_by[: order_by.index(position)])
     block = [*leading, "_block"]
@@ -36,20 +38,20 @@ def number_rows(
     )
 
 
-def _block_offsets(blocks: DataFrame, leading: Sequence[str]) -> DataFrame:
-    """The number of rows before each block.
+def _block_offsets(blocks: DataFrame, leading: Sequence[str], bits: int = 64 - _BLOCK_BITS) -> DataFrame:
+    """The number of rows before each block, whose numbers have that many `bits`.
 
-    Many blocks are summed within regions and then across regions, so each window is bounded by its
-    share of the 64 bits, however the positions are spread.
+    Many blocks are summed within regions and then across regions, so no window holds more than
+    2^18 totals for each leading value, however the positions are spread.
     """
     block, region = [*leading, "_block"], [*leading, "_region"]
-    if is_small(blocks):
+    if bits <= _REGION_BITS or is_small(blocks):
         return blocks.select(*block, _rows_before([], block).alias("_offset"))
     placed = blocks.withColumn("_region", F.shiftright("_block", _REGION_BITS))
-    regions = placed.groupBy(region).agg(F.sum("count").alias("count"))
+    regions = placed.groupBy(region).sum("count").toDF(*block, "count")
     return (
         placed.withColumn("_in_region", _rows_before(region, ["_block"]))
-        .join(regions.select(*region, _rows_before([], region).alias("_before_region")), region, "left")
+        .join(_block_offsets(regions, leading, bits - _REGION_BITS).toDF(*region, "_before_region"), region, "left")
         .selectExpr(*block, "_before_region + _in_region AS _offset")
     )
 

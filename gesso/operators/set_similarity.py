@@ -1,95 +1,114 @@
-"""Finding a similar set for each row, without comparing all sets of a group with each other.
+"""Finding a similar set for each row, exactly, without comparing all sets of a group with each other.
 
-Both sides have the columns `id`, `block` and `members`, a sorted array of distinct values.
-Sets match if they are in the same block and have a Jaccard similarity of at least 3/4.
+Both sides have the columns `id`, `block` and `members`, an array of distinct values. Sets match if they
+are in the same block and have a Jaccard similarity of at least 3/4.
 
-Two such sets become equal when each gives up at most a quarter of its members. Small sets list all
-of those subsets and are joined on them, which finds every match. Large sets have too many, so beyond
-their exact copies they are matched by MinHash bands, which miss under 1 in 500 of the weakest matches.
+Each of two such sets has at most a quarter of its members to itself. With the members ordered from the
+rarest, their first shared one therefore comes early in both, and sets need only meet in the buckets of
+those few members. A crowded bucket is split by the next shared member in the same way, and so on.
 """
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gesso.functions.hashing import FINGERPRINT, fingerprint
-from gesso.operators.joins import splittable
-from gesso.session import in_parallel
-from gesso.sources.scratch import Scratch
+from gesso.operators.joins import splittable, union_all
+from gesso.sources.scratch import Scratch, materialize
 
 MIN_SIMILARITY = 0.75
 
-_LARGEST_LISTED = 11
-# The smallest set that can match one too large to be listed.
-_SMALLEST_BANDED = 9
-_BANDS = 32
-_HASHES_PER_BAND = 6
+# A bucket with no more sets than this on one side is never worth splitting.
+_FEW_SETS = 24
 
 
 def match_similar_sets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For rows that match a candidate: their `id`, the exact `similarity` and one such `match_id`."""
-    scratch = Scratch(rows.sparkSession, "similar-sets")
-    is_large = F.size("members") >= _SMALLEST_BANDED
-    large_candidates = candidates.where(is_large).groupBy("block", "members").agg(F.min("id").alias("id"))
-    matches, banded = in_parallel(
-        rows.sparkSession,
-        partial(scratch.store, _match_subsets(rows, candidates)),
-        partial(scratch.store, _with_bands(large_candidates)),
-    )
-    unmatched = scratch.store(_with_bands(rows.where(is_large).join(matches, "id", "left_anti")))
+    """For every row that matches a candidate: its `id`, the exact `similarity` and one such `match_id`."""
+    with Scratch(rows.sparkSession, "similar-sets") as scratch:
+        verified = partial(_best_matches, rows=rows, candidates=candidates)
+        distinct = candidates.groupBy("block", "members").agg(F.min("id").alias("id"))
+        sets = union_all([rows.withColumn("is_row", F.lit(True)), distinct.withColumn("is_row", F.lit(False))])
+        ordered = scratch.store(_from_the_rarest(sets))
+        paths, matches = _by_size_class(ordered), []
+        for shared in count(1):
+            entries = scratch.store(_one_member_further(paths, shared))
+            buckets, found = scratch.measure(_buckets(entries, shared), crowded=F.count_if("is_crowded"))
+            entries = entries.join(buckets, "bucket")
+
+            # The smallest candidate settles near copies, however many there are. It is also the best for
+            # a row that shares nothing beyond the bucket's members, so splitting the bucket loses no match.
+            matches.append(scratch.store(verified(entries.where("is_row").selectExpr("id", "smallest AS match_id"))))
+            asking = entries.where("is_row").join(matches[-1], "id", "left_anti")
+            offered = entries.where("NOT is_row")
+            matches.append(scratch.store(verified(_pairs(asking.where("NOT is_crowded"), offered, shared))))
+            if not found["crowded"]:
+                return materialize(union_all(matches))
+            crowded = union_all([asking.join(matches[-1], "id", "left_anti"), offered]).where("is_crowded")
+            paths = crowded.select("is_row", "id", "bucket", "used").join(ordered, ["is_row", "id"])
+
+
+def _from_the_rarest(sets: DataFrame) -> DataFrame:
+    """Each set's `size`, and as `tokens` its members that the other side has too, from the rarest in the block.
+
+    `spare` is how many of those a match may lack. Sets that lack too many already are left out.
+    """
+    members = sets.selectExpr("is_row", "id", "block", "size(members) AS size", "explode(members) AS member")
+    uses = members.select("is_row", "id", "size", F.xxhash64("block", "member").alias("token"))
+    pairs = uses.groupBy("token").agg(F.expr("double(count_if(is_row)) * count_if(NOT is_row) AS pairs"))
+    tokens = F.sort_array(F.collect_list(F.struct("pairs", "token")))["token"].alias("tokens")
+    ordered = uses.join(splittable(pairs.where("pairs > 0")), "token").groupBy("is_row", "id", "size").agg(tokens)
+    spare = F.size("tokens") - F.ceil(MIN_SIMILARITY * F.col("size")).cast("int")
+    return ordered.withColumn("spare", spare).where("spare >= 0")
 
-    # One candidate per band settles most rows, however many near copies share the band. Only the rows
-    # that are left after that meet all candidates of their bands.
-    partners = banded.selectExpr("explode(bands) AS band", "block", "struct(id, members) AS partner")
-    first_partners = partners.groupBy("band", "block").agg(F.min("partner").alias("partner"))
-    settled = scratch.store(_match_bands(unmatched, splittable(first_partners)))
-    rest = _match_bands(unmatched.join(settled, "id", "left_anti"), partners)
-    return matches.unionByName(settled).unionByName(rest)
 
+def _by_size_class(ordered: DataFrame) -> DataFrame:
+    """The first buckets: a candidate's is the power of two of its size, and a row visits those it can match."""
+    lowest, highest = (f"int(log2({size}))" for size in (f"size * {MIN_SIMILARITY}", f"size / {MIN_SIMILARITY}"))
+    classes = F.expr(f"explode(if(is_row, sequence({lowest}, {highest}), array(int(log2(size)))))")
+    return ordered.withColumn("bucket", classes).withColumn("used", F.lit(0))
 
-def _match_subsets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Match through shared subsets, shuffling only fingerprints and sizes.
 
-    Of the candidates with a subset the smallest is the most similar, so the join is many to one. A
-    row's best subset is its whole overlap with that candidate, so the sizes give the exact similarity.
-    """
-    # Size, and a hash to break ties, in one number: Spark aggregates structs only by sorting.
-    smallness = F.shiftleft(F.col("size").cast("bigint"), 32) + F.hash("id")
-    smallest = _subsets(candidates).groupBy(FINGERPRINT).agg(
-        F.min_by("id", smallness).alias("match_id"), F.min("size").alias("match_size")
-    )
-    # Spark estimates the subsets to be no larger than their sets, and would broadcast them too readily.
-    joined = _subsets(rows).join(splittable(smallest).hint("merge"), FINGERPRINT)
-    return _best(joined.selectExpr("id", "shared / (size + match_size - shared) AS similarity", "match_id"))
+def _one_member_further(paths: DataFrame, shared: int) -> DataFrame:
+    """Extend each set's bucket by every token that could be shared member number `shared`.
 
+    `used` counts the tokens up to that one, and `left` those after it.
+    """
+    last = f"least(spare + {shared}, size(tokens))"
+    steps = paths.where(f"used < {last}").withColumn("used", F.expr(f"explode(sequence(used + 1, {last}))"))
+    bucket = "xxhash64(bucket, tokens[used - 1]) AS bucket"
+    return steps.selectExpr("is_row", "id", "size", "spare", "used", "size(tokens) - used AS left", bucket)
 
-def _subsets(sets: DataFrame) -> DataFrame:
-    """A fingerprint of each set and, if it is small, of each subset that lacks up to a quarter."""
-    subsets = sets.selectExpr("id", "block", "members", "size(members) AS size", "size(members) AS omitted")
-    for size_needed in range(4, _LARGEST_LISTED + 1, 4):
-        # Omit a member before the last one omitted, or with -1 no more, so that each subset comes once.
-        may_omit = f"size BETWEEN {size_needed} AND {_LARGEST_LISTED} AND omitted > 0"
-        choices = F.expr(f"explode(sequence(-1, if({may_omit}, omitted - 1, -1)))")
-        remaining = F.expr("if(omitted < 0, members, array_remove(members, members[omitted]))")
-        subsets = subsets.withColumn("omitted", choices).withColumn("members", remaining)
-    return subsets.select("id", "size", F.size("members").alias("shared"), *fingerprint("block", "members"))
 
+def _buckets(entries: DataFrame, shared: int) -> DataFrame:
+    """The buckets with sets of both sides: their `smallest` candidate, and whether each `is_crowded`.
 
-def _with_bands(sets: DataFrame) -> DataFrame:
-    """Add the MinHash `bands`. Two sets share each with a chance of their similarity to the sixth power."""
-    minima = (f"array_min(transform(members, member -> xxhash64(band, {n}, member)))" for n in range(_HASHES_PER_BAND))
-    bands = f"transform(sequence(1, {_BANDS}), band -> xxhash64({', '.join(minima)})) AS bands"
-    return sets.selectExpr("*", bands)
+    It is if a set there has more partners than it could have buckets after splitting.
+    """
+    # Size, and a hash to break ties, in one number: Spark aggregates structs only by sorting.
+    smallness = F.when(~F.col("is_row"), F.shiftleft(F.col("size").cast("bigint"), 32) + F.hash("id"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min_by("id", smallness).alias("smallest"),
+        F.expr("least(count_if(is_row), count_if(NOT is_row)) AS partners"),
+        F.max("spare").alias("spare"),
+    )
+    split_buckets = f"aggregate(sequence(1, {shared + 1}), 1D, (ways, n) -> ways * (spare + n) / n)"
+    is_crowded = f"partners > {_FEW_SETS} AND partners > {split_buckets} AS is_crowded"
+    return buckets.where("partners > 0").selectExpr("bucket", "smallest", is_crowded)
 
 
-def _match_bands(rows: DataFrame, partners: DataFrame) -> DataFrame:
-    """Compare each row exactly with the partners that share a band with it."""
-    pairs = rows.withColumn("band", F.explode("bands")).join(partners, ["band", "block"])
-    similarity = "size(array_intersect(members, partner.members)) / size(array_union(members, partner.members))"
-    return _best(pairs.selectExpr("id", f"{similarity} AS similarity", "partner.id AS match_id"))
+def _pairs(asking: DataFrame, offered: DataFrame, shared: int) -> DataFrame:
+    """The ids of the pairs in a bucket whose remaining members could still make them similar enough."""
+    others = offered.where("id <> smallest").selectExpr("bucket", "id AS match_id", "size AS other", "left AS other_left")
+    most = F.least("left", "other_left") + shared
+    pairs = splittable(asking).join(splittable(others), "bucket")
+    return pairs.where(most >= MIN_SIMILARITY * (F.col("size") + F.col("other") - most)).select("id", "match_id")
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    matching = pairs.where(F.col("similarity") >= MIN_SIMILARITY)
+def _best_matches(pairs: DataFrame, rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Fetch the sets of each distinct pair of ids, and keep every row's most similar match."""
+    others = candidates.selectExpr("id AS match_id", "block", "members AS others")
+    fetched = pairs.distinct().join(rows, "id").join(others, ["match_id", "block"])
+    similarity = F.expr("size(array_intersect(members, others)) / size(array_union(members, others))")
+    matching = fetched.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
     return matching.groupBy("id").agg(F.max(F.struct("similarity", "match_id")).alias("best")).select("id", "best.*")

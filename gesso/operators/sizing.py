@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 # A table below this size is read by a few tasks at most, and none of its keys can overload one.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
+# The setting of this name overrides it for a session. Plans depend on it; results don't.
+SMALL_TABLE_SETTING = "spark.gesso.smallTableBytes"
+_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,7 +15,21 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the table is known to be small. One of unknown size counts as large."""
-    return estimated_bytes(rows) <= SMALL_TABLE_BYTES
+    return estimated_bytes(rows) <= _small_bytes(rows)
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether one task is done with the table sooner than a shuffle of it could be scheduled."""
+    return estimated_bytes(rows) <= _small_bytes(rows) // 8
+
+
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """A tiny table as one partition, which Spark groups and sorts without any shuffle."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
+
+
+def _small_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES)))
 
 
 def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:

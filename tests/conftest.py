@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from gesso.session import start_session
 from gesso.sources.warehouse import Warehouse
 from tests.odd_catalogue import ODD_TABLES
-from tests.support import data_folder, write_inputs
+from tests.support import data_folder, large_table_session, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -50,9 +51,5 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
     """A session that plans as for tables too large to broadcast, in which hot keys are salted."""
-    monkeypatch.setattr("gesso.operators.sizing.SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr("gesso.operators.itemsets.MAX_INLINED_ITEMS", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    return large_table_session(spark)

@@ -8,9 +8,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
+from gesso.operators.sizing import SMALL_TABLE_SETTING
 from gesso.schemas import INPUT_SCHEMAS, PRIMARY_KEYS
 from gesso.sources.warehouse import Warehouse
 
@@ -19,6 +20,15 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def large_table_session(spark: SparkSession) -> SparkSession:
+    """A new session in which no table counts as small and none is broadcast."""
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows under the space-separated column names. A short row leaves its last columns null."""
     return [dict(zip(columns.split(), row)) for row in rows]

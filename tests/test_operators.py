@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gesso.operators import set_similarity
 from gesso.operators.cosine import nearest_neighbours
 from gesso.operators.edit_distance import connect_matches, lowest_match
 from gesso.operators.integrity import broken_keys, orphans
@@ -16,15 +17,18 @@ from gesso.operators.itemsets import keep_items, with_pairs
 from gesso.operators.joins import salted_join, update_matched
 from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first, page, with_place
+from gesso.operators.running import with_earlier
 from gesso.operators.set_similarity import match_similar_sets
+from gesso.operators.sizing import SMALL_TABLE_SETTING
 from gesso.sources.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-@pytest.mark.parametrize("session", ["spark", "as_if_large"])
-def test_numbering_is_gapless_however_positions_are_spread(request, session, partitions):
-    spark = request.getfixturevalue(session)
+@pytest.mark.parametrize("small_bytes", [0, 10_000, 10_000_000])
+def test_numbering_is_gapless_however_positions_are_spread(spark, small_bytes, partitions):
+    spark = spark.newSession()
+    spark.conf.set(SMALL_TABLE_SETTING, small_bytes)
     chance = random.Random(1)
     positions = {-(2**63), 2**63 - 1, *range(16_000, 17_000), *(chance.getrandbits(63) - 2**62 for _ in range(300))}
     keys = [(source, position, tie) for position in positions for source, tie in [(0, 0), (1, 0), (1, 1)]]
@@ -117,10 +121,11 @@ def test_matches_are_connected_directly_or_through_one_row(spark):
     assert edges <= matches and all(reach[one] & reach[other] for one, other in matches)
 
 
-def test_similar_sets_are_found_and_exact(spark):
+@pytest.mark.parametrize(("vocabulary", "sizes", "each"), [(400, [*range(3, 16), 40, 100, 300], 20), (16, range(3, 9), 110)])
+def test_similar_sets_are_found_and_exact(spark, vocabulary, sizes, each):
     chance = random.Random(2)
-    words = [f"word {n}" for n in range(150)]
-    originals = [chance.sample(words, size) for size in [*range(3, 16), 40, 100] for _ in range(20)]
+    words = [f"word {n}" for n in range(vocabulary)]
+    originals = [chance.sample(words, size) for size in sizes for _ in range(each)]
 
     def retouched(members):
         return sorted({*members[chance.randrange(4) :], *chance.sample(words, chance.randrange(3))} or members)
@@ -137,9 +142,38 @@ def test_similar_sets_are_found_and_exact(spark):
 
     assert all(similar[match.id, match.match_id] == match.similarity for match in found)
     assert len({match.id for match in found}) == len(found)
-    matchable = {row for row, _ in similar}
-    missed = matchable - {match.id for match in found}
-    assert all(len(rows[row][2]) >= 9 for row in missed) and len(missed) <= len(matchable) / 100
+    assert {match.id for match in found} == {row for row, _ in similar}
+
+
+def test_near_misses_of_one_block_are_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, compared = random.Random(3), []
+    verify = set_similarity._best_matches
+
+    def count_and_verify(pairs, **sides):
+        compared[-1] += pairs.count()
+        return verify(pairs, **sides)
+
+    def near_misses(count, common):
+        rows = [(n, 0, [*range(8), common, *chance.sample(range(100, 130), 3)]) for n in range(count)]
+        return materialize(spark.createDataFrame(rows, "id bigint, block int, members array<int>"))
+
+    monkeypatch.setattr(set_similarity, "_best_matches", count_and_verify)
+    for count in (500, 2000):
+        compared.append(0)
+        match_similar_sets(near_misses(count, 98), near_misses(count, 99))
+        assert compared[-1] < 40 * count
+
+
+def test_earlier_values_cross_the_blocks_of_a_long_group(spark):
+    chance, expected = random.Random(4), []
+    for group in "ab":
+        latest, total = None, 0
+        for position in sorted({-(2**63), *chance.sample(range(-(2**23), 2**23), 60)}):
+            value = chance.choice([None, None, None, position % 100])
+            expected.append((group, position, value, 2, latest, total))
+            latest, total = latest if value is None else value, total + 2
+    rows = spark.createDataFrame([row[:4] for row in expected], "key string, at bigint, value int, amount int")
+    assert rows_of(with_earlier(rows, "key", "at", latest=["value"], summed=["amount"])) == expected
 
 
 def test_nearest_neighbours_across_blocks(spark):
