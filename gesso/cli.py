@@ -7,17 +7,18 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gesso.plans import lifecycle, repairs
-from gesso.plans.analytics import store_analytics
+from gesso.plans import duplicates, lifecycle, marts, repairs
+from gesso.plans.analytics import reflatten, reflatten_artists
 from gesso.plans.catalogue import Catalogue
+from gesso.plans.deliveries import ingest_deliveries
 from gesso.plans.inserts import CASCADE, apply_inserts
 from gesso.plans.inspection import check_keys, table_summary
-from gesso.plans.marts import publish
 from gesso.queries import all_queries
-from gesso.schemas import FEED_SCHEMAS, TABLE_SCHEMAS
+from gesso.schemas import FEED_SCHEMAS, SOURCE_FIELDS, TABLE_SCHEMAS
 from gesso.session import start_session
+from gesso.sources.csv_files import CsvFormat
 from gesso.sources.files import Location
-from gesso.sources.inputs import read_input
+from gesso.sources.inputs import CsvSources, read_input
 from gesso.sources.warehouse import Warehouse
 from gesso.streaming import feeds
 
@@ -25,7 +26,7 @@ from gesso.streaming import feeds
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Do everything: load the six CSV sources, apply the feeds in FOLDER and check the keys."""
     found = _feeds_in(spark, args.folder)
-    warehouse = lifecycle.run(spark, args.sources, args.warehouse, found, has_row_ids=args.row_ids)
+    warehouse = lifecycle.run(spark, args.sources, args.warehouse, found, _formats(args))
     return table_summary(warehouse.snapshot())
 
 
@@ -60,12 +61,11 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add missed style links, link orphaned paintings, and flatten the result again."""
+    """Add missed style links, link orphaned paintings, and flatten those paintings again."""
     warehouse = Warehouse(spark, args.warehouse)
     with warehouse.change() as change:
-        repairs.link_padded_styles(change)
-        repairs.relink_orphans(change)
-        store_analytics(change)
+        restyled, relinked = repairs.link_padded_styles(change), repairs.relink_orphans(change)
+        reflatten(change, restyled.select("painting_id").union(relinked.select("painting_id")))
     return table_summary(warehouse.snapshot())
 
 
@@ -77,6 +77,32 @@ def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_summary(warehouse.snapshot())
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the folder's artist_inserts.parquet into the artists by name, and show the analytics rows affected."""
+    with Warehouse(spark, args.warehouse).change() as change:
+        corrected = repairs.merge_artists(change, read_input(spark, args.folder, "artist_inserts"))
+        return reflatten_artists(change, corrected)
+
+
+def deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Insert the files in the folder's archive_lines.parquet that aren't loaded yet, and show the load log."""
+    warehouse = Warehouse(spark, args.warehouse)
+    ingest_deliveries(warehouse, read_input(spark, args.folder, "archive_lines"))
+    return warehouse.table("load_log").orderBy("file_name")
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Delete repeated paintings and merge artists who are one person."""
+    with Warehouse(spark, args.warehouse).change() as change:
+        duplicates.purge(change)
+    return table_summary(change)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Enter the tables and marts in DATABASE of Spark's catalog, for all sessions that share it."""
+    return spark.sql(f"SHOW TABLES IN {marts.publish(Warehouse(spark, args.warehouse), args.database)}")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the small folders that many inserts leave, and list the folders that are no longer used."""
     with Warehouse(spark, args.warehouse).change() as change:
@@ -95,9 +121,11 @@ def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query over the warehouse's tables and marts."""
     warehouse = Warehouse(spark, args.warehouse)
+    database = marts.publish(warehouse)
     for name in TABLE_SCHEMAS:
         warehouse.table(name).createOrReplaceTempView(name)
-    publish(warehouse)
+    for name in marts.MARTS:
+        spark.table(f"{database}.{name}").createOrReplaceTempView(name)
     return spark.sql(args.statement)
 
 
@@ -114,9 +142,14 @@ def _feeds_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return found
 
 
+def _formats(args: argparse.Namespace) -> CsvSources:
+    escapes = {name: "\\" if name in args.backslash else '"' for name in SOURCE_FIELDS}
+    return {name: CsvFormat(args.row_ids, escapes[name], name in args.splittable) for name in SOURCE_FIELDS}
+
+
 def _catalogue(spark: SparkSession, args: argparse.Namespace) -> AbstractContextManager[Catalogue]:
     if args.csv or args.row_ids:
-        return lifecycle.csv_catalogue(spark, args.sources, has_row_ids=args.row_ids)
+        return lifecycle.csv_catalogue(spark, args.sources, _formats(args))
     return nullcontext(Catalogue.open(spark, args.sources))
 
 
@@ -137,12 +170,19 @@ def _parser() -> argparse.ArgumentParser:
         loaders[-1].add_argument("--csv", action="store_true", help="the sources are CSV files, not Parquet")
     for loader in loaders:
         loader.add_argument("--row-ids", action="store_true", help="each CSV record starts with its row id")
+        per_source = {"action": "append", "default": [], "choices": list(SOURCE_FIELDS), "metavar": "SOURCE"}
+        loader.add_argument("--backslash", **per_source, help="this CSV source escapes quotes with a backslash")
+        loader.add_argument("--splittable", **per_source, help="this CSV source has no line breaks inside fields")
     add(insert, "folder", "warehouse")
     add(follow, "inbox", "warehouse", "checkpoint").add_argument(
         "--every", help="keep running, with a batch at this interval, such as '5 minutes'"
     )
     add(repair, "warehouse")
     add(correct, "folder", "warehouse")
+    add(merge, "folder", "warehouse")
+    add(deliveries, "folder", "warehouse")
+    add(purge, "warehouse")
+    add(publish, "warehouse", "database")
     add(compact, "warehouse")
     add(check, "warehouse")
     add(sql, "warehouse", "statement")

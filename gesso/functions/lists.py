@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gesso.functions.names import NAME_COLLATION, folded
+from gesso.functions.names import NAME_COLLATION, folded, folded_sql
 
 
 def _without_padding(cell: Column | str) -> Column:
@@ -41,11 +41,13 @@ def lower_value(cell: Column | str) -> Column:
     return F.nullif(F.lower(F.trim(cell)), F.lit(""))
 
 
-def sorted_list(names: Column) -> Column:
-    """An array of names as one text in dictionary order; null for an empty array.
+def sorted_list_sql(names: str) -> str:
+    """SQL that makes an array of names one text in dictionary order; null for an empty array.
 
-    Spellings of one name appear once, as the one lowest by code point.
+    Spellings with the same name key appear once, as the one lowest by code point. The collation only
+    sorts: it would also merge letters that name keys keep apart, such as ø and o.
     """
-    once = F.array_distinct(F.sort_array(names).cast(f"array<string collate {NAME_COLLATION}>"))
-    listed = F.array_join(F.sort_array(once).cast("array<string collate UTF8_BINARY>"), ", ")
-    return F.when(F.size(names) > 1, listed).otherwise(F.get(names, 0))
+    keyed = f"sort_array(transform({names}, name -> struct({folded_sql('name')} AS key, name AS name)))"
+    once = f"transform(array({keyed}), list -> filter(list, (one, at) -> NOT one.key <=> get(list, at - 1).key))[0]"
+    ordered = f"sort_array(transform({once}, one -> struct(one.name COLLATE {NAME_COLLATION}, one.name AS name)))"
+    return f"if(size({names}) > 1, array_join({ordered}.name, ', '), get({names}, 0))"

@@ -10,6 +10,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gesso.functions.literals import sql_string
+
 NAME_COLLATION = "UNICODE_CI_AI"
 
 # The Unicode blocks of combining diacritical marks, as inclusive ranges of code points.
@@ -43,6 +45,12 @@ def folded(text: Column | str) -> Column:
     return F.translate(text, letters + _ACCENTS, plain)
 
 
+def folded_sql(text: str) -> str:
+    """`folded` of an SQL expression, for views."""
+    letters, plain = _folding_table()
+    return f"translate({text}, {sql_string(letters + _ACCENTS)}, {sql_string(plain)})"
+
+
 def name_key(name: Column | str) -> Column:
     """The folded name, for joining and grouping.
 

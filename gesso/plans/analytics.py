@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gesso.functions.hashing import FINGERPRINT, fingerprint
 from gesso.operators.joins import HotKeys, narrowed
-from gesso.schemas import PRIMARY_KEYS, TABLE_SCHEMAS
+from gesso.schemas import ANALYTICS_KEY, PRIMARY_KEYS, TABLE_SCHEMAS
+from gesso.sources.scratch import materialize
 from gesso.sources.warehouse import Change
 
 ANALYTICS_COLUMNS = TABLE_SCHEMAS["analytics"].fieldNames()
@@ -60,10 +61,31 @@ def store_analytics(change: Change) -> DataFrame:
 
 def append_analytics(change: Change) -> DataFrame:
     """Append the analytics rows of the paintings that this change has added."""
-    paintings = change.added("paintings")
+    return _append_flattened(change, change.added("paintings"), change.added("painting_styles"))
+
+
+def reflatten(change: Change, painting_ids: DataFrame) -> DataFrame:
+    """Bring the analytics rows of some paintings into line with the operational tables, and return them.
+
+    `painting_ids` is a stored table of that one column. A painting that was deleted loses its rows.
+    """
+    change.delete("analytics", painting_ids)
+    chosen = (change.table(name).join(painting_ids, "painting_id", "semi") for name in ("paintings", "painting_styles"))
+    return _append_flattened(change, *chosen)
+
+
+def reflatten_artists(change: Change, artist_ids: DataFrame) -> DataFrame:
+    """Like `reflatten`, for all paintings of some artists. Returns the `differences` in the analytics table."""
+    painted = change.table("paintings").join(artist_ids, "artist_id", "semi")
+    painting_ids = materialize(painted.select("painting_id"))
+    before = change.table("analytics").join(painting_ids, "painting_id", "semi")
+    return differences(before, reflatten(change, painting_ids))
+
+
+def _append_flattened(change: Change, paintings: DataFrame, painting_styles: DataFrame) -> DataFrame:
     rows = flatten(
         paintings=paintings,
-        painting_styles=change.added("painting_styles"),
+        painting_styles=painting_styles,
         styles=change.table("styles"),
         artists=narrowed(change.table("artists"), paintings, "artist_id"),
         movements=change.table("movements"),
@@ -73,6 +95,15 @@ def append_analytics(change: Change) -> DataFrame:
     return change.append("analytics", rows)
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The analytics rows that were added, removed or updated, as the column `change` says. Removed ones are as before."""
+    key, row = F.struct(*ANALYTICS_KEY).alias("key"), F.struct(*ANALYTICS_COLUMNS)
+    both = before.select(key, row.alias("old")).join(after.select(key, row.alias("new")), "key", "full")
+    kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'updated' END AS change"
+    differing = both.where("old IS DISTINCT FROM new").selectExpr(kind, "coalesce(new, old) AS row")
+    return differing.select("change", "row.*")
+
+
 def drift(maintained: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The paintings whose rows differ between two analytics tables, be it only in case or spaces.
 

@@ -17,13 +17,16 @@ from gesso.operators.joins import splittable, union_all
 from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first
 from gesso.schemas import ARTIST_NUMBER_FIELDS, INSTITUTION, MOVEMENT, STYLE, Dimension
+from gesso.session import in_parallel
 from gesso.sources.inputs import read_input
 from gesso.sources.scratch import materialize
 
-PAINTING_SOURCES = ("gallery", "archive", "insert")
+PAINTING_SOURCES = ("gallery", "archive", "insert", "delivery")
+# The tables of accepted paintings, and the source that each stands for.
+PAINTING_HISTORIES = {"painting_inserts": "insert", "delivered_inserts": "delivery"}
 PAINTING_ORDER = ("source_no", "row_id")
 
-_ARCHIVE_RENAMES = {"author_name": "artist_name", "art_movement": "movement", "tag": "tags"}
+ARCHIVE_RENAMES = {"author_name": "artist_name", "art_movement": "movement", "tag": "tags"}
 
 
 def with_artist_key(rows: DataFrame) -> DataFrame:
@@ -33,8 +36,9 @@ def with_artist_key(rows: DataFrame) -> DataFrame:
 
 def as_paintings(rows: DataFrame, source: str) -> DataFrame:
     """One source's rows under the common column names, with the source and the painter's name key."""
-    renamed = with_artist_key(rows.withColumnsRenamed({**_ARCHIVE_RENAMES, "seq": "row_id"}))
-    return renamed.withColumns({"source": F.lit(source), "source_no": F.lit(PAINTING_SOURCES.index(source))})
+    renamed = rows.withColumnsRenamed({**ARCHIVE_RENAMES, "seq": "row_id"})
+    keyed = renamed if "artist_key" in renamed.columns else with_artist_key(renamed)
+    return keyed.withColumns({"source": F.lit(source), "source_no": F.lit(PAINTING_SOURCES.index(source))})
 
 
 class Catalogue:
@@ -88,13 +92,21 @@ class Catalogue:
     @cached_property
     def artist_style_counts(self) -> DataFrame:
         """The `count` of paintings per `artist_key` and `style_key`: few rows even for a prolific painter."""
-        return self.styled_paintings.groupBy("artist_key", STYLE.key).count()
+        cells = with_name_keys(self.counts_per_spelling(STYLE.cell), STYLE)
+        return cells.groupBy("artist_key", STYLE.key).agg(F.sum("count").alias("count"))
 
     @cached_property
     def memberships(self) -> DataFrame:
         """A row per artist and institution linked to them."""
         return with_name_keys(self.artists, INSTITUTION).join(splittable(self.names(INSTITUTION)), INSTITUTION.key)
 
+    def counts_per_spelling(self, *columns: str) -> DataFrame:
+        """The `count` of paintings by those columns and the painter's name as written, with its `artist_key`.
+
+        Counting first leaves far fewer names to fold than there are paintings.
+        """
+        return with_artist_key(self.paintings.groupBy("artist_name", *columns).count())
+
     def names(self, dimension: Dimension) -> DataFrame:
         """The dimension's names with their keys and first mentions."""
         if dimension is STYLE:
@@ -141,19 +153,46 @@ class Catalogue:
 
     def with_movement_years(self, movements: DataFrame) -> DataFrame:
         """Add `period_start` and `period_end`, the range of years on the paintings of its artists."""
-        spans = self.with_artist(_year_spans(self.paintings, "artist_key"), MOVEMENT.key)
+        spans = self.with_artist(with_artist_key(_year_spans(self.paintings, "artist_name")), MOVEMENT.key)
         periods = _merge_spans(spans, MOVEMENT.key, "period_start", "period_end")
         return movements.join(periods, MOVEMENT.key, "left")
 
 
+class StoredCatalogue(Catalogue):
+    """A catalogue whose artists and paintings have been worked out already, so that no plan repeats that."""
+
+    def __init__(self, sources: Catalogue, artists: DataFrame, paintings: DataFrame):
+        super().__init__(sources.read)
+        self.artists, self.paintings = artists, paintings
+
+
+class CondensedCatalogue(StoredCatalogue):
+    """A catalogue for counting by painter and style, from a single scan of each source.
+
+    Artists keep the given columns. Paintings with the same painter and style cell share one row.
+    """
+
+    def __init__(self, sources: Catalogue, *artist_columns: str):
+        artists = sources.artists.select("artist_key", "artist_id", *artist_columns)
+        cells = sources.paintings.groupBy("artist_name", STYLE.cell, "source_no").agg(
+            F.min("row_id").alias("row_id"), F.count("*").alias("count")
+        )
+        stores = (partial(materialize, rows) for rows in (artists, with_artist_key(cells)))
+        super().__init__(sources, *in_parallel(artists.sparkSession, *stores))
+
+    def counts_per_spelling(self, *columns: str) -> DataFrame:
+        return self.paintings.select("artist_name", "artist_key", *columns, "count")
+
+
 class RefreshedCatalogue(Catalogue):
     """The catalogue with the accepted inserts, each `seq` once, as further rows of the sources."""
 
-    def __init__(self, sources: Catalogue, artist_inserts: DataFrame, painting_inserts: DataFrame):
+    def __init__(self, sources: Catalogue, accepted: Callable[[str], DataFrame]):
         super().__init__(sources.read)
         last_row_id = self.read("raw_artists").agg(F.max("row_id")).first()[0] or 0
-        self._artist_inserts = materialize(number_rows(artist_inserts, "row_id", ["seq"], after=last_row_id))
-        self._painting_inserts = painting_inserts
+        numbered = number_rows(accepted("artist_inserts"), "row_id", ["seq"], after=last_row_id)
+        self._artist_inserts = materialize(numbered)
+        self._inserted_paintings = [as_paintings(accepted(name), source) for name, source in PAINTING_HISTORIES.items()]
 
     @cached_property
     def artist_rows(self) -> DataFrame:
@@ -163,7 +202,7 @@ class RefreshedCatalogue(Catalogue):
 
     @cached_property
     def paintings(self) -> DataFrame:
-        return union_all([self.gallery, self.archive, as_paintings(self._painting_inserts, "insert")])
+        return union_all([self.gallery, self.archive, *self._inserted_paintings])
 
 
 def _year_spans(paintings: DataFrame, group: str) -> DataFrame:

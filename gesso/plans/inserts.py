@@ -16,8 +16,9 @@ from gesso.operators.dimensions import distinct_names, keyed, link, number_names
 from gesso.operators.joins import HotKeys, narrowed, union_all
 from gesso.operators.numbering import number_rows
 from gesso.operators.ranking import keep_first
+from gesso.operators.sizing import gathered_if_tiny
 from gesso.plans.analytics import append_analytics
-from gesso.plans.catalogue import as_paintings, with_artist_key
+from gesso.plans.catalogue import PAINTING_HISTORIES, as_paintings
 from gesso.schemas import INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.session import in_parallel
 from gesso.sources.scratch import Scratch
@@ -43,23 +44,43 @@ def apply_inserts(warehouse: Warehouse, feeds: Mapping[str, DataFrame], steps: S
 
 
 def accept(change: Change, feeds: Mapping[str, DataFrame]) -> None:
-    """Append each feed's rows to its history, except those whose `seq` is there already."""
+    """Append each feed's rows to its history, except those whose `seq` is there already.
+
+    Only the batch's own range of `seq` is read from the history, and nothing if the batch lies beyond it.
+    """
 
     def accept_feed(name: str, rows: DataFrame) -> None:
-        taken = narrowed(change.table(name).select("seq"), rows, "seq")
-        change.append(name, rows.dropDuplicates(["seq"]).join(taken, "seq", "left_anti"))
+        rows = gathered_if_tiny(rows)
+        fresh = rows.dropDuplicates(["seq"])
+        if change.has_rows(name):
+            lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
+            if lowest is None:
+                return
+            if lowest <= change.last_id(name):
+                taken = change.table(name).select("seq").where(F.col("seq").between(lowest, highest))
+                fresh = fresh.join(narrowed(taken, rows, "seq"), "seq", "left_anti")
+        change.append(name, fresh)
 
     in_parallel(change.spark, *(partial(accept_feed, name, rows) for name, rows in feeds.items()))
 
 
 def extend_catalogue(change: Change) -> None:
-    """The step that adds a batch to the seven operational tables."""
+    """The step that adds a batch to the seven operational tables. Those that it brings nothing for are skipped."""
     with Scratch(change.spark, "arrivals") as scratch:
-        arrivals = scratch.store(arriving_artists(change))
-        jobs = [partial(add_artists, change, arrivals), partial(add_links, change, INSTITUTION, arrivals)]
-        if change.has_added("painting_inserts"):
-            painters = _stored_painters(change).unionByName(arrivals.select("artist_key", "artist_id"))
-            jobs.append(partial(_add_paintings, change, painters))
+        painters = scratch.store(stored_painters(change)) if _has_paintings(change) else None
+        counts = {name: F.count(name) for name in ("artist_id", MOVEMENT.cell, INSTITUTION.cell)}
+        arrivals, brought = scratch.measure(arriving_artists(change, painters), **counts)
+        arrivals = gathered_if_tiny(arrivals)
+
+        jobs = []
+        if brought[MOVEMENT.cell]:
+            jobs.append(partial(add_artists, change, arrivals))
+        elif brought["artist_id"]:
+            jobs.append(partial(change.append, "artists", arrivals))
+        if brought[INSTITUTION.cell]:
+            jobs.append(partial(add_links, change, INSTITUTION, arrivals))
+        if painters is not None:
+            jobs.append(partial(_add_paintings, change, painters.union(arrivals.select(*painters.columns))))
         in_parallel(change.spark, *jobs)
 
 
@@ -72,24 +93,25 @@ def extend_analytics(change: Change) -> None:
 CASCADE = (extend_catalogue, extend_analytics)
 
 
-def arriving_artists(change: Change) -> DataFrame:
+def arriving_artists(change: Change, painters: DataFrame | None = None) -> DataFrame:
     """The artists that a batch creates, with their ids and `seq`.
 
     Every submitted artist is one, whatever their name. A painting infers one more from its own fields
-    if it is the first to bring its painter's name, ahead of every stored and submitted artist.
+    if it is the first to bring its painter's name, ahead of every stored and submitted artist. A batch
+    with paintings needs its `stored_painters` as `painters`.
     """
-    arrivals = with_artist_key(change.added("artist_inserts")).withColumn("inferred", F.lit(False))
+    arrivals = gathered_if_tiny(change.added("artist_inserts")).withColumn("inferred", F.lit(False))
     order = ["seq", "inferred"]
-    if change.has_added("painting_inserts"):
+    if painters is not None:
         signed = _batch_paintings(change).where("artist_name IS NOT NULL")
         proposed = signed.withColumn("year", known_year("date_year")).selectExpr(
             "row_id AS seq", "true AS inferred", "artist_key", "artist_name", "nationality", "movement",
             "painting_school", "style AS styles", "year AS first_year", "year AS last_year",
         )
         # Stored artists have no `seq` here, which sorts them first.
-        bearers = union_all([_stored_painters(change).select("artist_key"), arrivals, proposed])
+        bearers = gathered_if_tiny(union_all([painters.select("artist_key"), arrivals, proposed]))
         arrivals = arrivals.unionByName(keep_first(bearers, ["artist_key"], order).where("inferred"))
-    return number_rows(arrivals, "artist_id", order, after=change.last_id("artists"))
+    return number_rows(gathered_if_tiny(arrivals), "artist_id", order, after=change.last_id("artists"))
 
 
 def arriving_paintings(change: Change) -> DataFrame:
@@ -122,20 +144,26 @@ def oldest_per_name(artists: DataFrame) -> DataFrame:
     return artists.groupBy("artist_key").agg(F.min("artist_id").alias("artist_id"))
 
 
-def _batch_paintings(change: Change) -> DataFrame:
-    return as_paintings(change.added("painting_inserts"), "insert")
+def stored_painters(change: Change) -> DataFrame:
+    """The `artist_key` and `artist_id` of the stored artists whom paintings of the batch name."""
+    named = _batch_paintings(change).select("artist_key").distinct()
+    return change.table("artists").select("artist_key", "artist_id").join(named, "artist_key", "left_semi")
 
 
-def _stored_painters(change: Change) -> DataFrame:
-    """The stored artists whom paintings of the batch may name."""
-    stored = with_artist_key(change.table("artists")).select("artist_key", "artist_id")
-    return narrowed(stored, _batch_paintings(change), "artist_key")
+def _has_paintings(change: Change) -> bool:
+    return any(map(change.has_added, PAINTING_HISTORIES))
+
+
+def _batch_paintings(change: Change) -> DataFrame:
+    """The paintings that this change has accepted, which come either from the feed or from deliveries."""
+    history = max(PAINTING_HISTORIES, key=change.has_added)
+    return as_paintings(gathered_if_tiny(change.added(history)), PAINTING_HISTORIES[history])
 
 
 def _add_paintings(change: Change, painters: DataFrame) -> None:
     batch = _batch_paintings(change)
     prolific = HotKeys(batch, ["artist_key"], "row_id")
-    attributed = prolific.join(arriving_paintings(change), oldest_per_name(painters), "left")
+    attributed = prolific.join(arriving_paintings(change), oldest_per_name(gathered_if_tiny(painters)), "left")
     paintings, styles = in_parallel(
         change.spark,
         partial(change.append, "paintings", attributed),

@@ -89,3 +89,10 @@ def first_and_newest_rows(tables: Snapshot, first: int = 100, newest: int = 5) -
         )
 
     return union_labelled("table_name", {table: both_ends(table, key) for table, key in PRIMARY_KEYS.items()})
+
+
+def first_and_newest_analytics(tables: Snapshot, first: int = 20, newest: int = 5) -> DataFrame:
+    """The lowest and the highest rows of the analytics table by its key, with names in code point order."""
+    rows = tables.table("analytics")
+    backwards = [F.desc(part) for part in ANALYTICS_KEY]
+    return union_labelled("side", {"first": page(rows, ANALYTICS_KEY, first), "newest": page(rows, backwards, newest)})

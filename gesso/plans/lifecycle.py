@@ -11,16 +11,16 @@ from gesso.plans.inserts import CASCADE, apply_inserts
 from gesso.plans.inspection import check_keys
 from gesso.plans.marts import publish
 from gesso.plans.operational import store_operational_tables
-from gesso.sources.inputs import import_sources
+from gesso.sources.inputs import ALL_WITH_ROW_IDS, CsvSources, import_sources
 from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Warehouse
 
 
 @contextmanager
-def csv_catalogue(spark: SparkSession, folder: str, *, has_row_ids: bool = True) -> Iterator[Catalogue]:
-    """The catalogue of six CSV sources, over staging tables that last for the `with` block."""
+def csv_catalogue(spark: SparkSession, folder: str, formats: CsvSources = ALL_WITH_ROW_IDS) -> Iterator[Catalogue]:
+    """The catalogue of CSV sources, over staging tables that last for the `with` block."""
     with Scratch(spark, "staging") as staging:
-        import_sources(spark, folder, staging.path, has_row_ids=has_row_ids)
+        import_sources(spark, folder, staging.path, formats)
         yield Catalogue.open(spark, staging.path)
 
 
@@ -44,8 +44,7 @@ def refresh(warehouse: Warehouse, catalogue: Catalogue) -> None:
     Repairs aren't part of the sources, so apply them again afterwards.
     """
     with warehouse.change() as change:
-        inserts = change.table("artist_inserts"), change.table("painting_inserts")
-        store_operational_tables(change, RefreshedCatalogue(catalogue, *inserts))
+        store_operational_tables(change, RefreshedCatalogue(catalogue, change.table))
         store_analytics(change)
 
 
@@ -54,13 +53,12 @@ def run(
     sources: str,
     location: str,
     feeds: Mapping[str, DataFrame] | None = None,
-    *,
-    has_row_ids: bool = True,
+    formats: CsvSources = ALL_WITH_ROW_IDS,
 ) -> Warehouse:
     """Run everything: load the CSV `sources` into a warehouse at `location`, apply the insert feeds,
-    check the keys and publish the marts as views."""
+    check the keys and publish the tables and marts in the warehouse's `database`."""
     warehouse = Warehouse(spark, location)
-    with csv_catalogue(spark, sources, has_row_ids=has_row_ids) as catalogue:
+    with csv_catalogue(spark, sources, formats) as catalogue:
         build(warehouse, catalogue)
     apply_inserts(warehouse, feeds or {}, CASCADE)
     check_keys(warehouse.snapshot())

@@ -1,19 +1,23 @@
 """The seven marts over the analytics table.
 
-Six of them rank counts. Counting and ranking are kept apart, so that a report can rank counts that
-it took straight from the sources, without an analytics table.
+Six of them rank counts. They are published as SQL views, and a report can also rank counts that it
+took straight from the sources, without an analytics table.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gesso.functions.lists import sorted_list
-from gesso.functions.names import name_key, name_order
-from gesso.operators.ranking import with_place, with_place_in_group
+from gesso.functions.lists import sorted_list_sql
+from gesso.functions.names import NAME_COLLATION, folded_sql
+from gesso.operators.ranking import page, with_place, with_place_in_group
+from gesso.schemas import PRIMARY_KEYS
 from gesso.sources.warehouse import Warehouse
 
+PUBLISHED_TABLES = (*PRIMARY_KEYS, "analytics")
+
 _PAINTING_COLUMNS = (
     "painting_id", "artist", "gender", "birth_year", "nationality", "citizenship", "movement",
     "earliest_year_of_movement", "movement_origin",
@@ -22,20 +26,69 @@ _LISTED_COLUMNS = ("institution", "institution_location", "style", "style_origin
 GROUPED_COLUMNS = (*_PAINTING_COLUMNS, *(f"{name}s" for name in _LISTED_COLUMNS), "tags_of_painting")
 
 
-def list_values(rows: DataFrame, key: str, listed: Sequence[str]) -> DataFrame:
-    """One row per `key`, with each `listed` column as a sorted list under its plural name.
+class CountingMart(NamedTuple):
+    """The `amount` for each combination of the columns `names`, with its `place` in `group` or among all.
 
-    The other columns must be the same in all rows of a key. They are carried along rather than grouped
-    by, so Spark can leave out those that a reader doesn't ask for.
+    A single name counts distinct paintings. Pairs count analytics rows, leaving out a movement with the
+    style of the same name, which says nothing new.
     """
-    carried = (F.first(name).alias(name) for name in rows.drop(key, *listed).columns)
-    collected = rows.groupBy(key).agg(*carried, *(F.collect_set(name).alias(name) for name in listed))
-    return collected.withColumns({f"{name}s": sorted_list(F.col(name)) for name in listed}).drop(*listed)
 
+    names: tuple[str, ...]
+    group: str | None = None
+    ascending: bool = False
+
+    @property
+    def order(self) -> list[str]:
+        """The total order of presentation, as SQL: by group, then by place, then by name."""
+        ranking = [*([self.group] if self.group else []), "place", *(name for name in self.names if name != self.group)]
+        keys = ([name] if name == "place" else [f"{name} COLLATE {NAME_COLLATION}", name] for name in ranking)
+        return [key for pair in keys for key in pair]
+
+    def present(self, counts: DataFrame) -> DataFrame:
+        """Rank and sort a table of the mart's names and amounts."""
+        counts = counts.select(*self.names, "amount")
+        if self.group:
+            ranked = with_place_in_group(counts, self.group, "amount")
+        else:
+            ranked = with_place(counts, "amount", ascending=self.ascending)
+        return ranked.orderBy(*map(F.expr, self.order))
+
+    def opening_rows(self, ranked: DataFrame, count: int) -> DataFrame:
+        """The first rows of the mart as it is presented, numbered in `row_no`."""
+        return page(ranked, list(map(F.expr, self.order)), count)
+
+    def statement(self, analytics: str) -> str:
+        """The mart as a query on the named table. Overall places are ranked per distinct amount, as in `with_place`."""
+        names, wanted = ", ".join(self.names), " AND ".join(f"{name} IS NOT NULL" for name in self.names)
+        rows = analytics if len(self.names) > 1 else f"(SELECT DISTINCT painting_id, {names} FROM {analytics})"
+        counts = f"SELECT {names}, count(*) AS amount FROM {rows} WHERE {wanted} GROUP BY {names}"
+        if {"movement", "style"} == set(self.names):
+            # Testing aggregates keeps the folding above the count, where few rows are left.
+            counts += f" HAVING {folded_sql('movement')} <> {folded_sql('if(count(*) > 0, style, NULL)')}"
+        order = "amount" if self.ascending else "amount DESC"
+        if self.group:
+            ranked = f"bigint(rank() OVER (PARTITION BY {self.group} ORDER BY {order})) AS place FROM counts"
+        else:
+            places = f"sum(count(*)) OVER (ORDER BY {order}) - count(*) + 1 AS place FROM counts GROUP BY amount"
+            ranked = f"place FROM counts JOIN (SELECT amount, {places}) places USING (amount)"
+        hint = "" if self.group else "/*+ BROADCAST(places) */"
+        return f"WITH counts AS ({counts}) SELECT {hint} {names}, amount, {ranked} ORDER BY {', '.join(self.order)}"
+
+
+COUNTING_MARTS = {
+    "styles_per_institution": CountingMart(("institution", "style"), group="institution"),
+    "styles_per_movement": CountingMart(("movement", "style"), group="movement"),
+    "movements_per_style": CountingMart(("movement", "style"), group="style"),
+    "movement_style_pairs": CountingMart(("style", "movement")),
+    "paintings_per_artist": CountingMart(("artist",)),
+    "paintings_per_movement": CountingMart(("movement",), ascending=True),
+}
+MARTS = ("grouped_paintings", *COUNTING_MARTS)
 
-def group_paintings(analytics: DataFrame) -> DataFrame:
-    """One row per painting, with its institutions, styles and their origins as four sorted lists."""
-    return list_values(analytics, "painting_id", _LISTED_COLUMNS).select(*GROUPED_COLUMNS)
+
+def list_values(rows: DataFrame, key: str, listed: Sequence[str]) -> DataFrame:
+    """One row per `key`, with each `listed` column as a sorted list under its plural name."""
+    return rows.groupBy(key).agg(*(F.expr(_list_of(name)) for name in listed))
 
 
 def count_rows(analytics: DataFrame, *names: str) -> DataFrame:
@@ -44,49 +97,31 @@ def count_rows(analytics: DataFrame, *names: str) -> DataFrame:
     return present.groupBy(*names).agg(F.count("*").alias("amount"))
 
 
-def count_paintings(analytics: DataFrame, name: str) -> DataFrame:
-    """The `amount` of distinct paintings for each non-null value of a column."""
-    return count_rows(analytics.select("painting_id", name).distinct(), name)
-
-
-def without_namesakes(pairs: DataFrame) -> DataFrame:
-    """Drop the pairs of a movement and the style of the same name, which say nothing new."""
-    return pairs.where(name_key("movement") != name_key("style"))
-
-
-def rank_within(counts: DataFrame, group: str, member: str) -> DataFrame:
-    """Counts with their `place` in the group, presented by group and then by amount descending."""
-    ranked = with_place_in_group(counts, group, "amount")
-    return ranked.orderBy(name_order(group), group, "place", name_order(member))
+def publish(warehouse: Warehouse, database: str | None = None) -> str:
+    """Enter the eight tables and the seven marts in a database of Spark's catalog, and return its name.
 
+    Every session on that catalog can read them by name. The marts are views and store nothing.
+    """
+    database = database or warehouse.database
+    warehouse.register(PUBLISHED_TABLES, database)
+    statements = {name: mart.statement for name, mart in COUNTING_MARTS.items()} | {"grouped_paintings": _grouped}
+    for name, statement in statements.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {statement(f'{database}.analytics')}")
+    return database
 
-def rank_overall(counts: DataFrame, *, ascending: bool = False) -> DataFrame:
-    """Counts with their `place` among all, presented in that order."""
-    names = [name for name in counts.columns if name != "amount"]
-    return with_place(counts, "amount", ascending=ascending).orderBy("place", *map(name_order, names))
 
+def catch_up(reader: SparkSession, database: str) -> None:
+    """Let a session see what others have changed since it first read a published table, whose files Spark remembers."""
+    for name in PUBLISHED_TABLES:
+        reader.catalog.refreshTable(f"{database}.{name}")
 
-def define_marts(analytics: DataFrame) -> dict[str, DataFrame]:
-    """All seven marts by name."""
-    institution_styles = count_rows(analytics, "institution", "style")
-    movement_styles = without_namesakes(count_rows(analytics, "movement", "style"))
-    return {
-        "grouped_paintings": group_paintings(analytics),
-        "styles_per_institution": rank_within(institution_styles, "institution", "style"),
-        "styles_per_movement": rank_within(movement_styles, "movement", "style"),
-        "movements_per_style": rank_within(movement_styles, "style", "movement"),
-        "movement_style_pairs": rank_overall(movement_styles.select("style", "movement", "amount")),
-        "paintings_per_artist": rank_overall(count_paintings(analytics, "artist")),
-        "paintings_per_movement": rank_overall(count_paintings(analytics, "movement"), ascending=True),
-    }
 
+def _list_of(name: str) -> str:
+    return f"{sorted_list_sql(f'collect_set({name})')} AS {name}s"
 
-def publish(warehouse: Warehouse) -> list[str]:
-    """Create or replace the marts as views of this session, and return their names.
 
-    The views store nothing: each read sees the analytics table as it is then.
-    """
-    marts = define_marts(warehouse.register("analytics"))
-    for name, mart in marts.items():
-        mart.createOrReplaceTempView(name)
-    return list(marts)
+def _grouped(analytics: str) -> str:
+    """One row per painting. Its own columns are carried along rather than grouped by, so Spark can prune them."""
+    columns = {name: f"first({name}) AS {name}" for name in GROUPED_COLUMNS}
+    columns |= {"painting_id": "painting_id", **{f"{name}s": _list_of(name) for name in _LISTED_COLUMNS}}
+    return f"SELECT {', '.join(columns.values())} FROM {analytics} GROUP BY painting_id"

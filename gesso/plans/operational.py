@@ -3,13 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gesso.operators.dimensions import link
 from gesso.operators.joins import HotKeys
 from gesso.operators.sizing import is_small
-from gesso.plans.catalogue import PAINTING_ORDER, Catalogue
+from gesso.plans.catalogue import PAINTING_ORDER, Catalogue, StoredCatalogue
 from gesso.schemas import INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.session import in_parallel
+from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Change
 
 
@@ -35,24 +37,26 @@ def attributed_paintings(catalogue: Catalogue) -> DataFrame:
 def store_operational_tables(change: Change, catalogue: Catalogue) -> None:
     """Replace all seven tables, writing each once and in its final form.
 
-    A dimension is stored before the table that refers to it, so that Spark plans that join knowing
-    the dimension's size.
+    The artists are de-duplicated once and the paintings numbered once; everything else derives from
+    those two as stored. A dimension is stored before the table that refers to it, so that Spark plans
+    that join knowing the dimension's size.
     """
-
-    def store_dimension(dimension: Dimension) -> DataFrame:
-        return change.replace(dimension.table, catalogue.enriched_dimension(dimension))
-
-    def store_paintings() -> DataFrame:
-        return change.replace("paintings", attributed_paintings(catalogue))
-
-    def store_painting_side() -> None:
-        paintings, styles = in_parallel(change.spark, store_paintings, partial(store_dimension, STYLE))
-        change.replace("painting_styles", link(paintings, styles, STYLE))
-
-    def store_movement_side() -> None:
-        change.replace("artists", link(catalogue.artists, store_dimension(MOVEMENT), MOVEMENT))
-
-    def store_institution_side() -> None:
-        change.replace("artist_institutions", link(catalogue.artists, store_dimension(INSTITUTION), INSTITUTION))
-
-    in_parallel(change.spark, store_painting_side, store_movement_side, store_institution_side)
+    with Scratch(change.spark, "artists") as scratch:
+        artists = scratch.store(catalogue.artists)
+        sources = StoredCatalogue(catalogue, artists, catalogue.paintings)
+
+        def store_linked(origin: Catalogue, dimension: Dimension, owners: DataFrame) -> None:
+            table = change.replace(dimension.table, origin.enriched_dimension(dimension))
+            change.replace(dimension.link_table or "artists", link(owners, table, dimension))
+
+        def store_painting_side() -> None:
+            paintings = change.replace("paintings", attributed_paintings(sources))
+            in_id_order = paintings.withColumns({"source_no": F.lit(0), "row_id": F.col("painting_id")})
+            stored = StoredCatalogue(catalogue, artists, in_id_order)
+            in_parallel(
+                change.spark,
+                partial(store_linked, stored, STYLE, paintings),
+                partial(store_linked, stored, MOVEMENT, artists),
+            )
+
+        in_parallel(change.spark, store_painting_side, partial(store_linked, sources, INSTITUTION, artists))

@@ -1,6 +1,7 @@
 """Corrections to stored rows, for what the bulk rules and the append-only inserts leave undone.
 
-Each job may be run again: a second run finds nothing left to alter.
+Each job works out what really differs and rewrites only the files that hold such rows. A second run
+therefore writes nothing.
 """
 
 from functools import partial
@@ -10,19 +11,20 @@ from pyspark.sql import functions as F
 
 from gesso.functions.lists import item_keys
 from gesso.functions.names import name_key
-from gesso.operators.dimensions import keyed
-from gesso.operators.joins import salted_join, update_matched
+from gesso.operators.dimensions import keyed, link
+from gesso.operators.joins import salted_join, union_all, update_matched
 from gesso.operators.numbering import number_rows
 from gesso.plans.catalogue import with_artist_key
-from gesso.plans.inserts import oldest_per_name
-from gesso.schemas import ARTIST_FEED_FIELDS, DIMENSIONS, STYLE, Dimension
+from gesso.plans.inserts import extend_dimension, oldest_per_name
+from gesso.schemas import ARTIST_FEED_FIELDS, DIMENSIONS, INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.session import in_parallel
+from gesso.sources.scratch import Scratch, materialize
 from gesso.sources.warehouse import Change
 
 # The analytics column that shows each dimension's origin.
 ORIGIN_COLUMNS = {"movement": "movement_origin", "institution": "institution_location", "style": "style_origin"}
 
-_UPDATED_FIELDS = tuple(name for name in ARTIST_FEED_FIELDS if name != "artist_name")
+MERGED_FIELDS = tuple(name for name in ARTIST_FEED_FIELDS if name != "artist_name")
 
 
 def link_padded_styles(change: Change) -> DataFrame:
@@ -38,56 +40,99 @@ def link_padded_styles(change: Change) -> DataFrame:
 def relink_orphans(change: Change) -> DataFrame:
     """Give each painting without an artist the oldest artist who by now bears its painter's name.
 
-    Only the orphans are joined; all other rows are copied as they are.
+    Returns the `painting_id` and `artist_id` of the new links.
     """
-    paintings = change.table("paintings")
-    painters = oldest_per_name(with_artist_key(change.table("artists")))
-    unlinked = with_artist_key(paintings.where("artist_id IS NULL").drop("artist_id"))
-    relinked = salted_join(unlinked, painters, ["artist_key"], "left", row_id="painting_id")
-    linked = paintings.where("artist_id IS NOT NULL")
-    return change.replace("paintings", linked.unionByName(relinked.drop("artist_key")))
+    orphans = with_artist_key(change.table("paintings").where("artist_id IS NULL").drop("artist_id"))
+    painters = oldest_per_name(change.table("artists"))
+    found = salted_join(orphans, painters, ["artist_key"], "inner", row_id="painting_id")
+    links = materialize(found.select("painting_id", "artist_id"))
+    change.update("paintings", links, "painting_id")
+    return links
 
 
 def merge_artists(change: Change, records: DataFrame) -> DataFrame:
     """Merge feed records into the artists by name, instead of adding known painters a second time.
 
     Each field takes the latest non-null value submitted for the name. Unknown names become artists.
-    Only the artists' own fields are merged; their links to movements and institutions stay as they are.
+    A submitted movement or list of schools replaces the artist's links, with names found or created as
+    on insert. Returns the `artist_id` of every artist whose fields or links have changed.
     """
-    latest = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, seq)) AS {name}") for name in _UPDATED_FIELDS)
-    named = with_artist_key(records).where("artist_name IS NOT NULL")
-    updates = named.groupBy("artist_key").agg(
-        F.min("seq").alias("seq"), F.min_by("artist_name", "seq").alias("artist_name"), *latest
-    )
-    stored = with_artist_key(change.table("artists"))
-    submitted = updates.select("artist_key", F.struct(*_UPDATED_FIELDS).alias("submitted"))
-    updated = salted_join(stored, submitted, ["artist_key"], "left", row_id="artist_id").withColumns(
-        {name: F.coalesce(f"submitted.{name}", name) for name in _UPDATED_FIELDS}
+    with Scratch(change.spark, "merge") as scratch:
+        latest = scratch.store(_latest_values(records))
+        movements, institutions = in_parallel(
+            change.spark, *(partial(extend_dimension, change, d, latest, f"{d.kind}_seq") for d in (MOVEMENT, INSTITUTION))
+        )
+        submitted, stored = link(latest, movements, MOVEMENT), change.table("artists")
+
+        fields = (*MERGED_FIELDS, MOVEMENT.id)
+        offers = submitted.select("artist_key", F.struct(*fields).alias("offered"))
+        matched = salted_join(stored, offers, ["artist_key"], "inner", row_id="artist_id")
+        merged = [F.coalesce(f"offered.{name}", name).alias(name) for name in fields]
+        updates = scratch.store(matched.where(F.struct(*merged) != F.struct(*fields)).select("artist_id", *merged))
+        change.update("artists", updates, "artist_id")
+        unknown = submitted.join(stored.select("artist_key").distinct(), "artist_key", "left_anti")
+        change.append("artists", number_rows(unknown, "artist_id", ["seq"], after=change.last_id("artists")))
+
+        relinked = _replace_schools(change, latest.where("painting_school IS NOT NULL"), institutions, scratch)
+        return materialize(union_all([updates, relinked]).select("artist_id").distinct())
+
+
+def _latest_values(records: DataFrame) -> DataFrame:
+    """Per name: its first `seq` and spelling, each field's latest value, and the `seq` of each linked cell's."""
+
+    def supplied_at(name: str) -> str:
+        return f"if({name} IS NULL, NULL, seq)"
+
+    return with_artist_key(records).where("artist_name IS NOT NULL").groupBy("artist_key").agg(
+        F.min("seq").alias("seq"),
+        F.min_by("artist_name", "seq").alias("artist_name"),
+        *(F.expr(f"max_by({name}, {supplied_at(name)}) AS {name}") for name in MERGED_FIELDS),
+        *(F.expr(f"max({supplied_at(d.cell)}) AS {d.kind}_seq") for d in (MOVEMENT, INSTITUTION)),
     )
-    unknown = updates.join(stored.select("artist_key").distinct(), "artist_key", "left_anti")
-    created = number_rows(unknown, "artist_id", ["seq"], after=change.last_id("artists"))
-    return change.replace("artists", updated.unionByName(created, allowMissingColumns=True))
+
+
+def _replace_schools(change: Change, cells: DataFrame, institutions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Make the links of the artists named in `cells` those of their cell; return the links that came or went."""
+    owners = change.table("artists").join(cells.select("artist_key"), "artist_key", "left_semi")
+    pair = ["artist_id", INSTITUTION.id]
+    wanted = link(owners, institutions, INSTITUTION, trim=True).selectExpr(*pair, "1 AS balance")
+    held = change.table(INSTITUTION.link_table).join(owners, "artist_id", "left_semi").selectExpr(*pair, "-1")
+    differing = scratch.store(wanted.union(held).groupBy(pair).agg(F.sum("balance").alias("balance")).where("balance <> 0"))
+    change.delete(INSTITUTION.link_table, differing.where("balance < 0").select(pair))
+    change.append(INSTITUTION.link_table, differing.where("balance > 0"))
+    return differing
 
 
 def correct_origins(change: Change, corrections: DataFrame) -> DataFrame:
     """Apply the latest correction of each name to its dimension, and from there to the analytics table.
 
-    The analytics table is rewritten in one pass, without flattening the catalogue again.
+    Returns the analytics rows in which an origin has changed, as they are now.
     """
 
     def correct(dimension: Dimension) -> DataFrame:
         own = corrections.where(F.col("kind") == dimension.kind)
         latest = own.groupBy(name_key(F.trim("entry_name")).alias(dimension.key)).agg(
-            F.trim(F.max_by("origin_country", "change_id")).alias("origin")
+            F.trim(F.max_by("origin_country", "change_id")).alias("corrected")
         )
-        table = keyed(change.table(dimension.table), dimension)
-        stored = change.replace(dimension.table, update_matched(table, latest, dimension.key))
-        return keyed(stored, dimension).join(latest, dimension.key, "left_semi")
+        compared = keyed(change.table(dimension.table), dimension).join(latest, dimension.key)
+        differing = compared.where("origin IS DISTINCT FROM corrected")
+        origins = materialize(differing.selectExpr(dimension.name, "corrected AS origin"))
+        change.update(dimension.table, origins, dimension.name)
+        return origins.toDF(dimension.kind, ORIGIN_COLUMNS[dimension.kind])
 
     corrected = in_parallel(change.spark, *(partial(correct, dimension) for dimension in DIMENSIONS))
-    analytics = change.table("analytics")
-    for dimension, rows in zip(DIMENSIONS, corrected):
-        kind = dimension.kind
-        origins = rows.selectExpr(f"{dimension.name} AS {kind}", f"origin AS {ORIGIN_COLUMNS[kind]}")
-        analytics = update_matched(analytics, origins, kind)
-    return change.replace("analytics", analytics)
+    by_kind = {dimension.kind: origins for dimension, origins in zip(DIMENSIONS, corrected)}
+
+    def affected(analytics: DataFrame) -> DataFrame:
+        flagged = analytics
+        for kind, origins in by_kind.items():
+            flagged = flagged.join(origins.selectExpr(kind, f"true AS new_{kind}"), kind, "left")
+        return flagged.where(" OR ".join(f"new_{kind}" for kind in by_kind)).select(*analytics.columns)
+
+    def revised(analytics: DataFrame) -> DataFrame:
+        for kind, origins in by_kind.items():
+            analytics = update_matched(analytics, origins, kind)
+        return analytics
+
+    change.rewrite("analytics", affected, revised)
+    return affected(change.table("analytics"))

@@ -14,7 +14,7 @@ from gesso.plans.catalogue import Catalogue
 from gesso.plans.lifecycle import build
 from gesso.schemas import FEED_SCHEMAS
 from gesso.session import in_parallel
-from gesso.sources.inputs import export_sources, read_input
+from gesso.sources.inputs import ALL_WITH_ROW_IDS, CsvSources, export_sources, read_input
 from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Warehouse
 
@@ -40,8 +40,8 @@ def recorded_feeds(spark: SparkSession, folder: str, *names: str) -> dict[str, D
 
 
 @contextmanager
-def csv_copy(spark: SparkSession, folder: str, *names: str) -> Iterator[str]:
-    """A folder that holds the named sources, or all six, as CSV files during the `with` block."""
+def csv_copy(spark: SparkSession, folder: str, sources: CsvSources = ALL_WITH_ROW_IDS) -> Iterator[str]:
+    """A folder that holds the sources as CSV files during the `with` block."""
     with Scratch(spark, "csv") as scratch:
-        export_sources(spark, folder, scratch.path, *names)
+        export_sources(spark, folder, scratch.path, sources)
         yield scratch.path

@@ -14,6 +14,7 @@ from gesso.plans.inserts import (
     arriving_artists,
     arriving_paintings,
     extend_dimension,
+    stored_painters,
 )
 from gesso.queries.common import built_warehouse, recorded_feeds, scratch_warehouse
 from gesso.schemas import INSTITUTION, MOVEMENT, STYLE, Dimension
@@ -50,7 +51,7 @@ def infer_artists(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, artists=Catalogue.open(spark, folder).artists)
     with warehouse.change() as change:
         accept(change, recorded_feeds(spark, folder, "painting_inserts"))
-        inferred = materialize(arriving_artists(change))
+        inferred = materialize(arriving_artists(change, stored_painters(change)))
         change.append("artists", inferred)
     return inferred.select(
         "artist_id", "seq", "artist_name", "nationality", "movement", "painting_school", "styles",

@@ -2,23 +2,32 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gesso.operators.joins import union_all
-from gesso.plans.catalogue import Catalogue
-from gesso.queries.common import csv_copy, scratch_warehouse
-from gesso.schemas import ARCHIVE_FIELDS, DIMENSIONS
+from gesso.operators.joins import union_all, union_labelled
+from gesso.plans.catalogue import ARCHIVE_RENAMES, Catalogue
+from gesso.plans.deliveries import ingest_deliveries
+from gesso.plans.lifecycle import csv_catalogue
+from gesso.queries.common import built_warehouse, csv_copy, scratch_warehouse
+from gesso.schemas import ARCHIVE_FIELDS, DIMENSIONS, SOURCE_FIELDS
+from gesso.sources.csv_files import CsvFormat
 from gesso.sources.deliveries import stage_deliveries
-from gesso.sources.inputs import read_csv_source, read_input
-from gesso.sources.scratch import materialize
+from gesso.sources.inputs import import_sources, read_input
+from gesso.sources.scratch import Scratch, materialize
+
+# How the providers write their files: none has row ids, and the archive escapes with backslashes.
+DELIVERED_FORMATS = {
+    **dict.fromkeys(SOURCE_FIELDS, CsvFormat(has_row_ids=False)),
+    "archive_paintings": CsvFormat(has_row_ids=False, escape="\\"),
+}
 
 
 @contextmanager
 def _through_csv(spark: SparkSession, folder: str, *names: str) -> Iterator[Catalogue]:
-    with csv_copy(spark, folder, *names) as files:
-        yield Catalogue(partial(read_csv_source, spark, files))
+    formats = dict.fromkeys(names, CsvFormat())
+    with csv_copy(spark, folder, formats) as files, csv_catalogue(spark, files, formats) as catalogue:
+        yield catalogue
 
 
 def load_artists(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +36,8 @@ def load_artists(spark: SparkSession, folder: str) -> DataFrame:
     A painter listed twice would double their paintings in every join.
     """
     with _through_csv(spark, folder, "raw_artists") as catalogue:
-        return scratch_warehouse(spark, artists=catalogue.artists).table("artists").drop("movement_id", "seq")
+        warehouse = scratch_warehouse(spark, artists=catalogue.artists)
+    return warehouse.table("artists").drop("movement_id", "seq", "artist_key")
 
 
 def load_paintings(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +60,25 @@ def load_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     stage_deliveries(warehouse, read_input(spark, folder, "archive_lines"))
     good = warehouse.table("delivered_paintings").selectExpr("line_id", "'ok' AS status", *ARCHIVE_FIELDS)
     return union_all([good, warehouse.table("quarantined_lines").selectExpr("line_id", "reason AS status")])
+
+
+def load_unnumbered_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the six sources, loaded from files as their providers write them and numbered in file order."""
+    tables = Scratch(spark, "sources").path
+    with csv_copy(spark, folder, DELIVERED_FORMATS) as files:
+        import_sources(spark, files, tables, DELIVERED_FORMATS)
+    renames = {"row_id": "record_no", **ARCHIVE_RENAMES, **{dimension.name: "entry_name" for dimension in DIMENSIONS}}
+
+    def records(name: str) -> DataFrame:
+        # The painter file has an `art_movement` of its own beside its `movement`.
+        own = {"row_id": "record_no"} if name == "raw_artists" else renames
+        return read_input(spark, tables, name).withColumnsRenamed(own)
+
+    return union_labelled("source", {name: records(name) for name in SOURCE_FIELDS})
+
+
+def ingest_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the delivered files into a built warehouse, and return the log of what each of them brought."""
+    warehouse = built_warehouse(spark, folder)
+    ingest_deliveries(warehouse, read_input(spark, folder, "archive_lines"))
+    return warehouse.table("load_log")

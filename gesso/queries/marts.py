@@ -14,8 +14,8 @@ from gesso.functions.names import name_order
 from gesso.operators.dimensions import with_name_keys
 from gesso.operators.joins import HotKeys
 from gesso.operators.ranking import page
-from gesso.plans.catalogue import Catalogue
-from gesso.plans.marts import GROUPED_COLUMNS, list_values, rank_overall, rank_within, without_namesakes
+from gesso.plans.catalogue import Catalogue, CondensedCatalogue
+from gesso.plans.marts import COUNTING_MARTS, GROUPED_COLUMNS, list_values
 from gesso.schemas import INSTITUTION, MOVEMENT, STYLE
 from gesso.session import in_parallel
 from gesso.sources.scratch import materialize
@@ -23,28 +23,31 @@ from gesso.sources.scratch import materialize
 
 def institution_style_counts(catalogue: Catalogue) -> DataFrame:
     """The `amount` of paintings per institution of their artist and style."""
+    catalogue = CondensedCatalogue(catalogue, INSTITUTION.cell)
     members = catalogue.memberships.selectExpr("artist_key", "institution_name AS institution")
-    painted = catalogue.artist_style_counts.join(members, "artist_key")
+    painted = catalogue.styled_paintings.join(members, "artist_key")
     counts = painted.groupBy("institution", STYLE.key).agg(F.sum("count").alias("amount"))
     return catalogue.named(counts, STYLE).selectExpr("institution", "style_name AS style", "amount")
 
 
 def _movement_style_counts(catalogue: Catalogue) -> DataFrame:
+    catalogue = CondensedCatalogue(catalogue, INSTITUTION.cell, MOVEMENT.cell, MOVEMENT.key)
     # These marts count analytics rows, of which a painting has one per institution of its artist.
     schools = catalogue.memberships.groupBy("artist_key").agg(F.count("*").alias("schools"))
     counts = (
-        catalogue.with_artist(catalogue.artist_style_counts, MOVEMENT.key)
+        catalogue.with_artist(catalogue.styled_paintings, MOVEMENT.key)
+        .where(F.col(MOVEMENT.key) != F.col(STYLE.key))
         .join(schools, "artist_key", "left")
         .groupBy(MOVEMENT.key, STYLE.key)
         .agg(F.expr("sum(count * coalesce(schools, 1)) AS amount"))
     )
     named = catalogue.named(catalogue.named(counts, MOVEMENT), STYLE)
-    return without_namesakes(named.selectExpr("movement_name AS movement", "style_name AS style", "amount"))
+    return named.selectExpr("movement_name AS movement", "style_name AS style", "amount")
 
 
 def _artist_counts(catalogue: Catalogue) -> DataFrame:
-    counts = catalogue.with_artist(catalogue.paintings.groupBy("artist_key").count(), "artist_name")
-    return counts.selectExpr("artist_name AS artist", "count AS amount")
+    counts = catalogue.counts_per_spelling().groupBy("artist_key").agg(F.sum("count").alias("amount"))
+    return catalogue.with_artist(counts, "artist_name").selectExpr("artist_name AS artist", "amount")
 
 
 def _style_lists(catalogue: Catalogue, styles: DataFrame) -> DataFrame:
@@ -95,36 +98,35 @@ def multi_style_paintings(spark: SparkSession, folder: str) -> DataFrame:
 
 def styles_per_institution(spark: SparkSession, folder: str) -> DataFrame:
     """Which styles are most common at each institution?"""
-    return rank_within(institution_style_counts(Catalogue.open(spark, folder)), "institution", "style")
+    return COUNTING_MARTS["styles_per_institution"].present(institution_style_counts(Catalogue.open(spark, folder)))
 
 
 def styles_per_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Which styles are most common in each movement, apart from its namesake?"""
-    return rank_within(_movement_style_counts(Catalogue.open(spark, folder)), "movement", "style")
+    return COUNTING_MARTS["styles_per_movement"].present(_movement_style_counts(Catalogue.open(spark, folder)))
 
 
 def movements_per_style(spark: SparkSession, folder: str) -> DataFrame:
     """Which movements use each style most, apart from its namesake?"""
-    return rank_within(_movement_style_counts(Catalogue.open(spark, folder)), "style", "movement")
+    return COUNTING_MARTS["movements_per_style"].present(_movement_style_counts(Catalogue.open(spark, folder)))
 
 
 def movement_style_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of a movement and a differently named style, the most frequent first."""
-    counts = _movement_style_counts(Catalogue.open(spark, folder))
-    return rank_overall(counts.select("style", "movement", "amount"))
+    return COUNTING_MARTS["movement_style_pairs"].present(_movement_style_counts(Catalogue.open(spark, folder)))
 
 
 def paintings_per_artist(spark: SparkSession, folder: str) -> DataFrame:
     """Which painters have the most paintings?"""
-    return rank_overall(_artist_counts(Catalogue.open(spark, folder)))
+    return COUNTING_MARTS["paintings_per_artist"].present(_artist_counts(Catalogue.open(spark, folder)))
 
 
 def paintings_per_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Which movements have the fewest paintings? A painting belongs to the movement of its artist."""
     catalogue = Catalogue.open(spark, folder)
-    painted = catalogue.with_artist(catalogue.paintings.groupBy("artist_key").count(), MOVEMENT.key)
+    painted = catalogue.with_artist(catalogue.counts_per_spelling(), MOVEMENT.key)
     counts = catalogue.named(painted.groupBy(MOVEMENT.key).agg(F.sum("count").alias("amount")), MOVEMENT)
-    return rank_overall(counts.selectExpr("movement_name AS movement", "amount"), ascending=True)
+    return COUNTING_MARTS["paintings_per_movement"].present(counts.withColumnRenamed(MOVEMENT.name, "movement"))
 
 
 def page_styles_per_institution(spark: SparkSession, folder: str, *, skip: int = 35, size: int = 20) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from gesso.functions.lists import tag_set
 from gesso.functions.names import clean_name
-from gesso.operators.edit_distance import connect_matches, lowest_match
-from gesso.operators.graphs import with_components
+from gesso.operators.edit_distance import lowest_match
 from gesso.operators.integrity import orphans
-from gesso.operators.joins import salted_join
 from gesso.operators.set_similarity import match_similar_sets
 from gesso.operators.sizing import spread_if_small
 from gesso.plans.catalogue import Catalogue, with_artist_key
+from gesso.plans.duplicates import artist_identities, cleanly_named
 from gesso.session import in_parallel
 from gesso.sources.scratch import materialize
 
@@ -35,13 +34,6 @@ def near_duplicate_paintings(spark: SparkSession, folder: str) -> DataFrame:
     return matches.selectExpr("id AS archive_row_id", "match_id AS gallery_row_id", "similarity")
 
 
-def _cleanly_named(catalogue: Catalogue) -> DataFrame:
-    """The artists who have a clean name, with that as `text` and their birth year as `born`, or 0."""
-    artists = catalogue.artists.withColumn("text", clean_name("artist_key"))
-    columns = artists.selectExpr("artist_id AS id", "artist_name", "text", "coalesce(birth_year, 0) AS born")
-    return materialize(columns).where("text <> ''")
-
-
 def match_orphan_names(spark: SparkSession, folder: str) -> DataFrame:
     """For each painter's name that matches no artist, the artist probably meant, if there is one.
 
@@ -53,22 +45,14 @@ def match_orphan_names(spark: SparkSession, folder: str) -> DataFrame:
     unmatched = orphans(spellings, catalogue.artists, "artist_key").withColumn("text", clean_name("artist_key"))
     names = materialize(unmatched.selectExpr("artist_name AS orphan_name", "count AS paintings", "text"))
 
-    artists = _cleanly_named(catalogue)
+    artists = cleanly_named(catalogue.artists)
     equal = artists.groupBy("text").agg(F.min("id").alias("equal_id"))
-    near = lowest_match(names.where("text <> ''"), artists).withColumnRenamed("id", "near_id")
-    return (
-        names.join(equal, "text", "left")
-        .join(near, "text", "left")
-        .withColumn("id", F.coalesce("equal_id", "near_id"))
-        .join(artists.select("id", "artist_name"), "id", "left")
-        .selectExpr(
-            "orphan_name",
-            "paintings",
-            "id AS artist_id",
-            "artist_name AS artist",
-            "CASE WHEN equal_id IS NOT NULL THEN 0 WHEN near_id IS NOT NULL THEN 1 END AS edits",
-        )
+    # An equal name is also a near one, so names without any match never reach the join on ids.
+    meant = lowest_match(names.where("text <> ''"), artists).join(equal, "text", "left").selectExpr(
+        "text", "coalesce(equal_id, id) AS artist_id", "if(equal_id IS NULL, 1, 0) AS edits"
     )
+    spelled = meant.join(artists.selectExpr("id AS artist_id", "artist_name AS artist"), "artist_id")
+    return names.join(spelled, "text", "left").select("orphan_name", "paintings", "artist_id", "artist", "edits")
 
 
 def merge_artist_identities(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,13 +61,4 @@ def merge_artist_identities(spark: SparkSession, folder: str) -> DataFrame:
     Two artists are tied if their cleaned names are at most one typo apart and their birth years don't
     contradict each other. An identity is everything connected through such ties.
     """
-    catalogue = Catalogue.open(spark, folder)
-    artists = _cleanly_named(catalogue)
-    firsts = artists.groupBy("text", "born").agg(F.min("id").alias("first_id"))
-    equal = salted_join(artists, firsts, ["text", "born"], "inner", row_id="id")
-    near = connect_matches(firsts.selectExpr("first_id AS id", "text", "nullif(born, 0) AS variant"))
-    ties = equal.selectExpr("id AS from_id", "first_id AS to_id").unionByName(near)
-
-    everyone = catalogue.artists.select("artist_id")
-    identities = with_components(everyone, "artist_id", ties, F.count("*").alias("members"))
-    return identities.selectExpr("artist_id", "component AS identity_id", "members")
+    return artist_identities(Catalogue.open(spark, folder).artists)

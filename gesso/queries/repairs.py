@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.operators.dimensions import link
+from gesso.operators.joins import salted_join
 from gesso.plans import repairs
-from gesso.plans.catalogue import Catalogue, with_artist_key
-from gesso.plans.inserts import accept, arriving_artists
+from gesso.plans.analytics import reflatten_artists
+from gesso.plans.catalogue import Catalogue
+from gesso.plans.duplicates import purge
+from gesso.plans.history import record_history, start_history
+from gesso.plans.inserts import accept, apply_inserts, arriving_artists
 from gesso.plans.operational import attributed_paintings
 from gesso.queries.common import built_warehouse, recorded_feeds, scratch_warehouse
-from gesso.schemas import ANALYTICS_KEY, ARTIST_FEED_FIELDS, DIMENSIONS, STYLE
+from gesso.schemas import ANALYTICS_KEY, ARTIST_FEED_FIELDS, INSTITUTION, MOVEMENT, STYLE
 from gesso.sources.inputs import read_input
+from gesso.sources.warehouse import Warehouse
 
 
 def backfill_style_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,33 +38,57 @@ def relink_orphan_paintings(spark: SparkSession, folder: str) -> DataFrame:
         accept(change, recorded_feeds(spark, folder, "artist_inserts"))
         newcomers = change.append("artists", arriving_artists(change))
         relinked = repairs.relink_orphans(change)
-    links = relinked.select("painting_id", "artist_id").join(newcomers, "artist_id")
+    links = salted_join(relinked, newcomers, ["artist_id"], "inner", row_id="painting_id")
     return links.selectExpr("painting_id", "artist_id", "seq", "artist_name AS artist")
 
 
+def _linked_artists(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse with the loaded artists, their movements and their institutions, but no paintings."""
+    catalogue = Catalogue.open(spark, folder)
+    warehouse = scratch_warehouse(spark, **{d.table: catalogue.dimension(d) for d in (MOVEMENT, INSTITUTION)})
+    with warehouse.change() as change:
+        change.replace("artists", link(catalogue.artists, change.table("movements"), MOVEMENT))
+        change.replace("artist_institutions", link(change.table("artists"), change.table("institutions"), INSTITUTION))
+    return warehouse
+
+
 def merge_artist_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The artists after the artist feed is merged in by name, so that nobody is stored twice."""
-    with scratch_warehouse(spark, artists=Catalogue.open(spark, folder).artists).change() as change:
+    with _linked_artists(spark, folder).change() as change:
         accept(change, recorded_feeds(spark, folder, "artist_inserts"))
         records = change.added("artist_inserts")
-        artists = repairs.merge_artists(change, records)
-    counts = with_artist_key(records).groupBy("artist_key").agg(F.count("*").alias("inserts"))
-    return with_artist_key(artists).join(counts, "artist_key", "left").selectExpr(
+        repairs.merge_artists(change, records)
+    counts = records.groupBy("artist_key").agg(F.count("*").alias("inserts"))
+    return change.table("artists").join(counts, "artist_key", "left").selectExpr(
         "artist_id", *ARTIST_FEED_FIELDS, "seq IS NOT NULL AS is_new", "coalesce(inserts, 0) AS inserts"
     )
 
 
-def apply_origin_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the corrections of origins, and return the analytics rows in which an origin changed.
+def propagate_artist_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the artist feed into a built warehouse, and list the analytics rows that appear, change or vanish."""
+    with built_warehouse(spark, folder).change() as change:
+        corrected = repairs.merge_artists(change, read_input(spark, folder, "artist_inserts"))
+        return reflatten_artists(change, corrected)
+
 
-    Those rows are found through the dimensions as they were, so the two large tables aren't compared.
-    """
-    warehouse = built_warehouse(spark, folder)
-    before = {dimension: warehouse.table(dimension.table) for dimension in DIMENSIONS}
+def artist_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each artist's record under the artist feed, with the paintings submitted while it held."""
+    warehouse = scratch_warehouse(spark)
     with warehouse.change() as change:
-        rows = repairs.correct_origins(change, read_input(spark, folder, "origin_changes"))
-    for dimension, table in before.items():
-        kind = dimension.kind
-        rows = rows.join(table.selectExpr(f"{dimension.name} AS {kind}", f"origin AS old_{kind}"), kind, "left")
-    differs = (f"{column} IS DISTINCT FROM old_{kind}" for kind, column in repairs.ORIGIN_COLUMNS.items())
-    return rows.where(" OR ".join(differs)).select(*ANALYTICS_KEY, *repairs.ORIGIN_COLUMNS.values())
+        start_history(change, Catalogue.open(spark, folder).artists)
+    apply_inserts(warehouse, recorded_feeds(spark, folder), [record_history])
+    return warehouse.table("artist_versions").drop("artist_key")
+
+
+def apply_origin_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the corrections of origins, and return the analytics rows in which an origin changed."""
+    with built_warehouse(spark, folder).change() as change:
+        changed = repairs.correct_origins(change, read_input(spark, folder, "origin_changes"))
+    return changed.select(*ANALYTICS_KEY, *repairs.ORIGIN_COLUMNS.values())
+
+
+def purge_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytics table after repeated paintings are deleted and artists who are one person are merged."""
+    with built_warehouse(spark, folder).change() as change:
+        purge(change)
+    return change.table("analytics")

@@ -122,12 +122,14 @@ grouped AS (
     )
     LEFT JOIN (
         SELECT painting_id,
-               string_agg(item, ', ' ORDER BY place) FILTER (list = 'institution') AS institutions,
-               string_agg(item, ', ' ORDER BY place) FILTER (list = 'institution_location') AS institution_locations,
-               string_agg(item, ', ' ORDER BY place) FILTER (list = 'style') AS styles,
-               string_agg(item, ', ' ORDER BY place) FILTER (list = 'style_origin') AS style_origins
+               string_agg(item, ', ' ORDER BY place, item) FILTER (list = 'institution') AS institutions,
+               string_agg(item, ', ' ORDER BY place, item) FILTER (list = 'institution_location')
+                   AS institution_locations,
+               string_agg(item, ', ' ORDER BY place, item) FILTER (list = 'style') AS styles,
+               string_agg(item, ', ' ORDER BY place, item) FILTER (list = 'style_origin') AS style_origins
         FROM (
-            SELECT painting_id, list, icu_sort_key(lower(strip_accents(value)), 'en') AS place, min(value) AS item
+            SELECT painting_id, list, lower(strip_accents(value)) AS key,
+                   icu_sort_key(lower(strip_accents(value)), 'en') AS place, min(value) AS item
             FROM analytics UNPIVOT (value FOR list IN (institution, institution_location, style, style_origin))
             GROUP BY ALL
         )

@@ -17,28 +17,33 @@ rebuilt_style_items AS (
     SELECT painting_id, written_year, position, item, lower(strip_accents(item)) AS key
     FROM rebuilt_paintings, unnest(string_split(style, ',')) WITH ORDINALITY AS items(item, position)
 ),
-rebuilt_style_links AS (
-    SELECT DISTINCT painting_id, key, name, nullif(min(written_year) OVER (PARTITION BY key), 0) AS first_date
-    FROM rebuilt_style_items JOIN (
+rebuilt_styles AS (
+    FROM (
         SELECT trim(key, ' ') AS key, first(trim(item, ' ') ORDER BY painting_id, position) AS name
         FROM rebuilt_style_items WHERE position <= 3 GROUP BY trim(key, ' ')
-    ) USING (key)
+    )
     WHERE key NOT IN ('', 'unknown')
 ),
+rebuilt_style_links AS (
+    SELECT DISTINCT painting_id, key, name, nullif(min(written_year) OVER (PARTITION BY key), 0) AS first_date
+    FROM rebuilt_style_items JOIN rebuilt_styles USING (key)
+),
 rebuilt_school_items AS (
     SELECT artist_no, position, item, lower(strip_accents(item)) AS key
     FROM rebuilt_artists, unnest(string_split(painting_school, ',')) WITH ORDINALITY AS items(item, position)
 ),
-rebuilt_school_links AS (
-    SELECT DISTINCT artist_no, key, name
-    FROM rebuilt_school_items JOIN (
+rebuilt_schools AS (
+    FROM (
         SELECT trim(key, ' ') AS key, first(trim(item, ' ') ORDER BY artist_no, position) AS name
         FROM rebuilt_school_items WHERE position <= 6 GROUP BY trim(key, ' ')
-    ) USING (key)
+    )
     -- The keys of the scraps of citations that are no institutions.
     WHERE key NOT IN ('', 'painting', 'painting.', 's', 'portugal1914', 'p.120', '1882', 'february 25',
                       'no.1314', 'vol. xxvi') AND NOT contains(key, 'daguerreobase')
 ),
+rebuilt_school_links AS (
+    SELECT DISTINCT artist_no, key, name FROM rebuilt_school_items JOIN rebuilt_schools USING (key)
+),
 rebuilt_movements AS (
     FROM (SELECT movement_key, arg_min(movement, artist_no) AS name FROM rebuilt_artists GROUP BY ALL)
     LEFT JOIN (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gesso.plans.catalogue import Catalogue, with_artist_key
+from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import CASCADE
 from gesso.queries.common import built_warehouse, recorded_feeds, scratch_warehouse
 from gesso.sources.warehouse import Warehouse
@@ -31,11 +31,9 @@ def stream_styles_per_institution(spark: SparkSession, folder: str) -> DataFrame
 def stream_artist_year_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The known artists whom the painting feed names, with their active years widened to its dates."""
     warehouse = scratch_warehouse(spark, artists=Catalogue.open(spark, folder).artists)
-    replay(warehouse, recorded_feeds(spark, folder, "painting_inserts"), [monitors.record_painter_activity])
-    with warehouse.change() as change:
-        monitors.widen_artist_years(change)
-    artists = with_artist_key(warehouse.table("artists"))
-    active = artists.join(monitors.total_activity(warehouse.table("painter_activity")), "artist_key")
+    steps = [monitors.record_painter_activity, monitors.widen_artist_years]
+    replay(warehouse, recorded_feeds(spark, folder, "painting_inserts"), steps)
+    active = warehouse.table("artists").join(monitors.total_activity(warehouse.table("painter_activity")), "artist_key")
     return active.select("artist_id", "new_paintings", "first_year", "last_year")
 
 

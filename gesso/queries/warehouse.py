@@ -1,40 +1,47 @@
 """The warehouse's whole jobs, each run from the sources and reported from what it stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gesso.operators.joins import union_all, union_labelled
 from gesso.plans import lifecycle
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.inserts import CASCADE, apply_inserts, extend_catalogue
-from gesso.plans.inspection import first_and_newest_rows, table_summary
-from gesso.plans.marts import publish
+from gesso.plans.inspection import first_and_newest_analytics, first_and_newest_rows, table_summary
+from gesso.plans.marts import COUNTING_MARTS, MARTS, PUBLISHED_TABLES, catch_up, publish
 from gesso.queries.common import built_warehouse, csv_copy, recorded_feeds, scratch_warehouse
 from gesso.sources.scratch import Scratch, materialize
 
-# The marts that count, and the column that each is about besides the style.
-_SUBJECTS = {
-    "styles_per_institution": "institution",
-    "styles_per_movement": "movement",
-    "movements_per_style": "movement",
-    "movement_style_pairs": "movement",
-    "paintings_per_artist": "artist",
-    "paintings_per_movement": "movement",
-}
 _STANDING_QUESTIONS = (
     "styles_per_institution", "styles_per_movement", "paintings_per_artist", "paintings_per_movement",
 )
 
 
 def _side_by_side(marts: dict[str, DataFrame]) -> DataFrame:
-    aligned = {name: rows.withColumnRenamed(_SUBJECTS[name], "subject") for name, rows in marts.items()}
-    return union_labelled("mart", aligned).select("mart", "subject", "style", "amount")
+    """The rows of several counting marts, with the name that each is about besides the style as `subject`."""
+    subjects = dict.fromkeys(("institution", "movement", "artist"), "subject")
+    return union_labelled("mart", {name: rows.withColumnsRenamed(subjects) for name, rows in marts.items()})
+
+
+def _measured(reader: SparkSession, database: str, names: tuple[str, ...], moment: str) -> DataFrame:
+    """The rows and the summed amounts that a session sees in published tables and views just now."""
+
+    def measure(name: str) -> DataFrame:
+        amount = "coalesce(sum(amount), 0)" if name in COUNTING_MARTS else "bigint(NULL)"
+        figures = f"'{name}' AS name", f"count(*) AS rows_{moment}", f"{amount} AS amount_{moment}"
+        return reader.table(f"{database}.{name}").selectExpr(*figures)
+
+    catch_up(reader, database)
+    return materialize(union_all(map(measure, names)))
 
 
 def run_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV sources, apply both feeds, and answer the standing questions from the published marts."""
     with csv_copy(spark, folder) as sources:
-        lifecycle.run(spark, sources, Scratch(spark, "warehouse").path, recorded_feeds(spark, folder))
-    return _side_by_side({mart: spark.table(mart) for mart in _STANDING_QUESTIONS})
+        warehouse = lifecycle.run(spark, sources, Scratch(spark, "warehouse").path, recorded_feeds(spark, folder))
+    answers = {mart: spark.table(f"{warehouse.database}.{mart}") for mart in _STANDING_QUESTIONS}
+    return _side_by_side(answers).select("mart", "subject", "style", "amount")
 
 
 def build_operational_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,19 +68,26 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the seven marts once, and measure each view before and after the painting feed is applied."""
     warehouse = built_warehouse(spark, folder)
-    views = publish(warehouse)
+    measured = partial(_measured, spark, publish(warehouse), MARTS)
+    before = measured("before")
+    apply_inserts(warehouse, recorded_feeds(spark, folder, "painting_inserts"), CASCADE)
+    return before.join(measured("after"), "name").selectExpr(
+        "name AS view_name", "rows_before", "rows_after", "amount_before", "amount_after"
+    )
 
-    def measure(view: str, moment: str) -> DataFrame:
-        amount = "coalesce(sum(amount), 0)" if "amount" in spark.table(view).columns else "bigint(NULL)"
-        return spark.sql(
-            f"SELECT '{view}' AS view_name, count(*) AS rows_{moment}, {amount} AS amount_{moment} FROM {view}"
-        )
 
-    before = materialize(union_all(measure(view, "before") for view in views))
-    apply_inserts(warehouse, recorded_feeds(spark, folder, "painting_inserts"), CASCADE)
-    after = union_all(measure(view, "after") for view in views)
-    return before.join(after, "view_name").select(
-        "view_name", "rows_before", "rows_after", "amount_before", "amount_after"
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the tables and marts, and measure them from another session: as built, after both feeds, and rebuilt."""
+    warehouse = built_warehouse(spark, folder)
+    measured = partial(_measured, spark.newSession(), publish(warehouse), (*PUBLISHED_TABLES, *MARTS))
+    figures = measured("built")
+    apply_inserts(warehouse, recorded_feeds(spark, folder), CASCADE)
+    figures = figures.join(measured("inserted"), "name")
+    lifecycle.refresh(warehouse, Catalogue.open(spark, folder))
+    return figures.join(measured("rebuilt"), "name").selectExpr(
+        "name AS object_name",
+        f"if(name IN {MARTS}, 'view', 'table') AS kind",
+        *(f"{figure}_{moment}" for figure in ("rows", "amount") for moment in ("built", "inserted", "rebuilt")),
     )
 
 
@@ -84,7 +98,13 @@ def preview_tables(spark: SparkSession, folder: str) -> DataFrame:
     return first_and_newest_rows(warehouse.snapshot())
 
 
+def preview_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 and the newest 5 rows of the analytics table, after the load and both feeds."""
+    return first_and_newest_analytics(apply_inserts(built_warehouse(spark, folder), recorded_feeds(spark, folder), CASCADE))
+
+
 def preview_marts(spark: SparkSession, folder: str, *, count: int = 20) -> DataFrame:
-    """The opening rows of each published mart that counts, in the order in which it is presented."""
-    publish(built_warehouse(spark, folder))
-    return _side_by_side({mart: spark.table(mart).limit(count) for mart in _SUBJECTS})
+    """The opening rows of each published mart that counts, numbered in the order in which it is presented."""
+    database = publish(built_warehouse(spark, folder))
+    pages = {name: mart.opening_rows(spark.table(f"{database}.{name}"), count) for name, mart in COUNTING_MARTS.items()}
+    return _side_by_side(pages).select("mart", "row_no", "subject", "style", "amount")

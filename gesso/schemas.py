@@ -147,9 +147,16 @@ INPUT_SCHEMAS = {
     "origin_changes": StructType(_long("change_id") + _text("kind", "entry_name", "origin_country")),
 }
 
+LOAD_LOG_COUNTS = (
+    "accepted", "quarantined", "new_artists", "new_movements", "new_institutions", "new_styles", "analytics_rows",
+)
+
+# The artist's name without case and accents, stored so that no batch has to fold stored names again.
+_ARTIST_KEY = _text("artist_key")
+
 TABLE_SCHEMAS = {
     # `seq` is the insert that created the artist, null for those of the painter file.
-    "artists": StructType(_long("artist_id") + _artist(*ARTIST_FIELDS) + _long("movement_id", "seq")),
+    "artists": StructType(_long("artist_id") + _artist(*ARTIST_FIELDS) + _long("movement_id", "seq") + _ARTIST_KEY),
     "paintings": StructType(
         _long("painting_id") + _text("source") + _long("row_id") + _text(*PAINTING_FIELDS)
         + _long("artist_id")
@@ -170,10 +177,20 @@ TABLE_SCHEMAS = {
         + _int("earliest_year_of_style") + _text("style_origin", "tags_of_painting")
     ),
     # Every insert that the warehouse has accepted, once.
-    **FEED_SCHEMAS,
+    **{name: StructType(schema.fields + _ARTIST_KEY) for name, schema in FEED_SCHEMAS.items()},
+    "artist_versions": StructType(
+        _long("artist_id", "version", "valid_from", "valid_to") + _artist(*ARTIST_FEED_FIELDS) + _long("paintings")
+        + _ARTIST_KEY
+    ),
     # CSV deliveries, sorted into good records and bad lines.
     "delivered_paintings": StructType(_long("line_id") + _text(*ARCHIVE_FIELDS)),
     "quarantined_lines": StructType(_LINE + _text("reason")),
+    # The delivered records that were inserted, in a `seq` of their own, and what each file brought.
+    "delivered_inserts": StructType(_long("seq") + _text("file_name", *PAINTING_FIELDS) + _ARTIST_KEY),
+    "load_log": StructType(
+        _text("file_name")
+        + _long(*LOAD_LOG_COUNTS[:2], "first_painting_id", "last_painting_id", *LOAD_LOG_COUNTS[2:])
+    ),
     # What the streaming monitors keep.
     "style_counts": StructType(_text("institution", "style") + _long("amount", "added")),
     "painter_activity": StructType(_text("artist_key") + _long("paintings") + _int("earliest", "latest")),
@@ -196,6 +213,10 @@ PRIMARY_KEYS = {
     "artist_institutions": ("artist_id", "institution_id"),
 }
 ID_COLUMNS = {table: key[0] for table, key in PRIMARY_KEYS.items() if len(key) == 1}
+# The columns whose highest value the warehouse keeps track of.
+COUNTER_COLUMNS = {
+    **ID_COLUMNS, **dict.fromkeys([*FEED_SCHEMAS, "delivered_inserts"], "seq"), "artist_versions": "artist_id",
+}
 ANALYTICS_KEY = ("painting_id", "institution", "style")
 
 

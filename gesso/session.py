@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default type for timestamps has no statistics, so time ranges would skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Every micro-batch runs the same few hundred stages, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables takes each new JVM several seconds.

@@ -1,11 +1,12 @@
 r"""The CSV dialect of the source files.
 
-Fields are separated by commas and may be enclosed in double quotes, with a quote inside doubled.
+Fields are separated by commas and may be enclosed in double quotes; see `CsvFormat` for a quote inside.
 Each file has one header line, which is skipped: fields bind by position. A blank field is empty
 text and `\N` is null; text that really reads `\N` is written with one more backslash.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,18 +15,34 @@ from gesso.sources.scratch import materialize
 
 NULL_MARK = r"\N"
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# Quoted fields may hold line breaks, so Spark reads each file in one task. Keep files this small.
+# Files that may hold quoted line breaks are read in one task each, so exports keep them this small.
 _ROWS_PER_FILE = 250_000
 
 
+class CsvFormat(NamedTuple):
+    """How a source's files are written.
+
+    has_row_ids: each record starts with its row id. Otherwise records are numbered from 1 in file order,
+        and files in name order.
+    escape: what precedes a quote inside quotes: another quote, or a backslash, which is then doubled too.
+    splittable: no field holds a line break, so a large file can be read in many tasks.
+    """
+
+    has_row_ids: bool = True
+    escape: str = '"'
+    splittable: bool = False
+
+    def options(self) -> dict:
+        return {
+            "header": True,
+            "escape": self.escape,
+            "charToEscapeQuoteEscaping": self.escape,
+            "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False,
+        }
+
+
 def _encode(name: str) -> Column:
     text = F.col(name)
     escaped = F.when(text.endswith(NULL_MARK), F.regexp_replace(text, r"\A\\+N\z", r"\\$0"))
@@ -38,31 +55,34 @@ def _decode(name: str) -> Column:
     return F.when(field == NULL_MARK, None).otherwise(F.coalesce(unescaped, field, F.lit(""))).alias(name)
 
 
-def write_csv(rows: DataFrame, path: str, fields: Sequence[str]) -> None:
-    """Write `row_id` and the text `fields` as a new folder of CSV files."""
-    encoded = rows.select("row_id", *map(_encode, fields))
-    encoded.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str, fields: Sequence[str], form: CsvFormat = CsvFormat()) -> None:
+    """Write the text `fields` as a new folder of CSV files, with their `row_id` or else in its order."""
+    if form.has_row_ids:
+        encoded = rows.select("row_id", *map(_encode, fields))
+    else:
+        encoded = rows.orderBy("row_id").select(*map(_encode, fields))
+    encoded.write.options(**form.options(), maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, fields: Sequence[str], *, has_row_ids: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, fields: Sequence[str], form: CsvFormat = CsvFormat()) -> DataFrame:
     """Read a CSV file, or a folder of them, as `row_id` and the text `fields`.
 
-    With `has_row_ids` each record starts with its row id. Without, records are numbered from 1 in
-    file order, and files in name order. A record with the wrong number of fields fails the job.
+    A record with the wrong number of fields fails the job.
     """
-    columns = ["row_id bigint"] * has_row_ids + [f"{name} string" for name in fields]
-    records = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, ", ".join(columns))
-    if not has_row_ids:
+    columns = ["row_id bigint"] * form.has_row_ids + [f"{name} string" for name in fields]
+    reader = spark.read.options(**form.options(), multiLine=not form.splittable, mode="FAILFAST")
+    records = reader.csv(path, ", ".join(columns))
+    if not form.has_row_ids:
         records = _number_in_file_order(records)
     return records.select("row_id", *map(_decode, fields))
 
 
 def _number_in_file_order(records: DataFrame) -> DataFrame:
-    # One task reads a whole file from its start, so a file's records get consecutive scan positions.
-    # Storing them fixes those positions for both readers below. The running sum has one row per file.
-    positions = {"file": F.col("_metadata.file_path"), "scanned": F.monotonically_increasing_id()}
-    scanned = materialize(records.withColumns(positions))
-    files = scanned.groupBy("file").agg(F.count("*").alias("records"), F.max("scanned").alias("last"))
-    last_row_id = F.sum("records").over(Window.orderBy("file"))
-    shifts = files.select("file", (last_row_id - F.col("last")).alias("shift"))
-    return scanned.join(shifts, "file").withColumn("row_id", F.expr("scanned + shift"))
+    # One task reads a split of a file from its start, so the split's records get consecutive scan positions.
+    # Storing them fixes those positions for both readers below. The running sum has one row per split.
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    scanned = materialize(records.withColumns({"split": split, "scanned": F.monotonically_increasing_id()}))
+    splits = scanned.groupBy("split").agg(F.count("*").alias("records"), F.max("scanned").alias("last"))
+    last_row_id = F.sum("records").over(Window.orderBy("split"))
+    shifts = splits.select("split", (last_row_id - F.col("last")).alias("shift"))
+    return scanned.join(shifts, "split").withColumn("row_id", F.expr("scanned + shift"))

@@ -20,6 +20,10 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete a folder with all that it holds. Only for one that the caller has made itself."""
+        self._system.delete(self._path, True)
+
     def children(self) -> list[str]:
         """The names in this folder; none if it doesn't exist."""
         if not self.exists():

@@ -1,12 +1,17 @@
 """The input tables of a folder, as `NAME.parquet` or, for the six source files, as `NAME.csv`."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gesso.schemas import INPUT_SCHEMAS, SOURCE_FIELDS
 from gesso.session import in_parallel
-from gesso.sources.csv_files import read_csv, write_csv
+from gesso.sources.csv_files import CsvFormat, read_csv, write_csv
+
+# The sources that a job reads or writes as CSV, each with its format.
+CsvSources = Mapping[str, CsvFormat]
+ALL_WITH_ROW_IDS: CsvSources = dict.fromkeys(SOURCE_FIELDS, CsvFormat())
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,25 +19,20 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_csv_source(spark: SparkSession, folder: str, name: str, *, has_row_ids: bool = True) -> DataFrame:
-    """One of the six source files, with the same columns as its Parquet form."""
-    return read_csv(spark, f"{folder}/{name}.csv", SOURCE_FIELDS[name], has_row_ids=has_row_ids)
-
-
-def export_sources(spark: SparkSession, folder: str, target: str, *names: str) -> None:
-    """Lay the named Parquet sources, or all six, out as CSV files under `target`."""
+def export_sources(spark: SparkSession, folder: str, target: str, sources: CsvSources = ALL_WITH_ROW_IDS) -> None:
+    """Lay Parquet sources out as CSV files under `target`."""
 
     def export(name: str) -> None:
-        write_csv(read_input(spark, folder, name), f"{target}/{name}.csv", SOURCE_FIELDS[name])
+        write_csv(read_input(spark, folder, name), f"{target}/{name}.csv", SOURCE_FIELDS[name], sources[name])
 
-    in_parallel(spark, *(partial(export, name) for name in names or SOURCE_FIELDS))
+    in_parallel(spark, *(partial(export, name) for name in sources))
 
 
-def import_sources(spark: SparkSession, folder: str, target: str, *, has_row_ids: bool = True) -> None:
-    """Parse the six CSV sources once into Parquet under `target`, where jobs can prune columns."""
+def import_sources(spark: SparkSession, folder: str, target: str, sources: CsvSources = ALL_WITH_ROW_IDS) -> None:
+    """Parse CSV sources once into Parquet under `target`, where jobs can prune columns."""
 
     def convert(name: str) -> None:
-        rows = read_csv_source(spark, folder, name, has_row_ids=has_row_ids)
+        rows = read_csv(spark, f"{folder}/{name}.csv", SOURCE_FIELDS[name], sources[name])
         rows.write.parquet(f"{target}/{name}.parquet")
 
-    in_parallel(spark, *(partial(convert, name) for name in SOURCE_FIELDS))
+    in_parallel(spark, *(partial(convert, name) for name in sources))

@@ -3,29 +3,31 @@
 Tables written here outlive any executor, which makes them a safe place to cut lineage.
 """
 
+import atexit
 import tempfile
-import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.sources.files import Location
 
-_CHOOSING_FOLDER = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext
-    with _CHOOSING_FOLDER:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gesso-"))
-        return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return folder or _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="gesso-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def write_table(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -51,7 +53,7 @@ class Scratch(Location):
 
     def __exit__(self, *error: object) -> None:
         self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)
+        self.remove()
 
     def measure(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Write rows as a table in this folder, taking aggregates over them on the way."""

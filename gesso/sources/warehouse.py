@@ -1,22 +1,24 @@
 """The stored warehouse: Parquet tables that change together or not at all.
 
-Every write goes to a new folder, `LOCATION/TABLE/load=ID`. When a job has written all of its tables
-it saves a small version file that lists the folders of each table. So a job may read the table it
-rewrites, a failed job leaves nothing that readers can see, and no stored file is ever overwritten or
-deleted. A warehouse has one writer at a time.
+Every write goes to a new folder, `LOCATION/TABLE/ID`. When a job has written all of its tables it
+saves a small version file that lists the parts of each table. So a job may read the table it rewrites,
+a failed job leaves nothing that readers can see, and no stored file is ever overwritten or deleted.
+A warehouse has one writer at a time.
 """
 
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.functions.literals import sql_string
-from gesso.schemas import ID_COLUMNS, TABLE_SCHEMAS
+from gesso.functions.names import name_key
+from gesso.operators.joins import update_matched
+from gesso.schemas import COUNTER_COLUMNS, TABLE_SCHEMAS
 from gesso.sources.files import Location
 from gesso.sources.scratch import write_table
 
@@ -24,7 +26,8 @@ from gesso.sources.scratch import write_table
 class Snapshot:
     """All tables as of one version. A table that was never written is empty.
 
-    `loads` lists each table's folders. `last_ids` has its highest id, so inserts needn't scan for it.
+    `loads` lists each table's parts: whole folders, or the files left of one after an update.
+    `last_ids` has its highest id or `seq`, so inserts needn't scan for it.
     """
 
     def __init__(self, spark: SparkSession, location: str, loads: dict[str, list[str]], last_ids: dict[str, int]):
@@ -36,27 +39,36 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         return self._read(name, self.loads.get(name, []))
 
+    def has_rows(self, name: str) -> bool:
+        return bool(self.loads.get(name))
+
     def last_id(self, name: str) -> int:
         """The id after which the table's next rows are numbered."""
         return self.last_ids.get(name, 0)
 
+    def table_location(self, name: str) -> str:
+        """The one path under which Spark finds just the table's current rows; a pattern if it has several parts."""
+        loads = self.loads.get(name) or ["empty"]
+        return self._path(name, loads[0] if len(loads) == 1 else "{" + ",".join(loads) + "}")
+
     def unused_folders(self) -> list[str]:
         """The folders that only older versions or failed jobs refer to, for a retention job to remove."""
+        used = {(name, _folder_of(load)) for name, loads in self.loads.items() for load in loads}
         return [
-            f"{self.location}/{name}/{folder}"
+            self._path(name, folder)
             for name in TABLE_SCHEMAS
             for folder in Location(self.spark, f"{self.location}/{name}").children()
-            if folder.removeprefix("load=") not in self.loads.get(name, [])
+            if folder != "empty" and (name, folder) not in used
         ]
 
-    def _folder(self, name: str, load: str) -> str:
-        return f"{self.location}/{name}/load={load}"
+    def _path(self, name: str, load: str) -> str:
+        return f"{self.location}/{name}/{load}"
 
     def _read(self, name: str, loads: Sequence[str]) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
         if not loads:
             return self.spark.range(1).limit(0).to(schema)
-        return self.spark.read.schema(schema).parquet(*(self._folder(name, load) for load in loads))
+        return self.spark.read.schema(schema).parquet(*(self._path(name, load) for load in loads))
 
 
 class Change(Snapshot):
@@ -64,21 +76,13 @@ class Change(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.spark, base.location, dict(base.loads), dict(base.last_ids))
-        self._written: set[str] = set()
+        self._appended: set[str] = set()
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows by column name and return them as stored. Omitted columns are null."""
-        load = uuid.uuid4().hex
-        measures = {"count": F.count("*")}
-        if name in ID_COLUMNS:
-            measures["last_id"] = F.greatest(F.max(ID_COLUMNS[name]), F.lit(self.last_ids.get(name)))
-        stored, measured = write_table(rows.to(TABLE_SCHEMAS[name]), self._folder(name, load), **measures)
-        if measured["count"]:
-            self._written.add(load)
-            self.loads[name] = [*self.loads.get(name, []), load]
-            if name in ID_COLUMNS:
-                self.last_ids[name] = measured["last_id"]
-        return stored
+        written = self._write(name, rows)
+        self._appended.update(written)
+        return self._read(name, written)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return it. They may derive from the table itself."""
@@ -86,27 +90,72 @@ class Change(Snapshot):
         self.last_ids.pop(name, None)
         return self.append(name, rows)
 
+    def rewrite(
+        self, name: str, affected: Callable[[DataFrame], DataFrame], revised: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the files that hold any `affected` rows by their `revised` rows. Other files stay as they are."""
+        if not self.has_rows(name):
+            return
+        placed = self.table(name).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+        files = {file for (file,) in affected(placed).select("_file").distinct().collect()}
+        if files:
+            opened = set(map(_folder_of, files))
+            parts = (self._files(name, load) if load in opened else [load] for load in self.loads[name])
+            self.loads[name] = [part for listed in parts for part in listed if part not in files]
+            self._write(name, revised(self._read(name, sorted(files))))
+
+    def update(self, name: str, updates: DataFrame, key: str) -> None:
+        """Overwrite the columns of `updates`, a stored table with one row per `key`, in the rows with that key."""
+        self.rewrite(name, lambda rows: rows.join(updates, key, "semi"), lambda rows: update_matched(rows, updates, key))
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Delete the rows that equal a row of the stored table `keys` in all of its columns."""
+        on = keys.columns
+        self.rewrite(name, lambda rows: rows.join(keys, on, "semi"), lambda rows: rows.join(keys, on, "anti"))
+
     def compact(self, name: str) -> None:
-        """Rewrite the small folders that many appends leave as one, without touching the first load."""
+        """Rewrite the small folders that many appends leave as one, without touching the oldest."""
         loads = self.loads.get(name, [])
-        if len(loads) > 2:
-            self.loads[name] = loads[:1]
-            self.append(name, self._read(name, loads[1:]))
+        later = [load for load in loads if _folder_of(load) != _folder_of(loads[0])]
+        if len(later) > 1:
+            self.loads[name] = loads[: -len(later)]
+            self._write(name, self._read(name, later).hint("rebalance"))
 
     def added(self, name: str) -> DataFrame:
-        """The rows of the table that this change has written."""
-        return self._read(name, [load for load in self.loads.get(name, []) if load in self._written])
+        """The rows that this change has appended to the table. Ask before updating or deleting any of them."""
+        return self._read(name, [load for load in self.loads.get(name, []) if load in self._appended])
 
     def earlier(self, name: str) -> DataFrame:
-        """The rows of the table that were there before this change."""
-        return self._read(name, [load for load in self.loads.get(name, []) if load not in self._written])
+        """The table's other rows."""
+        return self._read(name, [load for load in self.loads.get(name, []) if load not in self._appended])
 
     def has_added(self, name: str) -> bool:
-        return not self._written.isdisjoint(self.loads.get(name, []))
+        return not self._appended.isdisjoint(self.loads.get(name, []))
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        """Add rows to the table in a new folder, and list that; without rows, no folder stays."""
+        schema, load = TABLE_SCHEMAS[name], uuid.uuid4().hex[-12:]
+        if "artist_key" in schema.names and "artist_key" not in rows.columns and "artist_name" in rows.columns:
+            rows = rows.withColumn("artist_key", name_key("artist_name"))
+        measures = {"count": F.count("*")}
+        if name in COUNTER_COLUMNS:
+            measures["last_id"] = F.greatest(F.max(COUNTER_COLUMNS[name]), F.lit(self.last_ids.get(name)))
+        _, measured = write_table(rows.to(schema), self._path(name, load), **measures)
+        if not measured["count"]:
+            Location(self.spark, self._path(name, load)).remove()
+            return []
+        self.loads[name] = [*self.loads.get(name, []), load]
+        if name in COUNTER_COLUMNS:
+            self.last_ids[name] = measured["last_id"]
+        return [load]
+
+    def _files(self, name: str, folder: str) -> list[str]:
+        children = Location(self.spark, self._path(name, folder)).children()
+        return [f"{folder}/{file}" for file in sorted(children) if file.endswith(".parquet")]
 
 
 class Warehouse:
-    """The tables stored under `location`."""
+    """The tables stored under `location`. `database` is where `register` puts them unless told otherwise."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -134,35 +183,31 @@ class Warehouse:
         changed = [name for name in TABLE_SCHEMAS if change.loads.get(name) != before.loads.get(name)]
         if changed:
             self._save_version(version + 1, change)
-            self._update_catalog(changed)
-
-    def register(self, name: str) -> DataFrame:
-        """Add a table to Spark's catalog and return it. Views over it follow later changes."""
-        table = f"{self.database}.{name}"
-        database_folder, table_folder = (sql_string(f"{self.location}/{part}") for part in ("_catalog", name))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {database_folder}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({TABLE_SCHEMAS[name].toDDL()}, load STRING) "
-            f"USING parquet PARTITIONED BY (load) LOCATION {table_folder}"
-        )
-        self._update_catalog([name])
-        return self.spark.table(table).drop("load")
-
-    def _update_catalog(self, names: Sequence[str]) -> None:
-        """Make the partitions of those tables that are registered their current folders."""
-        if not self.spark.catalog.databaseExists(self.database):
-            return
+            for database in Location(self.spark, f"{self.location}/_databases").children():
+                for name in changed:
+                    if self.spark.catalog.tableExists(f"{database}.{name}"):
+                        self._point_at(change, database, name)
+
+    def register(self, names: Sequence[str], database: str | None = None) -> None:
+        """Enter tables in a database of Spark's catalog, where every later change switches them to its files."""
+        database = database or self.database
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is no plain name for a database.")
+        home = f"{self.location}/_databases/{database}"
+        Location(self.spark, home).make_folder()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_string(home)}")
+        tables = self.snapshot()
         for name in names:
-            table = f"{self.database}.{name}"
-            if not self.spark.catalog.tableExists(table):
-                continue
-            partitions = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
-            listed = {row.partition.removeprefix("load=") for row in partitions}
-            current = set(self.snapshot().loads.get(name, []))
-            for load in listed - current:
-                self.spark.sql(f"ALTER TABLE {table} DROP PARTITION (load = '{load}')")
-            for load in current - listed:
-                self.spark.sql(f"ALTER TABLE {table} ADD PARTITION (load = '{load}')")
+            empty = f"{self.location}/{name}/empty"
+            Location(self.spark, empty).make_folder()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {database}.{name} ({TABLE_SCHEMAS[name].toDDL()}) "
+                f"USING parquet LOCATION {sql_string(empty)}"
+            )
+            self._point_at(tables, database, name)
+
+    def _point_at(self, tables: Snapshot, database: str, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION {sql_string(tables.table_location(name))}")
 
     def _versions(self, file: str = "") -> Location:
         return Location(self.spark, f"{self.location}/_versions/{file}")
@@ -178,3 +223,7 @@ class Warehouse:
     def _save_version(self, version: int, tables: Snapshot) -> None:
         text = json.dumps({"loads": tables.loads, "last_ids": tables.last_ids}, indent=1)
         self._versions(f"{version}.json").create_text(text, draft=self._versions(f"{uuid.uuid4().hex}.draft"))
+
+
+def _folder_of(load: str) -> str:
+    return load.partition("/")[0]

@@ -7,6 +7,7 @@ warehouse. The stream's checkpoint remembers which files were read; the warehous
 without any state that must fit in executor memory.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import pairwise
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gesso.operators.joins import union_all
+from gesso.operators.sizing import is_small
 from gesso.plans.inserts import Step, apply_inserts
 from gesso.schemas import FEED_SCHEMAS
 from gesso.session import in_parallel
@@ -42,17 +44,23 @@ def follow(
     *,
     feeds: Sequence[str] = tuple(FEED_SCHEMAS),
     every: str | None = None,
+    batch_rows: int = 100_000_000,
 ) -> StreamingQuery:
     """Start running `steps` on whatever reaches the inbox, continuing from `checkpoint`.
 
     The query takes a batch at the interval `every`, such as '5 minutes'; without one it drains the
     inbox and stops. Within a batch, rows are applied in `seq` order. So ids follow `seq` throughout
     as long as the feeds are delivered in that order; a row that is overtaken is applied when it comes.
+
+    A backlog is applied in changes of about `batch_rows` rows. They are cut by `seq` across both feeds,
+    since a limit on each feed's files would let one run ahead of the other.
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         rows = {name: batch.where(F.col("feed") == name).to(FEED_SCHEMAS[name]) for name in feeds}
-        apply_inserts(warehouse, rows, steps)
+        parts = 1 if is_small(batch) else math.ceil(batch.count() / batch_rows)
+        for part in cut_by_seq(rows, parts) if parts > 1 else [rows]:
+            apply_inserts(warehouse, part, steps)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = read_feeds(warehouse.spark, inbox, feeds).writeStream.foreachBatch(apply_batch)
@@ -63,7 +71,7 @@ def cut_by_seq(feeds: Mapping[str, DataFrame], parts: int) -> list[dict[str, Dat
     """Cut recorded feeds into up to `parts` consecutive ranges of `seq`, of about equal size."""
     positions = union_all(rows.select("seq") for rows in feeds.values())
     fractions = [part / parts for part in range(parts)]
-    quantiles = positions.agg(F.percentile_approx("seq", fractions, 100)).first()[0] or []
+    quantiles = positions.agg(F.percentile_approx("seq", fractions, 100 * parts)).first()[0] or []
     edges = sorted({-(2**63), *quantiles[1:], 2**63})
     ranges = [F.col("seq").between(first, following - 1) for first, following in pairwise(edges)]
     return [{name: rows.where(in_range) for name, rows in feeds.items()} for in_range in ranges]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gesso.functions.numbers import known_year, written_year
 from gesso.operators.joins import narrowed, salted_join
-from gesso.plans.catalogue import with_artist_key
 from gesso.plans.marts import count_rows
+from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Change
 
 _MICROSECONDS_PER_SECOND = 1_000_000
@@ -31,7 +31,7 @@ def update_style_counts(change: Change) -> None:
 
 def count_daily_inserts(change: Change) -> None:
     """Count painting inserts per UTC day of entry. A late insert counts in its own day, however late."""
-    entered = with_artist_key(change.added("painting_inserts")).where("entered_at IS NOT NULL")
+    entered = change.added("painting_inserts").where("entered_at IS NOT NULL")
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(entered_at) / 86400))) AS entered_on")
     nameless = F.expr("coalesce(artist_name, '') = '' AS nameless")
     per_painter = entered.groupBy(day, nameless, "artist_key").agg(
@@ -50,7 +50,7 @@ def count_daily_inserts(change: Change) -> None:
 
 def record_painter_activity(change: Change) -> None:
     """Append each painter's number of paintings and range of years in this batch."""
-    signed = with_artist_key(change.added("painting_inserts")).where("artist_name IS NOT NULL")
+    signed = change.added("painting_inserts").where("artist_name IS NOT NULL")
     activity = signed.withColumn("year", known_year("date_year")).groupBy("artist_key").agg(
         F.count("*").alias("paintings"), F.min("year").alias("earliest"), F.max("year").alias("latest")
     )
@@ -67,16 +67,16 @@ def total_activity(activity: DataFrame) -> DataFrame:
 
 
 def widen_artist_years(change: Change) -> None:
-    """Widen the stored artists' first and last years to cover all recorded activity.
+    """Widen the stored first and last years of the batch's painters. Runs after `record_painter_activity`.
 
-    This rewrites the artists table, and may be repeated at will. With many artists, run it when the
-    stream has drained rather than as a step of every batch.
+    Only the files that hold an artist whose years really change are rewritten.
     """
-    artists = with_artist_key(change.table("artists"))
-    activity = total_activity(change.table("painter_activity"))
-    active = salted_join(artists, activity, ["artist_key"], "left", row_id="artist_id")
-    years = {"first_year": F.least("first_year", "earliest"), "last_year": F.greatest("last_year", "latest")}
-    change.replace("artists", active.withColumns(years))
+    activity = change.added("painter_activity")
+    active = salted_join(change.table("artists"), activity, ["artist_key"], "inner", row_id="artist_id")
+    years = F.least("first_year", "earliest").alias("first_year"), F.greatest("last_year", "latest").alias("last_year")
+    widened = active.where(F.struct(*years) != F.struct("first_year", "last_year")).select("artist_id", *years)
+    with Scratch(change.spark, "years") as scratch:
+        change.update("artists", scratch.store(widened), "artist_id")
 
 
 def flag_late_artists(change: Change) -> None:
@@ -88,8 +88,8 @@ def flag_late_artists(change: Change) -> None:
     """
     new_paintings = _timed(change.added("painting_inserts"))
     new_records = _timed(change.added("artist_inserts"))
-    earlier_paintings = narrowed(_timed(change.earlier("painting_inserts")), new_records, "artist_key")
-    all_records = narrowed(_timed(change.table("artist_inserts")), new_paintings, "artist_key")
+    earlier_paintings = _near(_timed(change.earlier("painting_inserts")), new_records, -_WEEK, 0)
+    all_records = _near(_timed(change.table("artist_inserts")), new_paintings, 0, _WEEK)
     listed = _listed_painters(change)
     pairs = _late_pairs(new_paintings, all_records, narrowed(listed, new_paintings, "artist_key")).unionByName(
         _late_pairs(earlier_paintings, new_records, narrowed(listed, new_records, "artist_key"))
@@ -98,10 +98,19 @@ def flag_late_artists(change: Change) -> None:
 
 
 def _timed(inserts: DataFrame) -> DataFrame:
-    usable = with_artist_key(inserts).where("entered_at IS NOT NULL AND artist_name <> ''")
+    usable = inserts.where("entered_at IS NOT NULL AND artist_name <> ''")
     return usable.withColumn("time", F.unix_micros("entered_at"))
 
 
+def _near(history: DataFrame, batch: DataFrame, earliest: int, latest: int) -> DataFrame:
+    """At least the history's rows of the batch's painters that lie so many microseconds from its times."""
+    first, last = batch.agg(F.min("time"), F.max("time")).first()
+    if first is None:
+        return history.limit(0)
+    span = (F.timestamp_micros(F.lit(time)) for time in (first + earliest, last + latest))
+    return narrowed(history.where(F.col("entered_at").between(*span)), batch, "artist_key")
+
+
 def _late_pairs(paintings: DataFrame, records: DataFrame, listed: DataFrame) -> DataFrame:
     # A record can only follow paintings of its own or the previous week, so weeks join like keys.
     week = f"time DIV {_WEEK}"
@@ -116,7 +125,7 @@ def _late_pairs(paintings: DataFrame, records: DataFrame, listed: DataFrame) ->
 
 def _listed_painters(change: Change) -> DataFrame:
     """The name keys, each once, of the artists that the bulk load stored."""
-    return with_artist_key(change.table("artists")).where("seq IS NULL").select("artist_key")
+    return change.table("artists").where("seq IS NULL").select("artist_key")
 
 
 def _add_counts(change: Change, table: str, counts: DataFrame, *key: str) -> None:

@@ -4,7 +4,8 @@ import pytest
 
 from gesso.plans.catalogue import Catalogue
 from gesso.plans.lifecycle import build, refresh
-from gesso.plans.marts import publish
+from gesso.plans.marts import MARTS, publish
+from gesso.queries import all_queries, marts
 from gesso.queries.statements import statement
 from gesso.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, contents, records, rows_of, write_inputs
@@ -31,10 +32,14 @@ ARCHIVE = records(
 
 
 @pytest.fixture(scope="module")
-def catalogue(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("sources")
-    write_inputs(folder, raw_artists=ARTISTS, gallery_paintings=GALLERY, archive_paintings=ARCHIVE)
-    return Catalogue.open(spark, str(folder))
+def folder(tmp_path_factory):
+    path = tmp_path_factory.mktemp("sources")
+    return write_inputs(path, raw_artists=ARTISTS, gallery_paintings=GALLERY, archive_paintings=ARCHIVE)
+
+
+@pytest.fixture(scope="module")
+def catalogue(spark, folder):
+    return Catalogue.open(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -71,8 +76,8 @@ def test_a_painting_has_a_row_per_institution_and_style(built):
     assert counts == list(enumerate([4, 1, 1, 2, 1, 3, 1, 2], start=1))
 
 
-def test_marts_are_presented_in_order(spark, built):
-    publish(built)
+def test_marts_are_presented_in_order(spark, built, folder):
+    database = publish(built)
     expected = {
         "styles_per_institution": [
             ("Bauhaus", "Surrealism", 2, 1), ("Bauhaus", "Cubism", 1, 2), ("Zero", "Surrealism", 2, 1),
@@ -84,7 +89,26 @@ def test_marts_are_presented_in_order(spark, built):
         "paintings_per_artist": [("Ana Ruiz", 3, 1), ("Émile Roy", 2, 2), ("Li Wen", 2, 2)],
         "paintings_per_movement": [("Kinetic art", 2, 1), ("Cubism", 3, 2)],
     }
-    assert {view: spark.sql(f"SELECT * FROM {view}").collect() for view in expected} == expected
+    assert {view: spark.sql(f"SELECT * FROM {database}.{view}").collect() for view in expected} == expected
+    assert {name: all_queries()[name](spark, folder).collect() for name in expected} == expected
+
+    previews = rows_of(all_queries()["preview_marts"](spark, folder, count=3))
+    assert [row[1:] for row in previews if row[0] == "paintings_per_artist"] == [
+        (1, "Ana Ruiz", None, 3), (2, "Émile Roy", None, 2), (3, "Li Wen", None, 2),
+    ]
+    assert [(row[0], row[1], row[4]) for row in previews] == [
+        (name, number, row[-2]) for name in sorted(expected) for number, row in enumerate(expected[name][:3], start=1)
+    ]
+
+
+def test_styles_that_only_the_collation_confuses_are_all_listed(spark, warehouse, tmp_path):
+    cells = ["Skønvirke,Skonvirke", "Straße,Strasse", "Młoda,Mloda", "Café,CAFE"]
+    folder = write_inputs(tmp_path, gallery_paintings=[{"style": cell} for cell in cells])
+    several = [(1, "Skonvirke, Skønvirke"), (2, "Strasse, Straße"), (3, "Mloda, Młoda")]
+    assert rows_of(marts.multi_style_paintings(spark, folder), "painting_id", "styles") == several
+    build(warehouse, Catalogue.open(spark, folder))
+    view = spark.table(f"{publish(warehouse)}.grouped_paintings")
+    assert rows_of(view, "painting_id", "styles") == [*several, (4, "Café")]
 
 
 @pytest.mark.parametrize("rebuild", [build, refresh])
@@ -98,5 +122,6 @@ def test_building_again_gives_the_same_tables(built, catalogue, rebuild):
 def test_views_hold_the_same_rows_as_the_one_off_reports(spark, request, warehouse, inputs):
     folder = request.getfixturevalue(inputs)
     build(warehouse, Catalogue.open(spark, folder))
-    for view in publish(warehouse):
-        assert_matches_sql(spark.table(view), folder, statement(view))
+    database = publish(warehouse)
+    for view in MARTS:
+        assert_matches_sql(spark.table(f"{database}.{view}"), folder, statement(view))

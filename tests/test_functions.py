@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gesso.functions.hashing import fingerprint
-from gesso.functions.lists import item_count, item_keys, items, sorted_list, tag_set
+from gesso.functions.lists import item_count, item_keys, items, sorted_list_sql, tag_set
 from gesso.functions.literals import sql_string
 from gesso.functions.names import clean_name, fold, name_key
 from gesso.functions.numbers import is_number, known_year, positional_year, whole_number, written_year
@@ -54,8 +54,9 @@ def test_every_letter_folds_as_its_decomposed_and_its_small_form():
 
 
 def test_sorted_list_uses_dictionary_order_and_one_spelling(spark):
-    lists = [["zen", "Émigré", "Emile", "", "ZEN", "a-b", "a b"], [""], []]
-    assert apply(spark, sorted_list, lists, "array<string>") == [", a b, a-b, Émigré, Emile, ZEN", "", None]
+    lists = [["zen", "Émigré", "Emile", "", "ZEN", "a-b", "a b"], [""], [], ["Łódź", "Lodz", "łodz"]]
+    listed = apply(spark, lambda _: F.expr(sorted_list_sql("value")), lists, "array<string>")
+    assert listed == [", a b, a-b, Émigré, Emile, ZEN", "", None, "Lodz, Łódź"]
 
 
 def test_fingerprints_tell_nulls_blanks_and_field_borders_apart(spark):

@@ -7,14 +7,18 @@ from pyspark.errors import StreamingQueryException
 
 from gesso.functions.names import fold
 from gesso.plans.catalogue import Catalogue
+from gesso.plans.deliveries import ingest_deliveries
+from gesso.plans.history import record_history, start_history
 from gesso.plans.inserts import CASCADE, apply_inserts, extend_catalogue
 from gesso.plans.inspection import check_keys, key_summary
 from gesso.plans.lifecycle import build, refresh
 from gesso.queries.common import recorded_feeds
 from gesso.queries.statements import statement
+from gesso.sources.inputs import read_input
+from gesso.sources.warehouse import Warehouse
 from gesso.streaming import monitors
 from gesso.streaming.feeds import cut_by_seq, deliver, follow
-from tests.support import assert_matches_sql, contents, in_order, read_inputs, rows_of, write_inputs
+from tests.support import assert_matches_sql, contents, in_order, read_inputs, records, rows_of, write_inputs
 
 COMPARED_COLUMNS = {
     "artists": ("artist_id", "artist_name", "movement_id"),
@@ -193,3 +197,67 @@ def test_a_refresh_replaces_what_the_inserts_left_and_remembers_them(spark, ware
     apply_inserts(warehouse, feeds, CASCADE)
     assert_matches_sql(warehouse.table("analytics"), odd_folder, statement("refresh_warehouse"))
     check_keys(warehouse.snapshot())
+
+
+def test_a_backlog_is_applied_in_bounded_changes(as_if_large, feed_folder, tmp_path):
+    sizes = []
+    deliver(as_if_large, f"{tmp_path}/inbox", recorded_feeds(as_if_large, feed_folder))
+    warehouse = Warehouse(as_if_large, f"{tmp_path}/warehouse")
+    steps = [lambda change: sizes.append(change.added("artist_inserts").count() + change.added("painting_inserts").count())]
+    follow(warehouse, f"{tmp_path}/inbox", f"{tmp_path}/checkpoint", steps, batch_rows=70).awaitTermination()
+    assert sum(sizes) == 180 and max(sizes) <= 70
+
+
+def test_stored_years_are_current_after_every_batch(spark, warehouse):
+    with warehouse.change() as change:
+        for artist_id, name in [(1, "Ana"), (2, "Li")]:
+            artist = {"artist_id": artist_id, "artist_name": name, "first_year": 1900, "last_year": 1910}
+            change.append("artists", spark.createDataFrame([artist]))
+    untouched = change.loads["artists"][1]
+    steps = [monitors.record_painter_activity, monitors.widen_artist_years]
+    for seq, (date, years) in enumerate([("c. 1890", (1890, 1910)), ("1905", (1890, 1910)), ("1920", (1890, 1920))]):
+        painting = spark.createDataFrame([{"seq": seq, "artist_name": "ANA", "date_year": date}])
+        change = apply_inserts(warehouse, {"painting_inserts": painting}, steps)
+        assert rows_of(warehouse.table("artists"), "first_year", "last_year") == [years, (1900, 1910)]
+        assert untouched in change.loads["artists"]
+
+
+def test_the_history_does_not_depend_on_batches_or_redelivery(spark, warehouse, sample_folder):
+    with warehouse.change() as change:
+        start_history(change, Catalogue.open(spark, sample_folder).artists)
+    first, second, third = cut_by_seq(recorded_feeds(spark, sample_folder), 3)
+    for batch in (first, second, first, third):
+        apply_inserts(warehouse, batch, [record_history])
+    assert_matches_sql(warehouse.table("artist_versions").drop("artist_key"), sample_folder, statement("artist_history"))
+
+
+@pytest.mark.parametrize("loads", [["true"], ["file_name = 'a'", "true", "true"]])
+def test_delivered_files_are_inserted_once_and_accounted_for(spark, warehouse, tmp_path, loads):
+    def line(painter, style, school=r"\N", movement=r"\N"):
+        return f'{painter},,"{style}",,{school},{movement}' + "," * 8
+
+    # The broken line is made up for the test.
+    lines = records(
+        "file_name line_no line_text",
+        ("b", 3, line("Noor", "Zen, Dots", "loft", "Wave")),
+        ("b", 2, line("LI", "ink")),
+        ("a", 1, "header"),
+        ("a", 2, line("Ana", "Zen")),
+        ("a", 3, "too,few"),
+        ("a", 4, line("Li", "Ink", '"Loft, Zero"')),
+        ("c", 1, "header"),
+    )
+    sources = {"raw_artists": records("artist_name", ("Ana",)), "gallery_paintings": records("style", ("Zen",))}
+    folder = write_inputs(tmp_path, archive_lines=lines, **sources)
+    build(warehouse, Catalogue.open(spark, folder))
+    for chosen in loads:
+        ingest_deliveries(warehouse, read_input(spark, folder, "archive_lines").where(chosen))
+
+    assert rows_of(warehouse.table("load_log")) == [
+        ("a", 2, 1, 2, 3, 1, 0, 2, 1, 3), ("b", 2, 0, 4, 5, 1, 1, 0, 1, 4), ("c", 0, 0, None, None, 0, 0, 0, 0, 0),
+    ]
+    assert rows_of(warehouse.table("quarantined_lines")) == [(5, "a", 3, "too,few", "too_few")]
+    check_keys(warehouse.snapshot())
+    painters = rows_of(warehouse.table("paintings"), "painting_id", "artist_name")
+    refresh(warehouse, Catalogue.open(spark, folder))
+    assert rows_of(warehouse.table("paintings"), "painting_id", "artist_name") == painters

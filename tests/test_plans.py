@@ -1,13 +1,19 @@
 """Properties of the physical plans that decide whether a job survives a thousand times the data."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from gesso.operators.joins import splittable
+from gesso.operators.joins import salted_join, splittable
 from gesso.operators.sizing import spread_if_small
+from gesso.plans.catalogue import Catalogue
+from gesso.plans.inserts import CASCADE, apply_inserts
+from gesso.plans.lifecycle import build
 from gesso.queries import all_queries
+from gesso.queries.common import recorded_feeds
+from gesso.streaming import monitors
 
 QUERIES = all_queries()
 
@@ -16,6 +22,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plans of all tables that get written during the test."""
+    recorded, write = [], DataFrameWriter.parquet
+
+    def write_and_record(writer, *args, **options):
+        recorded.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    return recorded
+
+
+def scans(plans: list[str], table: str) -> list[str]:
+    return re.findall(rf"FileScan .*/{table}[/.].*", "".join(plans))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -24,23 +47,50 @@ def plan_of(rows: DataFrame) -> str:
         "predict_painting_style",
     ],
 )
-def test_every_join_has_a_key_and_no_row_passes_through_a_python_udf(spark, odd_folder, monkeypatch, name):
-    plans = []
-    write = DataFrameWriter.parquet
-
-    def write_and_record(writer, *args, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+def test_every_join_has_a_key_and_no_row_passes_through_a_python_udf(spark, odd_folder, plans, name):
     plans.append(plan_of(QUERIES[name](spark, odd_folder)))
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
-def test_a_mart_reads_only_the_columns_that_it_needs(spark, sample_folder):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["styles_per_institution"](spark, sample_folder)))
-    columns = {field.split(":")[0] for schema in schemas for field in schema.split(",")}
-    assert columns == {"row_id", "artist_name", "author_name", "style", "painting_school"}
+def test_a_mart_scans_each_source_once_and_only_the_columns_that_it_needs(spark, sample_folder, plans):
+    plans.append(plan_of(QUERIES["styles_per_movement"](spark, sample_folder)))
+    expected = {
+        "raw_artists": [["row_id", "artist_name", "movement", "painting_school"]],
+        "gallery_paintings": [["row_id", "artist_name", "style"]],
+        "archive_paintings": [["row_id", "author_name", "style"]],
+    }
+    for table, columns in expected.items():
+        assert [re.findall(r"(\w+):", scan.partition("ReadSchema:")[2]) for scan in scans(plans, table)] == columns
+
+
+def test_a_build_derives_everything_from_artists_and_paintings_as_stored(spark, warehouse, sample_folder, plans):
+    build(warehouse, Catalogue.open(spark, sample_folder))
+    assert len(scans(plans, "raw_artists")) == 1 and sum("/archive_paintings" in plan for plan in plans) == 1
+
+
+def test_a_batch_reads_only_its_own_ranges_of_the_history(spark, warehouse, sample_folder, plans):
+    build(warehouse, Catalogue.open(spark, sample_folder))
+    apply_inserts(warehouse, recorded_feeds(spark, sample_folder), CASCADE)
+    plans.clear()
+    late = spark.createDataFrame([{"seq": -5, "artist_name": "Ana", "entered_at": datetime(2024, 2, 1, tzinfo=UTC)}])
+    steps = [*CASCADE, monitors.flag_late_artists, monitors.count_daily_inserts]
+    apply_inserts(warehouse, {"artist_inserts": late, "painting_inserts": late}, steps)
+
+    for feed in ("artist_inserts", "painting_inserts"):
+        history = [scan for scan in scans(plans, feed) if warehouse.snapshot().loads[feed][0] in scan]
+        assert history and all(re.search(r"GreaterThanOrEqual\((seq,-5|entered_at)", scan) for scan in history)
+    folding = [plan for plan in plans if re.search(r"translate\(concat_ws\(, artist_name", plan)]
+    assert not scans(folding, "artists") and len(folding) <= 2
+
+
+def test_a_single_insert_takes_few_jobs_and_leaves_no_empty_folders(spark, warehouse, sample_folder):
+    build(warehouse, Catalogue.open(spark, sample_folder))
+    painting = spark.createDataFrame([{"seq": 1, "artist_name": "Ana Ruiz", "style": "Cubism, Zen"}])
+    spark.sparkContext.setJobGroup("single insert", "one painting")
+    change = apply_inserts(warehouse, {"painting_inserts": painting}, CASCADE)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("single insert")) <= 25
+    assert change.has_added("analytics") and not change.unused_folders()
 
 
 def test_repeated_names_are_dropped_before_the_shuffle(spark, sample_folder):
@@ -69,3 +119,15 @@ def test_spark_splits_a_hot_key_only_for_a_splittable_lookup(as_if_large, prepar
     joined = rows.join(prepare(rows.groupBy("key").count()), "key").selectExpr("sum(id + count)")
     joined.collect()
     assert ("skew=true" in plan_of(joined)) == is_split
+
+
+def test_a_key_too_rare_for_a_salt_is_split_by_spark(as_if_large):
+    as_if_large.conf.set("spark.sql.shuffle.partitions", "1000")
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    as_if_large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    as_if_large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "3")
+    as_if_large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = as_if_large.range(1_000_000, numPartitions=4).selectExpr("id", "if(id % 125 = 0, 0, id) AS key")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "left", row_id="id").selectExpr("sum(id + count)")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)

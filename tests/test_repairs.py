@@ -1,36 +1,91 @@
-"""Each repair changes the warehouse once, keeps its keys intact and does nothing the second time."""
+"""Each repair changes the warehouse once, keeps its keys intact and writes nothing the second time."""
 
 from functools import partial
 
 from gesso.plans import repairs
+from gesso.plans.analytics import flatten, reflatten_artists
 from gesso.plans.catalogue import Catalogue
-from gesso.plans.inserts import apply_inserts
+from gesso.plans.duplicates import purge
 from gesso.plans.inspection import check_keys
 from gesso.plans.lifecycle import build
-from gesso.queries.common import recorded_feeds
+from gesso.schemas import PRIMARY_KEYS
 from gesso.sources.inputs import read_input
-from gesso.streaming import monitors
-from tests.support import contents
+from tests.support import contents, records, rows_of, write_inputs
 
 
-def test_repairs_touch_only_their_tables_and_can_be_repeated(spark, warehouse, odd_folder):
+def assert_repeat_writes_nothing(warehouse, tmp_path, repair):
+    files = set(tmp_path.rglob("*.parquet")) | set(tmp_path.rglob("*.json"))
+    with warehouse.change() as change:
+        repair(change)
+    assert set(tmp_path.rglob("*.parquet")) | set(tmp_path.rglob("*.json")) == files
+
+
+def assert_freshly_flattened(warehouse):
+    fresh = flatten(**{name: warehouse.table(name) for name in PRIMARY_KEYS})
+    assert rows_of(warehouse.table("analytics")) == rows_of(fresh)
+
+
+def test_repairs_touch_only_their_tables_and_can_be_repeated(spark, warehouse, odd_folder, tmp_path):
     build(warehouse, Catalogue.open(spark, odd_folder))
-    apply_inserts(warehouse, recorded_feeds(spark, odd_folder), [monitors.record_painter_activity])
-    corrections = read_input(spark, odd_folder, "origin_changes")
+    corrections, updates = (read_input(spark, odd_folder, name) for name in ("origin_changes", "artist_inserts"))
     touched_tables = {
         repairs.link_padded_styles: {"painting_styles"},
-        partial(repairs.merge_artists, records=read_input(spark, odd_folder, "artist_inserts")): {"artists"},
+        partial(repairs.merge_artists, records=updates): {"artists", "movements", "institutions", "artist_institutions"},
         repairs.relink_orphans: {"paintings"},
-        monitors.widen_artist_years: {"artists"},
         partial(repairs.correct_origins, corrections=corrections): {"styles", "movements", "institutions", "analytics"},
     }
     before = contents(warehouse)
     for repair, touched in touched_tables.items():
-        for expected in (touched, set()):
-            with warehouse.change() as change:
-                repair(change)
-            after = contents(warehouse)
-            assert {name for name in before if after[name] != before[name]} == expected, repair
-            assert all(len(after[name]) == len(before[name]) for name in ("paintings", "analytics"))
-            before = after
+        with warehouse.change() as change:
+            repair(change)
+        assert_repeat_writes_nothing(warehouse, tmp_path, repair)
+        after = contents(warehouse)
+        assert {name for name in before if after[name] != before[name]} == touched, repair
+        assert all(len(after[name]) == len(before[name]) for name in ("paintings", "analytics"))
+        before = after
     check_keys(warehouse.snapshot())
+
+
+def test_merged_cells_carry_their_links_and_analytics_rows_along(spark, warehouse, tmp_path):
+    columns = "artist_name movement painting_school gender"
+    folder = write_inputs(
+        tmp_path,
+        raw_artists=records(columns, ("Ana", "Cubism", "Bauhaus,Zero"), ("Li", "Dada", "Zero")),
+        gallery_paintings=records("artist_name", ("Ana",), ("Li",)),
+        artist_inserts=records(
+            columns, ("ANA", "Overridden", "Attic"), ("ana", "dada", "zero, Loft"), ("Noor", "Wave"), ("Ana", None, None, "f")
+        ),
+    )
+    build(warehouse, Catalogue.open(spark, folder))
+
+    def propagate(change):
+        return reflatten_artists(change, repairs.merge_artists(change, read_input(spark, folder, "artist_inserts")))
+
+    with warehouse.change() as change:
+        changed = propagate(change)
+    assert rows_of(changed, "change", "institution", "movement", "gender") == [
+        ("added", "Loft", "Dada", "f"), ("removed", "Bauhaus", "Cubism", None), ("updated", "Zero", "Dada", "f"),
+    ]
+    assert rows_of(warehouse.table("artists"), "artist_id", "movement", "movement_id") == [
+        (1, "dada", 2), (2, "Dada", 2), (3, "Wave", 3),
+    ]
+    assert rows_of(warehouse.table("artist_institutions")) == [(1, 2), (1, 3), (2, 2)]
+    assert_freshly_flattened(warehouse)
+    assert_repeat_writes_nothing(warehouse, tmp_path, propagate)
+
+
+def test_a_purge_keeps_the_oldest_copy_and_the_oldest_artist(spark, warehouse, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        raw_artists=records("artist_name painting_school", ("Ana Ruiz", "Zero"), ("Ruiz, Ana", "Zero,Loft"), ("Li Wen",)),
+        gallery_paintings=records("artist_name style", ("Ruiz, Ana", "Zen"), ("Li Wen", "Ink"), ("Li Wen", "Ink")),
+        archive_paintings=records("author_name style", ("Li Wen", "Ink")),
+    )
+    build(warehouse, Catalogue.open(spark, folder))
+    with warehouse.change() as change:
+        purge(change)
+    assert rows_of(warehouse.table("analytics"), "painting_id", "artist", "institution") == [
+        (1, "Ana Ruiz", "Loft"), (1, "Ana Ruiz", "Zero"), (2, "Li Wen", None), (4, "Li Wen", None),
+    ]
+    assert_freshly_flattened(warehouse)
+    assert_repeat_writes_nothing(warehouse, tmp_path, purge)

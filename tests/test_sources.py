@@ -7,21 +7,22 @@ from types import SimpleNamespace
 import pytest
 
 from gesso.schemas import ARCHIVE_FIELDS
-from gesso.sources.csv_files import read_csv, write_csv
+from gesso.sources.csv_files import CsvFormat, read_csv, write_csv
 from gesso.sources.deliveries import parse_lines, stage_deliveries
 from gesso.sources.inputs import read_input
 from gesso.sources.scratch import Scratch, shared_folder
 from tests.support import assert_same_rows, rows_of
 
 
-def test_csv_round_trip_keeps_every_text(spark, tmp_path):
+@pytest.mark.parametrize("form", [CsvFormat(), CsvFormat(has_row_ids=False, escape="\\")])
+def test_csv_round_trip_keeps_every_text(spark, tmp_path, form):
     chance = random.Random(6)
     pieces = ["a", " ", ",", '"', "\n", "\r", "\r\n", "\t", "\\", "N", r"\N", "#", "'", "é", "🎨", "\0", "\ufeff"]
     texts = [None, "", *pieces, *("".join(chance.choices(pieces, k=chance.randint(2, 6))) for _ in range(3000))]
-    records = [(n, text, chance.choice(texts), text) for n, text in enumerate([*texts, "long," * 50_000])]
+    records = [(n, text, chance.choice(texts), text) for n, text in enumerate([*texts, "long," * 50_000], 1)]
     rows = spark.createDataFrame(records, "row_id bigint, a string, b string, c string")
-    write_csv(rows, f"{tmp_path}/out", "abc")
-    assert_same_rows(read_csv(spark, f"{tmp_path}/out", "abc").collect(), records)
+    write_csv(rows, f"{tmp_path}/out", "abc", form)
+    assert_same_rows(read_csv(spark, f"{tmp_path}/out", "abc", form).collect(), records)
 
 
 def test_files_without_row_ids_are_numbered_in_file_order(spark, tmp_path):
@@ -30,10 +31,20 @@ def test_files_without_row_ids_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b0.csv").write_text("header,only\n")
     for n in range(2000, 2020):
         (tmp_path / f"c{n}.csv").write_text(f"x,y\n{n},\\N")
-    found = rows_of(read_csv(spark, str(tmp_path), ["first", "second"], has_row_ids=False))
+    found = rows_of(read_csv(spark, str(tmp_path), ["first", "second"], CsvFormat(has_row_ids=False)))
     assert found == [(1, "1", ""), (2, "2", 'two\nlines, "quoted"'), *((n, str(n), None) for n in range(3, 2020))]
 
 
+def test_a_splittable_file_is_read_in_many_tasks_with_the_same_ids(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("a,b\n" + "".join(f'{n},"x \\"{n}\\", \\\\"\n' for n in range(1, 20_001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    form = CsvFormat(escape="\\", splittable=True)
+    assert read_csv(session, str(tmp_path), "b", form).rdd.getNumPartitions() > 10
+    numbered = read_csv(session, str(tmp_path), "ab", form._replace(has_row_ids=False))
+    assert rows_of(numbered) == [(n, str(n), f'x "{n}", \\') for n in range(1, 20_001)]
+
+
 def test_a_record_of_the_wrong_length_fails_the_load(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,a\n1,x\n2,x,y\n")
     with pytest.raises(Exception, match="MALFORMED"):

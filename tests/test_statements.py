@@ -7,25 +7,24 @@ import pytest
 from gesso.queries import all_queries
 from gesso.queries.statements import statement, statement_names
 from gesso.session import in_parallel
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_table_session
 
 QUERIES = all_queries()
 
-# Queries that salt their joins, or take another way, when tables are large.
-SIZE_DEPENDENT = (
-    "audit_analytics_drift", "grouped_paintings", "relink_orphan_paintings", "dates_outside_lifespan",
-    "stream_late_artists", "tag_style_rules", "merge_artist_identities", "teacher_lineage",
-)
-
 
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement(spark, sample_folder, odd_folder, empty_folder, name):
-    def compare(folder):
-        assert_matches_sql(QUERIES[name](spark.newSession(), folder), folder, statement(name))
+def test_query_matches_its_statement_in_plans_for_small_and_large_tables(
+    spark, sample_folder, odd_folder, empty_folder, name
+):
+    def compare(session, folder):
+        assert_matches_sql(QUERIES[name](session, folder), folder, statement(name))
 
-    in_parallel(spark, *(partial(compare, folder) for folder in (sample_folder, odd_folder, empty_folder)))
+    large = large_table_session(spark)
+    large.conf.set("spark.sql.shuffle.partitions", "3")
+    runs = [(spark.newSession(), folder) for folder in (sample_folder, odd_folder, empty_folder)]
+    in_parallel(spark, *(partial(compare, *run) for run in [*runs, (large, sample_folder)]))
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plans_for_large_tables_give_the_same_rows(as_if_large, sample_folder, name):
-    assert_matches_sql(QUERIES[name](as_if_large, sample_folder), sample_folder, statement(name))
+def test_rules_are_the_same_when_frequent_tags_are_joined(as_if_large, sample_folder):
+    rules = QUERIES["tag_style_rules"](as_if_large, sample_folder)
+    assert_matches_sql(rules, sample_folder, statement("tag_style_rules"))

@@ -3,6 +3,7 @@
 import pytest
 
 from gesso.plans.inspection import IntegrityError, check_keys, key_violations
+from gesso.plans.marts import catch_up, publish
 from gesso.schemas import TABLE_SCHEMAS
 from gesso.sources.warehouse import Warehouse
 from tests.support import rows_of
@@ -29,7 +30,7 @@ def test_append_goes_by_column_name_and_fills_in_nulls(spark, warehouse):
         change.append("styles", styles(spark))
     assert rows_of(warehouse.table("styles")) == [(n, f"style {n}", None, None, None) for n in (3, 7)]
     assert (style_ids(change.earlier("styles")), style_ids(change.added("styles"))) == ([7], [3])
-    assert warehouse.snapshot().last_id("styles") == 7
+    assert warehouse.snapshot().last_id("styles") == 7 and not change.unused_folders()
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
@@ -44,7 +45,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
 def test_reset_empties_all_tables_but_deletes_no_file(spark, warehouse, tmp_path):
     with warehouse.change() as change:
         change.append("styles", styles(spark, 1))
-    warehouse.register("styles")
+    warehouse.register(["styles"])
     files = set(tmp_path.rglob("*"))
     with warehouse.change(reset=True):
         pass
@@ -62,12 +63,40 @@ def test_compaction_keeps_the_rows_and_frees_the_small_folders(spark, warehouse)
     assert (len(tables.loads["styles"]), len(tables.unused_folders())) == (2, 3)
 
 
-def test_a_registered_table_follows_changes(spark, warehouse):
-    registered = warehouse.register("styles")
-    for write, ids, expected in [("append", 1, [1]), ("append", 2, [1, 2]), ("replace", 3, [3])]:
+def test_updates_and_deletes_rewrite_only_the_files_that_they_touch(spark, warehouse):
+    with warehouse.change() as change:
+        change.append("styles", styles(spark, 1, 2, 3, 4, 5, 6).repartitionByRange(3, "style_id"))
+    files = set(warehouse.table("styles").inputFiles())
+    with warehouse.change() as change:
+        change.update("styles", spark.createDataFrame([(1, "Peru"), (9, "Chad")], ["style_id", "origin"]), "style_id")
+        change.delete("styles", styles(spark, 6).select("style_id"))
+    assert rows_of(warehouse.table("styles"), "style_id", "origin") == [(1, "Peru"), *((n, None) for n in range(2, 6))]
+    assert len(files) == 3 and len(files & set(warehouse.table("styles").inputFiles())) == 1
+
+
+def test_a_registered_table_and_its_location_follow_changes(spark, warehouse):
+    warehouse.register(["styles"])
+    table = f"{warehouse.database}.styles"
+    steps = [("append", [1, 2], [1, 2]), ("append", [3], [1, 2, 3]), ("delete", [1], [2, 3]), ("replace", [4], [4])]
+    for write, ids, expected in [*steps, ("replace", [], [])]:
         with Warehouse(spark, warehouse.location).change() as change:
-            getattr(change, write)("styles", styles(spark, ids))
-        assert style_ids(registered) == expected
+            getattr(change, write)("styles", styles(spark, *ids))
+        with pytest.raises(RuntimeError), warehouse.change() as failing:
+            failing.append("styles", styles(spark, 99))
+            raise RuntimeError
+        location = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+        direct = spark.read.schema(TABLE_SCHEMAS["styles"]).parquet(location)
+        assert style_ids(spark.table(table)) == style_ids(direct) == expected
+
+
+def test_another_session_reads_a_published_mart_by_name_and_sees_appends(spark, warehouse):
+    publish(warehouse, "gallery")
+    reader = spark.newSession()
+    for painting_id in (1, 2):
+        with warehouse.change() as change:
+            change.append("analytics", spark.createDataFrame([(painting_id, "Ana")], ["painting_id", "artist"]))
+        catch_up(reader, "gallery")
+        assert reader.sql("SELECT * FROM gallery.paintings_per_artist").collect() == [("Ana", painting_id, 1)]
 
 
 def test_the_second_of_two_writers_fails(spark, warehouse):
