@@ -29,7 +29,7 @@ def with_earlier(
         *(F.sum(name).alias(name) for name in summed),
     )
     across = over_earlier(Window.partitionBy(group).orderBy("_block"))
-    handed = totals.select(group, "_block", F.struct(*(value.alias(name) for name, value in across.items())).alias("_in"))
+    handed = totals.withColumns(across).select(group, "_block", F.struct(*across).alias("_in"))
     within = over_earlier(Window.partitionBy(group, "_block").orderBy(position))
     earlier = {f"earlier_{name}": F.coalesce(within[name], f"_in.{name}") for name in latest}
     earlier |= {f"earlier_{name}": within[name] + F.col(f"_in.{name}") for name in summed}

@@ -99,7 +99,8 @@ def _buckets(entries: DataFrame, shared: int) -> DataFrame:
 
 def _pairs(asking: DataFrame, offered: DataFrame, shared: int) -> DataFrame:
     """The ids of the pairs in a bucket whose remaining members could still make them similar enough."""
-    others = offered.where("id <> smallest").selectExpr("bucket", "id AS match_id", "size AS other", "left AS other_left")
+    untried = offered.where("id <> smallest")
+    others = untried.selectExpr("bucket", "id AS match_id", "size AS other", "left AS other_left")
     most = F.least("left", "other_left") + shared
     pairs = splittable(asking).join(splittable(others), "bucket")
     return pairs.where(most >= MIN_SIMILARITY * (F.col("size") + F.col("other") - most)).select("id", "match_id")

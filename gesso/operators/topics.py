@@ -65,16 +65,16 @@ def _expect(lists: DataFrame, model: _Model) -> DataFrame:
     scored = uses.join(model.counts.selectExpr("term", *logs), "term").groupBy("id")
     scores = scored.agg(*((F.sum(f"log_{n}") + math.log(model.row_shares[n])).alias(f"score_{n}") for n in numbers))
     highest = scores.withColumn("highest", F.array_max(F.array(*(f"score_{n}" for n in numbers))))
-    return highest.selectExpr("id", "highest", f"array({', '.join(f'exp(score_{n} - highest)' for n in numbers)}) AS odds")
+    odds = F.array(*(F.expr(f"exp(score_{n} - highest)") for n in numbers))
+    return highest.select("id", "highest", odds.alias("odds"))
 
 
 def _maximise(lists: DataFrame, topics: int, scratch: Scratch) -> tuple[_Model, float]:
     """The model that the lists' `odds` give, and the log-likelihood of the one that they came from."""
     numbers = range(topics)
     total = " + ".join(f"odds[{n}]" for n in numbers)
-    shared = lists.selectExpr(
-        "terms", f"{total} AS total", "highest + ln(total) AS fit", *(f"odds[{n}] / total AS share_{n}" for n in numbers)
-    )
+    shares = (f"odds[{n}] / total AS share_{n}" for n in numbers)
+    shared = lists.selectExpr("terms", f"{total} AS total", "highest + ln(total) AS fit", *shares)
     # What belongs to a list as a whole is counted with its first term.
     counts = shared.select("*", F.posexplode_outer("terms").alias("position", "term")).groupBy("term").agg(
         F.expr("sum(if(position = 0, fit, 0)) AS fit"),

@@ -96,7 +96,7 @@ def _append_flattened(change: Change, paintings: DataFrame, painting_styles: Dat
 
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The analytics rows that were added, removed or updated, as the column `change` says. Removed ones are as before."""
+    """The analytics rows whose `change` is added, removed or updated. Removed ones are as they were."""
     key, row = F.struct(*ANALYTICS_KEY).alias("key"), F.struct(*ANALYTICS_COLUMNS)
     both = before.select(key, row.alias("old")).join(after.select(key, row.alias("new")), "key", "full")
     kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'updated' END AS change"

@@ -29,10 +29,11 @@ def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
         parsed = scratch.store(parse_lines(spread_if_small(fresh, "line_id")))
         records = parsed.where("status = 'ok'").withColumnsRenamed(ARCHIVE_RENAMES)
         order, last = ["file_name", "line_no", "line_id"], change.last_id("delivered_inserts")
+        numbered = number_rows(records, "seq", order, position="line_no", after=last)
         rejected = parsed.where("status <> 'ok'").withColumnRenamed("status", "reason")
         in_parallel(
             spark,
-            partial(change.append, "delivered_inserts", number_rows(records, "seq", order, position="line_no", after=last)),
+            partial(change.append, "delivered_inserts", numbered),
             partial(change.append, "quarantined_lines", rejected),
         )
         if change.has_added("delivered_inserts"):

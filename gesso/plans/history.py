@@ -72,4 +72,6 @@ def _periods(openings: DataFrame, paintings: DataFrame) -> DataFrame:
     )
     running = with_earlier(moments, "artist_key", "seq", summed=["opened"])
     in_force = running.withColumn("version", F.expr("earlier_opened + opened")).where("version > 0")
-    return in_force.groupBy("artist_key", "version").agg(F.min("seq").alias("seq"), F.sum("paintings").alias("paintings"))
+    return in_force.groupBy("artist_key", "version").agg(
+        F.min("seq").alias("seq"), F.sum("paintings").alias("paintings")
+    )

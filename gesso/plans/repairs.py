@@ -59,9 +59,8 @@ def merge_artists(change: Change, records: DataFrame) -> DataFrame:
     """
     with Scratch(change.spark, "merge") as scratch:
         latest = scratch.store(_latest_values(records))
-        movements, institutions = in_parallel(
-            change.spark, *(partial(extend_dimension, change, d, latest, f"{d.kind}_seq") for d in (MOVEMENT, INSTITUTION))
-        )
+        jobs = (partial(extend_dimension, change, d, latest, f"{d.kind}_seq") for d in (MOVEMENT, INSTITUTION))
+        movements, institutions = in_parallel(change.spark, *jobs)
         submitted, stored = link(latest, movements, MOVEMENT), change.table("artists")
 
         fields = (*MERGED_FIELDS, MOVEMENT.id)
@@ -97,7 +96,8 @@ def _replace_schools(change: Change, cells: DataFrame, institutions: DataFrame,
     pair = ["artist_id", INSTITUTION.id]
     wanted = link(owners, institutions, INSTITUTION, trim=True).selectExpr(*pair, "1 AS balance")
     held = change.table(INSTITUTION.link_table).join(owners, "artist_id", "left_semi").selectExpr(*pair, "-1")
-    differing = scratch.store(wanted.union(held).groupBy(pair).agg(F.sum("balance").alias("balance")).where("balance <> 0"))
+    balances = wanted.union(held).groupBy(pair).agg(F.sum("balance").alias("balance"))
+    differing = scratch.store(balances.where("balance <> 0"))
     change.delete(INSTITUTION.link_table, differing.where("balance < 0").select(pair))
     change.append(INSTITUTION.link_table, differing.where("balance > 0"))
     return differing

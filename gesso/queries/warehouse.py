@@ -100,7 +100,9 @@ def preview_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 and the newest 5 rows of the analytics table, after the load and both feeds."""
-    return first_and_newest_analytics(apply_inserts(built_warehouse(spark, folder), recorded_feeds(spark, folder), CASCADE))
+    warehouse = built_warehouse(spark, folder)
+    apply_inserts(warehouse, recorded_feeds(spark, folder), CASCADE)
+    return first_and_newest_analytics(warehouse.snapshot())
 
 
 def preview_marts(spark: SparkSession, folder: str, *, count: int = 20) -> DataFrame:

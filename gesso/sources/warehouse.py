@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,8 @@ class Change(Snapshot):
 
     def update(self, name: str, updates: DataFrame, key: str) -> None:
         """Overwrite the columns of `updates`, a stored table with one row per `key`, in the rows with that key."""
-        self.rewrite(name, lambda rows: rows.join(updates, key, "semi"), lambda rows: update_matched(rows, updates, key))
+        updated = partial(update_matched, updates=updates, key=key)
+        self.rewrite(name, lambda rows: rows.join(updates, key, "semi"), updated)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Delete the rows that equal a row of the stored table `keys` in all of its columns."""

@@ -12,7 +12,15 @@ from gesso.queries import all_queries, learning
 from gesso.queries.matching import near_duplicate_paintings
 from gesso.queries.statements import statement_names, with_shared_tables
 from gesso.queries.trends import approx_artists_per_style
-from tests.support import assert_same_rows, data_folder, large_table_session, read_inputs, rows_of, run_sql, write_inputs
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    large_table_session,
+    read_inputs,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 
 @pytest.fixture(scope="module")

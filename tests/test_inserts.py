@@ -14,6 +14,7 @@ from gesso.plans.inspection import check_keys, key_summary
 from gesso.plans.lifecycle import build, refresh
 from gesso.queries.common import recorded_feeds
 from gesso.queries.statements import statement
+from gesso.schemas import FEED_SCHEMAS
 from gesso.sources.inputs import read_input
 from gesso.sources.warehouse import Warehouse
 from gesso.streaming import monitors
@@ -203,7 +204,7 @@ def test_a_backlog_is_applied_in_bounded_changes(as_if_large, feed_folder, tmp_p
     sizes = []
     deliver(as_if_large, f"{tmp_path}/inbox", recorded_feeds(as_if_large, feed_folder))
     warehouse = Warehouse(as_if_large, f"{tmp_path}/warehouse")
-    steps = [lambda change: sizes.append(change.added("artist_inserts").count() + change.added("painting_inserts").count())]
+    steps = [lambda change: sizes.append(sum(change.added(feed).count() for feed in FEED_SCHEMAS))]
     follow(warehouse, f"{tmp_path}/inbox", f"{tmp_path}/checkpoint", steps, batch_rows=70).awaitTermination()
     assert sum(sizes) == 180 and max(sizes) <= 70
 
@@ -228,7 +229,8 @@ def test_the_history_does_not_depend_on_batches_or_redelivery(spark, warehouse,
     first, second, third = cut_by_seq(recorded_feeds(spark, sample_folder), 3)
     for batch in (first, second, first, third):
         apply_inserts(warehouse, batch, [record_history])
-    assert_matches_sql(warehouse.table("artist_versions").drop("artist_key"), sample_folder, statement("artist_history"))
+    versions = warehouse.table("artist_versions").drop("artist_key")
+    assert_matches_sql(versions, sample_folder, statement("artist_history"))
 
 
 @pytest.mark.parametrize("loads", [["true"], ["file_name = 'a'", "true", "true"]])

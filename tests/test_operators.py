@@ -121,7 +121,9 @@ def test_matches_are_connected_directly_or_through_one_row(spark):
     assert edges <= matches and all(reach[one] & reach[other] for one, other in matches)
 
 
-@pytest.mark.parametrize(("vocabulary", "sizes", "each"), [(400, [*range(3, 16), 40, 100, 300], 20), (16, range(3, 9), 110)])
+@pytest.mark.parametrize(
+    ("vocabulary", "sizes", "each"), [(400, [*range(3, 16), 40, 100, 300], 20), (16, range(3, 9), 110)]
+)
 def test_similar_sets_are_found_and_exact(spark, vocabulary, sizes, each):
     chance = random.Random(2)
     words = [f"word {n}" for n in range(vocabulary)]

@@ -28,9 +28,10 @@ def assert_freshly_flattened(warehouse):
 def test_repairs_touch_only_their_tables_and_can_be_repeated(spark, warehouse, odd_folder, tmp_path):
     build(warehouse, Catalogue.open(spark, odd_folder))
     corrections, updates = (read_input(spark, odd_folder, name) for name in ("origin_changes", "artist_inserts"))
+    merge = partial(repairs.merge_artists, records=updates)
     touched_tables = {
         repairs.link_padded_styles: {"painting_styles"},
-        partial(repairs.merge_artists, records=updates): {"artists", "movements", "institutions", "artist_institutions"},
+        merge: {"artists", "movements", "institutions", "artist_institutions"},
         repairs.relink_orphans: {"paintings"},
         partial(repairs.correct_origins, corrections=corrections): {"styles", "movements", "institutions", "analytics"},
     }
@@ -53,7 +54,8 @@ def test_merged_cells_carry_their_links_and_analytics_rows_along(spark, warehous
         raw_artists=records(columns, ("Ana", "Cubism", "Bauhaus,Zero"), ("Li", "Dada", "Zero")),
         gallery_paintings=records("artist_name", ("Ana",), ("Li",)),
         artist_inserts=records(
-            columns, ("ANA", "Overridden", "Attic"), ("ana", "dada", "zero, Loft"), ("Noor", "Wave"), ("Ana", None, None, "f")
+            columns,
+            ("ANA", "Overridden", "Attic"), ("ana", "dada", "zero, Loft"), ("Noor", "Wave"), ("Ana", None, None, "f"),
         ),
     )
     build(warehouse, Catalogue.open(spark, folder))
@@ -77,7 +79,9 @@ def test_merged_cells_carry_their_links_and_analytics_rows_along(spark, warehous
 def test_a_purge_keeps_the_oldest_copy_and_the_oldest_artist(spark, warehouse, tmp_path):
     folder = write_inputs(
         tmp_path,
-        raw_artists=records("artist_name painting_school", ("Ana Ruiz", "Zero"), ("Ruiz, Ana", "Zero,Loft"), ("Li Wen",)),
+        raw_artists=records(
+            "artist_name painting_school", ("Ana Ruiz", "Zero"), ("Ruiz, Ana", "Zero,Loft"), ("Li Wen",)
+        ),
         gallery_paintings=records("artist_name style", ("Ruiz, Ana", "Zen"), ("Li Wen", "Ink"), ("Li Wen", "Ink")),
         archive_paintings=records("author_name style", ("Li Wen", "Ink")),
     )

@@ -24,7 +24,7 @@ TABLES = {
         ("Li", "Unknown", "XX"),
     ),
     "style_origins": records("style_name origin_country", ("zen ", "Spain"), ("Zen", "Japan"), ("Dots", "Peru")),
-    "painting_inserts": records("seq artist_name style", (5, "Kim", "Zen, zen"), (5, "Kim", "Zen, zen"), (6, "li", "Dots")),
+    "painting_inserts": records("seq artist_name style", *[(5, "Kim", "Zen, zen")] * 2, (6, "li", "Dots")),
 }
 
 EXPECTED = {
@@ -52,8 +52,8 @@ EXPECTED = {
     ),
     "suggest_missing_origins": (
         "kind entry_name suggested_country votes voters",
-        [("style", "Ink", "france", 1, 2), ("movement", "Cubism", "france", 1, 2), ("institution", "Loft", "france", 1, 2),
-         ("institution", "Zero", None, 0, 0)],
+        [("style", "Ink", "france", 1, 2), ("movement", "Cubism", "france", 1, 2),
+         ("institution", "Loft", "france", 1, 2), ("institution", "Zero", None, 0, 0)],
     ),
     "audit_primary_keys": (
         "check_name key_id key_name occurrences",
@@ -88,7 +88,9 @@ EXPECTED = {
     "multi_style_cells": (
         "style_cell item", [("Zen,Ink", "Zen"), ("Zen,Ink", "Ink"), ("Ink, Zen", "Ink"), ("Ink, Zen", "Zen")],
     ),
-    "style_first_year_positional": ("style_name positional_year pattern_year", [("Zen", 1901, 1901), ("Ink", 1905, 1905)]),
+    "style_first_year_positional": (
+        "style_name positional_year pattern_year", [("Zen", 1901, 1901), ("Ink", 1905, 1905)],
+    ),
     "date_format_profile": (
         "shape paintings with_year earliest latest example",
         [("9999", 3, 3, 1901, 1968, "1901"), ("a. 9999", 1, 1, 1905, 1905, "c. 1905"), ("a", 1, 0, None, None, "XX")],
