@@ -20,12 +20,13 @@ _LEADING_TERMS = 5
 _SMOOTHING = 0.01
 # Learning ends when an iteration improves the log-likelihood by less than this share.
 _TOLERANCE = 0.002
+_ALL_ODDS = "aggregate(odds, 0D, (total, one) -> total + one)"
 
 
 class _Model(NamedTuple):
-    """A stored table with each `term`'s expected count in every topic, and what normalises those."""
+    """A stored table of each `term`'s expected `counts` in the topics, and what normalises those."""
 
-    counts: DataFrame
+    table: DataFrame
     term_totals: list[float]
     row_shares: list[float]
 
@@ -39,8 +40,9 @@ def assign_topics(documents: DataFrame, row_id: str, topics: int) -> DataFrame:
         documents = scratch.store(spread_if_small(documents.select(F.col(row_id).alias("id"), "terms"), "id"))
         lists = documents.where(F.size("terms") > 0)
         # Each term starts out mostly in one topic of its own hash, and lists lean to the topics of their terms.
-        leanings = (f"1e-3D + double(exists(terms, t -> pmod(hash(t), {topics}) = {n}))" for n in range(topics))
-        shares = lists.selectExpr("terms", f"array({', '.join(leanings)}) AS odds", "0D AS highest")
+        leans = f"exists(terms, term -> pmod(hash(term), {topics}) = topic)"
+        leanings = f"transform(sequence(0, {topics - 1}), topic -> 1e-3 + int({leans}))"
+        shares = lists.selectExpr("terms", f"{leanings} AS odds", "0D AS highest")
         model, _ = _maximise(shares, topics, scratch)
         likelihood = -math.inf
         while True:
@@ -50,7 +52,7 @@ def assign_topics(documents: DataFrame, row_id: str, topics: int) -> DataFrame:
             likelihood = improved
 
         best = _expect(lists, model).selectExpr(
-            "id", "int(array_position(odds, 1D)) - 1 AS topic", "1 / aggregate(odds, 0D, (a, b) -> a + b) AS weight"
+            "id", "int(array_position(odds, 1D)) - 1 AS topic", f"1 / {_ALL_ODDS} AS weight"
         )
         labelled = best.join(F.broadcast(_labels(model)), "topic")
         assigned = documents.join(labelled, "id", "left")
@@ -59,38 +61,44 @@ def assign_topics(documents: DataFrame, row_id: str, topics: int) -> DataFrame:
 
 def _expect(lists: DataFrame, model: _Model) -> DataFrame:
     """Each list's `highest` log-probability under a topic, and the `odds` of all topics against that one."""
-    numbers = range(len(model.term_totals))
-    logs = (f"ln((count_{n} + {_SMOOTHING}D) / {model.term_totals[n]}D) AS log_{n}" for n in numbers)
-    uses = lists.select("id", F.explode("terms").alias("term"))
-    scored = uses.join(model.counts.selectExpr("term", *logs), "term").groupBy("id")
-    scores = scored.agg(*((F.sum(f"log_{n}") + math.log(model.row_shares[n])).alias(f"score_{n}") for n in numbers))
-    highest = scores.withColumn("highest", F.array_max(F.array(*(f"score_{n}" for n in numbers))))
-    odds = F.array(*(F.expr(f"exp(score_{n} - highest)") for n in numbers))
-    return highest.select("id", "highest", odds.alias("odds"))
+    sums = ", ".join(f"sum(ln(counts[{n}] + {_SMOOTHING}D))" for n in range(len(model.term_totals)))
+    uses = lists.select("id", F.explode("terms").alias("term")).join(model.table, "term")
+    summed = uses.groupBy("id").agg(F.expr(f"array({sums}) AS logs"), F.count("*").alias("length"))
+    # Arrays of constants, unlike single ones, leave Spark's generated code the same in every iteration.
+    priors, totals = _logarithms(model.row_shares), _logarithms(model.term_totals)
+    scored = summed.selectExpr("id", f"transform(logs, (log, n) -> log + {priors}[n] - length * {totals}[n]) AS scores")
+    return scored.selectExpr("id", "scores", "array_max(scores) AS highest").selectExpr(
+        "id", "highest", "transform(scores, score -> exp(score - highest)) AS odds"
+    )
+
+
+def _logarithms(values: list[float]) -> str:
+    return f"array({', '.join(f'{math.log(value)}D' for value in values)})"
 
 
 def _maximise(lists: DataFrame, topics: int, scratch: Scratch) -> tuple[_Model, float]:
     """The model that the lists' `odds` give, and the log-likelihood of the one that they came from."""
-    numbers = range(topics)
-    total = " + ".join(f"odds[{n}]" for n in numbers)
-    shares = (f"odds[{n}] / total AS share_{n}" for n in numbers)
-    shared = lists.selectExpr("terms", f"{total} AS total", "highest + ln(total) AS fit", *shares)
-    # What belongs to a list as a whole is counted with its first term.
-    counts = shared.select("*", F.posexplode_outer("terms").alias("position", "term")).groupBy("term").agg(
-        F.expr("sum(if(position = 0, fit, 0)) AS fit"),
-        *(F.expr(f"sum(share_{n}) AS count_{n}") for n in numbers),
-        *(F.expr(f"sum(if(position = 0, share_{n}, 0)) AS rows_{n}") for n in numbers),
+    shared = lists.withColumn("total", F.expr(_ALL_ODDS)).selectExpr("*", "highest + ln(total) AS fit")
+    # Every list also counts under the null term, whose row thus holds what belongs to the lists as a whole.
+    table = shared.withColumn("term", F.explode(F.array_append("terms", None))).groupBy("term").agg(
+        F.sum("fit").alias("fit"),
+        F.expr(f"array({', '.join(f'sum(odds[{n}] / total)' for n in range(topics))}) AS counts"),
+    )
+    table, summed = scratch.measure(
+        table,
+        terms=F.count("*"),
+        fit=F.expr("coalesce(max(if(term IS NULL, fit, NULL)), 0D)"),
+        lists=F.expr(f"coalesce(max(if(term IS NULL, counts, NULL)), array_repeat(0D, {topics}))"),
+        uses=F.expr(f"array({', '.join(f'coalesce(sum(counts[{n}]), 0D)' for n in range(topics))})"),
     )
-    sums = {name: F.coalesce(F.sum(name), F.lit(0.0)) for name in counts.columns[1:]}
-    counts, summed = scratch.measure(counts, terms=F.count("*"), **sums)
-    rows = [summed[f"rows_{n}"] + _SMOOTHING for n in numbers]
-    term_totals = [summed[f"count_{n}"] + _SMOOTHING * (summed["terms"] + 1) for n in numbers]
-    return _Model(counts, term_totals, [count / sum(rows) for count in rows]), summed["fit"]
+    unseen = _SMOOTHING * (summed["terms"] + 1)
+    term_totals = [uses - rows + unseen for uses, rows in zip(summed["uses"], summed["lists"])]
+    rows = [count + _SMOOTHING for count in summed["lists"]]
+    return _Model(table, term_totals, [count / sum(rows) for count in rows]), summed["fit"]
 
 
 def _labels(model: _Model) -> DataFrame:
     """One row per `topic`, with its most frequent terms as `topic_terms`."""
-    counts = F.array(*(f"count_{n}" for n in range(len(model.term_totals))))
-    weighted = model.counts.select("term", F.posexplode(counts).alias("topic", "count"))
+    weighted = model.table.where("term IS NOT NULL").select("term", F.posexplode("counts").alias("topic", "count"))
     leading = top_per_group(weighted, ["topic"], [F.desc("count"), "term"], _LEADING_TERMS)
     return leading.groupBy("topic").agg(F.expr("listagg(term, ', ') WITHIN GROUP (ORDER BY row_no) AS topic_terms"))
