@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Every micro-batch runs the same few hundred stages, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage, at length unless told otherwise.
+    "spark.sql.ui.explainMode": "simple",
     # Loading the ICU case tables takes each new JVM several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression dominates plan building.
