@@ -48,6 +48,15 @@ def test_a_full_run_replaces_what_the_warehouse_held(spark, warehouse, sample_fo
     assert_matches_sql(warehouse.table("analytics"), sample_folder, expected)
 
 
+def test_deliveries_merges_and_purges_reach_a_published_database(spark, warehouse, odd_folder, capsys):
+    main(["publish", warehouse.location, "from_the_command_line"])
+    main(["deliveries", odd_folder, warehouse.location])
+    assert "delivery.csv" in capsys.readouterr().out
+    main(["merge", odd_folder, warehouse.location])
+    main(["purge", warehouse.location])
+    assert spark.table("from_the_command_line.grouped_paintings").count() == warehouse.table("paintings").count() > 0
+
+
 def test_a_query_is_shown(spark, odd_folder, capsys):
     main(["query", "top_artists", odd_folder])
     assert "Ana Ruiz" in capsys.readouterr().out
