@@ -72,7 +72,9 @@ class Vocabulary:
 def _splits_at_spaces(description: dict) -> bool:
     splitter, model = description["pre_tokenizer"] or {}, description["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.get("type") == "ByteLevel"
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
         and model["type"] == "BPE"
         and not (description["normalizer"] or model["dropout"] or model["end_of_word_suffix"])
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in description["added_tokens"])
@@ -98,7 +100,7 @@ def _safe_cuts(added: Sequence[bytes]) -> np.ndarray:
 
 def _last_bytes_of_other_spaces() -> list[int]:
     """The last UTF-8 byte of every white space character, and of U+180E, which once was one."""
-    return [sign.encode()[-1] for sign in map(chr, range(0x3001)) if sign.isspace() or sign == "᠎"]
+    return [sign.encode()[-1] for sign in map(chr, range(0x3001)) if sign.isspace() or sign == "\u180e"]
 
 
 def _pieces_by_id(vocabulary: dict[str, int], added: dict[int, bytes]) -> pa.Array:

@@ -15,8 +15,8 @@ from gesso.llm.bpe import decode_ids, encode_documents
 from gesso.llm.vocabulary import Vocabulary
 from tests.llm.corpus import documents, library_tokenizer, odd_documents, prose, stored_rows, unordered
 
-TRICKY = [" ", "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", " ", "　", "'", "'s", "'ll", "a", "B", "é", "7", "."]
-TRICKY += ["世", "😀", "\0", "<|endoftext|>", "<|", "|>", "the"]
+TRICKY = [" ", "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", "\u2028", "\u3000", "'", "'s", "'ll", "a", "B", "é", "7"]
+TRICKY += [".", "世", "😀", "\0", "<|endoftext|>", "<|", "|>", "the"]
 TOKENIZER = library_tokenizer()
 
 
@@ -52,7 +52,7 @@ def test_a_table_without_words_gives_no_ids(spark, vocabulary, rows):
 
 def test_invalid_utf8_is_encoded_as_the_replacement_character(spark, vocabulary):
     broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert encode_documents(broken, vocabulary).first().ids == library_ids("a�b")
+    assert encode_documents(broken, vocabulary).first().ids == library_ids("a\ufffdb")
 
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary):

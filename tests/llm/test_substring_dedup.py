@@ -92,7 +92,7 @@ def test_repeats_of_200_bytes_go_and_shorter_ones_stay(spark):
 @pytest.mark.parametrize("length", [1, 12])
 def test_matches_are_exact_across_segments_on_a_small_alphabet(spark, length):
     chance = random.Random(length)
-    rows = [(number, "".join(chance.choices("abé", k=chance.randrange(150))) + chr(70 + number)) for number in range(25)]
+    rows = [(n, "".join(chance.choices("abé", k=chance.randrange(150))) + chr(70 + n)) for n in range(25)]
     assert removal(spark, rows, length, segment_windows=16, block_bytes=900) == brute_force(rows, length)
 
 

@@ -54,7 +54,8 @@ def test_stored_trees_follow_batches_of_random_edits(spark, vocabulary):
 
 def test_an_edit_of_a_long_text_recounts_only_its_neighbourhood(spark, vocabulary):
     text = prose(1, 30_000)
-    row = edited(build_token_trees(documents(spark, [(1, text)]), vocabulary), vocabulary, [(1, 1, 99_000, 3, "x")]).first()
+    trees = build_token_trees(documents(spark, [(1, text)]), vocabulary)
+    row = edited(trees, vocabulary, [(1, 1, 99_000, 3, "x")]).first()
     assert_sound(row)
     assert row.n_tokens_before == len(library_ids(text)) and row.n_recounted_chars < 400
 

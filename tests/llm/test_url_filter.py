@@ -40,9 +40,10 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_bad_branches_are_merged_and_block_unlabelled_urls_of_their_host_only(spark):
     labelled = [(f"http://site.org/{part}/{number}", False) for part in ("news", "blog") for number in range(60)]
     labelled += [(f"http://site.org/{part}/{word(number)}", True) for part in ("tag", "search") for number in range(30)]
-    labelled += [(f"http://forum.org/u/{word(number)}/{page}", page == "ads") for number in range(30) for page in ("ads", "faq")]
+    labelled += [(f"http://forum.org/u/{word(n)}/{page}", page == "ads") for n in range(30) for page in ("ads", "faq")]
     labelled += [(f"http://www.example.com/en/{number}", True) for number in range(30)]
-    fresh = ["site.org/tag/new", "site.org/news/777/", "other.org/tag/new", "forum.org/u/new/ads", "forum.org/u/new/faq"]
+    fresh = ["site.org/tag/new", "site.org/news/777/", "other.org/tag/new"]
+    fresh += ["forum.org/u/new/ads", "forum.org/u/new/faq"]
     result = judged(spark, [*labelled, ("http://once.org/a", True), *((f"http://{url}", None) for url in fresh)])
 
     assert [(result[url].template, result[url].verdict) for url in fresh] == [
