@@ -124,8 +124,10 @@ def within_radius(windows: DataFrame, items: DataFrame, settings: MatchSettings)
     )
     differing = F.col("fingerprint").bitwiseXOR(F.col("item_print"))
     first_near = F.array_position(F.transform(block_values(differing), lambda bits: F.bit_count(bits) <= reach), True)
-    pairs = probes.join(index, ["n_words", "block", "value"]).where(F.bit_count(differing) <= settings.radius)
-    pairs = pairs.where(first_near == F.col("block") + 1).select("n_words", "fingerprint", "item_print")
+    # Spark estimates the index to be no larger than the items, and would broadcast it too readily.
+    met = probes.join(index.hint("merge"), ["n_words", "block", "value"])
+    near = met.where((F.bit_count(differing) <= settings.radius) & (first_near == F.col("block") + 1))
+    pairs = near.select("n_words", "fingerprint", "item_print")
     return pairs.join(items.withColumnRenamed("fingerprint", "item_print"), ["n_words", "item_print"])
 
 
