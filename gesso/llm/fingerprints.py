@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gesso.llm.columns import hex_digits, let, stored_lookup, text_or_empty
+from gesso.session import shuffles_freed_early
 
 # How often the lexicon is halved for each subset. Large subsets notice small edits; small ones outlast large edits.
 HALVINGS = (0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 6, 6, 7, 7, 8)
@@ -32,7 +33,8 @@ def build_lexicon(docs: DataFrame, min_idf: float = math.log(20), max_idf: float
     """
     frequencies = docs.select(F.explode(_term_hashes()).alias("term")).groupBy("term").count()
     idf = F.log(F.lit(docs.count()) / F.col("count"))
-    return stored_lookup(frequencies.where((F.col("count") > 1) & idf.between(min_idf, max_idf)).select("term"))
+    with shuffles_freed_early(docs.sparkSession):
+        return stored_lookup(frequencies.where((F.col("count") > 1) & idf.between(min_idf, max_idf)).select("term"))
 
 
 def fingerprint_documents(
