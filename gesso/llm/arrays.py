@@ -6,8 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 19
-
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a row of pieces starts, followed by where the last one ends."""
@@ -26,9 +24,9 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
-def text_runs(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about `SLICE_BYTES`."""
-    return bounded_runs(pc.binary_length(texts).to_numpy() + 1, SLICE_BYTES)
+def text_runs(texts: pa.Array, size: int = 1 << 19) -> Iterator[slice]:
+    """Runs of whole texts of about `size` bytes."""
+    return bounded_runs(pc.binary_length(texts).to_numpy() + 1, size)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +56,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress integers for a shuffle. Their bytes are grouped by significance, so unused ones cost nothing."""
-    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.ravel()
     return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
 

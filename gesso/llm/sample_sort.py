@@ -7,18 +7,21 @@ bucket therefore sees it once per block at most, and no positions travel with it
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gesso.llm.arrays import offsets_of, pack, unpack
+from gesso.llm.arrays import offsets_of, pack, ranges, unpack
 
 _SAMPLES_PER_BUCKET = 32
 # Limits the sample that picks the splitters to two million records.
 _MAX_BUCKETS = 1 << 16
+# Blocks hold alike records, so one in this many is enough to sample from, as long as that leaves some dozens.
+_MAX_SAMPLE_STRIDE = 8
 _MESSAGE = "block long, bucket long, payload binary"
 
 
@@ -34,15 +37,9 @@ def name_records(blocks: DataFrame, order: Order, total: int, bucket_records: in
     """For each `block`, the packed `names` of its records, of which there are about `total` in all blocks.
 
     A name is twice the record's dense rank, plus one if the record occurs more than once. Names thus
-    compare like the records, and have the type `name_type(total)`. `blocks` is read twice.
+    compare like the records, and have the type `name_type(total)`.
     """
-    buckets = min(-(-total // bucket_records), _MAX_BUCKETS)
-    splitters = np.zeros(0, order.dtype)
-    if buckets > 1:
-        draw = partial(_sample, order=order, share=min(_SAMPLES_PER_BUCKET * buckets / total, 1.0))
-        drawn = blocks.mapInArrow(draw, "records binary").collect()
-        sample = np.frombuffer(b"".join(row.records for row in drawn), order.dtype)
-        splitters = sample[np.argsort(order.rank(sample))][_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]
+    splitters = _splitters(blocks, order, total, min(-(-total // bucket_records), _MAX_BUCKETS))
 
     def merge(messages: pa.Table) -> pa.Table:
         return _merge_bucket(messages, order)
@@ -62,20 +59,26 @@ def name_type(total: int) -> type:
 def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Gapless ranks from 0, in the lexicographic order of rows of non-negative integers.
 
-    Rows are sorted by as many columns as fit into one word. Later columns only re-sort the ties they break.
+    Rows are sorted by as many leading bits as fit into one word beside their number, which is several
+    times faster than sorting indices. Later bits only re-sort the ties that they break.
     """
     count = len(columns[0])
-    order, opens_group = None, np.arange(count) == 0
-    for key in _packed_keys(columns, 63 - count.bit_length()):
-        if order is None:
-            order = np.argsort(key)
-            key = key[order]
-        else:
-            key, group = key[order], np.cumsum(opens_group)
-            is_broken = np.zeros(count + 1, bool)
-            is_broken[group[1:][(key[1:] < key[:-1]) & ~opens_group[1:]]] = True
-            places = np.flatnonzero(is_broken[group])
-            moved = places[np.argsort(group[places] << (63 - count.bit_length()) | key[places])]
+    index_bits = count.bit_length()
+    keys = _packed_keys(columns, 63 - index_bits)
+    first = next(keys)
+    spare_bits = max(int(first.max(initial=0)).bit_length() + index_bits - 63, 0)
+    numbered = np.sort(first >> spare_bits << index_bits | np.arange(count))
+    order, opens_group = numbered & (1 << index_bits) - 1, np.diff(numbered >> index_bits, prepend=-1) != 0
+    for key in chain([first & (1 << spare_bits) - 1] if spare_bits else [], keys):
+        key = key.take(order)
+        descents = np.flatnonzero((key[1:] < key[:-1]) & ~opens_group[1:])
+        if len(descents):
+            edges = np.append(np.flatnonzero(opens_group), count)
+            groups = np.searchsorted(edges, descents, "right") - 1
+            groups = groups[np.diff(groups, prepend=-1) != 0]
+            sizes = edges[groups + 1] - edges[groups]
+            places = ranges(edges[groups], sizes)
+            moved = places[np.argsort(np.repeat(groups << 63 - index_bits, sizes) | key[places], kind="stable")]
             order[places], key[places] = order[moved], key[moved]
         opens_group[1:] |= key[1:] != key[:-1]
     ranks = np.empty(count, np.int32)
@@ -87,18 +90,31 @@ def _packed_keys(columns: Sequence[np.ndarray], later_bits: int) -> Iterator[np.
     """Neighbouring columns joined into integers: of 63 bits for the first, of `later_bits` for the others."""
     key, room = np.zeros(len(columns[0]), np.int64), 63
     for column in columns:
-        if int(column.max(initial=0)).bit_length() > later_bits:
-            column = np.unique(column, return_inverse=True)[1]
+        column = column.astype(np.int64)
         bits = int(column.max(initial=0)).bit_length()
+        if bits > later_bits:
+            column, bits = np.unique(column, return_inverse=True)[1], len(column).bit_length()
         if bits > room:
             yield key
             key, room = np.zeros(len(column), np.int64), later_bits
         key <<= bits
-        key |= column.astype(np.int64)
+        key |= column
         room -= bits
     yield key
 
 
+def _splitters(blocks: DataFrame, order: Order, total: int, buckets: int) -> np.ndarray:
+    """Sorted records that cut all records into about equally many for each of the `buckets`."""
+    if buckets <= 1:
+        return np.zeros(0, order.dtype)
+    stride = min(max(buckets // 16, 1), _MAX_SAMPLE_STRIDE)
+    draw = partial(_sample, order=order, share=min(_SAMPLES_PER_BUCKET * buckets * stride / total, 1.0))
+    drawn = blocks.where(F.xxhash64("block") % stride == 0).mapInArrow(draw, "records binary").collect()
+    sample = np.frombuffer(b"".join(row.records for row in drawn), order.dtype)
+    step = len(sample) // buckets + 1
+    return sample[np.argsort(order.rank(sample))][step::step]
+
+
 def _sample(batches: Iterator[pa.RecordBatch], order: Order, share: float) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_pylist()):
         records, chance = order.records(block), np.random.default_rng(block["block"])
@@ -114,7 +130,7 @@ def _scatter(batches: Iterator[pa.RecordBatch], order: Order, splitters: np.ndar
         example = np.full(len(records) + 1, -1, np.int32)
         example[ranks] = np.arange(len(ranks), dtype=np.int32)
         sent_below = offsets_of(example >= 0)
-        distinct = _opaque(records).take(example[example >= 0])
+        distinct = opaque(records).take(example[example >= 0])
         edges = [0, *sent_below[splitter_ranks], len(distinct)]
         payloads = [pack(sent_below[ranks].astype(np.uint32)), *(pack(distinct[a:b]) for a, b in pairwise(edges))]
         buckets = [-1 - block["block"], *range(len(splitters) + 1)]
@@ -148,10 +164,10 @@ def _gather_names(answers: pa.Table, dtype: type) -> pa.Table:
     return pa.table({"block": [own["block"]], "names": [pack((np.concatenate(names) | repeats_here).take(sent_as))]})
 
 
-def _opaque(records: np.ndarray) -> np.ndarray:
+def opaque(records: np.ndarray) -> np.ndarray:
     """Records as plain bytes, which NumPy copies much faster than field by field."""
     return np.ascontiguousarray(records).view(f"V{records.itemsize}")
 
 
 def _joined(runs: Sequence[np.ndarray]) -> np.ndarray:
-    return np.concatenate([_opaque(run) for run in runs]).view(runs[0].dtype)
+    return np.concatenate([opaque(run) for run in runs]).view(runs[0].dtype)

@@ -6,28 +6,28 @@ shorter string of lowest hash inside it; windows whose minimiser is unique in th
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gesso.llm.arrays import bounded_runs, flat_bytes, pack, scramble, text_runs, unpack
+from gesso.llm.arrays import bounded_runs, flat_bytes, list_array, offsets_of, pack, scramble, text_runs, unpack
 from gesso.llm.columns import document_key, let, stored_lookup, text_or_empty
 from gesso.llm.sample_sort import name_type
 from gesso.llm.suffix_array import name_suffixes, suffix_starts
 from gesso.operators.joins import splittable
+from gesso.session import shuffles_freed_early
 from gesso.sources.scratch import Scratch
 
 _SPANS = "array<struct<start: int, end: int>>"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_HASHED_AT_ONCE = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 200, *, segment_windows: int = 1 << 16, block_bytes: int = 1 << 20
+    docs: DataFrame, min_bytes: int = 200, *, segment_windows: int = 1 << 16, block_bytes: int = 1 << 19
 ) -> DataFrame:
     """Cut each byte that is covered by a string of `min_bytes` UTF-8 bytes which also starts elsewhere.
 
@@ -43,19 +43,15 @@ def remove_repeated_substrings(
     texts = docs.select(document_key(docs).alias("document"), data.alias("data"))
     spans = _repeated_spans(texts, min_bytes, segment_windows, block_bytes)
     cut = texts.join(spans, "document", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-    gaps = F.zip_with(
-        F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.length("data")),
-        lambda start, end: F.substring("data", start + 1, end - start).cast("string"),
-    )
-    kept = F.array_join(gaps, "").cast("binary")
+    gaps = F.arrays_zip(F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("data")))
+    kept = F.array_join(_pieces(gaps)["data"].cast("array<string>"), "").cast("binary")
     return cut.select("document.doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, segment_windows: int, block_bytes: int) -> DataFrame:
     """The merged `spans` of each `document` that has any."""
     spark, segments = texts.sparkSession, _segments(texts, min_bytes, segment_windows)
-    with Scratch(spark, "substrings") as scratch, _shuffles_freed_early(spark):
+    with Scratch(spark, "substrings") as scratch, shuffles_freed_early(spark):
         places = scratch.store(segments.drop("data"))
         copied = places.groupBy("segment", "length").count().where("count > 1")
         found = copied.selectExpr("segment", "0 AS start", "length AS end")
@@ -63,7 +59,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, segment_windows: int, bloc
         blocks, size = _candidate_blocks(segments.select("segment", "data"), min_bytes, block_bytes, scratch)
         if size:
             text = blocks.select("block", "symbols", "offsets")
-            names = name_suffixes(text, np.uint8, size, min_bytes, scratch, block_bytes)
+            names = name_suffixes(text, np.uint8, size, min_bytes, scratch, 2 * block_bytes)
             runs = partial(_repeated_runs, min_bytes=min_bytes, name=name_type(size))
             matched = blocks.drop("symbols").join(names, "block").mapInArrow(runs, "segment binary, start int, end int")
             found = found.union(matched)
@@ -74,25 +70,24 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, segment_windows: int, bloc
         return stored_lookup(shifted.groupBy("document").agg(_merged_spans()), F.size("spans"))
 
 
-@contextmanager
-def _shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
-    """Every step here ends in a stored table, so its shuffle files needn't wait for garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _segments(texts: DataFrame, min_bytes: int, windows: int) -> DataFrame:
     """Pieces of `data` at each `offset`, such that every window lies in just one. `segment` is a 128-bit digest."""
     offsets = F.sequence(F.lit(0), F.length("data") - min_bytes, F.lit(windows))
-    pieces = F.transform(offsets, lambda at: F.struct(at, F.substring("data", at + 1, windows + min_bytes - 1)))
+    pieces = _pieces(F.transform(offsets, lambda at: F.struct(at, at + windows + min_bytes - 1)))
     cut = texts.where(F.length("data") >= min_bytes).select("document", F.inline(pieces).alias("offset", "data"))
     return cut.withColumns({"segment": F.unhex(F.substring(F.sha2("data", 256), 1, 32)), "length": F.length("data")})
 
 
+def _pieces(spans: Column) -> Column:
+    """For each span, its `start` and its part of the column `data`."""
+
+    def piece(data: Column, span: Column) -> Column:
+        part = F.substring(data, span["start"] + 1, span["end"] - span["start"])
+        return F.struct(span["start"].alias("start"), part.alias("data"))
+
+    return let(F.col("data"), lambda data: F.transform(spans.cast(_SPANS), lambda span: piece(data, span)))
+
+
 def _merged_spans() -> Column:
     """Aggregate rows of `start` and `end` into sorted `spans` that neither overlap nor touch."""
 
@@ -123,8 +118,7 @@ def _candidate_blocks(segments: DataFrame, min_bytes: int, block_bytes: int, tar
         regions = shared.groupBy("segment").agg(_merged_spans())
 
         holders = segments.join(stored_lookup(regions, F.size("spans")), "segment")
-        pieces = F.transform("spans", lambda at: F.struct(at.start, F.substring("data", at.start + 1, at.end - at.start)))
-        passages = holders.select("segment", F.inline(pieces).alias("start", "data")).distinct()
+        passages = holders.select("segment", F.inline(_pieces(F.col("spans")))).distinct()
         tagged = passages.mapInArrow(
             partial(_with_lowest_minimiser, min_bytes=min_bytes), "segment binary, start int, data binary, lowest long"
         )
@@ -134,7 +128,8 @@ def _candidate_blocks(segments: DataFrame, min_bytes: int, block_bytes: int, tar
             partial(_packed_blocks, block_bytes=block_bytes),
             "symbols binary, offsets binary, segments array<binary>, starts array<int>, size long",
         )
-        stored, measured = target.measure(blocks.withColumn("block", F.monotonically_increasing_id()), size=F.sum("size"))
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        stored, measured = target.measure(numbered, size=F.sum("size"))
         return stored, measured["size"] or 0
 
 
@@ -156,7 +151,7 @@ def _gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
 def _minimiser_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The byte range of each run of windows with one minimiser, and whether that `recurs` inside the run."""
     gram = _gram_length(min_bytes)
-    for rows in (batch[run] for batch in batches for run in text_runs(batch["data"])):
+    for rows in (batch[run] for batch in batches for run in text_runs(batch["data"], _HASHED_AT_ONCE)):
         data, offsets = flat_bytes(rows["data"])
         hashes = _gram_hashes(data, gram)
         # The position in the low half both breaks ties and tells where the minimum is.
@@ -197,7 +192,7 @@ def _packed_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Itera
     for batch in batches:
         for rows in (batch[run] for run in bounded_runs(np.diff(flat_bytes(batch["data"])[1]), block_bytes)):
             data, offsets = flat_bytes(rows["data"])
-            origins = {f"{name}s": pa.ListArray.from_arrays([0, len(rows)], rows[name]) for name in ("segment", "start")}
+            origins = {f"{name}s": list_array(offsets_of([len(rows)]), rows[name]) for name in ("segment", "start")}
             yield pa.record_batch({"symbols": [pack(data)], "offsets": [pack(offsets)], **origins, "size": [len(data)]})
 
 

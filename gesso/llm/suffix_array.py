@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gesso.llm.arrays import pack, ranges, unpack
-from gesso.llm.sample_sort import Order, dense_ranks, name_records, name_type
+from gesso.llm.sample_sort import Order, dense_ranks, name_records, name_type, opaque
 from gesso.sources.scratch import Scratch
 
 # Up to this depth, a suffix's own symbols are no longer a key than a merge would need.
 _DIRECT_DEPTH = 7
 # For each remainder of a position, the two of the next three steps that land on the sample.
 _STEPS_TO_SAMPLE = ((1, 2), (0, 1), (0, 2))
+_LAYOUT = "block long, offsets binary, size long"
 
 
 def suffix_starts(offsets: np.ndarray, depth: int) -> np.ndarray:
@@ -49,9 +50,9 @@ def name_suffixes(
     with Scratch(spark, "sample-ranks") as level:
         with Scratch(spark, "sample-names") as below:
             triples = Order(_gram_type(symbol, 3), partial(_sample_triples, symbol=symbol), _rank_grams)
-            names = name_records(blocks, triples, size, bucket_records).join(blocks.drop("symbols"), "block")
-            reduced = names.mapInArrow(_reduced_blocks, "block long, symbols binary, offsets binary, size long")
-            reduced, measured = below.measure(reduced, size=F.sum("size"))
+            names = name_records(blocks, triples, 2 * size // 3, bucket_records).withColumnRenamed("names", "symbols")
+            layouts = blocks.select("block", "offsets").mapInArrow(_reduced_layouts, _LAYOUT)
+            reduced, measured = below.measure(names.join(layouts, "block"), size=F.sum("size"))
             sample_size = measured["size"]
             ranks = name_suffixes(reduced, name_type(size), sample_size, sample_depth, level, bucket_records)
 
@@ -96,24 +97,25 @@ def _reduced_offsets(offsets: np.ndarray) -> np.ndarray:
     return np.concatenate([np.searchsorted(ones, offsets), len(ones) + np.searchsorted(twos, offsets[1:])])
 
 
-def _reduced_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reduced_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         reduced = [_reduced_offsets(unpack(offsets, np.int64)) for offsets in batch["offsets"].to_pylist()]
         layout = {"offsets": list(map(pack, reduced)), "size": [offsets[-1] for offsets in reduced]}
-        yield pa.record_batch({"block": batch["block"], "symbols": batch["names"], **layout})
+        yield pa.record_batch({"block": batch["block"], **layout})
 
 
 def _merge_records(block: dict, record: np.dtype, depth: int) -> np.ndarray:
     """For each suffix, all that it takes to compare it with any other.
 
     Sample ranks cover a multiple of three symbols. With the `tail` of symbols beyond that multiple,
-    every comparison spans exactly `depth` symbols, whichever step it starts from.
+    every comparison spans exactly `depth` symbols, whichever step it starts from. Two unique ranks
+    decide all comparisons by themselves, so such a suffix leaves its tail blank.
     """
     symbols, offsets = unpack(block["symbols"], record["head"].base), unpack(block["offsets"], np.int64)
     covered = depth - record["tail"].shape[0]
     ranked = np.concatenate(_sample(len(symbols)))[suffix_starts(_reduced_offsets(offsets), covered // 3)]
     rank_at = np.zeros(len(symbols), record["ranks"].base)
-    rank_at[ranked] = unpack(block["names"], rank_at.dtype) >> 1
+    rank_at[ranked] = unpack(block["names"], rank_at.dtype)
 
     starts = suffix_starts(offsets, depth)
     records = np.empty(len(starts), record)
@@ -121,15 +123,16 @@ def _merge_records(block: dict, record: np.dtype, depth: int) -> np.ndarray:
     for slot, steps in enumerate(np.transpose(_STEPS_TO_SAMPLE)):
         records["head"][:, slot] = symbols[slot:].take(starts)
         records["ranks"][:, slot] = rank_at.take(starts + steps.take(remainders))
+    may_tie = ((records["ranks"][:, 0] | records["ranks"][:, 1]) & 1).astype(bool)
     for slot in range(depth - covered):
-        records["tail"][:, slot] = symbols[covered + slot :].take(starts)
+        records["tail"][:, slot] = symbols[covered + slot :].take(starts) * may_tie
     return records
 
 
 def _rank_merged(records: np.ndarray) -> np.ndarray:
     """Merge the suffixes of the three remainders, by counting how many of each lie below every suffix."""
     members = [np.flatnonzero(records["remainder"] == remainder) for remainder in range(3)]
-    classes = [records.take(rows) for rows in members]
+    classes = [opaque(records).take(rows).view(records.dtype) for rows in members]
     below = np.zeros((3, len(records)), np.int32)
     for pair in combinations(range(3), 2):
         (step,) = set(_STEPS_TO_SAMPLE[pair[0]]) & set(_STEPS_TO_SAMPLE[pair[1]])
