@@ -5,6 +5,7 @@ blocks, each of which lists its distinct words and, by position, which of them c
 lists travel to the word table, and the ids that come back are laid out by position.
 """
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from gesso.llm.arrays import bounded_runs, cut_bytes, flat_bytes, list_array, offsets_of, pack, text_runs, unpack
 from gesso.llm.columns import text_or_empty
 from gesso.llm.vocabulary import Vocabulary
-from gesso.sources.scratch import materialize
+from gesso.sources.scratch import Scratch
 
 _BLOCK = """doc_ids array<long>, word_counts array<long>, positions binary, buckets binary,
     requests array<struct<bucket: long, lengths: binary, letters: binary>>"""
@@ -38,7 +39,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: in
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     split = partial(_split_blocks, vocabulary=vocabulary, buckets=buckets, block_bytes=block_bytes)
-    blocks = materialize(texts.mapInArrow(split, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
+    blocks = _stored_by_block(texts.mapInArrow(split, _BLOCK), buckets)
 
     def answer_bucket(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _answer_from_word_table(requests, vocabulary)
@@ -70,6 +71,17 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
     return decode(ids)
 
 
+def _stored_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Number the blocks and store them bucketed by that `block`, so that a join on it leaves them in place."""
+    spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
+    writer = blocks.withColumn("block", F.monotonically_increasing_id()).write.bucketBy(buckets, "block")
+    writer.saveAsTable(name, "parquet", path=f"{Scratch(spark, 'words').path}/blocks")
+    stored = spark.table(name)
+    # Bucketing needs a name in the catalog only until the table has been opened. Its files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _split_blocks(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, buckets: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
