@@ -85,15 +85,16 @@ def _stored_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
 def _split_blocks(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, buckets: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
-        held.append(rows)
-        size += rows.nbytes
-        if size >= block_bytes:
-            yield _split_block(held, vocabulary, buckets)
-            held, size = [], 0
-    if held:
+    runs = (batch[run] for batch in batches for run in text_runs(batch["text"]))
+    for first in runs:
+        held, size = [first], first.nbytes
+        while size < block_bytes and (rows := next(runs, None)) is not None:
+            held.append(rows)
+            size += rows.nbytes
         yield _split_block(held, vocabulary, buckets)
+        # Workers outlive their tasks, and Arrow would otherwise keep a block's worth of memory in each.
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def _split_block(runs: list[pa.RecordBatch], vocabulary: Vocabulary, buckets: int) -> pa.RecordBatch:
