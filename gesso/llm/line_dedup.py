@@ -1,6 +1,9 @@
-"""Removing repeated runs of lines by content-defined chunking, with built-in functions only."""
+"""Removing repeated runs of lines by content-defined chunking, with built-in functions only.
 
-from functools import reduce
+A window is two successive non-blank lines with the blank ones between them. A hash rolls over all windows,
+and texts are cut where they change between new and seen before. The windows of a repeated passage are all
+repeated and cover it, so it is found whatever its length and whatever lines surround it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,97 +11,80 @@ from pyspark.sql import functions as F
 from gesso.llm.columns import document_key, let
 from gesso.operators.joins import splittable
 
-_TWO_LINES_WITH_TEXT = r"^\s*+\S[^\n]*+\n\s*+\S"
 
+def line_windows(lines: Column) -> Column:
+    """Each window's `first` and `last` line, from 0, and the cyclic-polynomial `hash` of those two lines."""
 
-def line_chunks(text: Column, window: int = 2, horizon: int = 1) -> Column:
-    """Cut a text into chunks of whole lines, which give the text back when joined by line feeds.
+    def windows(filled: Column) -> Column:
+        def window(last: Column, place: Column) -> Column:
+            first = filled[place]
+            rotated = F.shiftleft(first["hash"], 1).bitwiseOR(F.shiftrightunsigned(first["hash"], 63))
+            rolled = rotated.bitwiseXOR(last["hash"])
+            return F.struct(first["number"].alias("first"), last["number"].alias("last"), rolled.alias("hash"))
 
-    A hash rolls over the hashes of `window` lines. A chunk starts where it is lower than on the
-    `horizon` lines to either side. Boundaries therefore move with the content when lines are added
-    elsewhere, and chunks have over `horizon` lines, 2 * `horizon` + 1 on average.
-    """
-
-    def starts(rolled: Column) -> Column:
-        def is_start(line: Column) -> Column:
-            nearby = [F.get(rolled, line + step) for step in range(-horizon, horizon + 1) if step]
-            inside = line.between(horizon + 1, F.size(rolled) - horizon - 1)
-            return (line == 0) | (line == F.size(rolled)) | (inside & (F.get(rolled, line) < F.least(*nearby)))
-
-        return F.filter(F.sequence(F.lit(0), F.size(rolled)), is_start)
-
-    def chunks(lines: Column) -> Column:
-        def between(bounds: Column) -> Column:
-            return F.transform(
-                F.slice(bounds, 2, F.size(bounds) - 1),
-                lambda end, chunk: F.array_join(F.slice(lines, bounds[chunk] + 1, end - bounds[chunk]), "\n"),
-            )
-
-        rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling_hashes(hashes, window))
-        return let(let(rolled, starts), between)
-
-    return let(F.split(text, "\n"), chunks)
+        return F.transform(F.slice(filled, 2, F.size(filled)), window)
 
+    def hashed(line: Column, number: Column) -> Column:
+        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
 
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """For each line, the cyclic-polynomial hash of the `window` line hashes that end with it."""
+    return let(F.filter(F.transform(lines, hashed), lambda line: line.isNotNull()), windows)
 
-    def rotated(line: Column, age: int) -> Column:
-        earlier = F.coalesce(F.get(hashes, line - age), F.lit(0))
-        return F.shiftleft(earlier, age).bitwiseOR(F.shiftrightunsigned(earlier, 64 - age))
 
-    return F.transform(
-        hashes, lambda own, line: reduce(lambda total, age: total.bitwiseXOR(rotated(line, age)), range(1, window), own)
-    )
-
-
-def remove_repeated_chunks(
-    docs: DataFrame, *, window: int = 2, horizon: int = 1, count_as: str | None = None
-) -> DataFrame:
-    """Remove from `text` every chunk of two or more non-blank lines that occurs earlier in the corpus.
+def remove_repeated_chunks(docs: DataFrame, *, count_as: str | None = None) -> DataFrame:
+    """Remove from `text` every run of two or more non-blank lines that occurs earlier in the corpus.
 
     Earlier means in a document of lower `doc_id` (null is lowest; equal ids go by a hash of the text),
-    or further up in the same one. Chunks are first counted by hash alone. Only those whose hash repeats
-    are shuffled with their text, and they are removed only if the bytes are equal.
+    or wholly further up in the same one. Blank lines inside a run belong to it; those around it stay.
+    Windows are first counted by hash alone. Only those whose hash repeats are shuffled with their text,
+    and they are removed only if the bytes are equal. Removed windows that overlap form one chunk.
 
     Every row is returned with all its columns; `count_as` names a further one for the number of chunks
-    removed. Null and empty texts stay as they are, and a text that loses all chunks becomes empty.
+    removed. Null and empty texts stay as they are, and a text that loses all lines becomes empty.
     Rows that are equal in id and text count as one document and get the same result.
     """
-    chunks = line_chunks(F.col("text"), window, horizon)
+    lines = F.split("text", "\n")
     texts = docs.select(document_key(docs).alias("document"), "text")
-    suspects = _chunks_with_repeated_hash(texts.select("document", F.posexplode(chunks).alias("number", "chunk")))
-    picked = let(chunks, lambda cut: F.transform("numbers", lambda number: F.struct(number, cut[number])))
-    candidates = texts.join(suspects, "document").select("document", F.inline(picked).alias("number", "chunk"))
+    suspects = _windows_with_repeated_hash(texts.select("document", F.inline(line_windows(lines))))
+    candidates = texts.join(suspects, "document").select("document", F.inline(let(lines, _passages)))
 
     others = [docs[f"`{name}`"] for name in docs.columns if name not in ("doc_id", "text")]
     rows = docs.select(document_key(docs).alias("document"), "text", F.struct(*others).alias("others"))
     rows = rows.join(_later_occurrences(candidates), "document", "left")
-    cleaned = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(let(chunks, _kept_text))
+    cleaned = F.when(F.col("windows").isNull(), F.col("text")).otherwise(let(lines, _kept_text))
     columns = {name: F.col("others")[name] for name in docs.columns}
     columns |= {"doc_id": F.col("document.doc_id"), "text": cleaned}
     if count_as:
-        columns[count_as] = F.coalesce(F.array_size("numbers"), F.lit(0))
+        columns[count_as] = F.coalesce(F.array_size(F.array_except("windows.first", "windows.last")), F.lit(0))
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _chunks_with_repeated_hash(chunks: DataFrame) -> DataFrame:
-    multi_line = chunks.where(F.col("chunk").rlike(_TWO_LINES_WITH_TEXT))
-    hashed = multi_line.select("document", "number", F.xxhash64("chunk").alias("hash"))
-    repeated = hashed.groupBy("hash").count().where("count > 1")
-    return _numbers_per_document(hashed.join(splittable(repeated), "hash", "left_semi"))
+def _windows_with_repeated_hash(windows: DataFrame) -> DataFrame:
+    repeated = windows.groupBy("hash").count().where("count > 1")
+    return _windows_per_document(windows.join(splittable(repeated), "hash", "left_semi"))
+
+
+def _passages(lines: Column) -> Column:
+    """The row's `windows`, each with its text as `passage`."""
+
+    def with_text(window: Column) -> Column:
+        first, last = window["first"], window["last"]
+        passage = F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+        return F.struct(first.alias("first"), last.alias("last"), passage.alias("passage"))
+
+    return F.transform("windows", with_text)
 
 
-def _later_occurrences(chunks: DataFrame) -> DataFrame:
-    place = F.struct("document", "number")
-    firsts = chunks.groupBy("chunk").agg(F.min(place).alias("first"))
-    return _numbers_per_document(chunks.join(splittable(firsts), "chunk").where(place != F.col("first")))
+def _later_occurrences(windows: DataFrame) -> DataFrame:
+    start, end = (F.struct("document", F.col(edge).alias("line")) for edge in ("first", "last"))
+    originals = windows.groupBy("passage").agg(F.min(end).alias("original_end"))
+    return _windows_per_document(windows.join(splittable(originals), "passage").where(start > F.col("original_end")))
 
 
-def _numbers_per_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("document").agg(F.collect_set("number").alias("numbers"))
+def _windows_per_document(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
 
 
-def _kept_text(chunks: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col("numbers"))
-    return F.array_join(F.transform(kept, lambda number: chunks[number]), "\n")
+def _kept_text(lines: Column) -> Column:
+    removed = F.flatten(F.transform("windows", lambda window: F.sequence(window["first"], window["last"])))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")

@@ -1,10 +1,14 @@
-"""Content-defined line chunks, and their removal against a plain pass over the same chunks."""
+"""The removal of repeated runs of lines against a plain search for such runs."""
+
+import random
+import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from gesso.llm import queries
-from gesso.llm.line_dedup import line_chunks, remove_repeated_chunks
+from gesso.llm import line_dedup, queries
+from gesso.llm.line_dedup import remove_repeated_chunks
 from tests.llm.corpus import documents, ids_and_texts, odd_documents, prose, stored_rows, unordered
 
 
@@ -12,32 +16,49 @@ def lines(first: int, count: int) -> str:
     return "\n".join(prose(seed, 6) for seed in range(first, first + count))
 
 
-def chunks_of(spark, texts: list[str | None], **shape: int) -> dict[str | None, list[str]]:
-    table = documents(spark, list(enumerate(texts)))
-    return dict(table.select("text", line_chunks(F.col("text"), **shape)).collect())
-
-
-def brute_force(spark, rows: list[tuple]) -> list[tuple]:
-    chunks, seen, cleaned = chunks_of(spark, [text for _, text in rows]), set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
-        kept = []
-        for chunk in chunks[text] or []:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk.split("\n")) < 2:
-                kept.append(chunk)
-            seen.add(chunk)
-        cleaned[doc_id, text] = text and "\n".join(kept)
+def brute_force(rows: list[tuple]) -> list[tuple]:
+    """Drop every run of 2 to 8 non-blank lines of which a copy ends before it starts."""
+    first_ends, cleaned = {}, {}
+    for rank, (doc_id, text) in enumerate(sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0))):
+        own, removed = (text or "").split("\n"), set()
+        filled = [number for number, line in enumerate(own) if line.strip(string.whitespace)]
+        for place, first in enumerate(filled):
+            for last in filled[place + 1 : place + 8]:
+                if first_ends.setdefault(tuple(own[first : last + 1]), (rank, last)) < (rank, first):
+                    removed.update(range(first, last + 1))
+        cleaned[doc_id, text] = text and "\n".join(line for number, line in enumerate(own) if number not in removed)
     return unordered((row[0], cleaned[row]) for row in rows)
 
 
-@pytest.mark.parametrize(("window", "horizon"), [(2, 1), (3, 2)])
-def test_chunks_rebuild_the_text_and_survive_a_shift(spark, window, horizon):
+def test_windows_cover_the_text_and_survive_a_shift(spark):
     text = lines(0, 300)
-    shifted = f"{lines(1000, 1)}\n{text}"
-    chunks = chunks_of(spark, [text, shifted, "", "one", "\n\n", "same\n" * 50], window=window, horizon=horizon)
-    assert all("\n".join(cut) == whole for whole, cut in chunks.items())
-    assert all(chunk.count("\n") >= horizon for chunk in chunks[text])
-    assert len(chunks[text]) == pytest.approx(300 / (2 * horizon + 1), rel=0.2)
-    assert set(chunks[text][2:]) <= set(chunks[shifted])
+    shifted, spaced = f"{lines(1000, 1)}\n{text}", "\none\n \n\ntwo\n"
+    table = documents(spark, list(enumerate([text, shifted, spaced, "", "one", "\n\n"])))
+    windows = dict(table.select("text", line_dedup.line_windows(F.split("text", "\n"))).collect())
+    assert [window[:2] for window in windows[text]] == list(pairwise(range(300)))
+    assert [window.hash for window in windows[text]] == [window.hash for window in windows[shifted][1:]]
+    assert [window[:2] for window in windows[spaced]] == [(1, 4)]
+    assert windows[""] == windows["one"] == windows["\n\n"] == []
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n\n \n"])
+def test_a_short_passage_goes_whatever_surrounds_it(spark, gap):
+    rows, expected = [], []
+    for count in range(2, 9):
+        for copy in range(6):
+            doc_id = 10 * count + copy
+            own = lines(1000 + 10 * doc_id, 4).split("\n")
+            text = "\n".join([*own[: copy % 5], lines(10 * count, count).replace("\n", gap), *own[copy % 5 :]])
+            rows.append((doc_id, text))
+            expected.append((doc_id, "\n".join(own), 1) if copy else (doc_id, text, 0))
+    result = remove_repeated_chunks(documents(spark, rows), count_as="removed")
+    assert unordered(result.select("doc_id", "text", "removed").collect()) == unordered(expected)
+
+
+def test_overlapping_repeats_match_brute_force(spark):
+    chance, choices = random.Random(0), ["", " ", *lines(0, 25).split("\n")]
+    rows = [(doc_id, "\n".join(chance.choices(choices, k=chance.randrange(20)))) for doc_id in range(100)]
+    assert ids_and_texts(remove_repeated_chunks(documents(spark, rows))) == brute_force(rows)
 
 
 def test_later_copies_of_multi_line_chunks_go_and_single_lines_stay(spark):
@@ -60,7 +81,7 @@ def test_later_copies_of_multi_line_chunks_go_and_single_lines_stay(spark):
         *odd_documents(),
     ]
     result = ids_and_texts(remove_repeated_chunks(documents(spark, rows)))
-    assert result == brute_force(spark, rows)
+    assert result == brute_force(rows)
     before, after = dict(rows), dict(result)
     assert all(after[doc_id] == before[doc_id] for doc_id in (1, 5, 6, 7, 8, 9, 10, 900, 901, 904))
     assert after[3] == after[11] == ""
@@ -75,6 +96,6 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_matches_brute_force_without_python(spark, sample_folder):
     result = queries.deduplicated_lines(spark, sample_folder)
     rows, collected = stored_rows(sample_folder, "documents", "doc_id", "text"), result.collect()
-    assert unordered(row[:2] for row in collected) == brute_force(spark, rows)
+    assert unordered(row[:2] for row in collected) == brute_force(rows)
     assert all((row.n_removed_chunks == 0) == (row[:2] in rows) for row in collected)
     assert not any(word in result._jdf.queryExecution().toString() for word in ("Python", "Arrow", "Pandas"))
