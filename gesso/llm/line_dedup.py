@@ -35,6 +35,7 @@ def remove_repeated_chunks(docs: DataFrame, *, count_as: str | None = None) -> D
 
     Earlier means in a document of lower `doc_id` (null is lowest; equal ids go by a hash of the text),
     or wholly further up in the same one. Blank lines inside a run belong to it; those around it stay.
+    Of one line repeated four or more times in a row, at most the first two are left.
     Windows are first counted by hash alone. Only those whose hash repeats are shuffled with their text,
     and they are removed only if the bytes are equal. Removed windows that overlap form one chunk.
 

@@ -99,3 +99,10 @@ def test_the_query_matches_brute_force_without_python(spark, sample_folder):
     assert unordered(row[:2] for row in collected) == brute_force(rows)
     assert all((row.n_removed_chunks == 0) == (row[:2] in rows) for row in collected)
     assert not any(word in result._jdf.queryExecution().toString() for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_a_run_of_one_repeated_line_keeps_only_its_first_two(spark):
+    above, below = lines(0, 2), lines(10, 2)
+    rows = [(1, "same\n" * 50), (2, f"{above}\n" + "same\n" * 7 + below), (3, "spaced\n\n" * 51), (4, "few\n" * 3)]
+    expected = [(1, "same\n" * 2), (2, f"{above}\n{below}"), (3, "spaced\n\n" * 2 + "\n"), (4, "few\n" * 3)]
+    assert ids_and_texts(remove_repeated_chunks(documents(spark, rows))) == expected == brute_force(rows)
