@@ -16,7 +16,9 @@ from gesso.llm.columns import hex_digits, let, stored_lookup, text_or_empty
 from gesso.session import shuffles_freed_early
 
 # How often the lexicon is halved for each subset. Large subsets notice small edits; small ones outlast large edits.
-HALVINGS = (0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 6, 6, 7, 7, 8)
+# A part outlasts a large edit only if it holds very few of the text's terms, and then only by chance. So texts
+# of any length, up to tens of thousands of lexicon terms, get several subsets that are about that sparse.
+HALVINGS = (0, *sorted(2 * [*range(1, 15)]), *sorted(2 * [*range(3, 15)]))
 
 
 def _term_hashes() -> Column:

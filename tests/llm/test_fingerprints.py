@@ -56,6 +56,18 @@ def test_mean_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert all(len(one.split("-")) == len(HALVINGS) for one in prints)
 
 
+@pytest.mark.parametrize("length", [900, 9000])
+def test_long_texts_stay_alike_when_a_third_is_replaced(spark, length):
+    terms, third = [f"term{number}" for number in range(20 * length)], length // 3
+    all_terms = spark.range(len(terms)).select(F.expr("xxhash64(concat('term', id))").alias("term"))
+    firsts = range(0, len(terms), 2 * length)
+    texts = [" ".join(terms[first + shift :][:length]) for shift in (0, third, length) for first in firsts]
+    prints = fingerprints(spark, all_terms, texts)
+    table = spark.createDataFrame(list(zip(prints, prints[10:], prints[20:])), ["own", "edited", "unrelated"])
+    scores = table.select(*(likeness(F.col("own"), F.col(other)) for other in ("edited", "unrelated"))).collect()
+    assert all(edited > unrelated == 0 for edited, unrelated in scores)
+
+
 def test_texts_with_few_lexicon_terms_are_told_apart(spark, lexicon):
     null, empty, signs, one, other = fingerprints(spark, lexicon, [None, "", "?!", "the xyzzy", "the plugh"])
     assert likenesses(spark, null, [empty, signs, one]) == [1, 1, 0]
