@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, by the SimHash of item-sized windows.
 
-Every stretch of a document with as many words as an item is a window. Windows meet items in a join on
-blocks of their fingerprints (multi-index hashing; Norouzi, Punjani and Fleet, 2012), and the pairs within
-the Hamming radius are verified by the weighted Jaccard similarity of their shingles.
+Every stretch of a document with as many words as an item is a window, and so is the whole of a shorter
+document. Windows meet items in a join on blocks of their fingerprints (multi-index hashing; Norouzi,
+Punjani and Fleet, 2012), and the pairs within the Hamming radius are verified by the weighted Jaccard
+similarity of their shingles.
 """
 
 import math
@@ -64,8 +65,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
 
     `similarity` is that of the best window, which runs from code point `start` (from 0) to before `end`;
     of equally good ones it is the first. Case, punctuation and spacing are ignored. Null texts and texts
-    without words match nothing, nor does a document with fewer words than the item. Ids may be null,
-    and rows that are equal in id and text count as one.
+    without words match nothing. A document with fewer words than the item is compared as a whole. Ids may
+    be null, and rows that are equal in id and text count as one.
     """
     with Scratch(docs.sparkSession, "leaks") as scratch:
         texts = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
@@ -83,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
         near = within_radius(windows, items, settings).withColumnRenamed("shingles", "item_shingles")
         shared = F.size(F.array_intersect("shingles", "item_shingles"))
         scored = windows.join(splittable(near), ["n_words", "fingerprint"])
-        scored = scored.withColumn("similarity", shared / (2 * F.size("shingles") - shared))
+        scored = scored.withColumn("similarity", shared / (F.size("shingles") + F.size("item_shingles") - shared))
         best = F.min(F.struct(-F.col("similarity"), "start", "end", "similarity")).alias("best")
         leaks = scored.where(F.col("similarity") >= settings.min_similarity).groupBy("document", "item_id").agg(best)
         return materialize(
@@ -175,7 +176,10 @@ def _in_sieve(sieve: np.ndarray, hashes: np.ndarray, n_words: int = 0) -> np.nda
 def _sketch_windows(
     batches: Iterator[pa.RecordBatch], lengths: list[int], sieve: Broadcast, settings: MatchSettings
 ) -> Iterator[pa.RecordBatch]:
-    """Sketch the windows of all item lengths, except those with provably too few item shingles to match."""
+    """Sketch the windows for all item lengths, except those with provably too few item shingles to match.
+
+    A window's `n_words` is that of the items which it is to meet, even if it is shorter itself.
+    """
     for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
         words = Words(rows["text"])
         shingles = {size: words.shingle_hashes(size) for size in set(map(settings.shingle_size, lengths))}
@@ -185,13 +189,27 @@ def _sketch_windows(
             hits = known[size][_in_sieve(sieve.value, shingles[size][known[size]], n_words)]
             firsts = _windows_with_hits(hits, settings.shared_needed(n_words), width, len(shingles[size]))
             firsts = firsts[words.text[firsts] == words.text[firsts + n_words - 1]]
-            for first in (firsts[run] for run in bounded_runs(np.full(len(firsts), width), _SHINGLES_AT_ONCE)):
-                place = {
-                    "document": rows["document"].take(words.text[first]),
-                    "start": words.starts[first],
-                    "end": words.ends[first + n_words - 1],
-                }
-                yield pa.record_batch(place | _sketch(shingles[size][first[:, None] + np.arange(width)], n_words))
+            for count, starts in [(width, firsts), *_shorter_texts(words, hits, n_words, settings)]:
+                for first in (starts[run] for run in bounded_runs(np.full(len(starts), count), _SHINGLES_AT_ONCE)):
+                    place = {
+                        "document": rows["document"].take(words.text[first]),
+                        "start": words.starts[first],
+                        "end": words.ends[first + count + size - 2],
+                    }
+                    yield pa.record_batch(place | _sketch(shingles[size][first[:, None] + np.arange(count)], n_words))
+
+
+def _shorter_texts(
+    words: Words, hits: np.ndarray, n_words: int, settings: MatchSettings
+) -> list[tuple[int, np.ndarray]]:
+    """By shingle count, the first words of the texts of under `n_words` words that hold enough of the sorted `hits`."""
+    width = settings.shingle_count(n_words)
+    counts = np.diff(words.offsets) - settings.shingle_size(n_words) + 1
+    shorter = (counts > 0) & (counts < width)
+    firsts, counts = words.offsets[:-1][shorter], counts[shorter]
+    shared = np.searchsorted(hits, firsts + counts) - np.searchsorted(hits, firsts)
+    enough = shared / (counts + width - shared) >= settings.min_similarity
+    return [(count, firsts[enough & (counts == count)]) for count in set(counts[enough].tolist())]
 
 
 def _windows_with_hits(hits: np.ndarray, needed: int, width: int, total: int) -> np.ndarray:

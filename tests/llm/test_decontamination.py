@@ -49,11 +49,12 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
             wanted, own = Counter(shingles(words, min(5, len(words)))), by_size[min(5, len(words))]
             if wanted.keys().isdisjoint(own):
                 continue
-            windows = [Counter(own[first : first + wanted.total()]) for first in range(len(found) - len(words) + 1)]
+            length = min(len(words), len(found))
+            windows = [Counter(own[first : first + wanted.total()]) for first in range(len(found) - length + 1)]
             scores = [(window & wanted).total() / (window | wanted).total() for window in windows]
             if max(scores, default=0) >= 0.8:
                 first = scores.index(max(scores))
-                leaks.append((doc_id, item_id, max(scores), found[first].start(), found[first + len(words) - 1].end()))
+                leaks.append((doc_id, item_id, max(scores), found[first].start(), found[first + length - 1].end()))
     return unordered(leaks)
 
 
@@ -63,6 +64,18 @@ def test_leaks_match_brute_force(spark):
     assert {row.doc_id for row in leaks} == {doc_id for doc_id, _ in LEAKY}
 
 
+def test_a_document_shorter_than_an_item_is_compared_as_a_whole(spark):
+    words = prose(3, 50).split()
+    items = [(1, " ".join(words)), (2, " ".join(words[:49]))]
+    parts = [words[:49], words[3:], words[:40], words[:39], [*words[:47], "changed"], words[:3], words[:0:-1]]
+    rows = [(doc_id, " ".join(part)) for doc_id, part in enumerate(parts)]
+    leaks = find_leaks(documents(spark, rows), documents(spark, items, "item_id")).drop("document").collect()
+    assert unordered(leaks) == brute_force(rows, items)
+    similarities = {(row.doc_id, row.item_id): row.similarity for row in leaks}
+    assert (similarities[0, 1], similarities[2, 2], similarities[4, 1]) == (45 / 46, 0.8, 43 / 47)
+    assert {row.doc_id for row in leaks} == {0, 1, 2, 4}
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(documents(spark, LEAKY + CLEAN), documents(spark, ITEMS, "item_id"))
     assert ids_and_texts(kept) == unordered(CLEAN)
