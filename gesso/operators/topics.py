@@ -2,7 +2,8 @@
 
 A short list is about one thing, so each row is taken to come from a single topic (Nigam et al., 2000).
 The model is a table with a row per term that is joined to the lists, so the vocabulary may be of any
-size, and every iteration learns from all rows.
+size, and every iteration learns from all rows. The lists are bucketed by id once; while the model can be
+broadcast, an iteration shuffles only each task's counts per term.
 """
 
 import math
@@ -11,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.buckets import bucket_count, store_bucketed
 from gesso.operators.ranking import top_per_group
-from gesso.operators.sizing import spread_if_small
 from gesso.sources.scratch import Scratch, materialize
 
 _LEADING_TERMS = 5
@@ -20,6 +21,10 @@ _LEADING_TERMS = 5
 _SMOOTHING = 0.01
 # Learning ends when an iteration improves the log-likelihood by less than this share.
 _TOLERANCE = 0.002
+# A task holds a sum per list and topic, which takes far more room than the stored list.
+_BUCKET_BYTES = 4 * 1024 * 1024
+# A model of this many counts takes some tens of megabytes.
+_MAX_BROADCAST_COUNTS = 5_000_000
 _ALL_ODDS = "aggregate(odds, 0D, (total, one) -> total + one)"
 
 
@@ -27,6 +32,7 @@ class _Model(NamedTuple):
     """A stored table of each `term`'s expected `counts` in the topics, and what normalises those."""
 
     table: DataFrame
+    terms: int
     term_totals: list[float]
     row_shares: list[float]
 
@@ -37,7 +43,8 @@ def assign_topics(documents: DataFrame, row_id: str, topics: int) -> DataFrame:
     `terms` is an array of distinct terms. All three columns are null just for a row without any.
     """
     with Scratch(documents.sparkSession, "topics") as scratch:
-        documents = scratch.store(spread_if_small(documents.select(F.col(row_id).alias("id"), "terms"), "id"))
+        documents = scratch.store(documents.select(F.col(row_id).alias("id"), "terms"))
+        documents = store_bucketed(documents, ["id"], bucket_count(documents, _BUCKET_BYTES), scratch)
         lists = documents.where(F.size("terms") > 0)
         # Each term starts out mostly in one topic of its own hash, and lists lean to the topics of their terms.
         leans = f"exists(terms, term -> pmod(hash(term), {topics}) = topic)"
@@ -62,7 +69,8 @@ def assign_topics(documents: DataFrame, row_id: str, topics: int) -> DataFrame:
 def _expect(lists: DataFrame, model: _Model) -> DataFrame:
     """Each list's `highest` log-probability under a topic, and the `odds` of all topics against that one."""
     sums = ", ".join(f"sum(ln(counts[{n}] + {_SMOOTHING}D))" for n in range(len(model.term_totals)))
-    uses = lists.select("id", F.explode("terms").alias("term")).join(model.table, "term")
+    table = F.broadcast(model.table) if model.terms * len(model.term_totals) <= _MAX_BROADCAST_COUNTS else model.table
+    uses = lists.select("id", F.explode("terms").alias("term")).join(table, "term")
     summed = uses.groupBy("id").agg(F.expr(f"array({sums}) AS logs"), F.count("*").alias("length"))
     # Arrays of constants, unlike single ones, leave Spark's generated code the same in every iteration.
     priors, totals = _logarithms(model.row_shares), _logarithms(model.term_totals)
@@ -94,7 +102,7 @@ def _maximise(lists: DataFrame, topics: int, scratch: Scratch) -> tuple[_Model,
     unseen = _SMOOTHING * (summed["terms"] + 1)
     term_totals = [uses - rows + unseen for uses, rows in zip(summed["uses"], summed["lists"])]
     rows = [count + _SMOOTHING for count in summed["lists"]]
-    return _Model(table, term_totals, [count / sum(rows) for count in rows]), summed["fit"]
+    return _Model(table, summed["terms"], term_totals, [count / sum(rows) for count in rows]), summed["fit"]
 
 
 def _labels(model: _Model) -> DataFrame:
