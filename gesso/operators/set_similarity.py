@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.buckets import bucket_count, store_bucketed
 from gesso.operators.joins import splittable, union_all
 from gesso.sources.scratch import Scratch, materialize
 
@@ -21,15 +22,19 @@ MIN_SIMILARITY = 0.75
 
 # A bucket with no more sets than this on one side is never worth splitting.
 _FEW_SETS = 24
+# How much of the stored sets a task verifies; each set may be in several pairs.
+_VERIFIED_BYTES = 4 * 1024 * 1024
 
 
 def match_similar_sets(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """For every row that matches a candidate: its `id`, the exact `similarity` and one such `match_id`."""
     with Scratch(rows.sparkSession, "similar-sets") as scratch:
-        verified = partial(_best_matches, rows=rows, candidates=candidates)
-        distinct = candidates.groupBy("block", "members").agg(F.min("id").alias("id"))
+        tasks = max(bucket_count(side, _VERIFIED_BYTES) for side in (rows, candidates))
+        by_id = partial(store_bucketed, keys=["id"], count=tasks, scratch=scratch)
+        distinct = by_id(candidates.groupBy("block", "members").agg(F.min("id").alias("id")))
+        verified = partial(_best_matches, rows=by_id(rows), candidates=distinct, scratch=scratch)
         sets = union_all([rows.withColumn("is_row", F.lit(True)), distinct.withColumn("is_row", F.lit(False))])
-        ordered = scratch.store(_from_the_rarest(sets))
+        ordered = store_bucketed(_from_the_rarest(sets), ["is_row", "id"], tasks, scratch)
         paths, matches = _by_size_class(ordered), []
         for shared in count(1):
             entries = scratch.store(_one_member_further(paths, shared))
@@ -106,10 +111,17 @@ def _pairs(asking: DataFrame, offered: DataFrame, shared: int) -> DataFrame:
     return pairs.where(most >= MIN_SIMILARITY * (F.col("size") + F.col("other") - most)).select("id", "match_id")
 
 
-def _best_matches(pairs: DataFrame, rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Fetch the sets of each distinct pair of ids, and keep every row's most similar match."""
+def _best_matches(pairs: DataFrame, rows: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Fetch the sets of each distinct pair of ids, and keep every row's most similar match.
+
+    Both sides are stored by `id`, so the only sets to be shuffled are the candidates that a pair names.
+    """
+    pairs = scratch.store(pairs.distinct())
     others = candidates.selectExpr("id AS match_id", "block", "members AS others")
-    fetched = pairs.distinct().join(rows, "id").join(others, ["match_id", "block"])
+    named = others.join(splittable(pairs.select("match_id").distinct()), "match_id")
+    offers = pairs.join(splittable(named), "match_id").withColumnRenamed("block", "other_block")
+    # A plain equality of the blocks would become a second join key, by which the rows aren't stored.
+    fetched = rows.join(offers, "id").where(F.array_contains(F.array("block"), F.col("other_block")))
     similarity = F.expr("size(array_intersect(members, others)) / size(array_union(members, others))")
     matching = fetched.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
     return matching.groupBy("id").agg(F.max(F.struct("similarity", "match_id")).alias("best")).select("id", "best.*")

@@ -51,3 +51,11 @@ def test_learning_themes_shuffles_only_counts_per_term(as_if_large, tmp_path, sh
     assert QUERIES["discover_tag_themes"](as_if_large, folder, themes=2).dropna().count() == 20
     assert carrying(shuffled, "term") and not carrying(shuffled, "id")
     assert not as_if_large.sql("SHOW TABLES LIKE 'buckets*'").collect()
+
+
+def test_verifying_similar_paintings_does_not_shuffle_all_sets_again(as_if_large, tmp_path, shuffled):
+    gallery = [{"artist_name": "Ana", "tags": tags} for tags in ("a, b, c", "d, e, f")]
+    archive = [{"author_name": name, "tag": "a, b, c, g"} for name in ("Ana", "Bo")]
+    folder = write_inputs(tmp_path, gallery_paintings=gallery, archive_paintings=archive)
+    assert QUERIES["near_duplicate_paintings"](as_if_large, folder).collect() == [(1, 1, 0.75)]
+    assert len(carrying(shuffled, "members")) == 1
