@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.buckets import Arrange, left_to_spark
 from gesso.operators.sizing import estimated_bytes, is_small
 
 # A key is hot from this share of the rows on, so there are never more than a hundred.
@@ -69,19 +70,21 @@ class HotKeys:
         self._is_small = is_small(rows)
         self._salts = {} if self._is_small else self._count_salts(rows)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str, arrange: Arrange = left_to_spark) -> DataFrame:
         """An inner or left join of those rows, or rows derived from them, with `lookup`.
 
         Only the lookup rows of hot keys are repeated, once per salt. Spark still broadcasts the lookup
         if it finds it small enough, and adaptive execution splits the keys that are too rare for a salt.
+        If `arrange` buckets the rows, such a key stays in one task, with about a hundredth of them at most.
         """
         if not self._salts:
-            return rows.join(lookup if self._is_small else splittable(lookup), self._keys, how)
+            return arrange(rows, self._keys).join(lookup if self._is_small else splittable(lookup), self._keys, how)
         cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in self._salts.items())
         salts = F.expr(f"CASE xxhash64({', '.join(self._keys)}) {cases} ELSE 1 END")
         salted = rows.withColumn("_salt", F.pmod(F.hash(self._row_id), salts))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+        keys = [*self._keys, "_salt"]
+        return arrange(salted, keys).join(repeated, keys, how).drop("_salt")
 
     def _count_salts(self, rows: DataFrame) -> dict[int, int]:
         """The number of salts for each hot key, by the key's hash."""

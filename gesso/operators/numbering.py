@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gesso.operators.buckets import Arrange, left_to_spark
 from gesso.operators.sizing import is_small, is_tiny
 
 # Neighbouring positions form a block, neighbouring blocks a region, and regions larger ones in turn.
@@ -13,7 +14,13 @@ _REGION_BITS = 18
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str], *, position: str | None = None, after: int = 0
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    *,
+    position: str | None = None,
+    after: int = 0,
+    arrange: Arrange = left_to_spark,
 ) -> DataFrame:
     """Add the column `name`, counting up from `after + 1` in the order of the unique key `order_by`.
 
@@ -21,15 +28,15 @@ def number_rows(
     such as a row id, that few rows share. Columns before it should have few values.
 
     Rows are numbered within blocks of neighbouring positions, and each block is shifted by the number
-    of rows before it. The rows are shuffled once, and the ids depend only on their values: a retried
-    task or another file layout gives the same ids.
+    of rows before it. The rows are moved once, by `arrange` or a shuffle, and the ids depend only on
+    their values: a retried task or another file layout gives the same ids.
     """
     if is_tiny(rows):
         return rows.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("bigint") + after)
     position = position or order_by[0]
     leading = list(order_by[: order_by.index(position)])
     block = [*leading, "_block"]
-    placed = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    placed = arrange(rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS)), block)
     return (
         placed.withColumn(name, F.row_number().over(Window.partitionBy(block).orderBy(*order_by)))
         .join(_block_offsets(placed.groupBy(block).count(), leading), block, "left")

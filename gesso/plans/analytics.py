@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gesso.functions.hashing import FINGERPRINT, fingerprint
+from gesso.operators.buckets import Arrange, bucket_count, bucketing, left_to_spark, store_bucketed
 from gesso.operators.joins import HotKeys, narrowed
 from gesso.schemas import ANALYTICS_KEY, PRIMARY_KEYS, TABLE_SCHEMAS
-from gesso.sources.scratch import materialize
+from gesso.sources.scratch import Scratch, materialize
 from gesso.sources.warehouse import Change
 
 ANALYTICS_COLUMNS = TABLE_SCHEMAS["analytics"].fieldNames()
@@ -21,6 +22,7 @@ def flatten(
     movements: DataFrame,
     artist_institutions: DataFrame,
     institutions: DataFrame,
+    arrange: Arrange = left_to_spark,
 ) -> DataFrame:
     """Join the operational tables into analytics rows; whatever a painting lacks is null.
 
@@ -49,19 +51,23 @@ def flatten(
         .join(institution_facts, "institution_id", "left")
     )
     works = paintings.selectExpr("painting_id", "artist_id", "date_year AS year", "tags AS tags_of_painting")
-    styled = works.join(painting_styles, "painting_id", "left")
-    attributed = HotKeys(paintings, ["artist_id"], "painting_id").join(styled, painters, "left")
+    styled = arrange(works, ["painting_id"]).join(painting_styles, "painting_id", "left")
+    attributed = HotKeys(paintings, ["artist_id"], "painting_id").join(styled, painters, "left", arrange)
     return attributed.join(style_facts, "style_id", "left").select(*ANALYTICS_COLUMNS)
 
 
 def store_analytics(change: Change) -> DataFrame:
     """Replace the analytics table with the flattened operational tables."""
-    return change.replace("analytics", flatten(**{name: change.table(name) for name in PRIMARY_KEYS}))
+    tables = {name: change.table(name) for name in PRIMARY_KEYS}
+    with bucketing(tables["paintings"]) as arrange:
+        return change.replace("analytics", flatten(**tables, arrange=arrange))
 
 
 def append_analytics(change: Change) -> DataFrame:
     """Append the analytics rows of the paintings that this change has added."""
-    return _append_flattened(change, change.added("paintings"), change.added("painting_styles"))
+    paintings = change.added("paintings")
+    with bucketing(paintings) as arrange:
+        return _append_flattened(change, paintings, change.added("painting_styles"), arrange)
 
 
 def reflatten(change: Change, painting_ids: DataFrame) -> DataFrame:
@@ -82,7 +88,9 @@ def reflatten_artists(change: Change, artist_ids: DataFrame) -> DataFrame:
     return differences(before, reflatten(change, painting_ids))
 
 
-def _append_flattened(change: Change, paintings: DataFrame, painting_styles: DataFrame) -> DataFrame:
+def _append_flattened(
+    change: Change, paintings: DataFrame, painting_styles: DataFrame, arrange: Arrange = left_to_spark
+) -> DataFrame:
     rows = flatten(
         paintings=paintings,
         painting_styles=painting_styles,
@@ -91,6 +99,7 @@ def _append_flattened(change: Change, paintings: DataFrame, painting_styles: Dat
         movements=change.table("movements"),
         artist_institutions=narrowed(change.table("artist_institutions"), paintings, "artist_id"),
         institutions=change.table("institutions"),
+        arrange=arrange,
     )
     return change.append("analytics", rows)
 
@@ -108,10 +117,11 @@ def drift(maintained: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The paintings whose rows differ between two analytics tables, be it only in case or spaces.
 
     Counts their rows found only in `maintained` (stale), only in `rebuilt` (missing) and in both.
-    One shuffle of the rows' fingerprints by painting serves both the comparison and the counts.
+    One table of the rows' fingerprints, bucketed by painting, serves both the comparison and the counts.
     """
     both = maintained.withColumn("side", F.lit(1)).unionByName(rebuilt.withColumn("side", F.lit(2)))
-    prints = both.select("painting_id", "side", *fingerprint(*ANALYTICS_COLUMNS)).repartition("painting_id")
+    prints = both.select("painting_id", "side", *fingerprint(*ANALYTICS_COLUMNS))
+    prints = store_bucketed(prints, ["painting_id"], bucket_count(both), Scratch(both.sparkSession, "drift"))
     rows = prints.groupBy("painting_id", *FINGERPRINT).agg(F.bit_or("side").alias("sides"))
     counts = rows.groupBy("painting_id").agg(
         F.expr("count_if(sides = 1) AS stale_rows"),

@@ -5,31 +5,35 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gesso.operators.buckets import Arrange, bucketing, left_to_spark
 from gesso.operators.dimensions import link
 from gesso.operators.joins import HotKeys
+from gesso.operators.numbering import number_rows
 from gesso.operators.sizing import is_small
-from gesso.plans.catalogue import PAINTING_ORDER, Catalogue, StoredCatalogue
+from gesso.plans.catalogue import PAINTING_ORDER, Catalogue, StoredCatalogue, with_artist_key
 from gesso.schemas import INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.session import in_parallel
 from gesso.sources.scratch import Scratch
 from gesso.sources.warehouse import Change
 
 
-def link_painters(catalogue: Catalogue, artists: DataFrame) -> DataFrame:
+def link_painters(catalogue: Catalogue, artists: DataFrame, arrange: Arrange = left_to_spark) -> DataFrame:
     """Every numbered painting with the columns of its row in `artists`, which has one per `artist_key`."""
     prolific = HotKeys(catalogue.paintings, ["artist_key"], "row_id")
-    return prolific.join(catalogue.numbered_paintings, artists, "left")
+    unkeyed = catalogue.paintings.drop("artist_key")
+    numbered = number_rows(unkeyed, "painting_id", PAINTING_ORDER, position="row_id", arrange=arrange)
+    return prolific.join(with_artist_key(numbered), artists, "left", arrange)
 
 
-def attributed_paintings(catalogue: Catalogue) -> DataFrame:
+def attributed_paintings(catalogue: Catalogue, arrange: Arrange = left_to_spark) -> DataFrame:
     """The rows of the paintings table. A painter who isn't listed leaves `artist_id` null.
 
-    With too many artists to broadcast, numbering and linking each take a shuffle. Both are then done
-    on the keys alone and joined back, so that the paintings' long texts are still shuffled only once.
+    Without buckets and with too many artists to broadcast, numbering and linking each take a shuffle. Both are
+    then done on the keys alone and joined back, so that the paintings' long texts are still shuffled only once.
     """
     artists = catalogue.artists.select("artist_key", "artist_id")
-    linked = link_painters(catalogue, artists)
-    if is_small(artists):
+    linked = link_painters(catalogue, artists, arrange)
+    if arrange is not left_to_spark or is_small(artists):
         return linked
     return catalogue.paintings.join(linked.select(*PAINTING_ORDER, "painting_id", "artist_id"), list(PAINTING_ORDER))
 
@@ -50,7 +54,8 @@ def store_operational_tables(change: Change, catalogue: Catalogue) -> None:
             change.replace(dimension.link_table or "artists", link(owners, table, dimension))
 
         def store_painting_side() -> None:
-            paintings = change.replace("paintings", attributed_paintings(sources))
+            with bucketing(sources.paintings) as arrange:
+                paintings = change.replace("paintings", attributed_paintings(sources, arrange))
             in_id_order = paintings.withColumns({"source_no": F.lit(0), "row_id": F.col("painting_id")})
             stored = StoredCatalogue(catalogue, artists, in_id_order)
             in_parallel(

@@ -59,3 +59,21 @@ def test_verifying_similar_paintings_does_not_shuffle_all_sets_again(as_if_large
     folder = write_inputs(tmp_path, gallery_paintings=gallery, archive_paintings=archive)
     assert QUERIES["near_duplicate_paintings"](as_if_large, folder).collect() == [(1, 1, 0.75)]
     assert len(carrying(shuffled, "members")) == 1
+
+
+@pytest.fixture
+def folder(tmp_path) -> str:
+    """One painter, a painting that the gallery lists twice, and an earlier one whose insert is delivered twice."""
+    painting = {"artist_name": "Ana", "style": "Zen", "genre": "still life", "tags": "jug"}
+    return write_inputs(
+        tmp_path / "sources",
+        raw_artists=[{"artist_name": "Ana", "birth_place": "Vigo"}],
+        gallery_paintings=[painting] * 2,
+        painting_inserts=[{**painting, "seq": 1, "date_year": "1900"}] * 2,
+    )
+
+
+def test_a_rebuild_does_not_shuffle_the_texts_of_the_bulk_paintings(as_if_large, folder, shuffled):
+    rows = QUERIES["refresh_warehouse"](as_if_large, folder).select("painting_id", "artist", "tags_of_painting")
+    assert sorted(rows.collect()) == [(number, "Ana", "jug") for number in (1, 2, 3)]
+    assert not carrying(shuffled, "source_no", "tags") and not carrying(shuffled, "artist_id", "tags_of_painting")
