@@ -35,7 +35,7 @@ def write_table(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFra
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if measures else {}
 
 

@@ -77,3 +77,9 @@ def test_a_rebuild_does_not_shuffle_the_texts_of_the_bulk_paintings(as_if_large,
     rows = QUERIES["refresh_warehouse"](as_if_large, folder).select("painting_id", "artist", "tags_of_painting")
     assert sorted(rows.collect()) == [(number, "Ana", "jug") for number in (1, 2, 3)]
     assert not carrying(shuffled, "source_no", "tags") and not carrying(shuffled, "artist_id", "tags_of_painting")
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, warehouse):
+    with warehouse.change() as change:
+        change.replace("styles", spark.createDataFrame([{"style_id": 1, "style_name": "Zen"}]))
+    assert {file.split(".")[-2] for file in warehouse.table("styles").inputFiles()} == {"zstd"}
