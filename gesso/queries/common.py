@@ -41,7 +41,11 @@ def recorded_feeds(spark: SparkSession, folder: str, *names: str) -> dict[str, D
 
 @contextmanager
 def csv_copy(spark: SparkSession, folder: str, sources: CsvSources = ALL_WITH_ROW_IDS) -> Iterator[str]:
-    """A folder that holds the sources as CSV files during the `with` block."""
+    """A folder that holds the sources as CSV files during the `with` block.
+
+    Files that one task has to read whole in any case are compressed.
+    """
+    packed = {name: form if form.splittable else form._replace(compression="gzip") for name, form in sources.items()}
     with Scratch(spark, "csv") as scratch:
-        export_sources(spark, folder, scratch.path, sources)
+        export_sources(spark, folder, scratch.path, packed)
         yield scratch.path

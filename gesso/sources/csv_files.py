@@ -26,11 +26,13 @@ class CsvFormat(NamedTuple):
         and files in name order.
     escape: what precedes a quote inside quotes: another quote, or a backslash, which is then doubled too.
     splittable: no field holds a line break, so a large file can be read in many tasks.
+    compression: the codec of files that are written. Those that are read tell theirs by their names.
     """
 
     has_row_ids: bool = True
     escape: str = '"'
     splittable: bool = False
+    compression: str = "none"
 
     def options(self) -> dict:
         return {
@@ -61,7 +63,7 @@ def write_csv(rows: DataFrame, path: str, fields: Sequence[str], form: CsvFormat
         encoded = rows.select("row_id", *map(_encode, fields))
     else:
         encoded = rows.orderBy("row_id").select(*map(_encode, fields))
-    encoded.write.options(**form.options(), maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    encoded.write.options(**form.options(), maxRecordsPerFile=_ROWS_PER_FILE).csv(path, compression=form.compression)
 
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[str], form: CsvFormat = CsvFormat()) -> DataFrame:

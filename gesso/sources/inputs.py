@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gesso.schemas import INPUT_SCHEMAS, SOURCE_FIELDS
 from gesso.session import in_parallel
 from gesso.sources.csv_files import CsvFormat, read_csv, write_csv
+from gesso.sources.scratch import write_table
 
 # The sources that a job reads or writes as CSV, each with its format.
 CsvSources = Mapping[str, CsvFormat]
@@ -33,6 +34,6 @@ def import_sources(spark: SparkSession, folder: str, target: str, sources: CsvSo
 
     def convert(name: str) -> None:
         rows = read_csv(spark, f"{folder}/{name}.csv", SOURCE_FIELDS[name], sources[name])
-        rows.write.parquet(f"{target}/{name}.parquet")
+        write_table(rows, f"{target}/{name}.parquet")
 
     in_parallel(spark, *(partial(convert, name) for name in sources))

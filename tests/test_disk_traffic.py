@@ -83,3 +83,15 @@ def test_stored_tables_are_compressed_with_zstd(spark, warehouse):
     with warehouse.change() as change:
         change.replace("styles", spark.createDataFrame([{"style_id": 1, "style_name": "Zen"}]))
     assert {file.split(".")[-2] for file in warehouse.table("styles").inputFiles()} == {"zstd"}
+
+
+def test_the_scratch_copy_of_csv_sources_is_compressed(spark, folder, monkeypatch):
+    files, write = [], DataFrameWriter.csv
+
+    def write_and_list(writer, path, **options):
+        write(writer, path, **options)
+        files.extend(spark.read.text(path).inputFiles())
+
+    monkeypatch.setattr(DataFrameWriter, "csv", write_and_list)
+    assert QUERIES["load_artists"](spark, folder).select("artist_name", "birth_place").collect() == [("Ana", "Vigo")]
+    assert files and all(file.endswith(".csv.gz") for file in files)
