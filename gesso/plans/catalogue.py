@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gesso.functions.names import name_key
 from gesso.functions.numbers import whole_number, written_year, zero_to_null
+from gesso.operators.buckets import bucketing
 from gesso.operators.dimensions import distinct_names, number_names, with_name_keys
 from gesso.operators.joins import splittable, union_all
 from gesso.operators.numbering import number_rows
@@ -19,7 +20,7 @@ from gesso.operators.ranking import keep_first
 from gesso.schemas import ARTIST_NUMBER_FIELDS, INSTITUTION, MOVEMENT, STYLE, Dimension
 from gesso.session import in_parallel
 from gesso.sources.inputs import read_input
-from gesso.sources.scratch import materialize
+from gesso.sources.scratch import Scratch, materialize
 
 PAINTING_SOURCES = ("gallery", "archive", "insert", "delivery")
 # The tables of accepted paintings, and the source that each stands for.
@@ -60,10 +61,12 @@ class Catalogue:
     @cached_property
     def artists(self) -> DataFrame:
         """The first record of each name, typed. `movement_key` is null for artists without a movement."""
-        first = keep_first(self.artist_rows, ["artist_key"], ["row_id"])
-        numbers = {name: whole_number(name) for name in ARTIST_NUMBER_FIELDS}
-        movement_key = F.nullif(name_key("movement"), F.lit(""))
-        return first.withColumnRenamed("row_id", "artist_id").withColumns({**numbers, MOVEMENT.key: movement_key})
+        return _first_of_each_name(self.artist_rows)
+
+    def store_artists(self, scratch: Scratch) -> DataFrame:
+        """`artists` as a table in `scratch`. Whole records are wide, so those of one name meet in buckets."""
+        with bucketing(self.artist_rows) as arrange:
+            return scratch.store(_first_of_each_name(arrange(self.artist_rows, ["artist_key"])))
 
     @cached_property
     def gallery(self) -> DataFrame:
@@ -165,6 +168,9 @@ class StoredCatalogue(Catalogue):
         super().__init__(sources.read)
         self.artists, self.paintings = artists, paintings
 
+    def store_artists(self, scratch: Scratch) -> DataFrame:
+        return scratch.store(self.artists)
+
 
 class CondensedCatalogue(StoredCatalogue):
     """A catalogue for counting by painter and style, from a single scan of each source.
@@ -205,6 +211,13 @@ class RefreshedCatalogue(Catalogue):
         return union_all([self.gallery, self.archive, *self._inserted_paintings])
 
 
+def _first_of_each_name(artist_rows: DataFrame) -> DataFrame:
+    first = keep_first(artist_rows, ["artist_key"], ["row_id"])
+    numbers = {name: whole_number(name) for name in ARTIST_NUMBER_FIELDS}
+    movement_key = F.nullif(name_key("movement"), F.lit(""))
+    return first.withColumnRenamed("row_id", "artist_id").withColumns({**numbers, MOVEMENT.key: movement_key})
+
+
 def _year_spans(paintings: DataFrame, group: str) -> DataFrame:
     dated = paintings.where("date_year IS NOT NULL").select(group, written_year("date_year").alias("year"))
     return dated.groupBy(group).agg(F.min("year").alias("earliest"), F.max("year").alias("latest"))

@@ -46,7 +46,7 @@ def store_operational_tables(change: Change, catalogue: Catalogue) -> None:
     that join knowing the dimension's size.
     """
     with Scratch(change.spark, "artists") as scratch:
-        artists = scratch.store(catalogue.artists)
+        artists = catalogue.store_artists(scratch)
         sources = StoredCatalogue(catalogue, artists, catalogue.paintings)
 
         def store_linked(origin: Catalogue, dimension: Dimension, owners: DataFrame) -> None:

@@ -95,3 +95,8 @@ def test_the_scratch_copy_of_csv_sources_is_compressed(spark, folder, monkeypatc
     monkeypatch.setattr(DataFrameWriter, "csv", write_and_list)
     assert QUERIES["load_artists"](spark, folder).select("artist_name", "birth_place").collect() == [("Ana", "Vigo")]
     assert files and all(file.endswith(".csv.gz") for file in files)
+
+
+def test_building_and_purging_does_not_shuffle_whole_artist_records(as_if_large, folder, shuffled):
+    assert QUERIES["purge_duplicates"](as_if_large, folder).select("painting_id", "artist").collect() == [(1, "Ana")]
+    assert not carrying(shuffled, "birth_place")
