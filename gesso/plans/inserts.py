@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gesso.functions.numbers import known_year
+from gesso.operators.buckets import Arrange, bucketing, left_to_spark
 from gesso.operators.dimensions import distinct_names, keyed, link, number_names
 from gesso.operators.joins import HotKeys, narrowed, union_all
 from gesso.operators.numbering import number_rows
@@ -50,16 +51,18 @@ def accept(change: Change, feeds: Mapping[str, DataFrame]) -> None:
     """
 
     def accept_feed(name: str, rows: DataFrame) -> None:
-        rows = gathered_if_tiny(rows)
-        fresh = rows.dropDuplicates(["seq"])
+        rows, taken = gathered_if_tiny(rows), None
         if change.has_rows(name):
             lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
             if lowest is None:
                 return
             if lowest <= change.last_id(name):
                 taken = change.table(name).select("seq").where(F.col("seq").between(lowest, highest))
+        with bucketing(rows) as arrange:
+            fresh = arrange(rows, ["seq"]).dropDuplicates(["seq"])
+            if taken is not None:
                 fresh = fresh.join(narrowed(taken, rows, "seq"), "seq", "left_anti")
-        change.append(name, fresh)
+            change.append(name, fresh)
 
     in_parallel(change.spark, *(partial(accept_feed, name, rows) for name, rows in feeds.items()))
 
@@ -114,9 +117,10 @@ def arriving_artists(change: Change, painters: DataFrame | None = None) -> DataF
     return number_rows(gathered_if_tiny(arrivals), "artist_id", order, after=change.last_id("artists"))
 
 
-def arriving_paintings(change: Change) -> DataFrame:
+def arriving_paintings(change: Change, arrange: Arrange = left_to_spark) -> DataFrame:
     """The batch's paintings with their ids. They keep their `seq` as `row_id`."""
-    return number_rows(_batch_paintings(change), "painting_id", ["row_id"], after=change.last_id("paintings"))
+    last_id = change.last_id("paintings")
+    return number_rows(_batch_paintings(change), "painting_id", ["row_id"], after=last_id, arrange=arrange)
 
 
 def extend_dimension(change: Change, dimension: Dimension, rows: DataFrame, order_by: str) -> DataFrame:
@@ -163,10 +167,12 @@ def _batch_paintings(change: Change) -> DataFrame:
 def _add_paintings(change: Change, painters: DataFrame) -> None:
     batch = _batch_paintings(change)
     prolific = HotKeys(batch, ["artist_key"], "row_id")
-    attributed = prolific.join(arriving_paintings(change), oldest_per_name(gathered_if_tiny(painters)), "left")
-    paintings, styles = in_parallel(
-        change.spark,
-        partial(change.append, "paintings", attributed),
-        partial(extend_dimension, change, STYLE, batch, "row_id"),
-    )
+    artists = oldest_per_name(gathered_if_tiny(painters))
+    with bucketing(batch) as arrange:
+        attributed = prolific.join(arriving_paintings(change, arrange), artists, "left", arrange)
+        paintings, styles = in_parallel(
+            change.spark,
+            partial(change.append, "paintings", attributed),
+            partial(extend_dimension, change, STYLE, batch, "row_id"),
+        )
     change.append("painting_styles", link(paintings, styles, STYLE, trim=True))

@@ -100,3 +100,10 @@ def test_the_scratch_copy_of_csv_sources_is_compressed(spark, folder, monkeypatc
 def test_building_and_purging_does_not_shuffle_whole_artist_records(as_if_large, folder, shuffled):
     assert QUERIES["purge_duplicates"](as_if_large, folder).select("painting_id", "artist").collect() == [(1, "Ana")]
     assert not carrying(shuffled, "birth_place")
+
+
+def test_a_large_batch_of_inserts_does_not_shuffle_its_texts(as_if_large, folder, shuffled):
+    drift = QUERIES["audit_analytics_drift"](as_if_large, folder)
+    assert sorted(drift.collect()) == [(number, 1, 1, 0) for number in (1, 2, 3)]
+    assert not carrying(shuffled, "tags") and not carrying(shuffled, "artist_id", "tags_of_painting")
+    assert not carrying(shuffled, "seq", "first")
