@@ -1,6 +1,6 @@
 """What goes together: styles with styles, subjects with subjects and styles, schools with schools."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.functions.lists import item_keys, tag_set
@@ -87,10 +87,32 @@ def _styled_baskets(catalogue: Catalogue, styles: DataFrame) -> tuple[DataFrame,
     return stored.where(has_both), measured["paintings"]
 
 
+def _tag_sets_per_style(styled: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The `count` of each style with one or two of its `frequent` tags. `tag_b` is empty for one alone."""
+    # Neither styles nor tags hold a comma, so 'style,tag' names a tag within a style.
+    items = styled.selectExpr(STYLE.key, "transform(tags, tag -> concat(style_key, ',', tag)) AS tags")
+    kept = keep_items(items, "tags", frequent.selectExpr("concat(style_key, ',', tag)"))
+    counts = _with_tag_sets(kept).groupBy("tag_a", "tag_b", STYLE.key).count()
+    return counts.withColumns({tag: F.substring_index(tag, ",", -1) for tag in ("tag_a", "tag_b")})
+
+
+def _paintings_with(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each set of `tag_a` and `tag_b` in the stored table `wanted`, its paintings `in_any_style`."""
+    tags = wanted.select(F.explode(F.array("tag_a", "tag_b"))).distinct()
+    sets = _with_tag_sets(keep_items(baskets.select("tags"), "tags", tags)).join(wanted, ["tag_a", "tag_b"], "semi")
+    return sets.groupBy("tag_a", "tag_b").agg(F.count("*").alias("in_any_style"))
+
+
+def _with_tag_sets(baskets: DataFrame) -> DataFrame:
+    return with_pairs(baskets.withColumn("tags", F.array_append("tags", "")), "tags", "tag_a", "tag_b")
+
+
 def tag_style_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules of the form 'paintings with these one or two subjects are mostly in this style'.
 
-    Only subjects that are frequent within some style can be part of a rule, so only those are paired.
+    Only subjects that are frequent within a style can be part of its rules, so only those are paired for it,
+    and only sets that prove frequent are counted across all styles. As 'frequent' is a share of the paintings,
+    more paintings don't bring more counters.
     """
     catalogue = Catalogue.open(spark, folder)
     styles = materialize(catalogue.names(STYLE))
@@ -100,21 +122,14 @@ def tag_style_rules(spark: SparkSession, folder: str) -> DataFrame:
     styled = baskets.withColumn(STYLE.key, F.explode("styles"))
     style_totals = styled.groupBy(STYLE.key).agg(F.count("*").alias("in_style")).join(styles, STYLE.key)
     frequent = styled.withColumn("tag", F.explode("tags")).groupBy("tag", STYLE.key).count().where(is_frequent)
-
-    # A null stands for 'any'. Paired with a tag it counts that tag alone, and as the style it counts all
-    # paintings with the tags, so one aggregation gives both sides of every confidence.
-    padded = keep_items(baskets, "tags", frequent.select("tag").distinct()).selectExpr(
-        "array_append(tags, string(NULL)) AS tags", "explode(array_append(styles, string(NULL))) AS style_key"
-    )
-    counts = with_pairs(padded, "tags", "tag_a", "tag_b").groupBy("tag_a", "tag_b", STYLE.key).count()
-    in_any_style = F.max("count").over(Window.partitionBy("tag_a", "tag_b"))
+    counts = materialize(_tag_sets_per_style(styled, frequent).where(is_frequent))
     return (
-        counts.where(is_frequent)
-        .withColumn("confidence", F.col("count") / in_any_style)
+        counts.join(_paintings_with(baskets, counts), ["tag_a", "tag_b"])
+        .withColumn("confidence", F.col("count") / F.col("in_any_style"))
         .where(F.col("confidence") >= RULE_MIN_CONFIDENCE)
         .join(style_totals, STYLE.key)
         .selectExpr(
-            "concat_ws(', ', tag_a, tag_b) AS tag_set",
+            "concat_ws(', ', tag_a, nullif(tag_b, '')) AS tag_set",
             "style_name AS style",
             "count AS paintings",
             "confidence",

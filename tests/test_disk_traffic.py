@@ -107,3 +107,20 @@ def test_a_large_batch_of_inserts_does_not_shuffle_its_texts(as_if_large, folder
     assert sorted(drift.collect()) == [(number, 1, 1, 0) for number in (1, 2, 3)]
     assert not carrying(shuffled, "tags") and not carrying(shuffled, "artist_id", "tags_of_painting")
     assert not carrying(shuffled, "seq", "first")
+
+
+def test_tags_are_paired_only_for_the_styles_in_which_they_are_frequent(spark, tmp_path, monkeypatch):
+    counters, frame = [], type(spark.range(0))
+    group_by = frame.groupBy
+
+    def count_and_group(rows, *keys):
+        if all(isinstance(key, str) for key in keys) and "tag_b" in keys:
+            counters.append(rows.select(*keys).distinct().count())
+        return group_by(rows, *keys)
+
+    typical = [{"style": f"style {n}", "tags": f"tag {n}"} for n in range(20)] * 5
+    crowded = {"style": "rare", "tags": ", ".join(f"tag {n}" for n in range(20))}
+    monkeypatch.setattr(frame, "groupBy", count_and_group)
+    rules = QUERIES["tag_style_rules"](spark, write_inputs(tmp_path, gallery_paintings=[*typical, crowded]))
+    assert set(rules.drop("lift").collect()) == {(f"tag {n}", f"style {n}", 5, 5 / 6) for n in range(20)}
+    assert max(counters) == 20
