@@ -87,4 +87,5 @@ def _number_in_file_order(records: DataFrame) -> DataFrame:
     splits = scanned.groupBy("split").agg(F.count("*").alias("records"), F.max("scanned").alias("last"))
     last_row_id = F.sum("records").over(Window.orderBy("split"))
     shifts = splits.select("split", (last_row_id - F.col("last")).alias("shift"))
-    return scanned.join(shifts, "split").withColumn("row_id", F.expr("scanned + shift"))
+    # Spark estimates the shifts to be as large as the records, and would shuffle those with a split to a task.
+    return scanned.join(F.broadcast(shifts), "split").withColumn("row_id", F.expr("scanned + shift"))

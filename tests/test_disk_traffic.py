@@ -124,3 +124,9 @@ def test_tags_are_paired_only_for_the_styles_in_which_they_are_frequent(spark, t
     rules = QUERIES["tag_style_rules"](spark, write_inputs(tmp_path, gallery_paintings=[*typical, crowded]))
     assert set(rules.drop("lift").collect()) == {(f"tag {n}", f"style {n}", 5, 5 / 6) for n in range(20)}
     assert max(counters) == 20
+
+
+def test_csv_records_are_numbered_without_a_shuffle(as_if_large, folder, shuffled):
+    records = QUERIES["load_unnumbered_csv"](as_if_large, folder).select("source", "record_no")
+    assert sorted(records.collect()) == [("gallery_paintings", 1), ("gallery_paintings", 2), ("raw_artists", 1)]
+    assert not carrying(shuffled, "artist_name")
