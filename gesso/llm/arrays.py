@@ -12,6 +12,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def running_count(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set up to each one. Summing in place saves NumPy a conversion per element."""
+    counts = flags.astype(np.int32)
+    return np.cumsum(counts, dtype=np.int32, out=counts)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the ranges, one range after the other."""
     offsets = offsets_of(lengths)
@@ -63,4 +69,8 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
     """The integers that `pack` was given, as a flat array."""
     planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True), np.uint8)
-    return np.stack(planes.reshape(np.dtype(dtype).itemsize, -1), axis=1).reshape(-1).view(dtype)
+    planes = planes.reshape(np.dtype(dtype).itemsize, -1)
+    values = np.zeros(planes.shape[::-1], np.uint8)
+    for used in np.flatnonzero(planes.max(axis=1, initial=0)).tolist():
+        values[:, used] = planes[used]
+    return values.reshape(-1).view(dtype)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gesso.llm.arrays import offsets_of, pack, ranges, unpack
+from gesso.llm.arrays import offsets_of, pack, ranges, running_count, unpack
 
 _SAMPLES_PER_BUCKET = 32
 # Limits the sample that picks the splitters to two million records.
@@ -57,7 +57,16 @@ def name_type(total: int) -> type:
 
 
 def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Gapless ranks from 0, in the lexicographic order of rows of non-negative integers.
+    """Gapless ranks from 0, in the lexicographic order of rows of non-negative integers."""
+    order, opens_group = sorted_groups(columns)
+    opens_group[:1] = False
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = running_count(opens_group)
+    return ranks
+
+
+def sorted_groups(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The stable lexicographic order of rows of non-negative integers, and where in it a new row begins.
 
     Rows are sorted by as many leading bits as fit into one word beside their number, which is several
     times faster than sorting indices. Later bits only re-sort the ties that they break.
@@ -65,12 +74,20 @@ def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
     count = len(columns[0])
     index_bits = count.bit_length()
     keys = _packed_keys(columns, 63 - index_bits)
-    first = next(keys)
-    spare_bits = max(int(first.max(initial=0)).bit_length() + index_bits - 63, 0)
-    numbered = np.sort(first >> spare_bits << index_bits | np.arange(count))
-    order, opens_group = numbered & (1 << index_bits) - 1, np.diff(numbered >> index_bits, prepend=-1) != 0
-    for key in chain([first & (1 << spare_bits) - 1] if spare_bits else [], keys):
-        key = key.take(order)
+    numbered = next(keys)
+    if spare_bits := max(int(numbered.max(initial=0)).bit_length() + index_bits - 63, 0):
+        keys = chain([numbered & (1 << spare_bits) - 1], keys)
+        numbered >>= spare_bits
+    order = np.arange(count)
+    numbered <<= index_bits
+    numbered |= order
+    numbered.sort()
+    np.bitwise_and(numbered, (1 << index_bits) - 1, out=order)
+    numbered >>= index_bits
+    opens_group = np.ones(count, bool)
+    np.not_equal(numbered[1:], numbered[:-1], out=opens_group[1:])
+    for key in keys:
+        key = key.take(order, out=numbered, mode="clip")
         descents = np.flatnonzero((key[1:] < key[:-1]) & ~opens_group[1:])
         if len(descents):
             edges = np.append(np.flatnonzero(opens_group), count)
@@ -81,24 +98,24 @@ def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
             moved = places[np.argsort(np.repeat(groups << 63 - index_bits, sizes) | key[places], kind="stable")]
             order[places], key[places] = order[moved], key[moved]
         opens_group[1:] |= key[1:] != key[:-1]
-    ranks = np.empty(count, np.int32)
-    ranks[order] = np.cumsum(opens_group, dtype=np.int32) - 1
-    return ranks
+    return order, opens_group
 
 
 def _packed_keys(columns: Sequence[np.ndarray], later_bits: int) -> Iterator[np.ndarray]:
     """Neighbouring columns joined into integers: of 63 bits for the first, of `later_bits` for the others."""
-    key, room = np.zeros(len(columns[0]), np.int64), 63
-    for column in columns:
-        column = column.astype(np.int64)
+    key, room = None, 63
+    for column in map(np.ascontiguousarray, columns):
         bits = int(column.max(initial=0)).bit_length()
         if bits > later_bits:
             column, bits = np.unique(column, return_inverse=True)[1], len(column).bit_length()
         if bits > room:
             yield key
-            key, room = np.zeros(len(column), np.int64), later_bits
-        key <<= bits
-        key |= column
+            key, room = None, later_bits
+        if key is None:
+            key = column.astype(np.int64)
+        else:
+            key <<= bits
+            np.bitwise_or(key, column, out=key, dtype=np.int64, casting="unsafe")
         room -= bits
     yield key
 
@@ -129,10 +146,11 @@ def _scatter(batches: Iterator[pa.RecordBatch], order: Order, splitters: np.ndar
         ranks, splitter_ranks = np.split(order.rank(records), [len(records) - len(splitters)])
         example = np.full(len(records) + 1, -1, np.int32)
         example[ranks] = np.arange(len(ranks), dtype=np.int32)
-        sent_below = offsets_of(example >= 0)
-        distinct = opaque(records).take(example[example >= 0])
+        is_sent = example >= 0
+        sent_below = running_count(is_sent) - is_sent
+        distinct = opaque(records).take(example.take(np.flatnonzero(is_sent)))
         edges = [0, *sent_below[splitter_ranks], len(distinct)]
-        payloads = [pack(sent_below[ranks].astype(np.uint32)), *(pack(distinct[a:b]) for a, b in pairwise(edges))]
+        payloads = [pack(sent_below.take(ranks)), *(pack(distinct[a:b]) for a, b in pairwise(edges))]
         buckets = [-1 - block["block"], *range(len(splitters) + 1)]
         yield pa.record_batch({"block": [block["block"]] * len(buckets), "bucket": buckets, "payload": payloads})
 
@@ -146,8 +164,10 @@ def _merge_bucket(messages: pa.Table, order: Order) -> pa.Table:
     runs.clear()
     ranks = order.rank(records)
     equal_neighbours = np.bincount(ranks)
-    names = 2 * ranks.astype(np.uint32) + (equal_neighbours > 1)[ranks]
-    answers = [pack(np.diff(names[first:end], prepend=np.uint32(0))) for first, end in pairwise(edges)]
+    names = 2 * ranks.astype(np.uint32) + (equal_neighbours > 1).take(ranks)
+    steps, firsts = np.diff(names, prepend=np.uint32(0)), edges[edges < len(names)]
+    steps[firsts] = names[firsts]
+    answers = [pack(steps[first:end]) for first, end in pairwise(edges)]
     answered = messages.select(["block", "bucket"]).append_column("payload", [answers])
     return answered.append_column("distinct", [[len(equal_neighbours)] * len(answers)])
 

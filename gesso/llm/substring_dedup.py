@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gesso.llm.arrays import bounded_runs, flat_bytes, list_array, offsets_of, pack, scramble, text_runs, unpack
+from gesso.llm.arrays import bounded_runs, flat_bytes, list_array, offsets_of, pack, text_runs, unpack
 from gesso.llm.columns import document_key, let, stored_lookup, text_or_empty
 from gesso.llm.sample_sort import name_type
 from gesso.llm.suffix_array import name_suffixes, suffix_starts
@@ -139,12 +139,14 @@ def _gram_length(min_bytes: int) -> int:
 
 
 def _gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the `length` bytes from each position on, by doubling."""
+    """The hash of the `length` bytes from each position on, by doubling. A collision only adds a candidate."""
     span = min(length, 8)
     hashes = np.ndarray(len(data) - span + 1, f"u{span}", data, strides=1).astype(np.uint64)
     while span < length:
-        hashes = scramble(hashes[:-span] + np.uint64(span)) + hashes[span:]
-        span *= 2
+        mixed = hashes[:-span] * (_ODD + np.uint64(span << 32))
+        mixed ^= mixed >> 29
+        mixed += hashes[span:]
+        hashes, span = mixed, 2 * span
     return hashes * _ODD
 
 

@@ -11,15 +11,14 @@ ends the recursion after a few levels, and only those with that many left in the
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gesso.llm.arrays import pack, ranges, unpack
-from gesso.llm.sample_sort import Order, dense_ranks, name_records, name_type, opaque
+from gesso.llm.arrays import pack, ranges, running_count, unpack
+from gesso.llm.sample_sort import Order, dense_ranks, name_records, name_type, opaque, sorted_groups
 from gesso.sources.scratch import Scratch
 
 # Up to this depth, a suffix's own symbols are no longer a key than a merge would need.
@@ -119,7 +118,7 @@ def _merge_records(block: dict, record: np.dtype, depth: int) -> np.ndarray:
 
     starts = suffix_starts(offsets, depth)
     records = np.empty(len(starts), record)
-    records["remainder"] = remainders = starts % 3
+    records["remainder"] = remainders = starts - starts // 3 * 3
     for slot, steps in enumerate(np.transpose(_STEPS_TO_SAMPLE)):
         records["head"][:, slot] = symbols[slot:].take(starts)
         records["ranks"][:, slot] = rank_at.take(starts + steps.take(remainders))
@@ -130,23 +129,41 @@ def _merge_records(block: dict, record: np.dtype, depth: int) -> np.ndarray:
 
 
 def _rank_merged(records: np.ndarray) -> np.ndarray:
-    """Merge the suffixes of the three remainders, by counting how many of each lie below every suffix."""
-    members = [np.flatnonzero(records["remainder"] == remainder) for remainder in range(3)]
+    """Merge the suffixes of the three remainders, by counting how many of each lie below every suffix.
+
+    The first sort that a remainder takes part in leaves it in order and without repeats for its second.
+    """
+    remainders = np.ascontiguousarray(records["remainder"])
+    members = [np.flatnonzero(remainders == remainder) for remainder in range(3)]
     classes = [opaque(records).take(rows).view(records.dtype) for rows in members]
-    below = np.zeros((3, len(records)), np.int32)
-    for pair in combinations(range(3), 2):
+    below, kept_as = {}, {}
+    for pair in ((1, 2), (0, 1), (0, 2)):
         (step,) = set(_STEPS_TO_SAMPLE[pair[0]]) & set(_STEPS_TO_SAMPLE[pair[1]])
         keys = [_merge_key(classes[remainder], remainder, step) for remainder in pair]
-        joint = dense_ranks([np.concatenate(halves) for halves in zip(*keys)])
-        ranks = dict(zip(pair, np.split(joint, [len(members[pair[0]])])))
-        for counted in pair:
-            lower = np.cumsum(np.bincount(ranks[counted] + 1, minlength=len(joint) + 1), dtype=np.int32)
-            for remainder in pair:
-                below[counted, members[remainder]] = lower.take(ranks[remainder])
-    places = below.sum(axis=0)
-    is_taken = np.zeros(len(records), bool)
-    is_taken[places] = True
-    return np.cumsum(is_taken, dtype=np.int32).take(places) - 1
+        order, opens_group = sorted_groups([np.concatenate(halves) for halves in zip(*keys)])
+        split = len(classes[pair[0]])
+        is_second, is_new = order >= split, opens_group.copy()
+        is_new[1:] |= is_second[1:] != is_second[:-1]
+        distinct = np.flatnonzero(is_new)
+        # The sort is stable, so a group keeps two suffixes at most: one of each remainder.
+        lower = np.arange(len(distinct), dtype=np.int32) - ~opens_group.take(distinct)
+        for remainder, is_own, first in zip(pair, (~is_second, is_second), (0, split)):
+            own = np.flatnonzero(is_own.take(distinct))
+            if remainder in below:
+                below[remainder] += lower.take(own) - np.arange(len(own), dtype=np.int32)
+                continue
+            below[remainder], side = lower.take(own), np.flatnonzero(is_own)
+            kept = order.take(distinct.take(own)) - first
+            classes[remainder] = opaque(classes[remainder]).take(kept).view(records.dtype)
+            members[remainder] = members[remainder].take(order.take(side) - first)
+            kept_as[remainder] = running_count(is_new.take(side)) - 1
+    is_taken = np.zeros(sum(map(len, classes)), bool)
+    for places in below.values():
+        is_taken[places] = True
+    rank_at, ranks = running_count(is_taken) - 1, np.empty(len(records), np.int32)
+    for remainder, places in below.items():
+        ranks[members[remainder]] = rank_at.take(places).take(kept_as[remainder])
+    return ranks
 
 
 def _merge_key(records: np.ndarray, remainder: int, step: int) -> list[np.ndarray]:

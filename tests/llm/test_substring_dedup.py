@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gesso.llm import queries
+from gesso.llm import queries, sample_sort, suffix_array
 from gesso.llm.arrays import offsets_of, pack, unpack
 from gesso.llm.sample_sort import dense_ranks
 from gesso.llm.substring_dedup import remove_repeated_substrings
@@ -49,6 +49,20 @@ def test_dense_ranks_follow_the_order_of_tuples(rows):
     assert dense_ranks(columns).tolist() == [sorted(set(rows)).index(row) for row in rows]
 
 
+def test_a_merge_sorts_repeated_suffixes_only_once(monkeypatch):
+    sorted_rows, packed_keys = [], sample_sort._packed_keys
+
+    def count_and_pack(columns, later_bits):
+        sorted_rows.append(len(columns[0]))
+        return packed_keys(columns, later_bits)
+
+    monkeypatch.setattr(sample_sort, "_packed_keys", count_and_pack)
+    records = np.zeros(300, [("remainder", "u1"), ("head", "u1", 2), ("ranks", "u4", 2), ("tail", "u1", 2)])
+    records["remainder"] = np.arange(300) % 3
+    assert suffix_array._rank_merged(records).tolist() == [0] * 300
+    assert sum(sorted_rows) == 303
+
+
 def test_suffixes_of_all_blocks_get_the_ranks_of_a_plain_sort(spark):
     chance, depth = random.Random(1), 31
     pieces = [bytes(chance.choices(b"\0ab", k=length)) for length in (1, 2, 7, 20, 33)]
